@@ -17,7 +17,7 @@ from linkrank.operators.joins import fits_broadcast
 from linkrank.operators.pagerank import Surfer, rank_graph
 from linkrank.operators.replicate import union_chains
 from linkrank.scratch import checkpointed
-from linkrank.session import partitions_for
+from linkrank.session import fixed_partitions, partitions_for
 from linkrank.validation import require_at_least, require_probability
 
 log = logging.getLogger(__name__)
@@ -69,15 +69,18 @@ def rank_chains_by_adjacency(
     """
     require_at_least("iterations", iterations, 0)
     require_probability("teleport", teleport)
-    adjacency, _ = checkpointed(adjacency_list(chain_template(spark, k, sentinel=True)))
-    fits = fits_broadcast(adjacency, k)
-    vertices = vertex_range(spark, k)
+    template = chain_template(spark, k, sentinel=True)
     at_sentinel = F.sum(F.when(F.col("id") == SENTINEL, F.col("inbound")))
-    ranks, mass = rank_step.uniform_ranks(vertices, k * k), 0.0
-    for iteration in range(1, iterations + 1):
-        sent = rank_step.edge_contributions(rank_step.link_rank_broadcast_join(adjacency, ranks, fits))
-        inbound, totals = checkpointed(rank_step.inbound_sum(sent), at_sentinel=at_sentinel)
-        mass = k * totals["at_sentinel"]
-        ranks = rank_step.damped_update(rank_step.inbound_left_join(vertices, inbound), mass, k * k, teleport)
-        log.info("iteration %d: dangling mass %r", iteration, mass)
+    with fixed_partitions(spark, partitions_for(spark, k)):
+        adjacency, _ = checkpointed(adjacency_list(template))
+        fits = fits_broadcast(adjacency, k)
+        vertices = adjacency.select(F.col("src").alias("id"))
+        ranks, mass = rank_step.uniform_ranks(vertices, k * k), 0.0
+        for iteration in range(1, iterations + 1):
+            sent = rank_step.edge_contributions(rank_step.link_rank_broadcast_join(adjacency, ranks, fits))
+            inbound, totals = checkpointed(rank_step.inbound_sum(sent), at_sentinel=at_sentinel)
+            mass = k * totals["at_sentinel"]
+            received = rank_step.inbound_left_join(vertices, inbound.hint("shuffle_hash"))
+            ranks = rank_step.damped_update(received, mass, k * k, teleport)
+            log.info("iteration %d: dangling mass %r", iteration, mass)
     return union_chains(ranks, copies=k, stride=k), mass

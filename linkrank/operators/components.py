@@ -2,11 +2,14 @@
 
 from collections.abc import Callable
 from functools import partial, reduce
+from itertools import count
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.chance import draw
+from linkrank.operators import small_components
 from linkrank.operators.edges import connections, distinct_links, valid_edges, vertex_table
 from linkrank.operators.joins import Lookup
 from linkrank.operators.link_index import index_links
@@ -15,6 +18,9 @@ from linkrank.operators.pointers import follow_pointers
 from linkrank.scratch import Stage, saved, stage
 from linkrank.session import partitions_for
 
+PIECE_LINKS = 200_000
+
+_BUNDLE_LINKS = 10_000
 _SMALLEST_ID = -(2**63)
 
 
@@ -49,22 +55,27 @@ def _contract_further(later: Lookup, earlier: Lookup) -> Lookup:
     return Lookup(both.table, both.rows)
 
 
-def strong_components(edges: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+def strong_components(
+    edges: DataFrame, listed: DataFrame | None = None, piece_links: int = PIECE_LINKS
+) -> DataFrame:
     """``id, component, component_size, trap, region``, where a component is named by its smallest id.
 
     A ``trap`` has an edge inside and none out, so it hoards rank. ``region`` places a vertex relative to
     the largest component: ``core``, ``in`` if it reaches the core, ``out`` if the core reaches it, or
     ``other`` (Broder and others, "Graph Structure in the Web", 2000).
+
+    Large components are found by spreading labels, and the many small pieces around them are finished
+    inside tasks, as in the Multistep method (Slota, Rajamanickam and Madduri, 2014).
     """
     vertices = saved(vertex_table(edges, listed))
     links = stage(distinct_links(edges))
     busiest = vertices.orderBy(F.expr("double(in_degree) * out_degree").desc(), "id").first()
     pivot = busiest.id if busiest else 0
     around_pivot = _label(links, partial(_pivot_first, pivot))
-    grouped = saved(vertices.select("id", "out_degree").join(_split(links, around_pivot), "id", "left"))
+    grouped = saved(_split(links, around_pivot, piece_links))
 
-    sizes = grouped.where("part IS NOT NULL").groupBy("part").agg(F.min("id"), F.count("*"))
-    named = Lookup(saved(sizes.toDF("part", "smallest", "size"))).attach(grouped, "part", "left")
+    sizes = stage(grouped.groupBy("member").agg(F.min("id").alias("smallest"), F.count("*").alias("size")))
+    named = vertices.join(Lookup(sizes.table, sizes.rows).attach(grouped, "member"), "id", "left")
     members = saved(
         named.selectExpr(
             "id", "coalesce(smallest, id) AS component", "coalesce(size, 1) AS component_size", "out_degree"
@@ -89,23 +100,33 @@ def strong_components(edges: DataFrame, listed: DataFrame | None = None) -> Data
     )
 
 
-def _split(links: Stage, labels: DataFrame) -> DataFrame:
-    """``id, part`` for the vertices of all strong components of two or more, and for some lone ones.
+def _split(links: Stage, labels: DataFrame, piece_links: int) -> DataFrame:
+    """``id, member``, naming each strong component by one of its vertices. Lone vertices may be missing.
 
-    A vertex whose first ancestor is also its first descendant shares that vertex's component. A link whose
-    ends differ in either label lies on no cycle. What is left is labelled again in a fresh random order,
-    which takes a logarithmic number of passes on average.
+    A vertex whose first ancestor is also its first descendant shares that vertex's component. The others
+    fall into pieces with equal labels, which no cycle leaves. Pieces of up to ``piece_links`` links are
+    finished inside tasks. Larger ones are labelled again in a fresh random order, which splits them further.
     """
+    cloudpickle.register_pickle_by_value(small_components)
     found = []
-    while True:
-        settled = labels.where("ancestor = descendant")
-        found.append(settled.select("id", F.concat_ws(":", F.lit(len(found)), "ancestor").alias("part")))
+    for attempt in count():
+        settled = labels.where("ancestor = descendant").select("id", "ancestor")
+        names = stage(settled.groupBy("ancestor").agg(F.min("id").alias("member")))
+        found.append(Lookup(names.table, names.rows).attach(settled, "ancestor").select("id", "member"))
+
         ends = Lookup(labels.where("ancestor <> descendant")).attach_to_ends(links.table)
         alike = ends.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")
-        links = stage(alike.select("src", "dst"))
+        pieces = stage(alike.select("src", "dst", F.xxhash64("src_ancestor", "src_descendant").alias("piece")))
+        sized = with_group_size(pieces.table, "piece", "size")
+        bundle = F.pmod("piece", 1 + pieces.rows // _BUNDLE_LINKS).alias("bundle")
+        bundles = sized.where(F.col("size") <= piece_links).select("src", "dst", bundle).groupBy("bundle")
+        found.append(bundles.applyInArrow(small_components.label_components, "id BIGINT, member BIGINT"))
+
+        links = stage(sized.where(F.col("size") > piece_links).select("src", "dst"))
         if not links.rows:
-            return reduce(DataFrame.union, found)
-        labels = _label(links, partial(draw, len(found), "order"))
+            break
+        labels = _label(links, partial(draw, attempt, "order"))
+    return reduce(DataFrame.union, found)
 
 
 def _pivot_first(pivot: int, vertex: Column) -> Column:

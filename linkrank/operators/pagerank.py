@@ -123,16 +123,16 @@ def rank_graph(
     if size == 0 or finished >= iterations:
         return Ranking(state.select(*result_columns), size, steps)
 
-    dangling = {s.rank: F.expr(f"sum(if({s.out_weight} = 0, {s.rank}, 0)) * {copies}") for s in surfers}
+    update = _Update(surfers, state.columns, size)
     with graph.link_index() as links:
-        state, totals = checkpointed(state.repartition(graph.partitions, "id"), **dangling)
+        state, totals = checkpointed(state.repartition(graph.partitions, "id"), **update.dangling)
         for iteration in range(finished + 1, iterations + 1):
             if steps and len(steps) % _ITERATIONS_PER_TABLE == 0:
                 state = saved(state).repartition(graph.partitions, "id")
-            mass = totals
-            advanced = _advance(state, links, surfers, mass, size)
-            state, totals = checkpointed(advanced, _change=F.sum("_change"), **dangling)
-            step = Step(iteration, mass[surfers[0].rank], totals["_change"] * copies)
+            masses = [totals[surfer.rank] * copies for surfer in surfers]
+            advanced = update.apply(state, links, masses)
+            state, totals = checkpointed(advanced, _change=update.change, **update.dangling)
+            step = Step(iteration, masses[0], totals["_change"] * copies)
             steps.append(step)
             log.info("iteration %d: dangling mass %r, total change %r", *step)
             if after_step:
@@ -150,28 +150,32 @@ def _starting_state(
     return vertices.select(*dict.fromkeys(["id", *keep, *needed]), *starts)
 
 
-def _advance(
-    state: DataFrame, links: LinkIndex, surfers: Sequence[Surfer], mass: dict[str, float], size: int
-) -> DataFrame:
-    """One damped update of every surfer's ranks, with the first surfer's movement in ``_change``."""
-    per_unit = state.selectExpr("id", *(f"try_divide({s.rank}, {s.out_weight}) AS {s.rank}" for s in surfers))
-    inbound = (
-        links.send(per_unit)
-        .groupBy(F.col("dst").alias("id"))
-        .agg(*(F.expr(f"sum({s.rank} * {s.weight or 1}) AS _inbound_{s.rank}") for s in surfers))
-    )
-    updated = {
-        s.rank: damped(
-            inbound=F.expr(f"coalesce(_inbound_{s.rank}, 0)"),
-            dangling=_share(s.dangling_to, size) * mass[s.rank],
-            restart=_share(s.jump_to, size),
-            teleport=s.teleport,
-        )
-        for s in surfers
-    }
-    change = F.abs(updated[surfers[0].rank] - F.col(surfers[0].rank))
-    joined = state.join(inbound.hint("shuffle_hash"), "id", "left")
-    return joined.withColumns({**updated, "_change": change}).drop(*inbound.columns[1:])
+class _Update:
+    """The expressions of one damped update of all surfers. Only the dangling masses vary between updates."""
+
+    def __init__(self, surfers: Sequence[Surfer], state_columns: Sequence[str], size: int):
+        leader = surfers[0].rank
+        self.dangling = {s.rank: F.expr(f"sum(if({s.out_weight} = 0, {s.rank}, 0))") for s in surfers}
+        self.change = F.expr(f"sum(abs({leader} - _previous))")
+        self._per_unit = [F.col("id"), *(F.try_divide(s.rank, s.out_weight).alias(s.rank) for s in surfers)]
+        self._target = F.col("dst").alias("id")
+        self._inbound = [F.expr(f"sum({s.rank} * {s.weight or 1}) AS _inbound_{s.rank}") for s in surfers]
+        updated = {}
+        for number, surfer in enumerate(surfers):
+            # Spark compiles a number into its generated code, but passes an array as data. With an index
+            # that cannot be folded away, all iterations run the same class and the JIT warms up only once.
+            mass = F.expr(f"_masses[{number} + int(id & 0)]")
+            inbound = F.zeroifnull(f"_inbound_{surfer.rank}")
+            shares = mass * _share(surfer.dangling_to, size), _share(surfer.jump_to, size)
+            updated[surfer.rank] = damped(inbound, *shares, surfer.teleport).alias(surfer.rank)
+        self._columns = [updated.get(column, F.col(column)) for column in state_columns]
+        self._columns.append(F.col(leader).alias("_previous"))
+
+    def apply(self, state: DataFrame, links: LinkIndex, masses: Sequence[float]) -> DataFrame:
+        inbound = links.send(state.select(self._per_unit)).groupBy(self._target).agg(*self._inbound)
+        joined = state.join(inbound.hint("shuffle_hash"), "id", "left")
+        literals = ", ".join(f"{float(mass)!r}D" for mass in masses)
+        return joined.selectExpr("*", f"array({literals}) AS _masses").select(self._columns)
 
 
 def _share(column: str | None, size: int) -> Column | float:

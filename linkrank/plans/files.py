@@ -62,6 +62,12 @@ def edge_text_export(spark: SparkSession, data_dir: str, out: str | None = None)
     return edge_text.extract_edges(exported.lines().select("line"), "line")
 
 
+def edge_text_sink(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Export the edge table as text, and show the lines as they were written."""
+    crawl = Crawl(spark, data_dir, out)
+    return edge_files.export_edges(crawl.edges, crawl.out).lines().select("line")
+
+
 def compact_edge_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Rewrite the many small delivered files as a few large ones, and count the lines in those."""
     crawl = Crawl(spark, data_dir, out)

@@ -57,6 +57,8 @@ WHERE line <> '' GROUP BY line"""
 
 EXPORTABLE_EDGES = "SELECT src, dst FROM graph_edges WHERE src >= 0 AND dst >= 0"
 
+EXPORTED_EDGE_LINES = f"SELECT src || ',' || dst AS line FROM ({EXPORTABLE_EDGES})"
+
 COMPLETE_EDGES = f"WITH {EDGES} SELECT src, dst FROM edges"
 
 BUCKETED_EDGES = f"WITH {EDGES} SELECT src, dst, ((src % 100 + 100) % 100)::INTEGER AS bucket FROM edges"

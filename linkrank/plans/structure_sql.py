@@ -26,9 +26,12 @@ SELECT id, row_number() OVER (PARTITION BY id ORDER BY shared_sources DESC, othe
        other_id, shared_sources, shared_sources / (total - shared_sources) AS similarity
 FROM pairs QUALIFY position <= 5"""
 
+# Mirrors share four targets or more, so they still share one without each page's three most popular.
 MIRROR_PAGES = f"""
 WITH {EDGES},
-targets AS (SELECT *, count(*) OVER (PARTITION BY src) AS size FROM (SELECT DISTINCT * FROM edges) QUALIFY size >= 5)
-SELECT a.src AS low_id, b.src AS high_id, count(*) / (a.size + b.size - count(*)) AS similarity
-FROM targets a JOIN targets b ON a.dst = b.dst AND a.src < b.src
-GROUP BY a.src, b.src, a.size, b.size HAVING similarity >= 0.8"""
+targets AS (SELECT *, count(*) OVER (PARTITION BY dst) AS sources FROM (SELECT DISTINCT * FROM edges)),
+pages AS (SELECT src, list(dst) AS dsts FROM targets GROUP BY src HAVING count(*) >= 5),
+rare AS (SELECT * FROM targets QUALIFY row_number() OVER (PARTITION BY src ORDER BY sources DESC, dst) > 3),
+pairs AS (SELECT DISTINCT a.src AS low_id, b.src AS high_id FROM rare a JOIN rare b USING (dst) WHERE a.src < b.src)
+SELECT low_id, high_id, len(list_intersect(a.dsts, b.dsts)) / list_unique(a.dsts || b.dsts) AS similarity
+FROM pairs JOIN pages a ON a.src = low_id JOIN pages b ON b.src = high_id WHERE similarity >= 0.8"""

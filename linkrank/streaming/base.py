@@ -7,7 +7,7 @@ with the feed is kept in RocksDB or in tables on shared storage, never on the he
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from linkrank.session import SHUFFLE_PARTITIONS, sql_settings
 from linkrank.sources.storage import StoragePath
@@ -21,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
 }
 
+_POLL_SECONDS = 1
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and checkpoints under ``out``, and resumes from there when started again."""
@@ -37,30 +39,25 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as of the last finished batch."""
 
-    def start(
-        self, stream: DataFrame, interval: str | None = None, partitions: int | None = None
-    ) -> list[StreamingQuery]:
-        """Take a batch every ``interval`` until stopped or, without one, until the stream is caught up.
+    def run(self, stream: DataFrame, interval: str | None = None, partitions: int | None = None) -> DataFrame:
+        """Process everything that has arrived and return the result, or take a batch every ``interval``.
 
-        ``partitions`` overrides the session's number of state partitions. Spark fixes it at the first start.
+        If one of the job's queries fails, the others are stopped and the error is raised. ``partitions``
+        overrides the session's number of state partitions, which Spark fixes at the first start.
         """
         writers = self.writers(stream)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         parallelism = {SHUFFLE_PARTITIONS: partitions} if partitions else {}
-        with sql_settings(self.spark, STATE_SETTINGS | listing_settings(self.spark) | parallelism):
-            return [
-                writer.option("checkpointLocation", f"{self.out}/checkpoints/{name}").trigger(**trigger).start()
-                for name, writer in writers.items()
-            ]
-
-    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
-        """Process everything that has arrived, stop, and return the result."""
-        queries = self.start(stream, partitions=partitions)
+        running = []
         try:
-            for query in queries:
-                query.awaitTermination()
+            with sql_settings(self.spark, STATE_SETTINGS | listing_settings(self.spark) | parallelism):
+                for name, writer in writers.items():
+                    checkpoint = f"{self.out}/checkpoints/{name}"
+                    running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
-            for query in queries:
+            for query in running:
                 query.stop()
         return self.result()
 

@@ -1,8 +1,11 @@
 """Comparing Spark results with DuckDB statements and with plain Python rows."""
 
 import datetime
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -43,6 +46,18 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
+def physical_plan(table: DataFrame) -> str:
+    """The text of the table's physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
+def text_files(folder: Path) -> list[str]:
+    """The content of each part file directly in a folder."""
+    return [part.read_text(encoding="utf-8") for part in sorted(folder.glob("part-*"))]
+
+
 def moment(seconds: float) -> datetime.datetime:
     """A time so many seconds after a Monday's midnight, as ``rows_of`` reports it."""
     return datetime.datetime(2025, 3, 3) + datetime.timedelta(seconds=seconds)

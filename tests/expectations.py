@@ -18,6 +18,11 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 Rows = list[tuple]
 
 
+def resume_pagerank(rows: Rows, data_dir: str) -> None:
+    truth = SmallGraph.of_crawl(data_dir).ranks(10)
+    assert_same_rows(rows, [(vertex, 0, 1 / len(truth), rank) for vertex, rank in truth.items()])
+
+
 def weak_components(rows: Rows, data_dir: str) -> None:
     assert_same_rows(rows, SmallGraph.of_crawl(data_dir).weak_components())
 
