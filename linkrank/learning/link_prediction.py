@@ -67,7 +67,7 @@ def predict_links(
 
 def count_hits(predicted: DataFrame, feed: DataFrame) -> int:
     """How many predicted pairs the feed adds."""
-    return predicted.join(feed.where("op = 'add'"), ["src", "dst"], "left_semi").count()
+    return predicted.join(feed.where("op = 'add'").select("src", "dst").distinct(), ["src", "dst"]).count()
 
 
 def fit_model(links: DataFrame, pages: DataFrame, seed: int = 0) -> LinkModel:

@@ -12,7 +12,7 @@ from linkrank.functions.chance import draw
 from linkrank.operators import small_components
 from linkrank.operators.edges import connections, distinct_links, valid_edges, vertex_table
 from linkrank.operators.joins import Lookup
-from linkrank.operators.link_index import index_links
+from linkrank.operators.link_index import LinkIndex, index_links
 from linkrank.operators.ordering import with_group_size
 from linkrank.operators.pointers import follow_pointers
 from linkrank.scratch import Stage, saved, stage
@@ -21,7 +21,7 @@ from linkrank.session import partitions_for
 PIECE_LINKS = 200_000
 
 _BUNDLE_LINKS = 10_000
-_SMALLEST_ID = -(2**63)
+_FIRST_PLACE = -(2**63)
 
 
 def weak_components(edges: DataFrame, listed: DataFrame | None = None) -> DataFrame:
@@ -37,7 +37,8 @@ def weak_components(edges: DataFrame, listed: DataFrame | None = None) -> DataFr
         roots = Lookup(follow_pointers(hooks.toDF("id", "parent")).select("id", "root"))
         contractions.append(roots)
         ends = roots.attach_to_ends(remaining, "left")
-        contracted = stage(connections(ends.selectExpr("coalesce(src_root, src) src", "coalesce(dst_root, dst) dst")))
+        moved = ends.selectExpr("coalesce(src_root, src) AS src", "coalesce(dst_root, dst) AS dst")
+        contracted = stage(connections(moved))
         if not contracted.rows:
             break
         remaining = contracted.table
@@ -86,8 +87,8 @@ def strong_components(
         around_pivot = _label(links, partial(_pivot_first, largest.id))
     region = (
         F.when(F.col("component") == (largest.component if largest else 0), "core")
-        .when(F.col("descendant") == _SMALLEST_ID, "in")
-        .when(F.col("ancestor") == _SMALLEST_ID, "out")
+        .when(F.col("descendant") == _FIRST_PLACE, "in")
+        .when(F.col("ancestor") == _FIRST_PLACE, "out")
         .otherwise("other")
     )
 
@@ -130,15 +131,17 @@ def _split(links: Stage, labels: DataFrame, piece_links: int) -> DataFrame:
 
 
 def _pivot_first(pivot: int, vertex: Column) -> Column:
-    """The order of the ids, except that the pivot changes places with the smallest possible one."""
-    return F.when(vertex == pivot, _SMALLEST_ID).when(vertex == _SMALLEST_ID, pivot).otherwise(vertex)
+    """A random order of the vertices in which the pivot comes first."""
+    pivots_draw = draw(0, "pivot", F.lit(pivot).cast("bigint"))
+    return draw(0, "pivot", vertex).bitwiseXOR(pivots_draw.bitwiseXOR(_FIRST_PLACE))
 
 
 def _label(links: Stage, place: Callable[[Column], Column]) -> DataFrame:
     """``id, ancestor, descendant``: the first place that reaches each linked vertex, and that it reaches.
 
     ``place`` maps ids to 64-bit numbers one to one, as a 64-bit hash of a 64-bit number does. Labels move
-    along links, and each vertex also takes over the label of its label, which doubles their reach.
+    along links, and each vertex also takes over the label of its label. If places are random, that carries
+    a label down a directed path in a logarithmic number of steps.
     """
     directed = links.table.withColumn("forward", F.lit(True))
     two_way = directed.union(directed.selectExpr("dst", "src", "false"))
@@ -150,28 +153,34 @@ def _label(links: Stage, place: Callable[[Column], Column]) -> DataFrame:
         changing = state.rows > 0
         while changing:
             known = Lookup(state.table.select(own, "ancestor", "descendant"), state.rows)
-            sent = index.send(state.table.where("new_ancestor OR new_descendant"))
-            offers = (
-                sent.where("if(forward, new_ancestor, new_descendant)")
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.expr("min(if(forward, ancestor, NULL)) AS above"), F.expr("min(if(forward, NULL, descendant)) AS below"))
-            )
-            offered = state.table.join(offers.hint("shuffle_hash"), "id", "left").selectExpr(
-                "id", "ancestor", "descendant", "least(ancestor, above) AS above", "least(descendant, below) AS below"
-            )
-            like = state.table.selectExpr("ancestor AS above", "descendant AS below")
-            jumped = known.attach(offered, "above", prefix="above_", like=like)
-            jumped = known.attach(jumped, "below", prefix="below_", like=like)
-            updated = stage(
-                jumped.selectExpr(
-                    "id",
-                    "above_ancestor AS ancestor",
-                    "below_descendant AS descendant",
-                    "above_ancestor < ancestor AS new_ancestor",
-                    "below_descendant < descendant AS new_descendant",
-                ),
-                changing=F.expr("bool_or(new_ancestor OR new_descendant)"),
-            )
+            offered = _offers(state.table, index)
+            if not known.is_small:
+                # A label can become hot in a single step, so it is the offers that have to be sampled.
+                offered, _ = checkpointed(offered)
+            updated = stage(_jump(offered, known), changing=F.expr("bool_or(new_ancestor OR new_descendant)"))
             state.discard()
             state, changing = updated, updated.totals["changing"]
     return state.table.select("id", "ancestor", "descendant")
+
+
+def _offers(labels: DataFrame, index: LinkIndex) -> DataFrame:
+    """Add ``above`` and ``below``: the first labels among a vertex's own and its neighbours' new ones."""
+    sent = index.send(labels.where("new_ancestor OR new_descendant")).where("if(forward, new_ancestor, new_descendant)")
+    offers = sent.groupBy(F.col("dst").alias("id")).agg(
+        F.expr("min(if(forward, ancestor, NULL)) AS above"), F.expr("min(if(forward, NULL, descendant)) AS below")
+    )
+    return labels.join(offers.hint("shuffle_hash"), "id", "left").selectExpr(
+        "id", "ancestor", "descendant", "least(ancestor, above) AS above", "least(descendant, below) AS below"
+    )
+
+
+def _jump(offered: DataFrame, known: Lookup) -> DataFrame:
+    """Replace each offered label by that place's own label, and mark what is new."""
+    jumped = known.attach(known.attach(offered, "above", prefix="above_"), "below", prefix="below_", like=offered)
+    return jumped.selectExpr(
+        "id",
+        "above_ancestor AS ancestor",
+        "below_descendant AS descendant",
+        "above_ancestor < ancestor AS new_ancestor",
+        "below_descendant < descendant AS new_descendant",
+    )

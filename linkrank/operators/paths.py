@@ -39,7 +39,7 @@ def link_depth(edges: DataFrame, listed: DataFrame | None, entries: DataFrame) -
     Ties go to the smaller entry. Both columns are null for a vertex that no entry reaches.
     """
     vertices = saved(vertex_table(edges, listed).select("id"))
-    entries = saved(vertices.join(entries, "id", "left_semi"))
+    entries = saved(vertices.join(entries.select("id").distinct(), "id"))
     inward = valid_edges(edges).where("src <> dst").select("src", "dst")
     corridors = _sole_edges(inward, "dst", "src").toDF("id", "parent").join(entries, "id", "left_anti")
     corridors = follow_pointers(corridors)

@@ -50,9 +50,11 @@ def dangling_sidecar_sink(spark: SparkSession, data_dir: str, out: str | None =
     return _ranks_as_text(Crawl(spark, data_dir, out)).read_sidecar()
 
 
-def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank until the ranks stop moving, and report how many iterations that took."""
-    ranking = rank_variants.converged_ranking(Crawl(spark, data_dir).graph(), CONVERGED_BELOW)
+def pagerank_converged(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Rank until the ranks stop moving, and store how far each iteration moved them."""
+    crawl = Crawl(spark, data_dir, out)
+    ranking = rank_variants.converged_ranking(crawl.graph(), CONVERGED_BELOW)
+    write_table(ranking.trace(), f"{crawl.out}/trace")
     return ranking.ranks.withColumn("rounds", F.lit(len(ranking.steps)))
 
 

@@ -24,7 +24,8 @@ steps AS (
     GROUP BY now.iteration
 )"""
 
-_VOTES = "votes AS (SELECT id, count(*) FILTER (is_spam) - count(*) FILTER (NOT is_spam) AS spam FROM spam_labels GROUP BY id)"
+_VOTES = """
+votes AS (SELECT id, count(*) FILTER (is_spam) - count(*) FILTER (NOT is_spam) AS spam FROM spam_labels GROUP BY id)"""
 
 PAGE_RANKS = f"WITH RECURSIVE {GRAPH}, {PLAIN_RANKS} SELECT id, rank FROM ranks"
 

@@ -17,7 +17,9 @@ SESSION_SETTINGS = {
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MIN_PARTITION_ROWS = 50_000
-MAX_PARTITION_ROWS = 16_000_000
+USUAL_PARTITION_ROWS = 1_000_000
+MAX_PARTITION_ROWS = 4_000_000
+MAX_ADDED_PARTITIONS = 100_000
 
 
 def build_session(
@@ -59,7 +61,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
-    """The session's parallelism, lowered if tasks would be tiny and raised if they would be too large."""
-    most = math.ceil(rows / MIN_PARTITION_ROWS)
-    fewest = math.ceil(rows / MAX_PARTITION_ROWS)
-    return max(1, fewest, min(most, shuffle_partitions(spark)))
+    """The session's parallelism, lowered if tasks would be small and raised if they would be too large."""
+    for_every_core = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_PARTITION_ROWS))
+    useful = max(1, for_every_core, math.ceil(rows / USUAL_PARTITION_ROWS))
+    needed = min(math.ceil(rows / MAX_PARTITION_ROWS), MAX_ADDED_PARTITIONS)
+    return max(needed, min(useful, shuffle_partitions(spark)))

@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.operators.joins import scatter
 from linkrank.operators.ordering import with_row_number
-from linkrank.session import sql_settings
+from linkrank.session import partitions_for, sql_settings
 from linkrank.sources.storage import refuse_existing, write_mode
 from linkrank.sources.text_folder import listing_settings
 from linkrank.validation import require_at_least
@@ -26,11 +27,13 @@ def write_table(table: DataFrame, path: str, replace: bool = False, folders_by:
 def hash_layout(table: DataFrame, key: str, buckets: int, path: str, replace: bool = False) -> DataFrame:
     """Store rows in folders ``bucket=<key modulo buckets>``, so that a key is found in one known place.
 
-    An oversized bucket is written by several tasks, as several files. Returns the stored table.
+    Tasks get equal ranges of rows, so a large bucket is written as several files. Returns the stored table.
     """
     require_at_least("buckets", buckets, 1)
     bucketed = table.withColumn("bucket", F.pmod(key, F.lit(buckets)).cast("int"))
-    return write_table(bucketed.hint("rebalance", "bucket"), path, replace, folders_by="bucket")
+    partitions = partitions_for(table.sparkSession, table.count())
+    ranges = bucketed.withColumn("_scatter", scatter(table)).repartitionByRange(partitions, "bucket", "_scatter")
+    return write_table(ranges.drop("_scatter"), path, replace, folders_by="bucket")
 
 
 def range_layout(table: DataFrame, key: str, shards: int, path: str, replace: bool = False) -> DataFrame:

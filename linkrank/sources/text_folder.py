@@ -105,7 +105,7 @@ def unpack_files(files: DataFrame, path: str) -> TextFolder:
                 file_system.move(draft, target)
             yield batch.select(["file_path"])
 
-    contents = files.repartition(shuffle_partitions(spark), "file_path").select(
+    contents = files.hint("rebalance", "file_path").select(
         "file_path", F.col("file_text").cast("binary").alias("content")
     )
     contents.mapInArrow(write_files, "file_path STRING").write.format("noop").mode("append").save()

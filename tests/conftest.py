@@ -15,6 +15,7 @@ from tests.crawls import awkward_tables, write_crawl
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",

@@ -104,10 +104,11 @@ def test_the_session_is_left_as_it_was(spark, irregular):
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
-@pytest.mark.parametrize("options", [{"iterations": -1}, {"iterations": 1.5}, {"teleport": 1.1}, {"teleport": math.nan}])
-def test_bad_parameters_are_rejected(spark, options):
-    with pytest.raises(ValueError, match=next(iter(options))):
-        pagerank(edge_frame(spark, IRREGULAR), **options)
+@pytest.mark.parametrize("name", ["iterations", "teleport"])
+@pytest.mark.parametrize("value", [-1, 1.5, math.nan])
+def test_bad_parameters_are_rejected(spark, name, value):
+    with pytest.raises(ValueError, match=name):
+        pagerank(edge_frame(spark, IRREGULAR), **{name: value})
 
 
 @pytest.mark.parametrize("schema", ["src BIGINT, target BIGINT", "src BIGINT, dst STRING", "src INT, dst DOUBLE"])
