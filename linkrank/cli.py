@@ -69,10 +69,10 @@ def watch_files(spark: SparkSession, folder: str, out: str, interval: str | None
 
 
 def watch_feed(
-    spark: SparkSession, job: str, folder: str, data_dir: str, out: str, interval: str | None, files_per_batch: int
+    spark: SparkSession, job: str, folder: str, data_dir: str, out: str, interval: str | None, **options
 ) -> None:
     """Run a streaming job over the Parquet files of link changes that land in a folder."""
-    FEED_JOBS[job](Crawl(spark, data_dir, out)).run(read_feed(spark, folder, files_per_batch), interval)
+    FEED_JOBS[job](Crawl(spark, data_dir, out)).run(read_feed(spark, folder, **options), interval)
 
 
 def _between(kind: type, lowest: float, highest: float) -> Callable[[str], float]:
@@ -96,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
         "out": {"help": "output folder"},
         "--files-per-batch": {"type": _between(int, 1, 2**31 - 1), "default": FILES_PER_BATCH},
+        "--horizon": {"help": "such as '30 days'; forget changes older than this, and ignore later arrivals"},
         "--interval": {"help": "such as '1 minute'; without it the job stops once it has caught up"},
         "--iterations": {"type": count, "default": ITERATIONS},
         "--quarantine": {"help": "set numbers beyond 64 bits aside in this table instead of failing"},
@@ -114,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         "pagerank": (pagerank, "edges out --vertices --iterations --teleport --saves --replace"),
         "query": (query, "name data_dir out --replace"),
         "watch-files": (watch_files, "folder out --interval --files-per-batch"),
-        "watch-feed": (watch_feed, "job folder data_dir out --interval --files-per-batch"),
+        "watch-feed": (watch_feed, "job folder data_dir out --interval --files-per-batch --horizon"),
     }
     parser = argparse.ArgumentParser(prog="linkrank", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")

@@ -30,8 +30,8 @@ def write_chain_ranks(
     """Rank the graph and write its ranks and last dangling mass as text."""
     output = RankOutput(spark, out, iterations)
     refuse_existing(spark, output.path, replace)
-    ranks, dangling_mass = chains.rank_chains(spark, k, iterations)
-    output.write(ranks, dangling_mass, replace)
+    ranking = chains.rank_chains(spark, k, iterations)
+    output.write(ranking.ranks("string"), ranking.dangling_mass, replace)
     return output
 
 
@@ -41,8 +41,8 @@ def write_chain_ranks_by_adjacency(
     """Rank the graph from adjacency lists and write the ranks in at most ``min(k, 1000)`` files."""
     output = RankOutput(spark, out, iterations)
     refuse_existing(spark, output.path, replace)
-    ranks, dangling_mass = chains.rank_chains_by_adjacency(spark, k, iterations)
-    output.write(compact_output(ranks, min(k, MAX_RANK_FILES)), dangling_mass, replace)
+    ranking = chains.rank_chains_by_adjacency(spark, k, iterations)
+    output.write(compact_output(ranking.ranks("string"), min(k, MAX_RANK_FILES)), ranking.dangling_mass, replace)
     return output
 
 

@@ -7,6 +7,7 @@ from linkrank.functions.scores import ITERATIONS
 from linkrank.operators.graph import Graph
 from linkrank.operators.pagerank import rank_graph
 from linkrank.scratch import stage
+from linkrank.session import many_small_files
 from linkrank.sources.edge_lists import load_edge_list, write_edge_list
 from linkrank.sources.layout import write_table
 from linkrank.sources.rank_output import RankOutput
@@ -53,7 +54,8 @@ def compact_files(folder: TextFolder, out: str, lines_per_file: int = LINES_PER_
     if StoragePath(spark, out).uri().startswith(StoragePath(spark, folder.path).uri().rstrip("/") + "/"):
         raise ValueError(f"{out} lies inside {folder.path}, where every line would then be loaded twice")
     refuse_existing(spark, out, replace=False)
-    lines = stage(folder.verbatim_lines())
+    with many_small_files(spark):
+        lines = stage(folder.verbatim_lines())
     lines.table.repartition(1 + lines.rows // lines_per_file).write.text(out)
     lines.discard()
     return TextFolder(spark, out)

@@ -39,8 +39,8 @@ def link_communities(
             break
     log.info("communities: modularity %r", quality)
 
-    groups = stage(members.groupBy("community").agg(F.min("id").alias("name"), F.count("*").alias("size")))
-    named = Lookup(groups.table, groups.rows).attach(members, "community")
+    groups = Lookup.save(members.groupBy("community").agg(F.min("id").alias("name"), F.count("*").alias("size")))
+    named = groups.attach(members, "community")
     return named.selectExpr("id", "name AS community", "size AS community_size"), quality
 
 

@@ -97,7 +97,7 @@ def _chances(links: DataFrame, pages: DataFrame) -> DataFrame:
     counted = saved(vertex_table(links, weights=["inside"]).join(page_sites(pages), "id", "left"))
     sites = counted.where("site IS NOT NULL").groupBy("site").agg(F.expr("sum(in_inside + 1) AS site_total"))
     return saved(
-        Lookup(saved(sites))
+        Lookup.save(sites)
         .attach(counted, "site", "left")
         .selectExpr(
             "id",
@@ -143,7 +143,7 @@ def _list_heads(chances: DataFrame, group: Column, score: Column, depth: Column)
     """``src, dst, score``: for each source, the ``depth`` best-scoring pages of its own group."""
     members = chances.select("id", "out_degree", group.alias("list"), score.alias("score"), depth.alias("depth"))
     ordered = with_row_number(members, ["list", F.desc("score"), "id"], "place")
-    extents = stage(ordered.groupBy("list").agg(F.min("place").alias("head"), F.count("*").alias("length")))
-    sources = Lookup(extents.table, extents.rows).attach(ordered.where("out_degree > 0"), "list")
+    extents = Lookup.save(ordered.groupBy("list").agg(F.min("place").alias("head"), F.count("*").alias("length")))
+    sources = extents.attach(ordered.where("out_degree > 0"), "list")
     wanted = expand(sources, F.least("depth", "length"), "step").selectExpr("id AS src", "head + step AS place")
     return Lookup(ordered.selectExpr("place", "id AS dst", "score")).attach(wanted, "place").drop("place")

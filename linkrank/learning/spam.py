@@ -20,7 +20,7 @@ from linkrank.operators.graph import Graph
 from linkrank.operators.joins import Lookup
 from linkrank.operators.labels import page_sites, spam_verdicts
 from linkrank.operators.pagerank import rank_graph
-from linkrank.scratch import saved, stage
+from linkrank.scratch import saved
 
 log = logging.getLogger(__name__)
 
@@ -84,12 +84,12 @@ def spam_features(graph: Graph, pages: DataFrame, known: DataFrame) -> DataFrame
     counted = saved(facts.join(counts, "id", "left"))
 
     sites = counted.where("site IS NOT NULL").groupBy("site")
-    sites = stage(sites.agg(*(F.expr(f"{total} AS {name}") for name, total in _SITE_TOTALS.items())))
+    sites = Lookup.save(sites.agg(*(F.expr(f"{total} AS {name}") for name, total in _SITE_TOTALS.items())))
     without_own_label = {
         "site_spam": F.expr("site_spam - int(label IS TRUE)"),
         "site_clean": F.expr("site_clean - int(label IS FALSE)"),
     }
-    described = Lookup(sites.table, sites.rows).attach(counted, "site", "left").withColumns(without_own_label)
+    described = sites.attach(counted, "site", "left").withColumns(without_own_label)
     return described.selectExpr("id", *(f"log1p(coalesce({name}, 0)) AS {name}" for name in FEATURES))
 
 

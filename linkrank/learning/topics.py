@@ -20,25 +20,23 @@ log = logging.getLogger(__name__)
 # Evidence is counted in whole units, so its sums, and with them ties, do not depend on the order of rows.
 _EVIDENCE_OF_A_LABEL = 1_000_000
 
+# How much more the average page of a single-topic site counts than a page itself.
+_SITE_WEIGHT = 5
+
 
 def classify_topics(edges: DataFrame, pages: DataFrame, directory: DataFrame, steps: int = 2) -> DataFrame:
     """``id, label, split, predicted_topic`` for every vertex.
 
-    A page gets the topic with most evidence in its site or, failing that, at the page itself. A page that no
+    A page gets the topic with most evidence, counting its own and what its site contributes. A page that no
     evidence reaches gets the most common training label.
     """
     split = split_pages(vertex_table(edges, pages), sole_topics(directory))
     known = training_labels(split)
     evidence = _spread(saved(connections(edges)), known, steps)
-    sites = page_sites(pages)
-    by_page = _leading_topic(evidence, "id").withColumnRenamed("topic", "page_topic")
-    by_site = Lookup(saved(_leading_topic(evidence.join(sites, "id"), "site")))
+    leading = _leading_topic(evidence.union(_site_evidence(evidence, page_sites(pages))), "id")
     commonest = known.groupBy("label").count().orderBy(F.desc("count"), "label").first()
-
-    site_topics = by_site.attach(sites, "site", prefix="site_")
-    guess = F.coalesce("site_topic", "page_topic", F.lit(commonest.label if commonest else None))
-    predicted = split.join(site_topics, "id", "left").join(by_page, "id", "left")
-    predicted = saved(predicted.select(*split.columns, guess.alias("predicted_topic")))
+    guess = F.coalesce("topic", F.lit(commonest.label if commonest else None))
+    predicted = saved(split.join(leading, "id", "left").select(*split.columns, guess.alias("predicted_topic")))
     log.info("topic classifier: accuracy on the test pages %s", held_out_accuracy(predicted))
     return predicted
 
@@ -65,6 +63,16 @@ def _spread(pairs: DataFrame, known: DataFrame, steps: int) -> DataFrame:
     return reduce(DataFrame.union, waves)
 
 
+def _site_evidence(evidence: DataFrame, sites: DataFrame) -> DataFrame:
+    """Evidence at every page for its site's leading topic. It fades if the site mixes several topics."""
+    sizes = sites.groupBy("site").count()
+    leading = _leading_topic(evidence.join(sites, "id"), "site").join(sizes, "site")
+    amount = f"ceil({_SITE_WEIGHT} * (evidence / count) * pow(evidence / total, 2)) AS evidence"
+    return Lookup.save(leading.selectExpr("site", "topic", amount)).attach(sites, "site").drop("site")
+
+
 def _leading_topic(evidence: DataFrame, key: str) -> DataFrame:
-    totals = evidence.groupBy(key, "topic").agg(F.sum("evidence").alias("evidence"))
-    return totals.groupBy(key).agg(F.max(F.struct("evidence", "topic"))["topic"].alias("topic"))
+    """For each ``key``, the ``topic`` with most ``evidence``, and the ``total`` evidence for all topics."""
+    by_topic = evidence.groupBy(key, "topic").agg(F.sum("evidence").alias("evidence"))
+    best = by_topic.groupBy(key).agg(F.expr("max(struct(evidence, topic)) AS best"), F.sum("evidence").alias("total"))
+    return best.select(key, "best.*", "total")

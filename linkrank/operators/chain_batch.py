@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.scores import TELEPORT, damped
 from linkrank.operators.chains import MAX_CHAIN_LENGTH
 from linkrank.operators.joins import Lookup, expand
-from linkrank.scratch import saved, stage
+from linkrank.scratch import saved
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
@@ -28,8 +28,8 @@ def solve_requests(requests: DataFrame, teleport: float = TELEPORT) -> DataFrame
         .withColumn("setting", F.shiftleft("k", 32) + F.col("iterations"))
     )
     settings = runs.select("setting", "k", "iterations").distinct()
-    solved = stage(settings.select("setting", F.inline(F.array(_final_state(teleport)))))
-    attached = Lookup(solved.table, solved.rows).attach(runs, "setting")
+    solved = Lookup.save(settings.select("setting", F.inline(F.array(_final_state(teleport)))))
+    attached = solved.attach(runs, "setting")
     return saved(attached.select("run_id", "k", "profile", "masses"))
 
 

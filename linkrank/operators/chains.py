@@ -5,6 +5,7 @@ alike, so ranking iterates over one chain and copies the result: ``T*k + k*k`` w
 """
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,19 +51,31 @@ def chain_edges(spark: SparkSession, k: int) -> DataFrame:
     return vertex_range(spark, k * k).where(F.col("id") % k != 0).selectExpr("id AS src", "id + 1 AS dst")
 
 
-def rank_chains(
-    spark: SparkSession, k: int, iterations: int = ITERATIONS, teleport: float = TELEPORT
-) -> tuple[DataFrame, float]:
-    """``id, rank`` of all ``k * k`` vertices and the last dangling mass, by joining edges with ranks."""
+@dataclass(frozen=True)
+class ChainRanking:
+    """The ``id, rank`` rows of the first chain, and the dangling mass of the last iteration."""
+
+    k: int
+    first_chain: DataFrame
+    dangling_mass: float
+
+    def ranks(self, rank_type: str = "double") -> DataFrame:
+        """``id, rank`` for all ``k * k`` vertices. Asking for strings here formats each value only once."""
+        template = self.first_chain.withColumn("rank", F.col("rank").cast(rank_type))
+        return union_chains(template, copies=self.k, stride=self.k)
+
+
+def rank_chains(spark: SparkSession, k: int, iterations: int = ITERATIONS, teleport: float = TELEPORT) -> ChainRanking:
+    """Rank the graph by joining one chain's edges with its ranks."""
     surfer = Surfer(teleport=teleport)
     chain = Graph.build(chain_template(spark, k), vertex_range(spark, k))
     ranking = rank_graph(chain, iterations, [surfer], copies=k)
-    return union_chains(ranking.ranks, copies=k, stride=k), ranking.dangling_mass
+    return ChainRanking(k, ranking.ranks, ranking.dangling_mass)
 
 
 def rank_chains_by_adjacency(
     spark: SparkSession, k: int, iterations: int = ITERATIONS, teleport: float = TELEPORT
-) -> tuple[DataFrame, float]:
+) -> ChainRanking:
     """The result of ``rank_chains``, from adjacency lists that are broadcast if they fit.
 
     Here no vertex dangles. The chain ends link to the sentinel, and what it receives is the dangling mass.
@@ -83,4 +96,4 @@ def rank_chains_by_adjacency(
             received = rank_step.inbound_left_join(vertices, inbound.hint("shuffle_hash"))
             ranks = rank_step.damped_update(received, mass, k * k, teleport)
             log.info("iteration %d: dangling mass %r", iteration, mass)
-    return union_chains(ranks, copies=k, stride=k), mass
+    return ChainRanking(k, ranks.select("id", "rank"), mass)

@@ -29,7 +29,7 @@ def cocited_pages(edges: DataFrame, count: int = 5, hub_targets: int = HUB_TARGE
     """
     links = saved(distinct_links(edges))
     cited = links.groupBy("dst").agg(F.count("*").alias("sources")).where(F.col("sources") >= MIN_SHARED)
-    cited = Lookup(saved(cited))
+    cited = Lookup.save(cited)
     links = saved(cited.attach(links, "dst").select("src", "dst"))
     models = describe_target_sets(links, min_size=2).where("src = model").select("src", "size", "twins")
     links = saved(Lookup(models).attach(links, "src"))
@@ -81,11 +81,11 @@ def _with_hubs(pairs: DataFrame, links: DataFrame, hubs: dict[int, int], count:
     overlaps = _overlapping_masks(masks).withColumn("shared", shared_hubs).where(F.col("shared") >= MIN_SHARED)
     best_masks = top_per_group(overlaps, "src_mask", [F.desc("shared"), "smallest"], count + 1)
     first_ids = top_per_group(masks, "mask", ["dst"], count + 1)
-    first_ids = Lookup(saved(first_ids.groupBy("mask").agg(F.collect_list("dst").alias("ids"))))
+    first_ids = Lookup.save(first_ids.groupBy("mask").agg(F.collect_list("dst").alias("ids")))
     offers = first_ids.attach(saved(best_masks), "dst_mask").withColumn("dst", F.explode("ids"))
     offers = top_per_group(offers, "src_mask", [F.desc("shared"), "dst"], count + 1)
     lists = offers.groupBy("src_mask").agg(F.collect_list(F.struct("dst", "shared")).alias("offers"))
-    lists = Lookup(saved(lists.selectExpr("src_mask", "offers.dst AS ids", "offers.shared AS counts")))
+    lists = Lookup.save(lists.selectExpr("src_mask", "offers.dst AS ids", "offers.shared AS counts"))
     through_hubs = lists.attach(masks, "mask").selectExpr("dst AS src", "inline(arrays_zip(ids, counts))")
     partners = counted.union(through_hubs).where("src <> dst")
     return partners.groupBy("src", "dst").agg(F.max("shared").alias("shared"))

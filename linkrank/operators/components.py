@@ -15,7 +15,7 @@ from linkrank.operators.joins import Lookup
 from linkrank.operators.link_index import LinkIndex, index_links
 from linkrank.operators.ordering import with_group_size
 from linkrank.operators.pointers import follow_pointers
-from linkrank.scratch import Stage, saved, stage
+from linkrank.scratch import Stage, checkpointed, saved, stage
 from linkrank.session import partitions_for
 
 PIECE_LINKS = 200_000
@@ -52,8 +52,8 @@ def weak_components(edges: DataFrame, listed: DataFrame | None = None) -> DataFr
 def _contract_further(later: Lookup, earlier: Lookup) -> Lookup:
     """The ``id, root`` mapping that applies ``earlier`` and then ``later``."""
     followed = later.attach(earlier.table, "root", "left", prefix="final_")
-    both = stage(later.table.union(followed.selectExpr("id", "coalesce(final_root, root)")))
-    return Lookup(both.table, both.rows)
+    both = Lookup.save(later.table.union(followed.selectExpr("id", "coalesce(final_root, root)")))
+    return both
 
 
 def strong_components(
@@ -75,8 +75,8 @@ def strong_components(
     around_pivot = _label(links, partial(_pivot_first, pivot))
     grouped = saved(_split(links, around_pivot, piece_links))
 
-    sizes = stage(grouped.groupBy("member").agg(F.min("id").alias("smallest"), F.count("*").alias("size")))
-    named = vertices.join(Lookup(sizes.table, sizes.rows).attach(grouped, "member"), "id", "left")
+    sizes = Lookup.save(grouped.groupBy("member").agg(F.min("id").alias("smallest"), F.count("*").alias("size")))
+    named = vertices.join(sizes.attach(grouped, "member"), "id", "left")
     members = saved(
         named.selectExpr(
             "id", "coalesce(smallest, id) AS component", "coalesce(size, 1) AS component_size", "out_degree"
@@ -94,7 +94,7 @@ def strong_components(
 
     ends = Lookup(members.select("id", "component")).attach_to_ends(links.table)
     leaking = ends.where("src_component <> dst_component").selectExpr("src_component", "true AS leaks")
-    flagged = Lookup(saved(leaking.distinct())).attach(members, "component", "left")
+    flagged = Lookup.save(leaking.distinct()).attach(members, "component", "left")
     trap = F.col("leaks").isNull() & (F.col("out_degree") > 0)
     return flagged.join(around_pivot, "id", "left").select(
         "id", "component", "component_size", trap.alias("trap"), region.alias("region")
@@ -112,8 +112,8 @@ def _split(links: Stage, labels: DataFrame, piece_links: int) -> DataFrame:
     found = []
     for attempt in count():
         settled = labels.where("ancestor = descendant").select("id", "ancestor")
-        names = stage(settled.groupBy("ancestor").agg(F.min("id").alias("member")))
-        found.append(Lookup(names.table, names.rows).attach(settled, "ancestor").select("id", "member"))
+        names = Lookup.save(settled.groupBy("ancestor").agg(F.min("id").alias("member")))
+        found.append(names.attach(settled, "ancestor").select("id", "member"))
 
         ends = Lookup(labels.where("ancestor <> descendant")).attach_to_ends(links.table)
         alike = ends.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")

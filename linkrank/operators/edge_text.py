@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.edge_text import pair_source, pair_target, pairs_in, reject_reason
 from linkrank.operators.joins import Lookup
-from linkrank.scratch import saved, stage
+from linkrank.scratch import saved
 
 _BLANK_OR_PLAIN_LINE = r"\A(?:[ \t]*|[0-9]{1,18},[0-9]{1,18})\z"
 
@@ -70,6 +70,6 @@ def file_inventory(files: DataFrame) -> DataFrame:
     )
     by_text = measured.where("bytes > 0").groupBy("digest")
     texts = by_text.agg(F.min("file_path").alias("original"), F.count("*").alias("files"))
-    repeated = stage(texts.where("files > 1").drop("files"))
-    compared = Lookup(repeated.table, repeated.rows).attach(measured, "digest", "left")
+    repeated = Lookup.save(texts.where("files > 1").drop("files"))
+    compared = repeated.attach(measured, "digest", "left")
     return compared.selectExpr("file_path", "bytes", "lines", "edges", "nullif(original, file_path) copy_of")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.joins import Lookup, scatter
-from linkrank.scratch import stage
 from linkrank.validation import require_at_least, require_id_columns
 
 # The reserved vertex that collects the rank of dead ends in a graph's sentinel form.
@@ -107,9 +106,9 @@ def adjacency_blocks(edges: DataFrame, length: int = 4_096) -> DataFrame:
     """Adjacency lists cut into rows of about ``length`` targets, each with its source's full out-degree."""
     require_at_least("length", length, 1)
     edges = valid_edges(edges).select("src", "dst")
-    long_lists = stage(edges.groupBy("src").count().where(F.col("count") > length))
+    long_lists = Lookup.save(edges.groupBy("src").count().where(F.col("count") > length))
     drawn = edges.withColumn("draw", scatter(edges))
-    sized = Lookup(long_lists.table, long_lists.rows).attach(drawn, "src", "left")
+    sized = long_lists.attach(drawn, "src", "left")
     block = F.pmod("draw", F.ceil(F.col("count") / length))
     blocks = sized.groupBy("src", "count", block).agg(F.sort_array(F.collect_list("dst")).alias("dsts"))
     return blocks.select("src", "dsts", F.coalesce("count", F.size("dsts")).alias("out_degree"))

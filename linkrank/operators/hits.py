@@ -25,7 +25,8 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = ITERATIONS) -> Data
         in_degrees = links.table.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("score"))
         authorities = _scaled(in_degrees)
         for _ in range(iterations - 1):
-            authorities = _scaled(_gather(forward, _gather(backward, authorities)))
+            hubs = _gather(backward, authorities)
+            authorities = _scaled(_gather(forward, _scaled(hubs) if forward.has_hubs else hubs))
         hubs = _scaled(_gather(backward, authorities))
     return hubs.toDF("id", "hub").join(authorities.toDF("id", "authority"), "id", "full").fillna(0.0)
 

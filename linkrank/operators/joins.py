@@ -1,11 +1,13 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 import re
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
+from linkrank.scratch import stage
 from linkrank.session import shuffle_partitions
 
 HOT_KEY_ROWS = 50_000
@@ -67,6 +69,12 @@ class Lookup:
         self.table = table
         self.is_small = fits_broadcast(table, rows)
 
+    @classmethod
+    def save(cls, table: DataFrame) -> Self:
+        """A look-up of a table that is costly to compute, and is therefore written to scratch space first."""
+        staged = stage(table)
+        return cls(staged.table, staged.rows)
+
     def attach(
         self, rows: DataFrame, key: str, how: str = "inner", prefix: str = "", like: DataFrame | None = None
     ) -> DataFrame:

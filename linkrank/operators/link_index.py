@@ -18,6 +18,7 @@ class LinkIndex:
     """
 
     def __init__(self, links: DataFrame, partitions: int, hubs: list[int]):
+        self.has_hubs = bool(hubs)
         self._is_hub = F.col("src").isin(hubs)
         self._plain = (links.where(~self._is_hub) if hubs else links).repartition(partitions, "src").persist()
         self._spread = links.where(self._is_hub).repartition(partitions).persist() if hubs else None
@@ -25,7 +26,7 @@ class LinkIndex:
     def send(self, values: DataFrame) -> DataFrame:
         """One row per link whose source has a row in ``values``: the link's columns and that row's.
 
-        ``values`` must have at most one row for each ``id``.
+        ``values`` must have at most one row for each ``id``. It is read twice if the index ``has_hubs``.
         """
         values = values.withColumnRenamed("id", "src")
         sent = self._plain.join(values.hint("shuffle_hash"), "src")

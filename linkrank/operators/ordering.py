@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.joins import Lookup
-from linkrank.scratch import saved, stage
+from linkrank.scratch import saved
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -38,8 +38,8 @@ def with_places(rows: DataFrame, value: str) -> DataFrame:
     """
     numbered = with_row_number(rows, [F.desc(value), "id"], "ordinal")
     groups = numbered.groupBy(value).agg(F.min("ordinal").alias("above"), F.count("*").alias("tied"))
-    ties = stage(groups.where("tied > 1"))
-    placed = Lookup(ties.table, ties.rows).attach(numbered, value, "left")
+    ties = Lookup.save(groups.where("tied > 1"))
+    placed = ties.attach(numbered, value, "left")
     return placed.withColumns({"above": F.coalesce("above", "ordinal"), "tied": F.coalesce("tied", F.lit(1))})
 
 
@@ -54,5 +54,5 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], co
 
 def with_group_size(rows: DataFrame, group: str, name: str) -> DataFrame:
     """Add the number of rows in each row's group, without moving a group to one task."""
-    sizes = stage(rows.groupBy(group).agg(F.count("*").alias(name)))
-    return Lookup(sizes.table, sizes.rows).attach(rows, group).select(*rows.columns, name)
+    sizes = Lookup.save(rows.groupBy(group).agg(F.count("*").alias(name)))
+    return sizes.attach(rows, group).select(*rows.columns, name)

@@ -69,7 +69,7 @@ def site_rank_flow(ranking: Ranking, edges: DataFrame, pages: DataFrame, telepor
     """
     sites = page_sites(pages)
     per_edge = ranking.ranks.select("id", ((1 - teleport) * F.try_divide("rank", "out_degree")).alias("flow"))
-    sent = Lookup(saved(per_edge.join(sites, "id"))).attach(valid_edges(edges), "src", prefix="src_")
+    sent = Lookup.save(per_edge.join(sites, "id")).attach(valid_edges(edges), "src", prefix="src_")
     received = Lookup(sites).attach(sent, "dst", prefix="dst_", like=edges)
     return received.groupBy("src_site", "dst_site").agg(
         F.count("*").alias("edges"), F.sum("src_flow").alias("flow")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.rank_text import RUN_PATH, is_valid_line, line_id, line_rank
 from linkrank.operators.joins import Lookup
-from linkrank.scratch import stage
 from linkrank.validation import RANK_SUM_TOLERANCE
 
 _RUN = ["out_dir", "iterations"]
@@ -30,9 +29,9 @@ def loaded_ranks(parsed: DataFrame) -> DataFrame:
     """
     valid = parsed.where("bad_line IS NULL").withColumn("run", F.concat_ws("/", *_RUN))
     sidecars = valid.where("in_sidecar").groupBy("run")
-    masses = stage(sidecars.agg(F.when(F.count("*") == 1, F.max("rank")).alias("dangling_mass")))
+    masses = Lookup.save(sidecars.agg(F.when(F.count("*") == 1, F.max("rank")).alias("dangling_mass")))
     ranks = valid.where("NOT in_sidecar").select("run", *_RUN, "id", "rank")
-    return Lookup(masses.table, masses.rows).attach(ranks, "run", "left").drop("run")
+    return masses.attach(ranks, "run", "left").drop("run")
 
 
 def audit_runs(files: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.joins import Lookup
-from linkrank.scratch import saved, stage
+from linkrank.scratch import saved
 
 
 def describe_target_sets(pairs: DataFrame, min_size: int) -> DataFrame:
@@ -23,8 +23,8 @@ def describe_target_sets(pairs: DataFrame, min_size: int) -> DataFrame:
     )
     sets = saved(sets.where(F.col("size") >= min_size))
     groups = sets.groupBy("fingerprint").agg(F.min("src").alias("model"), F.count("*").alias("twins"))
-    repeated = stage(groups.where("twins > 1"))
-    described = Lookup(repeated.table, repeated.rows).attach(sets, "fingerprint", "left")
+    repeated = Lookup.save(groups.where("twins > 1"))
+    described = repeated.attach(sets, "fingerprint", "left")
     return saved(
         described.selectExpr("src", "size", "coalesce(model, src) model", "coalesce(twins, 1) twins", "parity")
     )

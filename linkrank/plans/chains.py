@@ -24,8 +24,7 @@ def chain_pagerank_adjacency(spark: SparkSession, data_dir: str, out: str | None
 
 def chain_pagerank_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain graph's ranks as a table, from adjacency lists that are broadcast while they fit."""
-    ranks, _ = chains.rank_chains_by_adjacency(spark, _chain_length(Crawl(spark, data_dir)))
-    return ranks
+    return chains.rank_chains_by_adjacency(spark, _chain_length(Crawl(spark, data_dir))).ranks()
 
 
 def chain_graph(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -10,6 +10,9 @@ two ways to cut a plan short:
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,6 +24,7 @@ from linkrank.sources.storage import StoragePath
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_scoped_stages: ContextVar[list["Stage"]] = ContextVar("scoped_stages")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -71,7 +75,21 @@ def stage(table: DataFrame, **totals: Column) -> Stage:
     observed, observation = _observe(table, {"rows": F.count("*"), **totals})
     observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     measured = observation.get
-    return Stage(spark.read.schema(table.schema).parquet(folder), measured.pop("rows"), measured, folder)
+    staged = Stage(spark.read.schema(table.schema).parquet(folder), measured.pop("rows"), measured, folder)
+    _scoped_stages.get([]).append(staged)
+    return staged
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch tables that a block writes when it ends, so that a long-lived job leaves none behind."""
+    token = _scoped_stages.set([])
+    try:
+        yield
+    finally:
+        for staged in _scoped_stages.get():
+            staged.discard()
+        _scoped_stages.reset(token)
 
 
 def saved(table: DataFrame) -> DataFrame:

@@ -50,9 +50,20 @@ def fixed_partitions(spark: SparkSession, partitions: int) -> AbstractContextMan
     """Give every shuffle in a block the same partition count, so that tables stay co-partitioned.
 
     Adaptive execution is off meanwhile. It hides the partitioning of a checkpoint, which would cost each
-    iteration of a loop two more shuffles.
+    iteration of a loop two more shuffles. Without it, a broadcast's time limit would include computing
+    its input, so that limit is lifted.
     """
-    return sql_settings(spark, {"spark.sql.adaptive.enabled": False, SHUFFLE_PARTITIONS: partitions})
+    settings = {"spark.sql.adaptive.enabled": False, "spark.sql.broadcastTimeout": -1, SHUFFLE_PARTITIONS: partitions}
+    return sql_settings(spark, settings)
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """List and read small files in bulk. By default a task lists one path, and reads at most 32 files."""
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(spark.sparkContext.defaultParallelism, 8),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    return sql_settings(spark, settings)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from linkrank.operators.edge_text import match_pairs, matched_edges, oversized_matches
 from linkrank.scratch import saved
+from linkrank.session import many_small_files
 from linkrank.sources.storage import write_mode
 from linkrank.sources.text_folder import TextFolder
 from linkrank.validation import DataError
@@ -14,14 +15,19 @@ def write_edge_list(edges: DataFrame, path: str, replace: bool = False) -> None:
     edges.selectExpr("concat(src, ',', dst)").write.mode(write_mode(replace)).text(path)
 
 
+def load_matches(folder: TextFolder) -> DataFrame:
+    """The ``match_pairs`` of all lines in a folder. The text is parsed once, however often they are read."""
+    with many_small_files(folder.spark):
+        return saved(match_pairs(folder.lines(), "line"))
+
+
 def load_edge_list(folder: TextFolder, quarantine: str | None = None, replace: bool = False) -> DataFrame:
     """``file_path, src, dst`` for every ``digits,digits`` match in the folder; other text is ignored.
 
     Loading is strict unless a ``quarantine`` path is given: a number beyond 64 bits raises ``DataError``.
-    Otherwise such matches are written there with their file path, and the rest is loaded. The text is
-    parsed once, however often the result is read.
+    Otherwise such matches are written there with their file path, and the rest is loaded.
     """
-    matches = saved(match_pairs(folder.lines(), "line"))
+    matches = load_matches(folder)
     oversized = oversized_matches(matches)
     if quarantine:
         oversized.write.mode(write_mode(replace)).parquet(quarantine)

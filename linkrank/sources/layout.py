@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.joins import scatter
 from linkrank.operators.ordering import with_row_number
-from linkrank.session import partitions_for, sql_settings
+from linkrank.session import many_small_files, partitions_for
 from linkrank.sources.storage import refuse_existing, write_mode
-from linkrank.sources.text_folder import listing_settings
 from linkrank.validation import require_at_least
 
 SHARD_BOUNDS = "bounds"
@@ -20,7 +19,7 @@ def write_table(table: DataFrame, path: str, replace: bool = False, folders_by:
     """Write a Parquet table, optionally with a folder per value of one column, and read it back."""
     spark = table.sparkSession
     table.write.mode(write_mode(replace)).parquet(path, partitionBy=folders_by)
-    with sql_settings(spark, listing_settings(spark)):
+    with many_small_files(spark):
         return spark.read.schema(table.schema).parquet(path)
 
 

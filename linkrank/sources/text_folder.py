@@ -9,7 +9,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.session import shuffle_partitions, sql_settings
+from linkrank.session import many_small_files
 from linkrank.sources.storage import StoragePath
 
 WHOLE_FILE_BYTES = 64 * 2**20
@@ -58,7 +58,7 @@ class TextFolder:
         return stream.select(self._file_path(), F.col("value").alias("line"))
 
     def _scan(self, wholetext: bool = False) -> DataFrame:
-        with sql_settings(self.spark, listing_settings(self.spark)):
+        with many_small_files(self.spark):
             return self.spark.read.text(self.path, wholetext=wholetext, recursiveFileLookup=True)
 
     def _file_path(self) -> Column:
@@ -70,11 +70,6 @@ class TextFolder:
         return relative.alias("file_path")
 
 
-def listing_settings(spark: SparkSession) -> dict[str, int]:
-    """Settings under which Spark lists many paths with a few tasks instead of one task for each."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark)}
-
-
 def unpack_files(files: DataFrame, path: str) -> TextFolder:
     """Write each ``file_path, file_text`` row as a UTF-8 file under ``path``; null text is an empty file.
 

@@ -1,17 +1,18 @@
 """What the streaming jobs have in common.
 
-Their results must not depend on how late a row arrives, so none uses a watermark. State that would grow
-with the feed is kept in RocksDB or in tables on shared storage, never on the heap.
+Their results must not depend on how late a row arrives, so none sets a watermark, though they trim their
+state if the stream has one. State that grows with the feed is kept in RocksDB or in tables on shared
+storage, never on the heap.
 """
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from linkrank.session import SHUFFLE_PARTITIONS, sql_settings
+from linkrank.session import SHUFFLE_PARTITIONS, many_small_files, sql_settings
 from linkrank.sources.storage import StoragePath
-from linkrank.sources.text_folder import listing_settings
 from linkrank.sources.versions import Versions, read_folders
 
 STATE_SETTINGS = {
@@ -48,17 +49,14 @@ class StreamJob(ABC):
         writers = self.writers(stream)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         parallelism = {SHUFFLE_PARTITIONS: partitions} if partitions else {}
-        running = []
-        try:
-            with sql_settings(self.spark, STATE_SETTINGS | listing_settings(self.spark) | parallelism):
+        with many_small_files(self.spark), ExitStack() as cleanup:
+            running = []
+            with sql_settings(self.spark, STATE_SETTINGS | parallelism):
                 for name, writer in writers.items():
-                    checkpoint = f"{self.out}/checkpoints/{name}"
-                    running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                    running.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.out}/checkpoints/{name}"))
+                    cleanup.callback(running[-1].stop)
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-        finally:
-            for query in running:
-                query.stop()
         return self.result()
 
     def _read_sink(self, name: str, schema: str) -> DataFrame:

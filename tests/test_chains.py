@@ -47,8 +47,8 @@ def test_the_graph_is_its_template_copied_and_needs_no_shuffle(spark):
 @pytest.mark.parametrize("known", KNOWN_RANKS[:3])
 def test_known_ranks(spark, rank, known):
     k, iterations, *expected = known
-    table, mass = rank(spark, k, iterations)
-    ranks, last_head = dict(rows_of(table)), k * k - k + 1
+    ranking = rank(spark, k, iterations)
+    ranks, mass, last_head = dict(rows_of(ranking.ranks())), ranking.dangling_mass, k * k - k + 1
     assert sorted(ranks) == list(range(1, k * k + 1))
     assert [ranks[last_head], ranks[2], ranks[k * k], mass] == pytest.approx(expected, rel=1e-12, abs=0)
 

@@ -32,11 +32,12 @@ def rank_table(spark, tmp_path):
     return table
 
 
-@pytest.mark.parametrize("first", [0, 1])
-def test_changes_may_arrive_in_parts_in_any_order_and_again(spark, awkward_crawl, edge_table, tmp_path, first):
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_changes_may_arrive_in_parts_in_any_order_and_again(spark, awkward_crawl, edge_table, tmp_path, order):
     feed = frame(spark, "edge_changes", awkward_feed())
-    edge_table.merge_changes(feed.where(F.col("change_id") % 2 == first))
-    edge_table.merge_changes(feed.where(F.col("change_id") % 2 != first))
+    for part, max_overlay in zip(order, (10, 0, 10), strict=True):
+        EdgeTable(spark, str(tmp_path), max_overlay).merge_changes(feed.where(F.col("change_id") % 3 == part))
+    assert (edge_table.snapshots.numbers(), edge_table.overlays.numbers()) == ([0, 2], [1, 3])
     files = set(tmp_path.rglob("*"))
     edge_table.merge_changes(feed)
     assert set(tmp_path.rglob("*")) == files

@@ -8,6 +8,7 @@ import pytest
 from linkrank import scratch
 from linkrank.session import partitions_for, sql_settings
 from linkrank.sources import layout
+from linkrank.sources.storage import StoragePath
 from linkrank.sources.versions import Versions
 from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.crawls import edge_frame, id_frame
@@ -61,6 +62,14 @@ def test_scratch_tables_live_in_the_folder_that_the_session_names(spark, tmp_pat
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["precious"]
 
 
+def test_a_scope_discards_only_its_own_tables(spark):
+    outside = scratch.saved(spark.range(3))
+    with scratch.scratch_scope():
+        inside = scratch.saved(outside).inputFiles()
+    assert inside and not any(StoragePath(spark, path).exists() for path in inside)
+    assert outside.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://example.invalid", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -14,7 +14,7 @@ from linkrank.streaming.feed import read_feed
 from linkrank.streaming.hot_targets import HotTargets
 from tests import expectations
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.crawls import arrow_table, awkward_feed, change
+from tests.crawls import DAY, arrow_table, awkward_feed, change
 
 
 def forget_last_commit(out):
@@ -91,3 +91,15 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path):
     (landing / "later" / "b").write_text("1,2\n3,4")
     assert_same_rows(job.run(TextFolder(spark, str(landing)).stream_lines(1)), [(1, 2, 3, 2), (3, 4, 1, 1)])
     assert_same_rows(job.quarantined(), [("a", f"{2**64},1")])
+
+
+@pytest.mark.parametrize("name", ["activity", "bursts", "exchanges"])
+def test_a_horizon_lets_a_job_forget_old_changes(spark, awkward_crawl, tmp_path, name):
+    old = [change(row, "add", 900 + row % 2, 901 - row % 2, row) for row in range(40)]
+    deliver(tmp_path / "landing", "all", [*old, change(99, "add", 1, 2, 100 * DAY)])
+    stream = read_feed(spark, str(tmp_path / "landing"), horizon="7 days")
+    writer, *_ = FEED_JOBS[name](Crawl(spark, awkward_crawl, str(tmp_path / "out"))).writers(stream).values()
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    first, last = (sum(state.numRowsTotal for state in query.recentProgress[n].stateOperators) for n in (0, -1))
+    assert first > len(old) and last < 5
