@@ -1,7 +1,5 @@
 """Expressions over ranks and stored scores."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,13 +22,3 @@ def comparable(rank: str, vertices: int) -> Column:
 def damped(inbound: Column, dangling: Column | float, restart: Column | float, teleport: float) -> Column:
     """A vertex's next rank, from its link inflow, its part of the dangling mass and its share of jumps."""
     return (inbound + dangling) * (1 - teleport) + restart * teleport
-
-
-def iterations_to_settle(tolerance: float, teleport: float) -> int:
-    """An iteration by which the total change is sure to be below ``tolerance``.
-
-    The first iteration moves the ranks by at most 2, and each later one by ``1 - teleport`` times as much.
-    """
-    if not (0 < tolerance < 1 and 0 < teleport <= 1):
-        raise ValueError("convergence needs a tolerance between 0 and 1 and a teleport probability above 0")
-    return 2 if teleport == 1 else 2 + math.ceil(math.log(tolerance / 2) / math.log1p(-teleport))

@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.scores import comparable
 from linkrank.learning.splits import split_pages, training_labels
 from linkrank.operators.edges import simple_graph
 from linkrank.operators.graph import Graph
@@ -21,6 +22,7 @@ from linkrank.operators.joins import Lookup
 from linkrank.operators.labels import page_sites, spam_verdicts
 from linkrank.operators.pagerank import rank_graph
 from linkrank.scratch import saved
+from linkrank.session import partitions_for
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +64,10 @@ def classify_spam(graph: Graph, pages: DataFrame, labels: DataFrame, model_path:
     described = saved(described.withColumn("target", F.col("label").cast("double")))
     learner = LogisticRegression(labelCol="target", regParam=0.01, maxIter=30)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), learner])
-    pipeline.fit(described.where("split = 'train'")).save(model_path)
+    # A fixed layout keeps the order of the optimiser's sums independent of the pages that are not trained on.
+    partitions = partitions_for(known.sparkSession, known.count())
+    training = described.where("split = 'train'").repartition(partitions, "id").sortWithinPartitions("id")
+    pipeline.fit(training).save(model_path)
 
     predicted = PipelineModel.load(model_path).transform(described)
     scored = saved(predicted.select(*split.columns, vector_to_array(F.col("probability"))[1].alias("spam_score")))
@@ -72,7 +77,7 @@ def classify_spam(graph: Graph, pages: DataFrame, labels: DataFrame, model_path:
 
 def spam_features(graph: Graph, pages: DataFrame, known: DataFrame) -> DataFrame:
     """``id`` and the ``FEATURES`` of every vertex. A page's own ``known`` label is in none of its features."""
-    ranks = rank_graph(graph).ranks.select("id", (F.col("rank") * graph.size).alias("relative_rank"))
+    ranks = rank_graph(graph).ranks.select("id", (comparable("rank", graph.size) / 1e6).alias("relative_rank"))
     facts = saved(ranks.join(page_sites(pages), "id", "left").join(known, "id", "left"))
     links = Lookup(facts.select("id", "site", "label"), graph.size).attach_to_ends(saved(simple_graph(graph.edges)))
     ends = links.selectExpr(

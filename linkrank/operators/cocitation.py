@@ -7,7 +7,7 @@ how many hubs two pages share. Pages with equal masks are interchangeable as par
 and ties go to the smaller id, so only the first few ids of each mask can place.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.edges import distinct_links
@@ -64,31 +64,40 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
 def _with_hubs(pairs: DataFrame, links: DataFrame, hubs: dict[int, int], count: int) -> DataFrame:
     """Add the hubs, given with their weights, to the counted ``pairs``, and the best partners via hubs alone."""
-    bits = F.create_map(*(F.lit(value) for bit, hub in enumerate(hubs) for value in (hub, bit)))
-    hub_links = links.where(F.col("src").isin(list(hubs))).select("dst", bits[F.col("src")].alias("bit"))
-    masks = saved(hub_links.groupBy("dst").agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask")))
+    bit = F.array_position(F.lit(list(hubs)), F.col("src")).cast("int") - 1
+    hub_links = links.where(F.col("src").isin(list(hubs))).select("dst", bit.alias("bit"))
+    masks = Lookup.save(hub_links.groupBy("dst").agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask")))
+    shared_hubs = _shared_hubs(list(hubs.values()))
 
-    mask_by_weight: dict[int, int] = {}
-    for bit, weight in enumerate(hubs.values()):
-        mask_by_weight[weight] = mask_by_weight.get(weight, 0) | 1 << bit
-    terms = (f"{weight}L * bit_count(src_mask & dst_mask & {mask}L)" for weight, mask in mask_by_weight.items())
-    shared_hubs = F.zeroifnull(F.expr(" + ".join(terms)))
-
-    masked = Lookup(masks).attach_to_ends(saved(pairs), "left")
+    masked = masks.attach_to_ends(saved(pairs), "left")
     counted = _both_ways(masked.withColumn("shared", F.col("shared") + shared_hubs))
+    partners = counted.union(_partners_via_hubs(masks.table, shared_hubs, count))
+    return partners.groupBy("src", "dst").agg(F.max("shared").alias("shared"))
+
 
-    # One more than `count` is kept throughout, because a page may find itself among the leaders.
+def _shared_hubs(weights: list[int]) -> Column:
+    """The total weight of the bits that ``src_mask`` and ``dst_mask`` share; 0 if either is null."""
+    terms = []
+    for weight in sorted(set(weights)):
+        bits = sum(1 << bit for bit, other in enumerate(weights) if other == weight)
+        terms.append(f"{weight}L * bit_count(src_mask & dst_mask & {bits}L)")
+    return F.zeroifnull(F.expr(" + ".join(terms)))
+
+
+def _partners_via_hubs(masks: DataFrame, shared_hubs: Column, count: int) -> DataFrame:
+    """``src, dst, shared``: each page's ``count`` best partners when only the hubs are counted."""
+    # A page may find itself among the leaders of its mask, so one more is kept.
+    kept = count + 1
     overlaps = _overlapping_masks(masks).withColumn("shared", shared_hubs).where(F.col("shared") >= MIN_SHARED)
-    best_masks = top_per_group(overlaps, "src_mask", [F.desc("shared"), "smallest"], count + 1)
-    first_ids = top_per_group(masks, "mask", ["dst"], count + 1)
-    first_ids = Lookup.save(first_ids.groupBy("mask").agg(F.collect_list("dst").alias("ids")))
-    offers = first_ids.attach(saved(best_masks), "dst_mask").withColumn("dst", F.explode("ids"))
-    offers = top_per_group(offers, "src_mask", [F.desc("shared"), "dst"], count + 1)
-    lists = offers.groupBy("src_mask").agg(F.collect_list(F.struct("dst", "shared")).alias("offers"))
-    lists = Lookup.save(lists.selectExpr("src_mask", "offers.dst AS ids", "offers.shared AS counts"))
-    through_hubs = lists.attach(masks, "mask").selectExpr("dst AS src", "inline(arrays_zip(ids, counts))")
-    partners = counted.union(through_hubs).where("src <> dst")
-    return partners.groupBy("src", "dst").agg(F.max("shared").alias("shared"))
+    best_masks = saved(top_per_group(overlaps, "src_mask", [F.desc("shared"), "smallest"], kept))
+    first_ids = top_per_group(masks, "mask", ["dst"], kept).groupBy("mask").agg(F.collect_list("dst").alias("ids"))
+    offers = Lookup.save(first_ids).attach(best_masks, "dst_mask").withColumn("dst", F.explode("ids"))
+
+    leaders = top_per_group(offers, "src_mask", [F.desc("shared"), "dst"], kept)
+    lists = leaders.groupBy("src_mask").agg(F.collect_list(F.struct("dst", "shared")).alias("leaders"))
+    by_mask = Lookup.save(lists.selectExpr("src_mask", "leaders.dst AS ids", "leaders.shared AS counts"))
+    partners = by_mask.attach(masks, "mask").selectExpr("dst AS src", "inline(arrays_zip(ids, counts))")
+    return partners.toDF("src", "dst", "shared").where("src <> dst")
 
 
 def _overlapping_masks(masks: DataFrame) -> DataFrame:

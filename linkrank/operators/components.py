@@ -52,8 +52,7 @@ def weak_components(edges: DataFrame, listed: DataFrame | None = None) -> DataFr
 def _contract_further(later: Lookup, earlier: Lookup) -> Lookup:
     """The ``id, root`` mapping that applies ``earlier`` and then ``later``."""
     followed = later.attach(earlier.table, "root", "left", prefix="final_")
-    both = Lookup.save(later.table.union(followed.selectExpr("id", "coalesce(final_root, root)")))
-    return both
+    return Lookup.save(later.table.union(followed.selectExpr("id", "coalesce(final_root, root)")))
 
 
 def strong_components(
@@ -73,32 +72,36 @@ def strong_components(
     busiest = vertices.orderBy(F.expr("double(in_degree) * out_degree").desc(), "id").first()
     pivot = busiest.id if busiest else 0
     around_pivot = _label(links, partial(_pivot_first, pivot))
-    grouped = saved(_split(links, around_pivot, piece_links))
+    members = _name_components(vertices, saved(_split(links, around_pivot, piece_links)))
 
-    sizes = Lookup.save(grouped.groupBy("member").agg(F.min("id").alias("smallest"), F.count("*").alias("size")))
-    named = vertices.join(sizes.attach(grouped, "member"), "id", "left")
-    members = saved(
-        named.selectExpr(
-            "id", "coalesce(smallest, id) AS component", "coalesce(size, 1) AS component_size", "out_degree"
-        )
-    )
-    largest = members.orderBy(F.desc("component_size"), "component", F.col("id") != pivot, "id").first()
-    if largest and largest.id != pivot:
-        around_pivot = _label(links, partial(_pivot_first, largest.id))
+    in_core = members.orderBy(F.desc("component_size"), "component", F.col("id") != pivot, "id").first()
+    pivot_is_in_core = in_core is None or in_core.id == pivot
+    around_core = around_pivot if pivot_is_in_core else _label(links, partial(_pivot_first, in_core.id))
     region = (
-        F.when(F.col("component") == (largest.component if largest else 0), "core")
+        F.when(F.col("component") == (in_core.component if in_core else pivot), "core")
         .when(F.col("descendant") == _FIRST_PLACE, "in")
         .when(F.col("ancestor") == _FIRST_PLACE, "out")
         .otherwise("other")
     )
+    placed = _with_traps(members, links.table).join(around_core, "id", "left")
+    return placed.select("id", "component", "component_size", "trap", region.alias("region"))
+
 
-    ends = Lookup(members.select("id", "component")).attach_to_ends(links.table)
-    leaking = ends.where("src_component <> dst_component").selectExpr("src_component", "true AS leaks")
-    flagged = Lookup.save(leaking.distinct()).attach(members, "component", "left")
-    trap = F.col("leaks").isNull() & (F.col("out_degree") > 0)
-    return flagged.join(around_pivot, "id", "left").select(
-        "id", "component", "component_size", trap.alias("trap"), region.alias("region")
+def _name_components(vertices: DataFrame, grouped: DataFrame) -> DataFrame:
+    """``id, out_degree, component, component_size`` for every vertex, given the rows of ``_split``."""
+    sizes = Lookup.save(grouped.groupBy("member").agg(F.min("id").alias("smallest"), F.count("*").alias("size")))
+    named = vertices.join(sizes.attach(grouped, "member"), "id", "left").selectExpr(
+        "id", "out_degree", "coalesce(smallest, id) AS component", "coalesce(size, 1) AS component_size"
     )
+    return saved(named)
+
+
+def _with_traps(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``trap``. In a component that no link leaves, any out-edge is an edge inside it."""
+    ends = Lookup(members.select("id", "component")).attach_to_ends(links)
+    leaking = ends.where("src_component <> dst_component").selectExpr("src_component", "true AS leaks").distinct()
+    flagged = Lookup.save(leaking).attach(members, "component", "left")
+    return flagged.withColumn("trap", F.expr("leaks IS NULL AND out_degree > 0"))
 
 
 def _split(links: Stage, labels: DataFrame, piece_links: int) -> DataFrame:

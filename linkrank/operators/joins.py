@@ -47,12 +47,12 @@ def fits_broadcast(table: DataFrame, rows: int | None = None) -> bool:
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys whose rows are worth spreading over several tasks, estimated from a sample.
+    """The keys, null included, whose rows are worth spreading over several tasks, estimated from a sample.
 
     The list is bounded: a key that misses it holds less than one task's share of the rows. It decides
     only where rows are processed, never which.
     """
-    sample = rows.select(key).where(F.col(key).isNotNull()).sample(HOT_KEY_SAMPLE, seed=0)
+    sample = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0)
     counts = sample.groupBy(key).count().where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
     listed = max(HOT_KEYS_LISTED, shuffle_partitions(rows.sparkSession))
     return [row[key] for row in counts.orderBy(F.desc("count")).take(listed)]
@@ -102,7 +102,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: list, how: str
     """Join on ``key``, scattering the ``hot`` keys' rows and copying their partners to meet them."""
     if not hot:
         return rows.join(table, key, how)
-    salts = F.when(F.col(key).isin(hot), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1).cast("bigint")
+    is_hot = F.col(key).isin(hot) | F.col(key).isNull()
+    salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1).cast("bigint")
     scattered = rows.withColumn("_salt", F.pmod(scatter(rows), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(copied, [key, "_salt"], how).drop("_salt")
@@ -120,7 +121,7 @@ def sliced_join(left: DataFrame, right: DataFrame, key: str, size: str, spread:
     copied = right.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop(size)
     on = [key, "_slice"]
     dealt, copied = dealt.repartition(partitions, *on), copied.repartition(partitions, *on)
-    return dealt.hint("shuffle_hash").join(copied, on).drop("_slice")
+    return dealt.join(copied, on).drop("_slice")
 
 
 def expand(rows: DataFrame, count: Column, name: str, batch: int = 65_536) -> DataFrame:

@@ -58,7 +58,7 @@ def _nearest_entries(links: DataFrame, entries: DataFrame) -> DataFrame:
     """Relax ``src, dst, length`` links from the vertices that improved last, until none does."""
     links = stage(links)
     state = entries.selectExpr("id", "0L AS hops", "id AS entry_id", "true AS improved")
-    with index_links(links.table, partitions_for(entries.sparkSession, links.rows)) as index:
+    with index_links(links.table, partitions_for(entries.sparkSession, links.rows + entries.count())) as index:
         improved = True
         while improved:
             offers = index.send(state.where("improved")).selectExpr("dst", "hops + length", "entry_id", "true")
@@ -98,7 +98,7 @@ def _peel(backward_links: DataFrame, vertices: DataFrame) -> DataFrame:
     links = stage(backward_links)
     state = vertices.selectExpr("id", "out_degree AS remaining", "1L AS wave", "true AS touched")
     just_removed = "touched AND remaining = 0"
-    with index_links(links.table, partitions_for(vertices.sparkSession, links.rows)) as index:
+    with index_links(links.table, partitions_for(vertices.sparkSession, links.rows + vertices.count())) as index:
         removing = True
         while removing:
             losses = index.send(state.where(just_removed)).selectExpr("dst", "-1L", "wave + length", "true")

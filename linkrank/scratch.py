@@ -73,7 +73,12 @@ def stage(table: DataFrame, **totals: Column) -> Stage:
     spark = table.sparkSession
     folder = scratch_path(spark, "stage")
     observed, observation = _observe(table, {"rows": F.count("*"), **totals})
-    observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+    options = {
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+        # Dictionaries cost a third of the time to write ids and ranks, and do not make them smaller.
+        "parquet.enable.dictionary": any(kind == "string" for _, kind in table.dtypes),
+    }
+    observed.write.options(**options).parquet(folder)
     measured = observation.get
     staged = Stage(spark.read.schema(table.schema).parquet(folder), measured.pop("rows"), measured, folder)
     _scoped_stages.get([]).append(staged)

@@ -47,9 +47,10 @@ def test_adjacency_lists_are_broadcast_only_while_they_fit(spark, limit, broadca
         assert joined.count() == 100
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread(spark):
-    rows = spark.range(600_000).selectExpr("if(id % 3 = 0, 5, id % 1000) AS key")
-    assert joins.hot_keys(rows, "key") == [5]
+@pytest.mark.parametrize("hot", [5, None])
+def test_a_key_with_a_third_of_the_rows_is_spread(spark, hot):
+    rows = spark.range(600_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 1000).otherwise(hot).alias("key"))
+    assert joins.hot_keys(rows, "key") == [hot]
     with sql_settings(spark, {BROADCAST_LIMIT: -1}):
         attached = joins.Lookup(spark.range(900).selectExpr("id", "-id AS value")).attach(rows, "key", "left")
         assert largest_task_share(attached) < 0.25

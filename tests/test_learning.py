@@ -53,7 +53,7 @@ def test_spam_is_recognised_and_test_labels_change_no_score(spark, edges, pages,
     scored = spam.classify_spam(graph, pages, frame(spark, "spam_labels", labels), f"{tmp_path}/first")
     rescored = spam.classify_spam(graph, pages, frame(spark, "spam_labels", flipped), f"{tmp_path}/second")
     assert spam.held_out_auc(scored) > 0.95
-    assert_same_rows(rescored.select("id", "spam_score"), scored.select("id", "spam_score"))
+    assert dict(rows_of(rescored.select("id", "spam_score"))) == dict(rows_of(scored.select("id", "spam_score")))
 
 
 def test_topics_spread_and_test_labels_change_no_prediction(spark, edges, pages):

@@ -97,6 +97,11 @@ def test_a_hubs_links_are_spread_over_the_partitions(spark, as_if_large):
     assert sum(loads.values()) == len(edges) and max(loads.values()) < len(edges) / 5
 
 
+def test_a_run_survives_the_loss_of_everything_cached(spark, irregular):
+    result = rank_graph(irregular, 3, after_step=lambda step, ranks: spark.catalog.clearCache())
+    assert_same_rows(result.ranks, SmallGraph(IRREGULAR, [5]).ranks(3).items())
+
+
 def test_the_session_is_left_as_it_was(spark, irregular):
     before = spark.conf.getAll
     rank_graph(irregular, 1)
