@@ -1,0 +1,54 @@
+"""Filtering a huge table by the keys of a much smaller one, without shuffling the huge one."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkrank.operators.joins import broadcast_limit, fits_broadcast
+
+# The Bloom filter is a table of at most this many 64-bit words, whatever the number of keys.
+MAX_WORDS = 2**21
+
+_KEYS_PER_WORD = 4
+_SATURATED_KEYS_PER_WORD = 32
+_BITS_PER_KEY = 3
+
+
+class KeySet:
+    """The rows of a stored table, such as one batch of changes, taken as keys.
+
+    Keys within the broadcast limit are sent to every task. Beyond it a Bloom filter of bounded size is sent,
+    and only the rows that pass it are shuffled for the exact join. Keys that would saturate the filter get
+    a plain join. The tables to be filtered must hold the keys under the same names.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._on = keys.columns
+        count = keys.count()
+        is_small = fits_broadcast(keys, count)
+        self._keys = F.broadcast(keys) if is_small else keys
+        self._words = min(1 + count // _KEYS_PER_WORD, MAX_WORDS)
+        self._uses_filter = (
+            not is_small and count <= self._words * _SATURATED_KEYS_PER_WORD and broadcast_limit(keys.sparkSession) > 0
+        )
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        likely = self._screen(rows, "left_semi") if self._uses_filter else rows
+        return likely.join(self._keys, self._on, "left_semi")
+
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the set."""
+        if not self._uses_filter:
+            return rows.join(self._keys, self._on, "left_anti")
+        false_alarms = self._screen(rows, "left_semi").join(self._keys, self._on, "left_anti")
+        return false_alarms.unionByName(self._screen(rows, "left_anti"))
+
+    def _screen(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join rows with the filter, in which a key sets a few bits of one word."""
+        columns = ", ".join(f"try_cast({name} AS {kind})" for name, kind in self._keys.dtypes)
+        hashed = f"xxhash64({columns})"
+        word = F.expr(f"shiftrightunsigned({hashed}, {6 * _BITS_PER_KEY}) % {self._words}")
+        places = (f"int(shiftright({hashed}, {6 * number}) & 63)" for number in range(_BITS_PER_KEY))
+        bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+        words = self._keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        return rows.join(F.broadcast(words), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits), how)

@@ -11,8 +11,10 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression slows down iterative jobs.
+    # Iterative jobs run many short queries. These three trim what each costs before its tasks start.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"

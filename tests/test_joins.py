@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.operators import joins
+from linkrank.operators import joins, key_set
 from linkrank.operators.edges import adjacency_blocks, adjacency_list
 from linkrank.operators.ordering import top_per_group, with_places, with_row_number
 from linkrank.operators.rank_step import link_rank_broadcast_join
@@ -65,6 +65,23 @@ def test_a_key_that_repeats_on_both_sides_is_sliced(spark):
     assert largest_task_share(pairs) < 0.4
 
 
+@pytest.mark.parametrize(("limit", "max_words"), [("1m", 100), ("1k", 1_000), ("1k", 40), ("1k", 1), ("-1", 100)])
+def test_a_key_set_filters_exactly_however_it_is_shipped(spark, monkeypatch, limit, max_words):
+    monkeypatch.setattr(key_set, "MAX_WORDS", max_words)
+    rows = spark.range(5_000).selectExpr("nullif(id div 2, 7) AS key", "id AS value")
+    with sql_settings(spark, {BROADCAST_LIMIT: limit}):
+        keys = key_set.KeySet(spark.range(0, 3_000, 3).toDF("key"))
+        assert_same_rows(keys.matching(rows), rows.where("key % 3 = 0"))
+        assert_same_rows(keys.missing(rows), rows.where("NOT key % 3 <=> 0"))
+
+
+def test_few_strangers_pass_the_bloom_filter(spark):
+    with sql_settings(spark, {BROADCAST_LIMIT: "1k"}):
+        keys = key_set.KeySet(spark.range(10_000))
+        assert "bit_or" in physical_plan(keys.matching(spark.range(10**6)))
+        assert keys._screen(spark.range(10_000, 110_000), "left_semi").count() < 2_000
+
+
 def test_one_row_expands_in_many_tasks(spark):
     expanded = joins.expand(spark.range(3), F.col("id") * F.col("id") * 2_500, "number", batch=100)
     assert_same_rows(expanded, [(row, number) for row in (1, 2) for number in range(row * row * 2_500)])
