@@ -4,6 +4,8 @@ Walking a graph costs one Spark job per step. These operators first shortcut *co
 vertices with only one way on, so a long chain costs the logarithm of its length.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from linkrank.operators.ordering import with_group_size
 from linkrank.operators.pointers import follow_pointers
 from linkrank.scratch import checkpointed, saved, stage
 from linkrank.session import partitions_for
+from linkrank.validation import require_at_least
 
 
 def discover_chains(edges: DataFrame) -> DataFrame:
@@ -70,43 +73,61 @@ def _nearest_entries(links: DataFrame, entries: DataFrame) -> DataFrame:
     return state.drop("improved")
 
 
-def peel_dead_ends(edges: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+def peel_dead_ends(edges: DataFrame, listed: DataFrame | None = None, patience: int = 12) -> DataFrame:
     """``id, removed_in, remaining_out_degree``: remove vertices without out-edges until none is left.
 
     ``removed_in`` counts the waves of removal from 1. It is null for a vertex that reaches a cycle.
+
+    A path becomes a corridor once its side branches are gone. So if ``patience`` steps do not finish the job,
+    that many waves are taken off and the rest is peeled as a graph of its own. This affects only the cost.
     """
+    require_at_least("patience", patience, 1)
     edges = valid_edges(edges).select("src", "dst")
+    parts = []
+    while True:
+        peeled, finished = _peel_some(edges, listed, patience)
+        if not finished:
+            peeled, is_gone = saved(peeled), F.expr(f"(removed_in <= {patience}) IS TRUE")
+            listed = peeled.where(~is_gone).select("id")
+            edges = saved(Lookup(listed).attach(edges, "dst"))
+            peeled = peeled.where(is_gone)
+        parts.append(peeled.withColumn("removed_in", F.col("removed_in") + patience * len(parts)))
+        if finished:
+            return reduce(DataFrame.union, parts)
+
+
+def _peel_some(edges: DataFrame, listed: DataFrame | None, steps: int) -> tuple[DataFrame, bool]:
+    """The result of ``peel_dead_ends`` as far as some steps get, at least one wave each, and if it is final."""
     corridors = follow_pointers(_sole_edges(edges, "src", "dst").toDF("id", "parent"))
     marked = Lookup(corridors).attach_to_ends(edges, "left")
     backward_shortcuts = marked.where("src_root IS NULL AND coalesce(dst_rooted, true)").selectExpr(
         "coalesce(dst_root, dst) AS src", "src AS dst", "coalesce(dst_distance, 0) + 1 AS length"
     )
     others = vertex_table(edges, listed).select("id", "out_degree").join(corridors, "id", "left_anti")
-    peeled = saved(_peel(backward_shortcuts, saved(others)))
+    peeled, finished = _count_down(backward_shortcuts, saved(others), steps)
 
     removed = Lookup(peeled.where("remaining = 0").select("id", "wave"))
     degrees = edges.groupBy(F.col("src").alias("id")).count()
     inside = removed.attach(corridors, "root", "left").join(degrees, "id")
     inside = inside.selectExpr("id", "if(wave IS NULL, count, 0) AS remaining", "wave + distance AS wave")
-    return peeled.union(inside).selectExpr(
-        "id", "int(if(remaining = 0, wave, NULL)) AS removed_in", "remaining AS remaining_out_degree"
-    )
+    columns = ["id", "int(if(remaining = 0, wave, NULL)) AS removed_in", "remaining AS remaining_out_degree"]
+    return peeled.union(inside).selectExpr(*columns), finished
 
 
-def _peel(backward_links: DataFrame, vertices: DataFrame) -> DataFrame:
-    """``id, remaining, wave``. A vertex goes one wave after the last of its targets has gone."""
+def _count_down(backward_links: DataFrame, vertices: DataFrame, steps: int) -> tuple[DataFrame, bool]:
+    """``id, remaining, wave``, and if that is final. A vertex goes one wave after the last of its targets."""
     links = stage(backward_links)
     state = vertices.selectExpr("id", "out_degree AS remaining", "1L AS wave", "true AS touched")
     just_removed = "touched AND remaining = 0"
     with index_links(links.table, partitions_for(vertices.sparkSession, links.rows + vertices.count())) as index:
-        removing = True
-        while removing:
+        for _ in range(steps):
             losses = index.send(state.where(just_removed)).selectExpr("dst", "-1L", "wave + length", "true")
             tallies = state.withColumn("touched", F.lit(False)).union(losses).groupBy("id")
             tallied = tallies.agg(F.sum("remaining"), F.max("wave"), F.bool_or("touched")).toDF(*state.columns)
             state, totals = checkpointed(tallied, removing=F.bool_or(F.expr(just_removed)))
-            removing = totals["removing"]
-    return state.drop("touched")
+            if not totals["removing"]:
+                break
+    return state.drop("touched"), not totals["removing"]
 
 
 def _sole_edges(edges: DataFrame, end: str, other: str) -> DataFrame:
