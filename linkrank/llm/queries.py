@@ -6,13 +6,42 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import bpe, language, line_dedup, mixing, simhash
+from linkrank.llm import bpe, extraction, language, licenses, line_dedup, mixing, simhash, top_k, toxicity
 from linkrank.llm.tables import is_held_out, read_corpus_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 MIX_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MIX_MAX_EPOCHS = 2
+VECTOR_SCALE = 256
+QUERY_EVERY = 50
+NEIGHBOURS = 5
+
+# What ``nearest_vectors`` returns, by brute force in DuckDB's SQL, for vectors of equal length.
+HIGHEST_INNER_PRODUCTS = f"""
+WITH vectors AS (
+    SELECT vec_id, [floor({VECTOR_SCALE} * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id WHERE q.vec_id % {QUERY_EVERY} = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= {NEIGHBOURS}
+"""
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licence texts and notices in every document."""
+    return licenses.scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score every document."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    model = toxicity.train_toxicity_model(documents, read_corpus_table(spark, data_dir, "labels").where(~is_held_out()))
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "margin")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +58,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "spans")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article, by an extractor trained on pages that mark theirs and on composed layouts."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    model = extraction.train_extractor(extraction.self_labelled_pages(pages).union(extraction.layout_examples(spark)))
+    texts = extraction.extract_main_text(pages, model).withColumn("text", F.array_join("blocks", " "))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus, exactly or nearly."""
     return line_dedup.dedup_lines(read_corpus_table(spark, data_dir, "documents"))
@@ -51,6 +88,12 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product after quantising."""
+    vectors = top_k.quantize(read_corpus_table(spark, data_dir, "embeddings"), VECTOR_SCALE)
+    return top_k.top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
 def default_ranks(tokenizer_dir: str | None = None) -> dict[bytes, int]:
     """The multilingual ranks, from the given folder or the one that ``TOKENIZER_DIR`` names."""
     return bpe.load_ranks(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
