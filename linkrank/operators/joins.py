@@ -1,7 +1,10 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
+import math
 import re
-from typing import Self
+from collections import defaultdict
+from typing import Any, Self
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,9 @@ PAIR_SLICE_ROWS = 256
 
 _ROW_BYTES = 16
 _VALUE_BYTES = 8
+_SALTS_AT_THRESHOLD = 4
+
+_sampled: WeakKeyDictionary[DataFrame, dict[str, dict[Any, int]]] = WeakKeyDictionary()
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -46,16 +52,28 @@ def fits_broadcast(table: DataFrame, rows: int | None = None) -> bool:
     return (table.agg(F.sum(sum(varying, F.lit(fixed)))).first()[0] or 0) <= limit
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys, null included, whose rows are worth spreading over several tasks, estimated from a sample.
+def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
+    """The keys, null included, whose rows are worth spreading over several tasks, with their estimated rows.
 
-    The list is bounded: a key that misses it holds less than one task's share of the rows. It decides
-    only where rows are processed, never which.
+    Their number is bounded: a key that is missing holds less than one task's share of the rows. They decide
+    only where rows are processed, never which. A table is sampled once, however often it is asked about.
     """
-    sample = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = sample.groupBy(key).count().where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
-    listed = max(HOT_KEYS_LISTED, shuffle_partitions(rows.sparkSession))
-    return [row[key] for row in counts.orderBy(F.desc("count")).take(listed)]
+    _sample_keys(rows, key)
+    return _sampled[rows][key]
+
+
+def _sample_keys(rows: DataFrame, *keys: str) -> None:
+    """Find the hot values of all ``keys`` that are not known yet, in one pass. They must have the same type."""
+    known = _sampled.setdefault(rows, {})
+    keys = [key for key in keys if key not in known]
+    if not keys:
+        return
+    sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).select(F.posexplode(F.array(*keys)))
+    counts = sample.groupBy("pos", "col").count().where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
+    listed = len(keys) * max(HOT_KEYS_LISTED, shuffle_partitions(rows.sparkSession))
+    found = counts.orderBy(F.desc("count")).take(listed)
+    for place, key in enumerate(keys):
+        known[key] = {value: round(count / HOT_KEY_SAMPLE) for at, value, count in found if at == place}
 
 
 class Lookup:
@@ -89,6 +107,8 @@ class Lookup:
 
     def attach_to_ends(self, edges: DataFrame, how: str = "inner") -> DataFrame:
         """Add the table's columns for both ends of each edge, as ``src_<column>`` and ``dst_<column>``."""
+        if not self.is_small:
+            _sample_keys(edges, "src", "dst")
         with_source = self.attach(edges, "src", how, prefix="src_")
         return self.attach(with_source, "dst", how, prefix="dst_", like=edges)
 
@@ -98,12 +118,20 @@ def scatter(rows: DataFrame) -> Column:
     return F.xxhash64(*rows.columns, F.spark_partition_id())
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: list, how: str = "inner") -> DataFrame:
-    """Join on ``key``, scattering the ``hot`` keys' rows and copying their partners to meet them."""
+def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: dict[Any, int], how: str = "inner") -> DataFrame:
+    """Join on ``key``, scattering the rows of the ``hot_keys`` and copying their partners to meet them.
+
+    A key gets copies in proportion to its rows, but no more than suffice to reach every task.
+    """
     if not hot:
         return rows.join(table, key, how)
-    is_hot = F.col(key).isin(hot) | F.col(key).isNull()
-    salts = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1).cast("bigint")
+    most, by_salts = 4 * shuffle_partitions(rows.sparkSession), defaultdict(list)
+    for value, count in hot.items():
+        by_salts[min(most, 2 ** math.ceil(math.log2(_SALTS_AT_THRESHOLD * count / HOT_KEY_ROWS)))].append(value)
+    salts = F.lit(1).cast("bigint")
+    for number, values in by_salts.items():
+        is_listed = F.col(key).isin(values) | (F.col(key).isNull() & F.lit(None in values))
+        salts = F.when(is_listed, max(1, number)).otherwise(salts)
     scattered = rows.withColumn("_salt", F.pmod(scatter(rows), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(copied, [key, "_salt"], how).drop("_salt")

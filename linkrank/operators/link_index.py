@@ -48,7 +48,7 @@ def index_links(links: DataFrame, partitions: int, max_degree: int | None = None
     The block runs under ``fixed_partitions``. A known ``max_degree`` can spare the search for hubs.
     """
     may_have_hubs = partitions > 1 and (max_degree is None or max_degree >= HOT_KEY_ROWS)
-    hubs = hot_keys(links, "src") if may_have_hubs else []
+    hubs = list(hot_keys(links, "src")) if may_have_hubs else []
     with fixed_partitions(links.sparkSession, partitions):
         index = LinkIndex(links, partitions, hubs)
         try:

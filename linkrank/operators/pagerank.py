@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.scores import ITERATIONS, TELEPORT, damped
 from linkrank.operators.graph import Graph
 from linkrank.operators.link_index import LinkIndex
-from linkrank.scratch import checkpointed, saved
+from linkrank.scratch import checkpointed, stage
 from linkrank.validation import require_at_least, require_probability
 
 log = logging.getLogger(__name__)
@@ -112,7 +112,7 @@ def rank_graph(
         tolerance: Stop early, after the first iteration whose total change is below this.
         copies: Treat the graph as one of this many identical, disjoint copies, which rank alike.
         finished: How many of the iterations the starting ranks have already been through.
-        after_step: Called with each finished iteration and its ranks.
+        after_step: Called with each finished iteration and its ranks, which last until the next one ends.
     """
     require_at_least("iterations", iterations, 0)
     require_at_least("copies", copies, 1)
@@ -127,11 +127,13 @@ def rank_graph(
     with graph.link_index() as links:
         state, totals = checkpointed(state.repartition(graph.partitions, "id"), **update.dangling)
         for iteration in range(finished + 1, iterations + 1):
-            if steps and len(steps) % _ITERATIONS_PER_TABLE == 0:
-                state = saved(state).repartition(graph.partitions, "id")
+            written = stage(state) if steps and len(steps) % _ITERATIONS_PER_TABLE == 0 else None
             masses = [totals[surfer.rank] * copies for surfer in surfers]
-            advanced = update.apply(state, links, masses)
-            state, totals = checkpointed(advanced, _change=update.change, **update.dangling)
+            previous = written.table.repartition(graph.partitions, "id") if written else state
+            advanced = update.apply(previous, links, masses)
+            state, totals = checkpointed(advanced, state, _change=update.change, **update.dangling)
+            if written:
+                written.discard()
             step = Step(iteration, masses[0], totals["_change"] * copies)
             steps.append(step)
             log.info("iteration %d: dangling mass %r, total change %r", *step)

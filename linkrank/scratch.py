@@ -8,13 +8,17 @@ two ways to cut a plan short:
   A checkpoint only inherits the size estimate of its plan, which squares with every self-join.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +28,8 @@ from linkrank.sources.storage import StoragePath
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
-_scoped_stages: ContextVar[list["Stage"]] = ContextVar("scoped_stages")
+_checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope_cleanups: ContextVar[list[Callable[[], None]]] = ContextVar("scope_cleanups")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,6 +40,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="linkrank-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -64,8 +70,7 @@ class Stage:
 
     def discard(self) -> None:
         """Free the files that ``stage`` wrote. The table cannot be read afterwards."""
-        made = StoragePath(self.table.sparkSession, self._folder)
-        made.file_system.delete(made.location, True)
+        _delete(self.table.sparkSession, self._folder)
 
 
 def stage(table: DataFrame, **totals: Column) -> Stage:
@@ -81,20 +86,20 @@ def stage(table: DataFrame, **totals: Column) -> Stage:
     observed.write.options(**options).parquet(folder)
     measured = observation.get
     staged = Stage(spark.read.schema(table.schema).parquet(folder), measured.pop("rows"), measured, folder)
-    _scoped_stages.get([]).append(staged)
+    _scope_cleanups.get([]).append(staged.discard)
     return staged
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard the scratch tables that a block writes when it ends, so that a long-lived job leaves none behind."""
-    token = _scoped_stages.set([])
+    """Discard the scratch tables and checkpoints of a block when it ends, so that a long-lived job leaves none."""
+    token = _scope_cleanups.set([])
     try:
         yield
     finally:
-        for staged in _scoped_stages.get():
-            staged.discard()
-        _scoped_stages.reset(token)
+        for cleanup in _scope_cleanups.get():
+            cleanup()
+        _scope_cleanups.reset(token)
 
 
 def saved(table: DataFrame) -> DataFrame:
@@ -102,13 +107,27 @@ def saved(table: DataFrame) -> DataFrame:
     return stage(table).table
 
 
-def checkpointed(table: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Take a reliable checkpoint, computing the given aggregates in the same pass."""
-    checkpoint_root(table.sparkSession)
-    if not totals:
-        return table.checkpoint(), {}
-    observed, observation = _observe(table, totals)
-    return observed.checkpoint(), observation.get
+def checkpointed(
+    table: DataFrame, replacing: DataFrame | None = None, /, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Take a reliable checkpoint, computing the given aggregates in the same pass.
+
+    If ``replacing`` is an earlier result of this function, its files are freed once the new ones are written.
+    """
+    spark = table.sparkSession
+    checkpoint_root(spark)
+    observed, observation = _observe(table, totals) if totals else (table, None)
+    result = observed.checkpoint()
+    _checkpoint_folders[result] = result._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    _scope_cleanups.get([]).append(partial(_delete, spark, _checkpoint_folders[result]))
+    if replacing is not None and replacing in _checkpoint_folders:
+        _delete(spark, _checkpoint_folders.pop(replacing))
+    return result, observation.get if observation else {}
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    made = StoragePath(spark, folder)
+    made.file_system.delete(made.location, True)
 
 
 def _observe(table: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
