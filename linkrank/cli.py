@@ -59,7 +59,8 @@ def query(spark: SparkSession, name: str, data_dir: str, out: str, replace: bool
     """Run a ready-made query over a crawl. Its rows go to OUT/result, and what it stores to OUT/files."""
     refuse_existing(spark, f"{out}/result", replace)
     plan = all_queries()[name]
-    stores = {"out": f"{out}/files"} if "out" in inspect.signature(plan).parameters else {}
+    options = {"out": f"{out}/files", "replace": replace}
+    stores = {option: value for option, value in options.items() if option in inspect.signature(plan).parameters}
     write_table(plan(spark, data_dir, **stores), f"{out}/result", replace)
 
 
@@ -96,7 +97,6 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
         "out": {"help": "output folder"},
         "--files-per-batch": {"type": _between(int, 1, 2**31 - 1), "default": FILES_PER_BATCH},
-        "--horizon": {"help": "such as '30 days'; forget changes older than this, and ignore later arrivals"},
         "--interval": {"help": "such as '1 minute'; without it the job stops once it has caught up"},
         "--iterations": {"type": count, "default": ITERATIONS},
         "--quarantine": {"help": "set numbers beyond 64 bits aside in this table instead of failing"},
@@ -115,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         "pagerank": (pagerank, "edges out --vertices --iterations --teleport --saves --replace"),
         "query": (query, "name data_dir out --replace"),
         "watch-files": (watch_files, "folder out --interval --files-per-batch"),
-        "watch-feed": (watch_feed, "job folder data_dir out --interval --files-per-batch --horizon"),
+        "watch-feed": (watch_feed, "job folder data_dir out --interval --files-per-batch"),
     }
     parser = argparse.ArgumentParser(prog="linkrank", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")

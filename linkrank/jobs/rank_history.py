@@ -1,4 +1,4 @@
-"""A history of the ranks at the end of each week."""
+"""The ranks of the past: at any one moment, and at the end of each week."""
 
 import datetime
 import logging
@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.scores import ITERATIONS
 from linkrank.functions.times import week_start
-from linkrank.operators.changes import is_change
+from linkrank.operators.changes import graph_at, is_change
+from linkrank.operators.graph import Graph
+from linkrank.operators.pagerank import rank_graph
 from linkrank.operators.weekly import weekly_ranks
 from linkrank.sources.storage import StoragePath
 from linkrank.sources.versions import Versions, read_folders
@@ -22,6 +24,15 @@ WEEKS_PER_PASS = 8
 _SCHEMA = "week_start DATE, id BIGINT, rank DOUBLE"
 
 
+def ranks_as_of(
+    history: DataFrame, listed: DataFrame | None, moment: datetime.datetime, iterations: int = ITERATIONS
+) -> DataFrame:
+    """``id, in_links, out_links, rank`` in the graph that a stored ``link_history`` holds for ``moment``."""
+    graph = Graph.build(graph_at(history, F.lit(moment)), listed)
+    ranks = rank_graph(graph, iterations, keep=["in_degree", "out_degree"]).ranks
+    return ranks.toDF("id", "in_links", "out_links", "rank")
+
+
 class RankHistory:
     """``week_start, id, rank`` rows, stored under ``<path>/<week_start>`` so that each week stands alone."""
 

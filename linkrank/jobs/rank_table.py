@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.scores import ITERATIONS
 from linkrank.operators.changes import apply_changes
-from linkrank.operators.pagerank import pagerank
+from linkrank.operators.graph import Graph
+from linkrank.operators.pagerank import Surfer, rank_graph
 from linkrank.scratch import stage
 from linkrank.sources.versions import Versions
 from linkrank.validation import require_unit_sum
@@ -22,7 +23,10 @@ def refresh_rank_table(
     iterations: int = ITERATIONS,
 ) -> DataFrame:
     """Apply a change feed to the edges, rank the new graph and merge the ranks into ``rank_table``."""
-    return merge_ranks(rank_table, pagerank(apply_changes(edges, feed), listed, iterations))
+    pairs = stage(apply_changes(edges, feed))
+    ranking = rank_graph(Graph.build(pairs.table, listed, ["copies"]), iterations, [Surfer(weight="copies")])
+    pairs.discard()
+    return merge_ranks(rank_table, ranking.ranks)
 
 
 def merge_ranks(rank_table: Versions, ranks: DataFrame) -> DataFrame:

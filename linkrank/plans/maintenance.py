@@ -1,16 +1,24 @@
 """Queries that keep stored copies of the crawl's tables up to date. Each can be run again on the same ``out``."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.jobs.change_log import shrink_change_log
 from linkrank.jobs.edge_table import EdgeTable
-from linkrank.jobs.rank_history import RankHistory
+from linkrank.jobs.rank_history import RankHistory, ranks_as_of
 from linkrank.jobs.rank_table import refresh_rank_table
 from linkrank.operators import changes
+from linkrank.operators.edge_text import match_pairs, matched_edges
 from linkrank.plans.crawl import Crawl
+from linkrank.scratch import saved
 from linkrank.sources.tables import SCHEMAS
 from linkrank.sources.versions import Versions
 
+MOMENT = datetime.datetime(2025, 3, 19, 12, tzinfo=datetime.UTC)
+CUTOFF = datetime.datetime(2025, 3, 24, tzinfo=datetime.UTC)
+
 _HISTORY_SCHEMA = "src BIGINT, dst BIGINT, version INT, valid_from TIMESTAMP, valid_to TIMESTAMP"
 
 
@@ -18,9 +26,12 @@ def edge_files_merge(spark: SparkSession, data_dir: str, out: str | None = None)
     """Insert the delivered links that the edge table lacks, and show where each pair came from."""
     crawl = Crawl(spark, data_dir, out)
     table = _edge_table(crawl)
-    delivered = table.merge_files(crawl.unpacked("edge_files"))
-    origin = F.when(F.col("inserted"), "files").when(~F.col("inserted"), "both").otherwise("table")
-    return table.read().join(delivered, changes.PAIR, "left").select(*changes.PAIR, "copies", origin.alias("origin"))
+    matches = saved(match_pairs(crawl.table("edge_files"), "file_text"))
+    table.merge_matches(matches)
+    delivered = matched_edges(matches).selectExpr(*changes.PAIR, "true AS delivered").distinct()
+    origin = F.when(F.col("delivered").isNull(), "table").when(F.col("original"), "both").otherwise("files")
+    merged = table.states.read().where("live").join(delivered, changes.PAIR, "left")
+    return merged.select(*changes.PAIR, "copies", origin.alias("origin"))
 
 
 def edge_changes_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -39,6 +50,25 @@ def link_history(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return history.latest()
 
 
+def graph_as_of(
+    spark: SparkSession, data_dir: str, out: str | None = None, moment: datetime.datetime = MOMENT
+) -> DataFrame:
+    """Store the link history, read the links of one moment from it, and rank that graph."""
+    return ranks_as_of(link_history(spark, data_dir, out), Crawl(spark, data_dir).pages, moment)
+
+
+def change_log_retention(
+    spark: SparkSession, data_dir: str, out: str | None = None, cutoff: datetime.datetime = CUTOFF
+) -> DataFrame:
+    """Shrink a stored copy of the feed to what the graph of any moment from the cut-off on needs."""
+    crawl = Crawl(spark, data_dir, out)
+    log = Versions(spark, f"{crawl.out}/log", SCHEMAS["edge_changes"])
+    if not log.numbers():
+        log.publish(crawl.feed)
+    shrink_change_log(log, cutoff, Versions(spark, f"{crawl.out}/quarantine", log.schema))
+    return log.latest()
+
+
 def rank_table_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the link changes, rank the new graph and merge the ranks into the rank table."""
     crawl = Crawl(spark, data_dir, out)

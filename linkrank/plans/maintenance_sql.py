@@ -59,3 +59,20 @@ members AS (
 {SEEDS} AS (SELECT run, id, 1 / count(*) OVER (PARTITION BY run) AS p, p, p, 0.15::DOUBLE FROM members),
 {power_iteration()}
 SELECT run AS week_start, id, rank FROM ranks"""
+
+RETAINED_CHANGES = f"""
+WITH {CHANGES}
+SELECT * FROM changes
+QUALIFY changed_at >= TIMESTAMP '2025-03-24' OR 1 = row_number() OVER (
+    PARTITION BY src, dst, changed_at >= TIMESTAMP '2025-03-24' ORDER BY changed_at DESC, change_id DESC
+)"""
+
+RANKS_AT_MOMENT = f"""
+WITH RECURSIVE {CHANGES}, {STORED_PAIRS},
+last_ops AS (
+    SELECT src, dst, op FROM changes WHERE changed_at <= TIMESTAMP '2025-03-19 12:00:00'
+    QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY changed_at DESC, change_id DESC) = 1
+),
+edges AS (SELECT src, dst FROM stored_pairs FULL JOIN last_ops USING (src, dst) WHERE op IS DISTINCT FROM 'remove'),
+{EDGE_ENDS_AND_PAGES}, {DEGREES}, {PLAIN_RANKS}
+SELECT id, in_degree AS in_links, out_degree AS out_links, rank FROM ranks JOIN degrees USING (id)"""

@@ -22,6 +22,10 @@ class StoragePath:
             return []
         return [status.getPath().getName() for status in self.file_system.listStatus(self.location)]
 
+    def absolute(self) -> str:
+        """The path with its scheme, whatever the working directory."""
+        return self.file_system.makeQualified(self.location).toString()
+
     def uri(self) -> str:
         """The absolute, percent-encoded form, in which Spark reports the files that it reads."""
         return self.file_system.makeQualified(self.location).toUri().toASCIIString()

@@ -3,21 +3,23 @@
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkrank.sources.storage import StoragePath
 
-_ATTEMPT_NAME = re.compile(r"v([0-9]+)-[0-9a-f]+")
+_ATTEMPT_NAME = re.compile(r"v([0-9]+)-[0-9a-f]+(?:-\w+)?")
+
+_written_here: set[str] = set()
 
 
 class Versions:
     """The versions of a table, the saved iterations of a run, or the batches of a stream.
 
     Every write goes to a new folder ``v<number>-<attempt>`` and counts only once Spark has committed it
-    with a ``_SUCCESS`` marker. Nothing is overwritten or removed, so a stopped writer cannot harm a
-    reader, and writing a number again does nothing. There must be one writer at a time.
+    with a ``_SUCCESS`` marker. Nothing is overwritten, so a stopped writer cannot harm a reader, and writing
+    a number again does nothing. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -28,24 +30,47 @@ class Versions:
 
     def numbers(self) -> list[int]:
         """The committed numbers, ascending."""
+        known, self._committed = set(self._committed.values()), {}
         for name in sorted(StoragePath(self.spark, self.path).children()):
-            attempt = _ATTEMPT_NAME.fullmatch(name)
-            if not attempt or int(attempt[1]) in self._committed:
-                continue
-            if StoragePath(self.spark, f"{self.path}/{name}/_SUCCESS").exists():
-                self._committed[int(attempt[1])] = f"{self.path}/{name}"
+            attempt, folder = _ATTEMPT_NAME.fullmatch(name), f"{self.path}/{name}"
+            if attempt and (folder in known or StoragePath(self.spark, f"{folder}/_SUCCESS").exists()):
+                self._committed.setdefault(int(attempt[1]), folder)
         return sorted(self._committed)
 
     def write(self, number: int, table: DataFrame) -> None:
         """Commit ``table`` under ``number``, unless that number is already taken."""
         if number not in self.numbers():
-            writer = table.to(StructType.fromDDL(self.schema)).write
-            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(f"{self.path}/v{number:06d}-{uuid.uuid4().hex}")
-
-    def publish(self, table: DataFrame) -> None:
-        """Commit ``table`` as the next version."""
-        self.write(max(self.numbers(), default=-1) + 1, table)
+            committing(table.to(StructType.fromDDL(self.schema))).parquet(self.new_folder(number))
+
+    def new_folder(self, number: int, label: str | None = None) -> str:
+        """Where a ``committing`` writer with a layout of its own stores ``number``. The name ends in ``label``."""
+        folder = f"{self.path}/v{number:06d}-{uuid.uuid4().hex}" + (f"-{label}" if label else "")
+        _written_here.add(folder)
+        return folder
+
+    def publish(self, table: DataFrame) -> int:
+        """Commit ``table`` as the next version, and return its number."""
+        number = max(self.numbers(), default=-1) + 1
+        self.write(number, table)
+        return number
+
+    def expire(self, before: int) -> list[str]:
+        """Delete the versions below ``before`` that this application wrote. The newest always stays.
+
+        Returns the folders of those that other applications wrote, which are left for their owner to remove.
+        """
+        superseded = self.folders(min(before, max(self.numbers(), default=0)))
+        for folder in superseded:
+            self.discard(folder)
+        return [folder for folder in superseded if folder not in _written_here]
+
+    def discard(self, folder: str, part: str = "") -> None:
+        """Delete a version's folder, or a ``part`` of it, if this application wrote it."""
+        if folder in _written_here:
+            # The marker goes first, so that a half-deleted version never counts as committed.
+            for name in [part] if part else ["_SUCCESS", ""]:
+                made = StoragePath(self.spark, f"{folder}/{name}")
+                made.file_system.delete(made.location, True)
 
     def folders(self, before: int | None = None) -> list[str]:
         """The folders of the committed numbers, or of those below ``before``, oldest first."""
@@ -66,6 +91,11 @@ class Versions:
         return read_folders(self.spark, self.folders(before), self.schema)
 
 
+def committing(table: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder as complete, whatever the session's default."""
+    return table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def read_folders(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
     """Read any number of Parquet folders, none included, as one table."""
     if folders:

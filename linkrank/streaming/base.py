@@ -1,8 +1,7 @@
 """What the streaming jobs have in common.
 
-Their results must not depend on how late a row arrives, so none sets a watermark, though they trim their
-state if the stream has one. State that grows with the feed is kept in RocksDB or in tables on shared
-storage, never on the heap.
+Their results must not depend on how late a row arrives, so none sets a watermark. State that grows with
+the feed is kept in RocksDB or in tables on shared storage, never on the heap.
 """
 
 from abc import ABC, abstractmethod
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from linkrank.session import SHUFFLE_PARTITIONS, many_small_files, sql_settings
+from linkrank.sources.keyed_table import KeyedTable
 from linkrank.sources.storage import StoragePath
 from linkrank.sources.versions import Versions, read_folders
 
@@ -26,7 +26,12 @@ _POLL_SECONDS = 1
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and checkpoints under ``out``, and resumes from there when started again."""
+    """A job that keeps its tables and checkpoints under ``out``, and resumes from there when started again.
+
+    Of a table that each batch supersedes, the last ``retained_versions`` stay, for a restart and for slow readers.
+    """
+
+    retained_versions = 3
 
     def __init__(self, spark: SparkSession, out: str):
         self.spark = spark
@@ -59,6 +64,10 @@ class StreamJob(ABC):
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         return self.result()
 
+    def _expire(self, newest: int, *tables: Versions | KeyedTable) -> None:
+        for table in tables:
+            table.expire(before=newest + 1 - max(2, self.retained_versions))
+
     def _read_sink(self, name: str, schema: str) -> DataFrame:
         path = f"{self.out}/{name}"
         return read_folders(self.spark, [path] if StoragePath(self.spark, path).exists() else [], schema)

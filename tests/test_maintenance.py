@@ -9,12 +9,14 @@ from linkrank.jobs.edge_table import EdgeTable
 from linkrank.jobs.rank_history import RankHistory
 from linkrank.jobs.rank_table import merge_ranks, refresh_rank_table
 from linkrank.operators.changes import graph_at, link_history
-from linkrank.plans import maintenance_sql
+from linkrank.plans import maintenance, maintenance_sql
 from linkrank.plans.crawl import Crawl
+from linkrank.session import sql_settings
+from linkrank.sources.edge_lists import load_matches
 from linkrank.sources.tables import SCHEMAS
 from linkrank.sources.versions import Versions
 from linkrank.validation import DataError
-from tests.compare import assert_matches_sql, assert_same_rows, moment
+from tests.compare import assert_matches_sql, assert_same_rows, moment, physical_plan
 from tests.crawls import DAY, awkward_feed, change, edge_frame, frame
 
 
@@ -37,7 +39,7 @@ def test_changes_may_arrive_in_parts_in_any_order_and_again(spark, awkward_crawl
     feed = frame(spark, "edge_changes", awkward_feed())
     for part, max_overlay in zip(order, (10, 0, 10), strict=True):
         EdgeTable(spark, str(tmp_path), max_overlay).merge_changes(feed.where(F.col("change_id") % 3 == part))
-    assert (edge_table.snapshots.numbers(), edge_table.overlays.numbers()) == ([0, 2], [1, 3])
+    assert (edge_table.states.snapshots.numbers(), edge_table.states.overlays.numbers()) == ([0, 2], [1, 3])
     files = set(tmp_path.rglob("*"))
     edge_table.merge_changes(feed)
     assert set(tmp_path.rglob("*")) == files
@@ -46,14 +48,42 @@ def test_changes_may_arrive_in_parts_in_any_order_and_again(spark, awkward_crawl
 
 
 def test_merging_the_same_files_again_changes_nothing(spark, awkward_crawl, edge_table, tmp_path):
-    folder = Crawl(spark, awkward_crawl).unpacked("edge_files")
-    edge_table.merge_files(folder)
+    matches = load_matches(Crawl(spark, awkward_crawl).unpacked("edge_files"))
+    assert edge_table.merge_matches(matches) > 0
     files = set(tmp_path.rglob("*"))
-    assert edge_table.merge_files(folder).where("inserted").isEmpty()
+    assert edge_table.merge_matches(matches) == 0
     assert set(tmp_path.rglob("*")) == files
     assert edge_table.rejected_matches.combined().count() == 2
 
 
+def test_a_second_delivery_run_reports_the_same_origins(spark, awkward_crawl, tmp_path):
+    for _ in range(2):
+        merged = maintenance.edge_files_merge(spark, awkward_crawl, str(tmp_path))
+        assert_matches_sql(merged, awkward_crawl, maintenance_sql.PAIRS_AFTER_DELIVERY)
+
+
+def test_neither_reading_nor_looking_up_shuffles_the_stored_pairs(spark, as_if_large, tmp_path):
+    table = EdgeTable(spark, str(tmp_path / "it's here"))
+    table.create(spark.range(500).selectExpr("id AS src", "id + 1 AS dst"))
+    table.merge_changes(frame(spark, "edge_changes", [change(1, "remove", 1, 2, 0), change(2, "add", 7, 7, 0)]))
+    with sql_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert table.states.overlays.numbers() == [1] and "Exchange" not in physical_plan(table.read())
+        keys = spark.range(8).selectExpr("id AS src", "id + int(id < 3) AS dst")
+        found = table.states.read(keys=keys)
+        plan = physical_plan(found).splitlines()
+    assert all("Range" in plan[number + 2] for number, line in enumerate(plan) if "- Exchange" in line)
+    assert_same_rows(found.select("src", "live"), [(0, True), (1, False), (2, True), (7, True)])
+
+
+def test_retention_frees_the_old_log_and_a_second_run_changes_nothing(spark, awkward_crawl, tmp_path):
+    kept = maintenance.change_log_retention(spark, awkward_crawl, str(tmp_path))
+    assert [path.name[:7] for path in tmp_path.glob("log/*")] == ["v000001"]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine/*").select("change_id"), [(n,) for n in range(16, 22)])
+    files = set(tmp_path.rglob("*"))
+    assert_same_rows(maintenance.change_log_retention(spark, awkward_crawl, str(tmp_path)), kept)
+    assert set(tmp_path.rglob("*")) == files
+
+
 def test_a_repeated_refresh_leaves_the_rank_table_as_it_is(spark, rank_table):
     inputs = edge_frame(spark, [(1, 2)]), frame(spark, "edge_changes", [change(1, "add", 2, 1, 0)])
     actions = refresh_rank_table(rank_table, *inputs, iterations=1)

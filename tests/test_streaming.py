@@ -1,6 +1,9 @@
 """Streaming jobs that are stopped, started again and fed out of order."""
 
+import datetime
+import itertools
 import os
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,13 +11,14 @@ import pytest
 from linkrank.plans import streams_sql
 from linkrank.plans.crawl import Crawl
 from linkrank.plans.streams import FEED_JOBS
+from linkrank.sources.daily_log import DailyLog
 from linkrank.sources.text_folder import TextFolder
 from linkrank.streaming.edge_ingest import EdgeIngest
 from linkrank.streaming.feed import read_feed
 from linkrank.streaming.hot_targets import HotTargets
 from tests import expectations
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.crawls import DAY, arrow_table, awkward_feed, change
+from tests.compare import assert_matches_sql, assert_same_rows, moment, rows_of
+from tests.crawls import DAY, arrow_table, awkward_feed, change, frame, random_edges, write_crawl
 
 
 def forget_last_commit(out):
@@ -93,13 +97,43 @@ def test_each_landed_file_is_ingested_once(spark, tmp_path):
     assert_same_rows(job.quarantined(), [("a", f"{2**64},1")])
 
 
-@pytest.mark.parametrize("name", ["activity", "bursts", "exchanges"])
-def test_a_horizon_lets_a_job_forget_old_changes(spark, awkward_crawl, tmp_path, name):
-    old = [change(row, "add", 900 + row % 2, 901 - row % 2, row) for row in range(40)]
-    deliver(tmp_path / "landing", "all", [*old, change(99, "add", 1, 2, 100 * DAY)])
-    stream = read_feed(spark, str(tmp_path / "landing"), horizon="7 days")
-    writer, *_ = FEED_JOBS[name](Crawl(spark, awkward_crawl, str(tmp_path / "out"))).writers(stream).values()
-    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint"))
-    query.awaitTermination()
-    first, last = (sum(state.numRowsTotal for state in query.recentProgress[n].stateOperators) for n in (0, -1))
-    assert first > len(old) and last < 5
+def run_in_batches(spark, tmp_path, name, batches):
+    """Give a job one batch for each list of feed rows. Returns the job and the crawl with the whole feed."""
+    tables = {"graph_edges": random_edges(1, 12, 40), "edge_changes": [row for rows in batches for row in rows]}
+    data_dir = write_crawl(tmp_path / "crawl", tables)
+    for number, rows in enumerate(batches):
+        deliver(tmp_path / "landing", str(number), rows)
+        os.utime(tmp_path / "landing" / str(number), (number + 1, number + 1))
+    job = FEED_JOBS[name](Crawl(spark, data_dir, str(tmp_path / "out")))
+    job.run(read_feed(spark, str(tmp_path / "landing"), 1), partitions=1)
+    return job, data_dir
+
+
+def test_the_twentieth_batch_reads_a_snapshot_and_one_overlay(spark, tmp_path):
+    batches = [[change(n, "add" if n % 3 else "remove", n % 4, n % 2, n)] for n in range(20)]
+    job, data_dir = run_in_batches(spark, tmp_path, "degrees", batches)
+    assert_matches_sql(job.result(), data_dir, streams_sql.LIVE_DEGREES)
+    for table in (job.pairs.states, job.degrees):
+        assert table.version() == 20 and len(table.read(19).inputFiles()) <= 2
+        assert len(table.snapshots.numbers() + table.overlays.numbers()) <= job.retained_versions + 1
+
+
+def test_a_batch_reads_only_the_days_of_the_bursts_that_it_touches(spark, tmp_path):
+    times = [[*range(0, 2 * DAY, 500)], [*range(2 * DAY + 900, 3 * DAY, 500)], [9.5 * DAY] * 10, [2 * DAY + 300]]
+    ids = itertools.count()
+    batches = [[change(next(ids), "add", int(at) % 7, 1, at) for at in moments] for moments in times]
+    with patch.object(DailyLog, "read", autospec=True, side_effect=DailyLog.read) as read:
+        job, data_dir = run_in_batches(spark, tmp_path, "bursts", batches)
+    assert_matches_sql(job.result(), data_dir, streams_sql.LINK_BURSTS)
+    assert job.result().count() == 2
+    assert [len(call.args[1]) for call in read.call_args_list[1::2]] == [4, 4, 1, 3]
+
+
+def test_a_busy_day_of_the_log_is_compacted(spark, tmp_path):
+    schema = "id BIGINT, at TIMESTAMP"
+    log, day = DailyLog(spark, str(tmp_path), schema, "at"), (moment(0) - datetime.datetime(1970, 1, 1)).days
+    for number in range(6):
+        log.append(number, frame(spark, schema, [(number, moment(number)), (-1, moment((number + 1) * DAY))]))
+    rows = DailyLog(spark, str(tmp_path), schema, "at").read([day])
+    assert_same_rows(rows.select("id"), [(number,) for number in range(6)])
+    assert len(rows.inputFiles()) == len(list(tmp_path.glob(f"*/day={day}_*"))) == 2
