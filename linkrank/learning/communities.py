@@ -1,7 +1,5 @@
 """Densely linked communities, by a parallel form of the Louvain method (Blondel and others, 2008)."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +10,6 @@ from linkrank.operators.link_index import index_links
 from linkrank.scratch import Stage, saved, stage
 from linkrank.session import partitions_for
 
-log = logging.getLogger(__name__)
-
 
 def link_communities(
     edges: DataFrame, seed: int = 0, levels: int = 3, sweeps: int = 4, min_gain: float = 0.01
@@ -37,7 +33,6 @@ def link_communities(
             links, quality, members = coarser, quality + gain, saved(moved) if level else moves.table
         if gain <= 0 or gain < min_gain:
             break
-    log.info("communities: modularity %r", quality)
 
     groups = Lookup.save(members.groupBy("community").agg(F.min("id").alias("name"), F.count("*").alias("size")))
     named = groups.attach(members, "community")

@@ -5,7 +5,6 @@ popular within its own site, or back to a page that links to it. How often each
 expectation-maximisation from links that are hidden while popularity is counted.
 """
 
-import logging
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +16,7 @@ from linkrank.operators.joins import Lookup, expand
 from linkrank.operators.labels import page_sites
 from linkrank.operators.ordering import top_per_group, with_row_number
 from linkrank.scratch import saved, stage
-
-log = logging.getLogger(__name__)
+from linkrank.sources.layout import write_table
 
 HIDDEN_SHARE = 0.1
 _FIT_STEPS = 20
@@ -32,10 +30,10 @@ class LinkModel(NamedTuple):
     local: float = 1 / 3
     returned: float = 1 / 3
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, spark: SparkSession, path: str, replace: bool = False) -> None:
         """Write the model as a one-row table."""
         shares = (F.lit(float(share)).alias(habit) for habit, share in self._asdict().items())
-        spark.range(0, 1, numPartitions=1).select(*shares).write.parquet(path)
+        write_table(spark.range(0, 1, numPartitions=1).select(*shares), path, replace)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -44,25 +42,30 @@ class LinkModel(NamedTuple):
 
 
 def predict_links(
-    edges: DataFrame, pages: DataFrame, model_path: str, later: DataFrame | None = None, count: int = 5
-) -> DataFrame:
+    edges: DataFrame,
+    pages: DataFrame,
+    model_path: str,
+    later: DataFrame | None = None,
+    count: int = 5,
+    replace: bool = False,
+) -> tuple[DataFrame, dict[str, int]]:
     """``src, position, dst, score``: each source's ``count`` likeliest new targets among all link ends.
 
-    The model is saved and loaded again before it scores. If a ``later`` change feed is given, the hits are
-    logged beside those of suggesting the most linked pages; the feed never shapes the result.
+    The model is saved and loaded again before it scores. If a ``later`` change feed is given, its ``hits`` are
+    returned too, beside the ``baseline_hits`` of suggesting the most linked pages; it never shapes the result.
     """
     links = saved(distinct_links(edges))
     located = Lookup(page_sites(pages)).attach_to_ends(links, "left")
     links = saved(located.selectExpr("src", "dst", "int((src_site = dst_site) IS TRUE) AS inside"))
-    fit_model(links, pages).save(edges.sparkSession, model_path)
+    fit_model(links, pages).save(edges.sparkSession, model_path, replace)
     model = LinkModel.load(edges.sparkSession, model_path)
 
     chances = _chances(links, pages)
     predicted = saved(_best_targets(links, chances, model, count))
-    if later is not None:
-        baseline = _best_targets(links, chances, LinkModel(1, 0, 0), count)
-        log.info("link prediction: %d hits, baseline %d", count_hits(predicted, later), count_hits(baseline, later))
-    return predicted
+    if later is None:
+        return predicted, {}
+    baseline = _best_targets(links, chances, LinkModel(1, 0, 0), count)
+    return predicted, {"hits": count_hits(predicted, later), "baseline_hits": count_hits(baseline, later)}
 
 
 def count_hits(predicted: DataFrame, feed: DataFrame) -> int:

@@ -23,6 +23,7 @@ from linkrank.operators.labels import page_sites, spam_verdicts
 from linkrank.operators.pagerank import rank_graph
 from linkrank.scratch import saved
 from linkrank.session import partitions_for
+from linkrank.sources.storage import refuse_existing
 
 log = logging.getLogger(__name__)
 
@@ -49,11 +50,14 @@ _SITE_TOTALS = {
 FEATURES = ["relative_rank", *_LINK_COUNTS, *_SITE_TOTALS]
 
 
-def classify_spam(graph: Graph, pages: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
+def classify_spam(
+    graph: Graph, pages: DataFrame, labels: DataFrame, model_path: str, replace: bool = False
+) -> DataFrame:
     """``id, label, split, spam_score`` for every vertex, from a model that is saved and loaded again.
 
     Without training pages of both kinds there is nothing to learn, and every score is 0.5.
     """
+    refuse_existing(pages.sparkSession, model_path, replace)
     split = split_pages(graph.vertices, spam_verdicts(labels))
     known = training_labels(split)
     if known.select("label").distinct().count() < 2:
@@ -67,12 +71,11 @@ def classify_spam(graph: Graph, pages: DataFrame, labels: DataFrame, model_path:
     # A fixed layout keeps the order of the optimiser's sums independent of the pages that are not trained on.
     partitions = partitions_for(known.sparkSession, known.count())
     training = described.where("split = 'train'").repartition(partitions, "id").sortWithinPartitions("id")
-    pipeline.fit(training).save(model_path)
+    writer = pipeline.fit(training).write()
+    (writer.overwrite() if replace else writer).save(model_path)
 
     predicted = PipelineModel.load(model_path).transform(described)
-    scored = saved(predicted.select(*split.columns, vector_to_array(F.col("probability"))[1].alias("spam_score")))
-    log.info("spam classifier: area under the ROC curve on the test pages %s", held_out_auc(scored))
-    return scored
+    return saved(predicted.select(*split.columns, vector_to_array(F.col("probability"))[1].alias("spam_score")))
 
 
 def spam_features(graph: Graph, pages: DataFrame, known: DataFrame) -> DataFrame:

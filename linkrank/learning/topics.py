@@ -3,7 +3,6 @@
 The spreading follows Zhou and others, "Learning with Local and Global Consistency" (2004).
 """
 
-import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,8 +14,6 @@ from linkrank.operators.joins import Lookup, hot_keys, salted_join
 from linkrank.operators.labels import page_sites, sole_topics
 from linkrank.scratch import saved
 
-log = logging.getLogger(__name__)
-
 # Evidence is counted in whole units, so its sums, and with them ties, do not depend on the order of rows.
 _EVIDENCE_OF_A_LABEL = 1_000_000
 
@@ -36,9 +33,7 @@ def classify_topics(edges: DataFrame, pages: DataFrame, directory: DataFrame, st
     leading = _leading_topic(evidence.union(_site_evidence(evidence, page_sites(pages))), "id")
     commonest = known.groupBy("label").count().orderBy(F.desc("count"), "label").first()
     guess = F.coalesce("topic", F.lit(commonest.label if commonest else None))
-    predicted = saved(split.join(leading, "id", "left").select(*split.columns, guess.alias("predicted_topic")))
-    log.info("topic classifier: accuracy on the test pages %s", held_out_accuracy(predicted))
-    return predicted
+    return saved(split.join(leading, "id", "left").select(*split.columns, guess.alias("predicted_topic")))
 
 
 def held_out_accuracy(predicted: DataFrame) -> float | None:

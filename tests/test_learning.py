@@ -66,7 +66,7 @@ def test_topics_spread_and_test_labels_change_no_prediction(spark, edges, pages)
 
 
 def test_predicted_links_are_the_best_of_all_candidates(spark, edges, pages, tmp_path):
-    predicted = rows_of(predict_links(edges, pages, f"{tmp_path}/model"))
+    predicted = rows_of(predict_links(edges, pages, f"{tmp_path}/model")[0])
     model = LinkModel.load(spark, f"{tmp_path}/model")
     assert model.local > model.popular and sum(model) == pytest.approx(1, abs=1e-3)
 
