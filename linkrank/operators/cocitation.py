@@ -1,43 +1,49 @@
 """Co-citation: the pages that are most often linked together with each page (Small, 1973).
 
 The counts are exact. What makes them costly is a source with ``d`` targets, which relates ``d * d`` pairs.
-Sources with identical targets are therefore counted once, with a weight, and the largest sources, the
-*hubs*, are not expanded at all. Each page gets a bit mask of the hubs that link to it, and two masks tell
-how many hubs two pages share. Pages with equal masks are interchangeable as partners through hubs alone,
-and ties go to the smaller id, so only the first few ids of each mask can place.
+Sources with identical targets are therefore counted once, with a weight, and the large sources, the *hubs*, are
+expanded only as far as the result is still open:
+
+* Pages with the same hubs are of one *kind*. They are interchangeable as partners through hubs alone, and ties
+  go to the smaller id, so only the first few pages of a kind can place.
+* The pairs from small sources, completed with their hubs, show what count a further partner must reach. A page's
+  largest hubs that together fall short of it cannot supply one, and are only looked up for partners found otherwise.
+
+Where very many hubs overlap at random and small sources tell nothing, the work remains quadratic in the kinds.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.operators.edges import distinct_links
-from linkrank.operators.joins import Lookup, sliced_join
-from linkrank.operators.ordering import top_per_group, with_group_size
+from linkrank.operators.edges import distinct_links, reverse
+from linkrank.operators.joins import Lookup, hot_keys, salted_join, sliced_join
+from linkrank.operators.ordering import top_per_group
 from linkrank.operators.target_sets import describe_target_sets
-from linkrank.scratch import saved
+from linkrank.scratch import saved, stage
 
 MIN_SHARED = 2
 HUB_TARGETS = 1_000
-_MASK_BITS = 63
 
 
 def cocited_pages(edges: DataFrame, count: int = 5, hub_targets: int = HUB_TARGETS) -> DataFrame:
     """``id, position, other_id, shared_sources, similarity`` for each page's ``count`` closest partners.
 
     A partner shares at least two sources. ``similarity`` is the Jaccard similarity of the two pages'
-    sources. ``hub_targets`` is the size from which a source may be a hub; it affects only the cost.
+    sources. ``hub_targets`` is the size from which a source is a hub; it affects only the cost.
     """
     links = saved(distinct_links(edges))
     cited = links.groupBy("dst").agg(F.count("*").alias("sources")).where(F.col("sources") >= MIN_SHARED)
     cited = Lookup.save(cited)
     links = saved(cited.attach(links, "dst").select("src", "dst"))
     models = describe_target_sets(links, min_size=2).where("src = model").select("src", "size", "twins")
-    links = saved(Lookup(models).attach(links, "src"))
+    is_hub = F.col("size") >= hub_targets
+    weighted = stage(Lookup(models).attach(links, "src"), has_hubs=F.bool_or(is_hub))
 
-    largest = models.where(F.col("size") >= hub_targets).orderBy(F.desc("size"), "src")
-    hubs = {hub.src: hub.twins for hub in largest.take(_MASK_BITS)}
-    pairs = _count_shared(links.where(~F.col("src").isin(list(hubs))))
-    partners = _with_hubs(pairs, links, hubs, count) if hubs else _both_ways(pairs)
+    pairs = _count_shared(weighted.table.where(~is_hub))
+    if weighted.totals["has_hubs"]:
+        partners = _with_hubs(saved(pairs), weighted.table.where(is_hub), count)
+    else:
+        partners = _both_ways(pairs)
 
     leaders = top_per_group(partners, "src", [F.desc("shared"), "dst"], count)
     return cited.attach_to_ends(saved(leaders)).selectExpr(
@@ -62,50 +68,66 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return partners.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "shared")
 
 
-def _with_hubs(pairs: DataFrame, links: DataFrame, hubs: dict[int, int], count: int) -> DataFrame:
-    """Add the hubs, given with their weights, to the counted ``pairs``, and the best partners via hubs alone."""
-    bit = F.array_position(F.lit(list(hubs)), F.col("src")).cast("int") - 1
-    hub_links = links.where(F.col("src").isin(list(hubs))).select("dst", bit.alias("bit"))
-    masks = Lookup.save(hub_links.groupBy("dst").agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask")))
-    shared_hubs = _shared_hubs(list(hubs.values()))
-
-    masked = masks.attach_to_ends(saved(pairs), "left")
-    counted = _both_ways(masked.withColumn("shared", F.col("shared") + shared_hubs))
-    partners = counted.union(_partners_via_hubs(masks.table, shared_hubs, count))
-    return partners.groupBy("src", "dst").agg(F.max("shared").alias("shared"))
-
-
-def _shared_hubs(weights: list[int]) -> Column:
-    """The total weight of the bits that ``src_mask`` and ``dst_mask`` share; 0 if either is null."""
-    terms = []
-    for weight in sorted(set(weights)):
-        bits = sum(1 << bit for bit, other in enumerate(weights) if other == weight)
-        terms.append(f"{weight}L * bit_count(src_mask & dst_mask & {bits}L)")
-    return F.zeroifnull(F.expr(" + ".join(terms)))
-
-
-def _partners_via_hubs(masks: DataFrame, shared_hubs: Column, count: int) -> DataFrame:
-    """``src, dst, shared``: each page's ``count`` best partners when only the hubs are counted."""
-    # A page may find itself among the leaders of its mask, so one more is kept.
-    kept = count + 1
-    overlaps = _overlapping_masks(masks).withColumn("shared", shared_hubs).where(F.col("shared") >= MIN_SHARED)
-    best_masks = saved(top_per_group(overlaps, "src_mask", [F.desc("shared"), "smallest"], kept))
-    first_ids = top_per_group(masks, "mask", ["dst"], kept).groupBy("mask").agg(F.collect_list("dst").alias("ids"))
-    offers = Lookup.save(first_ids).attach(best_masks, "dst_mask").withColumn("dst", F.explode("ids"))
-
-    leaders = top_per_group(offers, "src_mask", [F.desc("shared"), "dst"], kept)
-    lists = leaders.groupBy("src_mask").agg(F.collect_list(F.struct("dst", "shared")).alias("leaders"))
-    by_mask = Lookup.save(lists.selectExpr("src_mask", "leaders.dst AS ids", "leaders.shared AS counts"))
-    partners = by_mask.attach(masks, "mask").selectExpr("dst AS src", "inline(arrays_zip(ids, counts))")
-    return partners.toDF("src", "dst", "shared").where("src <> dst")
-
+def _with_hubs(pairs: DataFrame, hub_links: DataFrame, count: int) -> DataFrame:
+    """``src, dst, shared``: the counted ``pairs`` with their hubs added, and the best partners via hubs alone."""
+    described = describe_target_sets(reverse(hub_links.select("src", "dst")), min_size=1)
+    kinds = described.selectExpr("src AS page", "model AS kind", "size AS hubs")
+    of_first_pages = Lookup(kinds.where("page = kind").select("page")).attach(hub_links, "dst")
+    members = saved(of_first_pages.selectExpr("dst AS kind", "src AS hub", "twins AS weight", "size"))
 
-def _overlapping_masks(masks: DataFrame) -> DataFrame:
-    """``src_mask, dst_mask`` for masks with a hub in common, with the ``smallest`` page of the second."""
-    distinct = masks.groupBy("mask").agg(F.min("dst").alias("smallest"))
-    set_bits = F.expr(f"filter(sequence(0, {_MASK_BITS - 1}), bit -> bit_get(mask, bit) = 1)")
-    by_hub = with_group_size(saved(distinct.withColumn("bit", F.explode(set_bits))), "bit", "masks")
-    first = by_hub.selectExpr("bit", "mask AS src_mask", "masks")
-    second = by_hub.withColumnRenamed("mask", "dst_mask")
-    overlapping = sliced_join(first, second, "bit", size="masks", spread="src_mask")
-    return overlapping.where("(src_mask & dst_mask & (shiftleft(1L, bit) - 1)) = 0")
+    located = Lookup(kinds).attach_to_ends(pairs, "left").selectExpr(
+        "src", "dst", "shared", "if(src_hubs <= dst_hubs, array(src_kind, dst_kind), array(dst_kind, src_kind)) AS two"
+    )
+    located = saved(located.withColumn("both", F.array_join("two", ",", "")))
+    asked = saved(located.selectExpr("two[0] AS kind", "two[1] AS other").dropna().distinct())
+    through = _shared_weight(asked, members, members).select(F.concat_ws(",", "kind", "other").alias("both"), "through")
+    completed = Lookup.save(through).attach(located, "both", "left")
+    counted = saved(_both_ways(completed.withColumn("shared", F.col("shared") + F.zeroifnull("through"))))
+
+    last_placed = top_per_group(counted, "src", [F.desc("shared")], count).where(F.col("position") == count)
+    bounded = kinds.join(last_placed.selectExpr("src AS page", "shared"), "page", "left")
+    bounds = saved(bounded.groupBy("kind").agg(F.min(F.coalesce("shared", F.lit(MIN_SHARED))).alias("bound")))
+    # A page may find itself among the leaders of its kind, so one more is kept.
+    via_hubs = _pages_of(_best_kinds(members, bounds, count + 1), kinds, count + 1)
+    return counted.union(via_hubs).groupBy("src", "dst").agg(F.max("shared").alias("shared"))
+
+
+def _shared_weight(asked: DataFrame, probes: DataFrame, members: DataFrame) -> DataFrame:
+    """``kind, other, through``: for the asked pairs, the weight of the first's ``probes`` that link to the other."""
+    tried = salted_join(asked, probes.select("kind", "hub", "weight"), "kind", hot_keys(asked, "kind"))
+    hit = tried.join(members.selectExpr("kind AS other", "hub"), ["other", "hub"])
+    return hit.groupBy("kind", "other").agg(F.sum("weight").alias("through"))
+
+
+def _best_kinds(members: DataFrame, bounds: DataFrame, kept: int) -> DataFrame:
+    """``kind, other, shared``: each kind's ``kept`` best partners via hubs, among those that reach its bound."""
+    from_largest = F.sum("weight").over(Window.partitionBy("kind").orderBy(F.desc("size"), "hub"))
+    ordered = saved(members.join(bounds, "kind").withColumn("expanded", from_largest >= F.col("bound")))
+    spared = ordered.where("NOT expanded")
+    sizes = Lookup.save(members.groupBy("hub").agg(F.count("*").alias("kinds")))
+    others = sizes.attach(members.selectExpr("hub", "kind AS other"), "hub")
+    probes = sizes.attach(ordered.where("expanded").select("hub", "kind", "weight"), "hub")
+    met = sliced_join(others, probes, "hub", size="kinds", spread="other")
+    partial = stage(met.groupBy("kind", "other").agg(F.sum("weight").alias("shared")))
+
+    last_placed = top_per_group(partial.table, "kind", [F.desc("shared")], kept).where(F.col("position") == kept)
+    slack = spared.groupBy("kind").agg(F.sum("weight").alias("slack"))
+    needs = bounds.join(last_placed, "kind", "left").join(slack, "kind", "left")
+    needs = Lookup.save(needs.selectExpr("kind", "greatest(bound, shared) - coalesce(slack, 0) AS needed"))
+    hopeful = saved(needs.attach(partial.table, "kind").where("shared >= needed").drop("needed"))
+    partial.discard()
+
+    exact = hopeful.join(_shared_weight(hopeful, spared, members), ["kind", "other"], "left")
+    exact = exact.selectExpr("kind", "other", "shared + coalesce(through, 0) AS shared")
+    return saved(top_per_group(exact.where(F.col("shared") >= MIN_SHARED), "kind", [F.desc("shared"), "other"], kept))
+
+
+def _pages_of(best_kinds: DataFrame, kinds: DataFrame, kept: int) -> DataFrame:
+    """``src, dst, shared``: for each page, the ``kept`` first pages of its kind's best partners."""
+    first_pages = top_per_group(kinds, "kind", ["page"], kept).groupBy("kind").agg(F.collect_list("page").alias("ids"))
+    offers = Lookup.save(first_pages).attach(best_kinds, "other").withColumn("dst", F.explode("ids"))
+    leaders = top_per_group(offers, "kind", [F.desc("shared"), "dst"], kept)
+    lists = leaders.groupBy("kind").agg(F.collect_list(F.struct("dst", "shared")).alias("leaders"))
+    by_kind = Lookup.save(lists.selectExpr("kind", "leaders.dst AS ids", "leaders.shared AS counts"))
+    partners = by_kind.attach(kinds, "kind").selectExpr("page", "inline(arrays_zip(ids, counts))")
+    return partners.toDF("src", "dst", "shared").where("src <> dst")

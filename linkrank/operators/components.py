@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.chance import draw
 from linkrank.operators import small_components
-from linkrank.operators.edges import connections, distinct_links, valid_edges, vertex_table
+from linkrank.operators.edges import connections, distinct_links, simple_graph, valid_edges, vertex_table
 from linkrank.operators.joins import Lookup
 from linkrank.operators.link_index import LinkIndex, index_links
 from linkrank.operators.ordering import with_group_size
@@ -25,7 +25,14 @@ _FIRST_PLACE = -(2**63)
 
 
 def weak_components(edges: DataFrame, listed: DataFrame | None = None) -> DataFrame:
-    """``id, component, component_size``, where a component is named by its smallest id.
+    """``id, component, component_size``, where a component is named by its smallest id."""
+    members = vertex_table(edges, listed).select("id").join(component_roots(edges).table, "id", "left")
+    members = saved(members.selectExpr("id", "coalesce(root, id) AS component"))
+    return with_group_size(members, "component", "component_size")
+
+
+def component_roots(edges: DataFrame) -> Lookup:
+    """``id, root`` for each vertex that is not itself the smallest of its weak component.
 
     Every vertex hooks onto its smallest neighbour, the resulting trees are contracted to their roots, and
     the same is done to what is left. Two such passes at least halve the graph, whatever its diameter.
@@ -36,17 +43,15 @@ def weak_components(edges: DataFrame, listed: DataFrame | None = None) -> DataFr
         hooks = remaining.groupBy(F.greatest("src", "dst")).agg(F.min(F.least("src", "dst")))
         roots = Lookup(follow_pointers(hooks.toDF("id", "parent")).select("id", "root"))
         contractions.append(roots)
-        ends = roots.attach_to_ends(remaining, "left")
-        moved = ends.selectExpr("coalesce(src_root, src) AS src", "coalesce(dst_root, dst) AS dst")
-        contracted = stage(connections(moved))
+        contracted = stage(connections(_contract(remaining, roots)))
         if not contracted.rows:
-            break
+            return reduce(_contract_further, reversed(contractions))
         remaining = contracted.table
 
-    roots = reduce(_contract_further, reversed(contractions))
-    members = vertex_table(edges, listed).select("id").join(roots.table, "id", "left")
-    members = saved(members.selectExpr("id", "coalesce(root, id) AS component"))
-    return with_group_size(members, "component", "component_size")
+
+def _contract(edges: DataFrame, roots: Lookup) -> DataFrame:
+    ends = roots.attach_to_ends(edges, "left")
+    return ends.selectExpr("coalesce(src_root, src) AS src", "coalesce(dst_root, dst) AS dst")
 
 
 def _contract_further(later: Lookup, earlier: Lookup) -> Lookup:
@@ -64,15 +69,19 @@ def strong_components(
     the largest component: ``core``, ``in`` if it reaches the core, ``out`` if the core reaches it, or
     ``other`` (Broder and others, "Graph Structure in the Web", 2000).
 
-    Large components are found by spreading labels, and the many small pieces around them are finished
-    inside tasks, as in the Multistep method (Slota, Rajamanickam and Madduri, 2014).
+    Pages that link to each other are merged first, so a path that is linked both ways costs nothing later. Large
+    components are then found by spreading labels, and the many small pieces around them are finished inside
+    tasks, as in the Multistep method (Slota, Rajamanickam and Madduri, 2014).
     """
-    vertices = saved(vertex_table(edges, listed))
-    links = stage(distinct_links(edges))
+    simple = saved(simple_graph(edges).drop("copies"))
+    merged = component_roots(simple.where("reciprocal AND src < dst"))
+    vertices = vertex_table(edges, listed).join(merged.table, "id", "left")
+    vertices = saved(vertices.withColumn("root", F.coalesce("root", "id")))
+    links = stage(distinct_links(_contract(simple, merged)))
     busiest = vertices.orderBy(F.expr("double(in_degree) * out_degree").desc(), "id").first()
-    pivot = busiest.id if busiest else 0
+    pivot = busiest.root if busiest else 0
     around_pivot = _label(links, partial(_pivot_first, pivot))
-    members = _name_components(vertices, saved(_split(links, around_pivot, piece_links)))
+    members = _name_components(vertices, Lookup.save(_split(links, around_pivot, piece_links)))
 
     in_core = members.orderBy(F.desc("component_size"), "component", F.col("id") != pivot, "id").first()
     pivot_is_in_core = in_core is None or in_core.id == pivot
@@ -83,17 +92,16 @@ def strong_components(
         .when(F.col("ancestor") == _FIRST_PLACE, "out")
         .otherwise("other")
     )
-    placed = _with_traps(members, links.table).join(around_core, "id", "left")
+    placed = Lookup(around_core).attach(_with_traps(members, links.table), "root", "left", like=members)
     return placed.select("id", "component", "component_size", "trap", region.alias("region"))
 
 
-def _name_components(vertices: DataFrame, grouped: DataFrame) -> DataFrame:
-    """``id, out_degree, component, component_size`` for every vertex, given the rows of ``_split``."""
-    sizes = Lookup.save(grouped.groupBy("member").agg(F.min("id").alias("smallest"), F.count("*").alias("size")))
-    named = vertices.join(sizes.attach(grouped, "member"), "id", "left").selectExpr(
-        "id", "out_degree", "coalesce(smallest, id) AS component", "coalesce(size, 1) AS component_size"
-    )
-    return saved(named)
+def _name_components(vertices: DataFrame, grouped: Lookup) -> DataFrame:
+    """``id, root, out_degree, component, component_size`` for every vertex, given ``_split`` of the roots."""
+    placed = saved(grouped.attach(vertices, "root", "left").withColumn("member", F.coalesce("member", "root")))
+    sizes = placed.groupBy("member").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
+    named = Lookup.save(sizes).attach(placed, "member")
+    return saved(named.select("id", "root", "out_degree", "component", "component_size"))
 
 
 def _with_traps(members: DataFrame, links: DataFrame) -> DataFrame:

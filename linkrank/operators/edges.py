@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.joins import Lookup, scatter
+from linkrank.operators.joins import Lookup, hot_keys, scatter
 from linkrank.validation import require_at_least, require_id_columns
 
 # The reserved vertex that collects the rank of dead ends in a graph's sentinel form.
@@ -95,13 +95,25 @@ def non_links(edges: DataFrame) -> DataFrame:
 def adjacency_list(edges: DataFrame) -> DataFrame:
     """``src, dsts, out_degree`` for each source, with all its targets in ascending order.
 
-    A whole list is one row and has to fit in one. Jobs that only pass values along the lists should use
-    ``adjacency_blocks``, which has no such limit.
+    The targets of a hub are sorted in ranges by many tasks, and only joined end to end in one. The whole list
+    still has to fit in a row, so jobs that only pass values along the lists should use ``adjacency_blocks``.
     """
-    lists = valid_edges(edges).groupBy("src").agg(F.sort_array(F.collect_list("dst")).alias("dsts"))
+    edges = valid_edges(edges).select("src", "dst")
+    hubs = list(hot_keys(edges, "src"))
+    is_hub = F.col("src").isin(hubs)
+    lists = edges.where(~is_hub).groupBy("src").agg(F.sort_array(F.collect_list("dst")).alias("dsts"))
+    if hubs:
+        in_order = F.sort_array(F.collect_list(F.struct("range", "dsts")))["dsts"]
+        lists = lists.union(sorted_ranges(edges.where(is_hub)).groupBy("src").agg(F.flatten(in_order)))
     return lists.withColumn("out_degree", F.size("dsts").cast("bigint"))
 
 
+def sorted_ranges(edges: DataFrame) -> DataFrame:
+    """``src, range, dsts``: each source's targets in sorted lists that follow each other by ``range``."""
+    ranges = edges.repartitionByRange("src", "dst").withColumn("range", F.spark_partition_id())
+    return ranges.groupBy("src", "range").agg(F.sort_array(F.collect_list("dst")).alias("dsts"))
+
+
 def adjacency_blocks(edges: DataFrame, length: int = 4_096) -> DataFrame:
     """Adjacency lists cut into rows of about ``length`` targets, each with its source's full out-degree."""
     require_at_least("length", length, 1)

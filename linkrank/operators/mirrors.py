@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.edges import valid_edges
 from linkrank.operators.joins import Lookup, hot_keys, salted_join, sliced_join
-from linkrank.operators.ordering import with_group_size
+from linkrank.operators.ordering import with_group_size, with_row_number
 from linkrank.operators.target_sets import describe_target_sets
 from linkrank.scratch import saved
 
@@ -16,9 +16,9 @@ _SLACK = 1e-9
 def mirror_pages(edges: DataFrame, threshold: float = 0.8, min_targets: int = 5) -> DataFrame:
     """``low_id, high_id, similarity`` for every pair whose targets' Jaccard similarity reaches ``threshold``.
 
-    Pages with identical targets are compared through one model page. Two models are compared only if they
-    share one of their rarest targets (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search",
-    2007), so a popular target does not pair up the pages that link to it.
+    Pages with identical targets are compared through one model page. Two models meet only if they share one
+    of their rarest targets (Xiao and others, "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+    Site navigation is rare enough for that only on pages with so few other links that they nearly mirror it.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold!r}")
@@ -26,30 +26,41 @@ def mirror_pages(edges: DataFrame, threshold: float = 0.8, min_targets: int = 5)
     pages = describe_target_sets(pairs, min_targets)
     models = pages.where("src = model").select("src", "size", "parity")
     targets = saved(with_group_size(saved(Lookup(models).attach(pairs, "src")), "dst", "frequency"))
-    candidates = saved(_candidates(_rarest_targets(targets, threshold - _SLACK), threshold - _SLACK))
+    candidates = saved(_candidates(_prefixes(targets, threshold - _SLACK), threshold - _SLACK))
     similar = _measure(candidates, targets).where(F.col("similarity") >= threshold)
     identical = pages.where("src = model AND twins > 1").selectExpr("src", "src AS other", "1D AS similarity")
     return _expand_models(saved(similar.union(identical)), pages)
 
 
-def _rarest_targets(targets: DataFrame, threshold: float) -> DataFrame:
-    """Each page's targets, without the most frequent ones that could not reach the threshold alone."""
-    # A page has far fewer distinct frequencies than targets, so even a hub's window is small.
-    histogram = targets.groupBy("src", "size", "frequency").count()
-    as_frequent = F.sum("count").over(Window.partitionBy("src").orderBy(F.desc("frequency")))
-    needed = histogram.withColumn("as_frequent", as_frequent).where(F.col("as_frequent") >= F.col("size") * threshold)
-    cutoffs = saved(needed.groupBy("src").agg(F.max("frequency").alias("cutoff")))
-    return Lookup(cutoffs).attach(targets, "src").where("frequency BETWEEN 2 AND cutoff")
-
-
-def _candidates(rarest: DataFrame, threshold: float) -> DataFrame:
-    """``src, other, other_size`` for pages that share a rare target and whose sizes and parities allow a match."""
-    rarest = saved(with_group_size(saved(rarest.select("dst", "src", "size", "parity")), "dst", "sharing"))
-    others = rarest.toDF("dst", "other", "other_size", "other_parity", "sharing")
-    most_differences = (F.col("size") + F.col("other_size")) * ((1 - threshold) / (1 + threshold))
-    fewest_differences = F.expr("greatest(abs(size - other_size), bit_count(parity ^ other_parity))")
-    sharing = sliced_join(rarest, others, "dst", size="sharing", spread="src")
-    plausible = sharing.where((F.col("src") < F.col("other")) & (fewest_differences <= most_differences))
+def _prefixes(targets: DataFrame, threshold: float) -> DataFrame:
+    """Each page's targets from the rarest on, for as long as the ``remaining`` ones could reach the threshold.
+
+    A target that no other page has is left out, so a page with too many of those has no row at all.
+    """
+    numbered = with_row_number(targets.where("frequency > 1"), ["src", "frequency", "dst"], "row")
+    ends = Lookup.save(numbered.groupBy("src").agg((F.max("row") + 1).alias("end_row")))
+    placed = ends.attach(numbered, "src").selectExpr("dst", "src", "size", "parity", "end_row - row AS remaining")
+    return saved(placed.where(F.col("remaining") >= F.col("size") * threshold))
+
+
+def _candidates(prefixes: DataFrame, threshold: float) -> DataFrame:
+    """``src, other, other_size`` for pages whose prefixes meet, and whose sizes and parities allow a match.
+
+    The smaller page of a match must share more of its targets than the threshold says, so its prefix is shorter.
+    """
+    overlap = threshold / (1 + threshold)
+    indexed = prefixes.where(F.col("remaining") >= 2 * overlap * F.col("size"))
+    sharing = Lookup.save(indexed.groupBy("dst").agg(F.count("*").alias("sharing")))
+    probes = sharing.attach(prefixes.toDF("dst", "other", "other_size", "other_parity", "other_remaining"), "dst")
+    met = sliced_join(sharing.attach(indexed, "dst"), probes, "dst", size="sharing", spread="src")
+
+    together = F.col("size") + F.col("other_size")
+    fewest_differences = F.expr("greatest(other_size - size, bit_count(parity ^ other_parity))")
+    plausible = met.where(
+        F.expr("size < other_size OR (size = other_size AND src < other)")
+        & (F.least("remaining", "other_remaining") >= overlap * together)
+        & (fewest_differences <= (1 - 2 * overlap) * together)
+    )
     return plausible.select("src", "other", "other_size").distinct()
 
 

@@ -1,7 +1,8 @@
 """Questions about paths of unlimited length.
 
 Walking a graph costs one Spark job per step. These operators first shortcut *corridors*, the runs of
-vertices with only one way on, so a long chain costs the logarithm of its length.
+vertices with only one way on, so a long chain costs the logarithm of its length. The steps that remain
+write only their frontier.
 """
 
 from functools import reduce
@@ -9,12 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.edges import valid_edges, vertex_table
+from linkrank.operators.edges import distinct_links, valid_edges, vertex_table
+from linkrank.operators.frontier import Ledger
 from linkrank.operators.joins import Lookup
 from linkrank.operators.link_index import index_links
 from linkrank.operators.ordering import with_group_size
 from linkrank.operators.pointers import follow_pointers
-from linkrank.scratch import checkpointed, saved, stage
+from linkrank.scratch import saved, stage
 from linkrank.session import partitions_for
 from linkrank.validation import require_at_least
 
@@ -43,34 +45,40 @@ def link_depth(edges: DataFrame, listed: DataFrame | None, entries: DataFrame) -
     """
     vertices = saved(vertex_table(edges, listed).select("id"))
     entries = saved(vertices.join(entries.select("id").distinct(), "id"))
-    inward = valid_edges(edges).where("src <> dst").select("src", "dst")
-    corridors = _sole_edges(inward, "dst", "src").toDF("id", "parent").join(entries, "id", "left_anti")
-    corridors = follow_pointers(corridors)
+    links = saved(distinct_links(edges))
+    reached = _nearest_entries(links.selectExpr("*", "1L AS length").union(_shortcuts(links, entries)), entries)
+    return vertices.join(reached, "id", "left").selectExpr("id", "int(hops) AS hops", "entry_id")
 
-    marked = Lookup(corridors).attach_to_ends(inward, "left")
-    shortcuts = marked.where("dst_root IS NULL AND coalesce(src_rooted, true)").selectExpr(
-        "coalesce(src_root, src) AS src", "dst", "coalesce(src_distance, 0) + 1 AS length"
-    )
-    reached = saved(_nearest_entries(shortcuts, entries))
-    inside = Lookup(reached).attach(corridors.where("rooted"), "root")
-    depths = reached.union(inside.selectExpr("id", "hops + distance", "entry_id"))
-    return vertices.join(depths, "id", "left").selectExpr("id", "int(hops) AS hops", "entry_id")
+
+def _shortcuts(links: DataFrame, entries: DataFrame) -> DataFrame:
+    """``src, dst, length`` from the mouth of each one-way or two-way corridor to every vertex inside it.
+
+    A shortest path never turns back. So if a link's source has only one other way in, that link must come before
+    it, and pointers from links to such predecessors lead to the corridor's mouth.
+    """
+    ways = links.groupBy("dst").agg(F.min("src").alias("low"), F.max("src").alias("high"), F.count("*").alias("ways"))
+    narrow = ways.where("ways <= 2").join(entries.toDF("dst"), "dst", "anti")
+    narrow = Lookup.save(narrow.withColumn("number", 2 * F.monotonically_increasing_id()))
+    inward = narrow.table.selectExpr("dst", "number", "posexplode(array_distinct(array(low, high))) AS (side, src)")
+    inward = inward.selectExpr("number + side AS id", "src", "dst")
+
+    steps = narrow.attach(inward, "src", prefix="up_").where("up_ways - int(dst IN (up_low, up_high)) = 1")
+    traced = follow_pointers(steps.selectExpr("id", "up_number + int(dst = up_low) AS parent")).where("rooted")
+    from_mouth = Lookup(inward.select("id", "src")).attach(traced, "root").join(inward.select("id", "dst"), "id")
+    return from_mouth.selectExpr("src", "dst", "distance + 1 AS length")
 
 
 def _nearest_entries(links: DataFrame, entries: DataFrame) -> DataFrame:
     """Relax ``src, dst, length`` links from the vertices that improved last, until none does."""
-    links = stage(links)
-    state = entries.selectExpr("id", "0L AS hops", "id AS entry_id", "true AS improved")
+    links, paths, step = stage(links), Ledger(path="min"), 0
     with index_links(links.table, partitions_for(entries.sparkSession, links.rows + entries.count())) as index:
-        improved = True
-        while improved:
-            offers = index.send(state.where("improved")).selectExpr("dst", "hops + length", "entry_id", "true")
-            # False sorts first, so an offer has to beat the known path, not merely equal it.
-            paths = state.withColumn("improved", F.lit(False)).union(offers)
-            best = paths.groupBy("id").agg(F.expr("min(struct(hops, entry_id, improved)) AS best"))
-            state, totals = checkpointed(best.select("id", "best.*"), improved=F.bool_or("improved"))
-            improved = totals["improved"]
-    return state.drop("improved")
+        offered = paths.add(entries.selectExpr("id", "struct(0L AS hops, id AS entry_id, 0 AS step) AS path"))
+        while offered is not None:
+            # Earlier steps sort first, so an offer has to beat the known path, not merely equal it.
+            frontier = offered.where(F.col("path.step") == step)
+            longer = "struct(path.hops + length AS hops, path.entry_id, path.step + 1 AS step) AS path"
+            offered, step = paths.add(index.send(frontier).selectExpr("dst AS id", longer)), step + 1
+    return paths.totals().select("id", "path.hops", "path.entry_id")
 
 
 def peel_dead_ends(edges: DataFrame, listed: DataFrame | None = None, patience: int = 12) -> DataFrame:
@@ -116,18 +124,15 @@ def _peel_some(edges: DataFrame, listed: DataFrame | None, steps: int) -> tuple[
 
 def _count_down(backward_links: DataFrame, vertices: DataFrame, steps: int) -> tuple[DataFrame, bool]:
     """``id, remaining, wave``, and if that is final. A vertex goes one wave after the last of its targets."""
-    links = stage(backward_links)
-    state = vertices.selectExpr("id", "out_degree AS remaining", "1L AS wave", "true AS touched")
-    just_removed = "touched AND remaining = 0"
+    links, tallies = stage(backward_links), Ledger(remaining="sum", wave="max")
     with index_links(links.table, partitions_for(vertices.sparkSession, links.rows + vertices.count())) as index:
+        touched = tallies.add(vertices.selectExpr("id", "out_degree AS remaining", "1L AS wave"))
         for _ in range(steps):
-            losses = index.send(state.where(just_removed)).selectExpr("dst", "-1L", "wave + length", "true")
-            tallies = state.withColumn("touched", F.lit(False)).union(losses).groupBy("id")
-            tallied = tallies.agg(F.sum("remaining"), F.max("wave"), F.bool_or("touched")).toDF(*state.columns)
-            state, totals = checkpointed(tallied, removing=F.bool_or(F.expr(just_removed)))
-            if not totals["removing"]:
+            if touched is None:
                 break
-    return state.drop("touched"), not totals["removing"]
+            losses = index.send(touched.where("remaining = 0"))
+            touched = tallies.add(losses.selectExpr("dst AS id", "-1L AS remaining", "wave + length AS wave"))
+    return saved(tallies.totals()), touched is None
 
 
 def _sole_edges(edges: DataFrame, end: str, other: str) -> DataFrame:

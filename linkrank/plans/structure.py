@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.operators import cocitation, components, paths
+from linkrank.operators import cocitation, components, cores, paths
 from linkrank.operators.edge_text import extract_edges
 from linkrank.operators.mirrors import mirror_pages
 from linkrank.operators.triangles import triangle_counts
@@ -34,6 +34,11 @@ def dangling_peel(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.peel_dead_ends(crawl.edges, crawl.pages)
 
 
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each page lies in the densely linked part of the graph."""
+    return cores.core_numbers(Crawl(spark, data_dir).edges)
+
+
 def chain_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the chains and rings hidden in the delivered edge files."""
     files = Crawl(spark, data_dir).table("edge_files")

@@ -36,6 +36,22 @@ class SmallGraph:
             rank = (1 - teleport) * (inbound + rank[degree == 0].sum() * jump) + teleport * jump
         return dict(zip(self.vertices, rank.tolist(), strict=True))
 
+    def core_numbers(self) -> list[tuple]:
+        around = {vertex: (self.targets[vertex] | self.sources[vertex]) - {vertex} for vertex in self.vertices}
+        left = {vertex: len(others) for vertex, others in around.items() if others}
+        rows = []
+        while left:
+            core = min(left.values())
+            weak = [vertex for vertex, degree in left.items() if degree == core]
+            for vertex in weak:
+                del left[vertex]
+                rows.append((vertex, len(around[vertex]), core))
+                for other in around[vertex] & left.keys():
+                    left[other] -= 1
+                    if left[other] == core:
+                        weak.append(other)
+        return rows
+
     def weak_components(self) -> list[tuple]:
         rows = {}
         for vertex in self.vertices:

@@ -1,10 +1,13 @@
 """Skew-aware joins and distributed ordering."""
 
+import re
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.operators import joins, key_set
-from linkrank.operators.edges import adjacency_blocks, adjacency_list
+from linkrank.operators import joins
+from linkrank.operators.edges import adjacency_blocks, adjacency_list, sorted_ranges
 from linkrank.operators.ordering import top_per_group, with_places, with_row_number
 from linkrank.operators.rank_step import link_rank_broadcast_join
 from linkrank.session import sql_settings
@@ -50,7 +53,7 @@ def test_adjacency_lists_are_broadcast_only_while_they_fit(spark, limit, broadca
 @pytest.mark.parametrize("hot", [5, None])
 def test_a_key_with_a_third_of_the_rows_is_spread(spark, hot):
     rows = spark.range(600_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 1000).otherwise(hot).alias("key"))
-    assert joins.hot_keys(rows, "key") == [hot]
+    assert joins.hot_keys(rows, "key") == {hot: pytest.approx(200_000, rel=0.2)}
     with sql_settings(spark, {BROADCAST_LIMIT: -1}):
         attached = joins.Lookup(spark.range(900).selectExpr("id", "-id AS value")).attach(rows, "key", "left")
         assert largest_task_share(attached) < 0.25
@@ -65,21 +68,29 @@ def test_a_key_that_repeats_on_both_sides_is_sliced(spark):
     assert largest_task_share(pairs) < 0.4
 
 
-@pytest.mark.parametrize(("limit", "max_words"), [("1m", 100), ("1k", 1_000), ("1k", 40), ("1k", 1), ("-1", 100)])
-def test_a_key_set_filters_exactly_however_it_is_shipped(spark, monkeypatch, limit, max_words):
-    monkeypatch.setattr(key_set, "MAX_WORDS", max_words)
-    rows = spark.range(5_000).selectExpr("nullif(id div 2, 7) AS key", "id AS value")
-    with sql_settings(spark, {BROADCAST_LIMIT: limit}):
-        keys = key_set.KeySet(spark.range(0, 3_000, 3).toDF("key"))
-        assert_same_rows(keys.matching(rows), rows.where("key % 3 = 0"))
-        assert_same_rows(keys.missing(rows), rows.where("NOT key % 3 <=> 0"))
+def test_a_hot_key_gets_copies_in_proportion_to_its_rows(spark):
+    rows, table = spark.range(10).toDF("key"), spark.range(10).selectExpr("id AS key", "id AS value")
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": 20_000}):
+        plan = physical_plan(joins.salted_join(rows, table, "key", {1: 50_000, 2: 3_000_000, 3: 10**12}))
+    salts = re.search(r"pmod\(.*", plan)[0]
+    assert set(re.findall(r"= (\d)\) THEN (\d+)", salts)) == {("1", "4"), ("2", "256"), ("3", "80000")}
+
+
+def test_a_table_is_sampled_once_for_both_its_ends(spark):
+    edges = spark.range(100).selectExpr("id AS src", "id + 1 AS dst")
+    with sql_settings(spark, {BROADCAST_LIMIT: -1}), patch.object(type(edges), "take", return_value=[]) as take:
+        names = joins.Lookup(spark.range(100).selectExpr("id", "-id AS name"))
+        names.attach_to_ends(edges)
+        names.attach(edges, "dst")
+    assert take.call_count == 1
 
 
-def test_few_strangers_pass_the_bloom_filter(spark):
-    with sql_settings(spark, {BROADCAST_LIMIT: "1k"}):
-        keys = key_set.KeySet(spark.range(10_000))
-        assert "bit_or" in physical_plan(keys.matching(spark.range(10**6)))
-        assert keys._screen(spark.range(10_000, 110_000), "left_semi").count() < 2_000
+def test_the_targets_of_a_hub_are_sorted_in_several_tasks(spark):
+    edges = spark.range(450_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS src", "pmod(hash(id), 90000) AS dst")
+    assert sorted_ranges(edges.where("src = -1")).selectExpr("max(size(dsts))").first()[0] < 40_000
+    lists = adjacency_list(edges)
+    assert "rangepartitioning" in physical_plan(lists)
+    assert_same_rows(lists, edges.groupBy("src").agg(F.sort_array(F.collect_list("dst")), F.count("*")))
 
 
 def test_one_row_expands_in_many_tasks(spark):
