@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.scores import ITERATIONS
+from linkrank.operators.edges import valid_edges, vertex_table
 from linkrank.operators.graph import Graph
+from linkrank.operators.joins import Lookup
+from linkrank.operators.ordering import with_row_number
 from linkrank.operators.pagerank import rank_graph
-from linkrank.scratch import stage
-from linkrank.session import many_small_files
+from linkrank.scratch import scratch_scope
 from linkrank.sources.edge_lists import load_edge_list, write_edge_list
 from linkrank.sources.layout import write_table
 from linkrank.sources.rank_output import RankOutput
-from linkrank.sources.storage import StoragePath, refuse_existing
+from linkrank.sources.storage import StoragePath, refuse_existing, write_mode
 from linkrank.sources.text_folder import TextFolder
 from linkrank.validation import require_at_least, require_id_columns
 
@@ -47,15 +49,34 @@ def export_edges(edges: DataFrame, out: str, replace: bool = False) -> TextFolde
     return TextFolder(spark, path)
 
 
-def compact_files(folder: TextFolder, out: str, lines_per_file: int = LINES_PER_FILE) -> TextFolder:
+@scratch_scope()
+def compact_files(
+    folder: TextFolder, out: str, lines_per_file: int = LINES_PER_FILE, replace: bool = False
+) -> TextFolder:
     """Copy a folder's non-empty lines, unchanged, into few files of equal size in the new folder ``out``."""
     require_at_least("lines_per_file", lines_per_file, 1)
     spark = folder.spark
-    if StoragePath(spark, out).uri().startswith(StoragePath(spark, folder.path).uri().rstrip("/") + "/"):
+    source, target = (StoragePath(spark, path).uri().rstrip("/") + "/" for path in (folder.path, out))
+    if target != source and target.startswith(source):
         raise ValueError(f"{out} lies inside {folder.path}, where every line would then be loaded twice")
-    refuse_existing(spark, out, replace=False)
-    with many_small_files(spark):
-        lines = stage(folder.verbatim_lines())
-    lines.table.repartition(1 + lines.rows // lines_per_file).write.text(out)
-    lines.discard()
+    refuse_existing(spark, out, replace and not source.startswith(target))
+    lines = folder.verbatim_lines().select("line")
+    lines.repartition(1 + lines.count() // lines_per_file).write.mode(write_mode(replace)).text(out)
     return TextFolder(spark, out)
+
+
+def export_renumbered(
+    edges: DataFrame, listed: DataFrame | None, out: str, replace: bool = False
+) -> tuple[DataFrame, TextFolder]:
+    """Number the vertices from 1 in id order, and write the edges in those numbers to ``<out>/edges`` as text.
+
+    The text then carries every edge, and 0 stays free for the sentinel. Returns the ``id, number`` table that is
+    stored in ``<out>/numbers``, and the text's folder.
+    """
+    spark, path = edges.sparkSession, f"{out}/edges"
+    refuse_existing(spark, path, replace)
+    numbered = with_row_number(vertex_table(edges, listed).select("id"), ["id"], "number")
+    numbers = write_table(numbered.selectExpr("id", "number + 1 AS number"), f"{out}/numbers", replace)
+    ends = Lookup(numbers).attach_to_ends(valid_edges(edges).select("src", "dst"))
+    write_edge_list(ends.selectExpr("src_number AS src", "dst_number AS dst"), path, replace)
+    return numbers, TextFolder(spark, path)

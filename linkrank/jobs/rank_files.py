@@ -7,7 +7,6 @@ from linkrank.functions.scores import ITERATIONS, is_usable
 from linkrank.operators.rank_step import dangling_mass, usable_scores, with_out_degree
 from linkrank.operators.rank_text import loaded_ranks, parse_rank_lines
 from linkrank.scratch import saved
-from linkrank.session import many_small_files
 from linkrank.sources.layout import write_table
 from linkrank.sources.rank_output import RankOutput
 from linkrank.sources.storage import refuse_existing
@@ -35,8 +34,7 @@ def load_rank_files(folder: TextFolder, out: str, replace: bool = False) -> Data
     Lines that are not valid go to ``<out>/quarantine`` with their file path.
     """
     refuse_existing(folder.spark, f"{out}/ranks", replace)
-    with many_small_files(folder.spark):
-        parsed = saved(parse_rank_lines(folder.lines()))
+    parsed = saved(parse_rank_lines(folder.verbatim_lines()))
     invalid = parsed.where("bad_line IS NOT NULL").select("file_path", F.col("bad_line").alias("line"))
     write_table(invalid, f"{out}/quarantine", replace)
     return write_table(loaded_ranks(parsed), f"{out}/ranks", replace)

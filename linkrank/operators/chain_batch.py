@@ -2,17 +2,35 @@
 
 After ``T`` iterations only the first ``T`` positions of a chain differ from the rest. A request's whole
 state is therefore a *profile* of at most ``T + 1`` ranks, whose last entry stands for every later
-position. Each distinct request folds its profile in one expression, so a batch costs no job per
-iteration, and the work that grows with ``k * k`` is the expansion to vertices.
+position. Requests with the same ``k`` pass through the same states. Those are folded in expressions, so a
+batch costs no job per iteration, and the work that grows with ``k * k`` is the expansion to vertices.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.scores import TELEPORT, damped
 from linkrank.operators.chains import MAX_CHAIN_LENGTH
 from linkrank.operators.joins import Lookup, expand
-from linkrank.scratch import saved
+from linkrank.scratch import Stage, stage
+
+# A row unfolds into at most this many states, so four rounds of unfolding reach any 32-bit iteration.
+_BLOCK = 256
+_STRIDES = (_BLOCK**3, _BLOCK**2, _BLOCK, 1)
+_STATES = "ARRAY<STRUCT<profile: ARRAY<DOUBLE>, mass: DOUBLE>>"
+
+
+@dataclass(frozen=True)
+class Solved:
+    """The valid ``run_id, k, iterations``, and ``setting, mass, profile`` for each ``k`` and iteration.
+
+    The profile is kept only where a request ends.
+    """
+
+    runs: DataFrame
+    states: Stage
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:
@@ -20,22 +38,24 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumn("reason", _reject_reason()).where("reason IS NOT NULL")
 
 
-def solve_requests(requests: DataFrame, teleport: float = TELEPORT) -> DataFrame:
-    """``run_id, k, profile, masses`` for each valid request. Negative iterations count as none."""
-    runs = (
-        requests.where(_reject_reason().isNull())
-        .selectExpr("run_id", "bigint(k) AS k", "int(greatest(iterations, 0)) AS iterations")
-        .withColumn("setting", F.shiftleft("k", 32) + F.col("iterations"))
-    )
-    settings = runs.select("setting", "k", "iterations").distinct()
-    solved = Lookup.save(settings.select("setting", F.inline(F.array(_final_state(teleport)))))
-    attached = solved.attach(runs, "setting")
-    return saved(attached.select("run_id", "k", "profile", "masses"))
+def solve_requests(requests: DataFrame, teleport: float = TELEPORT) -> Solved:
+    """Run each ``k`` for as many iterations as a valid request asks of it. Negative iterations count as none."""
+    valid = requests.where(_reject_reason().isNull())
+    runs = valid.selectExpr("run_id", "bigint(k) AS k", "bigint(greatest(iterations, 0)) AS iterations")
+    lengths = runs.groupBy("k").agg(F.max("iterations").alias("last"), F.collect_set("iterations").alias("ends"))
+    start = "struct(array_repeat(1 / (k * k), int(least(k, last + 1))), 0D) AS state"
+    states = lengths.selectExpr("*", "0L AS iteration", start)
+    for stride in _STRIDES:
+        unfolded = states.select("k", "last", "ends", "iteration", F.posexplode(_states_ahead(stride, teleport)))
+        states = unfolded.selectExpr("k", "last", "ends", f"iteration + pos * {stride}L AS iteration", "col AS state")
+    profile = F.expr("if(array_contains(ends, iteration), state.profile, NULL) AS profile")
+    return Solved(runs, stage(states.select(_setting("iteration"), "state.mass", profile)))
 
 
-def run_ranks(solved: DataFrame) -> DataFrame:
+def run_ranks(solved: Solved) -> DataFrame:
     """``run_id, id, rank, dangling_mass`` for every vertex of every solved request."""
-    runs = solved.selectExpr("run_id", "k", "profile", "coalesce(try_element_at(masses, -1), 0) AS mass")
+    final = Lookup(solved.states.table.where("profile IS NOT NULL"))
+    runs = final.attach(solved.runs.select("run_id", "k", _setting("iterations")), "setting")
     return expand(runs, F.col("k") * F.col("k"), "index").selectExpr(
         "run_id",
         "index + 1 AS id",
@@ -44,10 +64,16 @@ def run_ranks(solved: DataFrame) -> DataFrame:
     )
 
 
-def run_traces(solved: DataFrame) -> DataFrame:
+def run_traces(solved: Solved) -> DataFrame:
     """``run_id, iteration, dangling_mass`` for every iteration of every solved request."""
-    masses = solved.selectExpr("run_id", "posexplode(masses) AS (index, dangling_mass)")
-    return masses.selectExpr("run_id", "index + 1 AS iteration", "dangling_mass")
+    steps = expand(solved.runs, F.col("iterations"), "index").selectExpr("run_id", "k", "int(index + 1) AS iteration")
+    masses = Lookup(solved.states.table.select("setting", "mass"), solved.states.rows)
+    traced = masses.attach(steps.select("*", _setting("iteration")), "setting")
+    return traced.selectExpr("run_id", "iteration", "mass AS dangling_mass")
+
+
+def _setting(iteration: str) -> Column:
+    return (F.shiftleft("k", 32) + F.col(iteration)).alias("setting")
 
 
 def _reject_reason() -> Column:
@@ -58,7 +84,8 @@ def _reject_reason() -> Column:
     )
 
 
-def _final_state(teleport: float) -> Column:
+def _states_ahead(stride: int, teleport: float) -> Column:
+    """A row's ``state`` and those every ``stride`` iterations after it, to the end of its block or of the run."""
     k = F.col("k")
     share = 1 / (k * k)
 
@@ -67,9 +94,11 @@ def _final_state(teleport: float) -> Column:
         mass = k * F.element_at(profile, -1)
         inbound = F.slice(F.array_prepend(profile, 0.0), 1, F.size(profile))
         updated = F.transform(inbound, lambda received: damped(received, mass * share, share, teleport))
-        return F.struct(updated.alias("profile"), F.array_append(state["masses"], mass).alias("masses"))
+        return F.struct(updated.alias("profile"), mass.alias("mass"))
+
+    def leap(found: Column, _: Column) -> Column:
+        steps = F.expr(f"array_repeat(0, int(least(last, {stride})))")
+        return F.concat(found, F.array(F.aggregate(steps, F.element_at(found, -1), advance)))
 
-    positions = F.least(k, F.col("iterations").cast("bigint") + 1).cast("int")
-    start = F.struct(F.array_repeat(share, positions), F.array())
-    start = start.cast("STRUCT<profile: ARRAY<DOUBLE>, masses: ARRAY<DOUBLE>>")
-    return F.aggregate(F.array_repeat(F.lit(0), F.col("iterations")), start, advance)
+    leaps = F.expr(f"array_repeat(0, int(least((last - iteration) div {stride}, {_BLOCK - 1})))")
+    return F.aggregate(leaps, F.array("state").cast(_STATES), leap)

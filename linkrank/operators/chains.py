@@ -5,8 +5,10 @@ alike, so ranking iterates over one chain and copies the result: ``T*k + k*k`` w
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,11 +55,22 @@ def chain_edges(spark: SparkSession, k: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class ChainRanking:
-    """The ``id, rank`` rows of the first chain, and the dangling mass of the last iteration."""
+    """The ``id, rank`` rows of the first chain, and the dangling mass that each iteration shared out."""
 
     k: int
     first_chain: DataFrame
-    dangling_mass: float
+    masses: Sequence[float]
+
+    @property
+    def dangling_mass(self) -> float:
+        """The mass of the last iteration; 0 without one."""
+        return self.masses[-1] if self.masses else 0.0
+
+    def trace(self) -> DataFrame:
+        """``iteration, dangling_mass`` for each iteration, from 1."""
+        iterations = pa.array(range(1, len(self.masses) + 1), pa.int32())
+        steps = pa.table({"iteration": iterations, "dangling_mass": pa.array(self.masses, pa.float64())})
+        return self.first_chain.sparkSession.createDataFrame(steps)
 
     def ranks(self, rank_type: str = "double") -> DataFrame:
         """``id, rank`` for all ``k * k`` vertices. Asking for strings here formats each value only once."""
@@ -70,7 +83,7 @@ def rank_chains(spark: SparkSession, k: int, iterations: int = ITERATIONS, telep
     surfer = Surfer(teleport=teleport)
     chain = Graph.build(chain_template(spark, k), vertex_range(spark, k))
     ranking = rank_graph(chain, iterations, [surfer], copies=k)
-    return ChainRanking(k, ranking.ranks, ranking.dangling_mass)
+    return ChainRanking(k, ranking.ranks, [step.dangling_mass for step in ranking.steps])
 
 
 def rank_chains_by_adjacency(
@@ -88,12 +101,12 @@ def rank_chains_by_adjacency(
         adjacency, _ = checkpointed(adjacency_list(template))
         fits = fits_broadcast(adjacency, k)
         vertices = adjacency.select(F.col("src").alias("id"))
-        ranks, mass = rank_step.uniform_ranks(vertices, k * k), 0.0
+        ranks, inbound, masses = rank_step.uniform_ranks(vertices, k * k), None, []
         for iteration in range(1, iterations + 1):
             sent = rank_step.edge_contributions(rank_step.link_rank_broadcast_join(adjacency, ranks, fits))
-            inbound, totals = checkpointed(rank_step.inbound_sum(sent), at_sentinel=at_sentinel)
-            mass = k * totals["at_sentinel"]
+            inbound, totals = checkpointed(rank_step.inbound_sum(sent), inbound, at_sentinel=at_sentinel)
+            masses.append(k * totals["at_sentinel"])
             received = rank_step.inbound_left_join(vertices, inbound.hint("shuffle_hash"))
-            ranks = rank_step.damped_update(received, mass, k * k, teleport)
-            log.info("iteration %d: dangling mass %r", iteration, mass)
-    return ChainRanking(k, ranks.select("id", "rank"), mass)
+            ranks = rank_step.damped_update(received, masses[-1], k * k, teleport)
+            log.info("iteration %d: dangling mass %r", iteration, masses[-1])
+    return ChainRanking(k, ranks.select("id", "rank"), masses)

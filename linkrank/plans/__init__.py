@@ -2,6 +2,7 @@
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that write something also take
 ``out``, the folder to write to; without it they use a scratch folder that lasts as long as the application.
+They either carry on from what ``out`` holds, as merges and streams do, or refuse it unless ``replace`` is set.
 
 Beside each module is a ``*_sql`` module that states the same results in DuckDB's SQL, for the tests.
 """

@@ -8,18 +8,21 @@ from linkrank.jobs import chains as jobs
 from linkrank.operators import chains
 from linkrank.operators.edge_text import extract_edges
 from linkrank.plans.crawl import Crawl
+from linkrank.sources.layout import write_table
 
 
-def chain_pagerank(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def chain_pagerank(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Rank the chain graph, write ranks and dangling mass as text, and read them back."""
     crawl = Crawl(spark, data_dir, out)
-    return jobs.write_chain_ranks(spark, crawl.out, _chain_length(crawl)).read()
+    return jobs.write_chain_ranks(spark, crawl.out, _chain_length(crawl), replace=replace).read()
 
 
-def chain_pagerank_adjacency(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def chain_pagerank_adjacency(
+    spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False
+) -> DataFrame:
     """Rank the chain graph from adjacency lists with a sentinel, into a capped number of text files."""
     crawl = Crawl(spark, data_dir, out)
-    return jobs.write_chain_ranks_by_adjacency(spark, crawl.out, _chain_length(crawl)).read()
+    return jobs.write_chain_ranks_by_adjacency(spark, crawl.out, _chain_length(crawl), replace=replace).read()
 
 
 def chain_pagerank_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +30,16 @@ def chain_pagerank_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.rank_chains_by_adjacency(spark, _chain_length(Crawl(spark, data_dir))).ranks()
 
 
-def chain_graph(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def chain_mass_trace(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
+    """Store the dangling mass that ranking the chain graph shares out in each iteration."""
+    crawl = Crawl(spark, data_dir, out)
+    return write_table(chains.rank_chains(spark, _chain_length(crawl)).trace(), crawl.out, replace)
+
+
+def chain_graph(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Write the chain graph as a text edge list, and read it back."""
     crawl = Crawl(spark, data_dir, out)
-    written = jobs.write_chain_graph(spark, crawl.out, _chain_length(crawl))
+    written = jobs.write_chain_graph(spark, crawl.out, _chain_length(crawl), replace=replace)
     return extract_edges(written.lines().select("line"), "line")
 
 
@@ -39,16 +48,16 @@ def chain_template(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.chain_template(spark, _chain_length(Crawl(spark, data_dir)), sentinel=True)
 
 
-def chain_round_trip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def chain_round_trip(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Check the writer, the loader and the general ranking against the chain graph's known shape."""
     crawl = Crawl(spark, data_dir, out)
-    return jobs.check_round_trip(spark, crawl.out, _chain_length(crawl))
+    return jobs.check_round_trip(spark, crawl.out, _chain_length(crawl), replace=replace)
 
 
-def chain_run_batch(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def chain_run_batch(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Validate the table of chain-ranking requests and run them all."""
     crawl = Crawl(spark, data_dir, out)
-    return jobs.run_chain_batch(crawl.table("chain_runs"), crawl.out)
+    return jobs.run_chain_batch(crawl.table("chain_runs"), crawl.out, replace)
 
 
 def _chain_length(crawl: Crawl) -> int:

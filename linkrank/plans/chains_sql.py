@@ -18,6 +18,11 @@ CHAIN_RANKS_WITH_DANGLING_MASS = f"""
 WITH RECURSIVE {_CHAINS}, {PLAIN_RANKS}
 SELECT id, rank, {LAST_DANGLING_MASS} AS dangling_mass FROM ranks"""
 
+CHAIN_DANGLING_MASSES = f"""
+WITH RECURSIVE {_CHAINS}, {PLAIN_RANKS}
+SELECT iteration + 1 AS iteration, fsum(rank) AS dangling_mass
+FROM history JOIN degrees USING (id) WHERE out_degree = 0 AND history.iteration < 10 GROUP BY 1"""
+
 CHAIN_RANKS_BY_POSITION = f"""
 WITH RECURSIVE {_CHAINS}, {PLAIN_RANKS}
 SELECT (id - 1) % k + 1 AS position, count(*) AS vertices, sum(out_degree)::BIGINT AS out_edges,

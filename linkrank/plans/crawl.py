@@ -9,12 +9,13 @@ from linkrank.sources.text_folder import TextFolder, unpack_files
 
 
 class Crawl:
-    """The tables in ``data_dir``, and ``out``, where a query over them writes."""
+    """The tables in ``data_dir``, each checked once, and ``out``, where a query over them writes."""
 
     def __init__(self, spark: SparkSession, data_dir: str, out: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self._out = out
+        self._tables: dict[str, DataFrame] = {}
 
     @property
     def out(self) -> str:
@@ -23,7 +24,9 @@ class Crawl:
         return self._out
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.data_dir, name)
+        return self._tables[name]
 
     @property
     def edges(self) -> DataFrame:

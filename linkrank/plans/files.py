@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from linkrank.jobs import edge_files, rank_files
 from linkrank.operators import edge_text
 from linkrank.operators.edges import valid_edges
+from linkrank.operators.joins import Lookup
 from linkrank.operators.rank_step import usable_scores
 from linkrank.operators.rank_text import audit_runs
 from linkrank.plans.crawl import Crawl
@@ -17,16 +18,16 @@ SHARDS = 100
 EDGES_PER_FILE = 20_000_000
 
 
-def edge_list_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def edge_list_load(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Load the edges in the delivered files, setting aside numbers beyond 64 bits."""
     crawl = Crawl(spark, data_dir, out)
-    return load_edge_list(crawl.unpacked("edge_files"), quarantine=f"{crawl.out}/quarantine")
+    return load_edge_list(crawl.unpacked("edge_files"), f"{crawl.out}/quarantine", replace)
 
 
-def edge_files_pagerank(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def edge_files_pagerank(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Go from the delivered edge files to ranks as text, and read those back."""
     crawl = Crawl(spark, data_dir, out)
-    return edge_files.rank_edge_files(crawl.unpacked("edge_files"), crawl.out).read()
+    return edge_files.rank_edge_files(crawl.unpacked("edge_files"), crawl.out, replace=replace).read()
 
 
 def whole_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,42 +50,50 @@ def edge_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_text.file_inventory(Crawl(spark, data_dir).table("edge_files"))
 
 
-def edge_line_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def edge_line_rejects(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Quarantine the lines that the loader skips or probably misreads."""
     crawl = Crawl(spark, data_dir, out)
-    return layout.write_table(edge_text.rejected_lines(crawl.table("edge_files")), f"{crawl.out}/quarantine")
+    return layout.write_table(edge_text.rejected_lines(crawl.table("edge_files")), f"{crawl.out}/quarantine", replace)
 
 
-def edge_text_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def edge_text_export(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Export the edge table as text, and load it again."""
     crawl = Crawl(spark, data_dir, out)
-    exported = edge_files.export_edges(crawl.edges, crawl.out)
+    exported = edge_files.export_edges(crawl.edges, crawl.out, replace)
     return edge_text.extract_edges(exported.lines().select("line"), "line")
 
 
-def edge_text_sink(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def edge_text_sink(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Export the edge table as text, and show the lines as they were written."""
     crawl = Crawl(spark, data_dir, out)
-    return edge_files.export_edges(crawl.edges, crawl.out).lines().select("line")
+    return edge_files.export_edges(crawl.edges, crawl.out, replace).lines().select("line")
 
 
-def compact_edge_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def renumber_graph(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
+    """Export the graph as text with its pages numbered from 1, then load it and translate the numbers back."""
+    crawl = Crawl(spark, data_dir, out)
+    numbers, exported = edge_files.export_renumbered(crawl.edges, crawl.pages, crawl.out, replace)
+    loaded = Lookup(numbers.select("number", "id")).attach_to_ends(load_edge_list(exported).select("src", "dst"))
+    return loaded.selectExpr("src AS src_number", "dst AS dst_number", "src_id AS src", "dst_id AS dst")
+
+
+def compact_edge_files(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Rewrite the many small delivered files as a few large ones, and count the lines in those."""
     crawl = Crawl(spark, data_dir, out)
-    compacted = edge_files.compact_files(crawl.unpacked("edge_files"), crawl.out)
+    compacted = edge_files.compact_files(crawl.unpacked("edge_files"), crawl.out, replace=replace)
     return compacted.verbatim_lines().groupBy("line").agg(F.count("*").alias("copies"))
 
 
-def rank_text_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def rank_text_export(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Export the stored scores in the text layout of a ranking run, and read them back."""
     crawl = Crawl(spark, data_dir, out)
-    return rank_files.export_ranks(crawl.scores, crawl.edges, crawl.out).read()
+    return rank_files.export_ranks(crawl.scores, crawl.edges, crawl.out, replace=replace).read()
 
 
-def rank_files_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def rank_files_load(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Load the text output of earlier ranking runs into a typed table."""
     crawl = Crawl(spark, data_dir, out)
-    return rank_files.load_rank_files(crawl.unpacked("rank_files"), crawl.out)
+    return rank_files.load_rank_files(crawl.unpacked("rank_files"), crawl.out, replace)
 
 
 def rank_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,20 +101,26 @@ def rank_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_runs(Crawl(spark, data_dir).table("rank_files"))
 
 
-def hash_layout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def hash_layout(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Store the edges in buckets by source, so that a page's out-links are in one known folder."""
     crawl = Crawl(spark, data_dir, out)
-    return layout.hash_layout(valid_edges(crawl.edges), "src", BUCKETS, crawl.out)
+    return layout.hash_layout(valid_edges(crawl.edges), "src", BUCKETS, crawl.out, replace)
 
 
-def range_layout(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def range_layout(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Store the usable scores in contiguous id ranges of equal size."""
     crawl = Crawl(spark, data_dir, out)
-    return layout.range_layout(usable_scores(crawl.scores), "id", SHARDS, crawl.out)
+    return layout.range_layout(usable_scores(crawl.scores), "id", SHARDS, crawl.out, replace)
+
+
+def edge_range_layout(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
+    """Store the edges in contiguous source ranges of about equal size, never splitting a page's out-links."""
+    crawl = Crawl(spark, data_dir, out)
+    return layout.range_layout(valid_edges(crawl.edges), "src", SHARDS, crawl.out, replace)
 
 
-def compact_output(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def compact_output(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Rewrite the edge table in no more files than its size calls for, without a shuffle."""
     crawl = Crawl(spark, data_dir, out)
     files = 1 + crawl.edges.count() // EDGES_PER_FILE
-    return layout.write_table(layout.compact_output(valid_edges(crawl.edges), files), crawl.out)
+    return layout.write_table(layout.compact_output(valid_edges(crawl.edges), files), crawl.out, replace)

@@ -3,6 +3,7 @@
 from linkrank.plans.common_sql import (
     DEGREES,
     EDGE_ENDS,
+    EDGE_ENDS_AND_PAGES,
     EDGES,
     FILE_EDGES,
     LAST_DANGLING_MASS,
@@ -63,6 +64,11 @@ COMPLETE_EDGES = f"WITH {EDGES} SELECT src, dst FROM edges"
 
 BUCKETED_EDGES = f"WITH {EDGES} SELECT src, dst, ((src % 100 + 100) % 100)::INTEGER AS bucket FROM edges"
 
+RENUMBERED_EDGES = f"""
+WITH {EDGES}, {EDGE_ENDS_AND_PAGES}, numbers AS (SELECT id, row_number() OVER (ORDER BY id) AS number FROM vertices)
+SELECT a.number AS src_number, b.number AS dst_number, src, dst
+FROM edges JOIN numbers a ON a.id = src JOIN numbers b ON b.id = dst"""
+
 SHARDED_SCORES = f"""
 WITH {USABLE_SCORES}
 SELECT id, score,

@@ -24,17 +24,17 @@ def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.degree_distribution(crawl.edges, crawl.pages)
 
 
-def simple_graph(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def simple_graph(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Store the distinct links with their multiplicity, and quarantine null ends and self-loops."""
     crawl = Crawl(spark, data_dir, out)
-    write_table(edges.non_links(crawl.edges), f"{crawl.out}/quarantine")
-    return write_table(edges.simple_graph(crawl.edges), f"{crawl.out}/links")
+    write_table(edges.non_links(crawl.edges), f"{crawl.out}/quarantine", replace)
+    return write_table(edges.simple_graph(crawl.edges), f"{crawl.out}/links", replace)
 
 
-def adjacency_list(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def adjacency_list(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Store each page's sorted link targets with its out-degree."""
     crawl = Crawl(spark, data_dir, out)
-    return write_table(edges.adjacency_list(crawl.edges), crawl.out)
+    return write_table(edges.adjacency_list(crawl.edges), crawl.out, replace)
 
 
 def vertex_start_table(spark: SparkSession, data_dir: str) -> DataFrame:

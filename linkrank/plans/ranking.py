@@ -11,16 +11,17 @@ from linkrank.operators.pagerank import rank_graph
 from linkrank.plans.crawl import Crawl
 from linkrank.sources.layout import write_table
 from linkrank.sources.rank_output import RankOutput
+from linkrank.sources.storage import refuse_existing
 
 TELEPORT_PERCENTS = (5, 15, 30, 50)
 CONVERGED_BELOW = 1e-4
 CHANGE_NOISE = 1e-12
 
 
-def graph_pagerank(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def graph_pagerank(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Rank every page of the crawl and store the ranks."""
     crawl = Crawl(spark, data_dir, out)
-    return rank_edge_table(crawl.edges, crawl.pages, crawl.out)
+    return rank_edge_table(crawl.edges, crawl.pages, crawl.out, replace=replace)
 
 
 def resume_pagerank(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -33,28 +34,30 @@ def resume_pagerank(spark: SparkSession, data_dir: str, out: str | None = None)
     return at_stop.join(ranks, "id")
 
 
-def dangling_mass_trace(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def dangling_mass_trace(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Store, for each iteration, the rank on dead ends and how far the ranks still moved."""
     crawl = Crawl(spark, data_dir, out)
     change = F.when(F.col("total_change") < CHANGE_NOISE, 0.0).otherwise(F.col("total_change"))
-    return write_table(rank_graph(crawl.graph()).trace().withColumn("total_change", change), crawl.out)
+    return write_table(rank_graph(crawl.graph()).trace().withColumn("total_change", change), crawl.out, replace)
 
 
-def rank_text_sink(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def rank_text_sink(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Write the crawl's fresh ranks in the text layout of a ranking run, and read them back."""
-    return _ranks_as_text(Crawl(spark, data_dir, out)).read_ranks()
+    return _ranks_as_text(Crawl(spark, data_dir, out), replace).read_ranks()
 
 
-def dangling_sidecar_sink(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def dangling_sidecar_sink(
+    spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False
+) -> DataFrame:
     """Write the crawl's fresh ranks as text, and read back the sidecar with the last dangling mass."""
-    return _ranks_as_text(Crawl(spark, data_dir, out)).read_sidecar()
+    return _ranks_as_text(Crawl(spark, data_dir, out), replace).read_sidecar()
 
 
-def pagerank_converged(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def pagerank_converged(spark: SparkSession, data_dir: str, out: str | None = None, replace: bool = False) -> DataFrame:
     """Rank until the ranks stop moving, and store how far each iteration moved them."""
     crawl = Crawl(spark, data_dir, out)
     ranking = rank_variants.converged_ranking(crawl.graph(), CONVERGED_BELOW)
-    write_table(ranking.trace(), f"{crawl.out}/trace")
+    write_table(ranking.trace(), f"{crawl.out}/trace", replace)
     return ranking.ranks.withColumn("rounds", F.lit(len(ranking.steps)))
 
 
@@ -108,8 +111,9 @@ def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.hubs_and_authorities(Crawl(spark, data_dir).edges)
 
 
-def _ranks_as_text(crawl: Crawl) -> RankOutput:
-    ranking = rank_graph(crawl.graph())
+def _ranks_as_text(crawl: Crawl, replace: bool) -> RankOutput:
     output = RankOutput(crawl.spark, crawl.out, ITERATIONS)
-    output.write(ranking.ranks, ranking.dangling_mass)
+    refuse_existing(crawl.spark, output.path, replace)
+    ranking = rank_graph(crawl.graph())
+    output.write(ranking.ranks, ranking.dangling_mass, replace)
     return output

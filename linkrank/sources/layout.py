@@ -1,8 +1,9 @@
 """How tables are split into folders and files when they are stored."""
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.joins import scatter
@@ -18,6 +19,7 @@ SHARD_ROWS = "rows"
 def write_table(table: DataFrame, path: str, replace: bool = False, folders_by: str | None = None) -> DataFrame:
     """Write a Parquet table, optionally with a folder per value of one column, and read it back."""
     spark = table.sparkSession
+    refuse_existing(spark, path, replace)
     table.write.mode(write_mode(replace)).parquet(path, partitionBy=folders_by)
     with many_small_files(spark):
         return spark.read.schema(table.schema).parquet(path)
@@ -36,17 +38,18 @@ def hash_layout(table: DataFrame, key: str, buckets: int, path: str, replace: bo
 
 
 def range_layout(table: DataFrame, key: str, shards: int, path: str, replace: bool = False) -> DataFrame:
-    """Store rows with a unique key in at most ``shards`` contiguous key ranges of equal size.
+    """Store rows in at most ``shards`` contiguous ranges of a key that is never null, without splitting a key.
 
-    The rows go to ``<path>/rows/shard=<n>``, and each shard's smallest and largest key to
-    ``<path>/bounds``. Boundaries come from exact row numbers, so they suit any spread of the keys.
-    Returns the stored rows.
+    The rows go to ``<path>/rows/shard=<n>``, and each shard's smallest and largest key to ``<path>/bounds``.
+    Boundaries come from exact row numbers, so they suit any spread of the keys: a shard exceeds an even share by
+    less than the rows of its first key. Many tasks write a key with very many rows. Returns the stored rows.
     """
     require_at_least("shards", shards, 1)
     refuse_existing(table.sparkSession, f"{path}/{SHARD_ROWS}", replace)
-    numbered = with_row_number(table, [key], "shard")
+    numbered = with_row_number(table.withColumn("_scatter", scatter(table)), [key, "_scatter"], "shard")
     shard_rows = max(1, math.ceil(numbered.count() / shards))
-    sharded = numbered.withColumn("shard", F.expr(f"int(shard div {shard_rows})"))
+    starts = sorted({row[key] for row in numbered.where(F.col("shard") % shard_rows == 0).collect()})
+    sharded = numbered.withColumn("shard", _range_number(F.col(key), starts)).drop("_scatter")
     stored = write_table(sharded, f"{path}/{SHARD_ROWS}", replace, folders_by="shard")
     bounds = stored.groupBy("shard").agg(
         F.min(key).alias(f"min_{key}"), F.max(key).alias(f"max_{key}"), F.count("*").alias("rows")
@@ -59,3 +62,12 @@ def compact_output(table: DataFrame, files: int) -> DataFrame:
     """Merge partitions, without a shuffle, so that writing the table makes at most ``files`` files."""
     require_at_least("files", files, 1)
     return table.coalesce(files)
+
+
+def _range_number(key: Column, starts: Sequence, first: int = 0) -> Column:
+    """The number of the last of ``starts`` that the key reaches, by binary search."""
+    if len(starts) <= 1:
+        return F.lit(first)
+    half = len(starts) // 2
+    upper = _range_number(key, starts[half:], first + half)
+    return F.when(key < starts[half], _range_number(key, starts[:half], first)).otherwise(upper)

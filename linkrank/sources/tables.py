@@ -1,6 +1,7 @@
 """The tables of a crawl, each stored as ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "graph_edges": "src BIGINT, dst BIGINT",
@@ -17,7 +18,23 @@ SCHEMAS = {
     "lineitem": "l_orderkey BIGINT, l_partkey BIGINT, l_linenumber INT, l_returnflag STRING",
 }
 
+# The stored types that can be read, without loss, as a declared one other than their own.
+_READABLE_AS = {
+    "int": {"tinyint", "smallint"},
+    "bigint": {"tinyint", "smallint", "int"},
+    "double": {"float"},
+    "timestamp": {"timestamp_ntz"},
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema, which saves Spark a pass over the file footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read one table with its declared schema. A column that is missing or stored with another type is rejected."""
+    path, schema = f"{data_dir}/{name}.parquet", StructType.fromDDL(SCHEMAS[name])
+    stored = dict(spark.read.parquet(path).dtypes)
+    for field in schema:
+        declared = field.dataType.simpleString()
+        if field.name not in stored:
+            raise ValueError(f"{name} must have a column {field.name!r}, but has only {list(stored)}")
+        if stored[field.name] not in {declared, *_READABLE_AS.get(declared, ())}:
+            raise ValueError(f"{name}.{field.name} must hold {declared}, not {stored[field.name]}")
+    return spark.read.schema(schema).parquet(path)

@@ -5,14 +5,18 @@ from collections.abc import Iterator
 from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.operators.joins import Lookup
+from linkrank.scratch import saved
 from linkrank.session import many_small_files
 from linkrank.sources.storage import StoragePath
 
-WHOLE_FILE_BYTES = 64 * 2**20
+_BYTE_ORDER_MARK = "\ufeff"
+_MARK_BYTES = len(_BYTE_ORDER_MARK.encode())
+_COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _NAME_LENGTH = 200
 
 
@@ -33,7 +37,7 @@ class TextFolder:
         self._prefix_length = len(unquote(urlsplit(folder.uri()).path).rstrip("/")) + 1
 
     def lines(self) -> DataFrame:
-        """``file_path, line`` for every line. Large files are split between tasks."""
+        """``file_path, line`` for every line, without a leading byte-order mark. Large files are split."""
         return self._scan().select(self._file_path(), F.col("value").alias("line"))
 
     def whole_files(self) -> DataFrame:
@@ -41,14 +45,24 @@ class TextFolder:
         return self._scan(wholetext=True).select(self._file_path(), F.col("value").alias("file_text"))
 
     def verbatim_lines(self) -> DataFrame:
-        """Every non-empty ``line``, for jobs that copy text rather than parse it.
+        """``file_path, line`` for every non-empty line exactly as it is stored. Large files are split.
 
-        Spark's line reader swallows a byte-order mark, so only files too large to hold go through it.
+        Spark's line reader swallows a byte-order mark. It is put back where a file's lines do not add up to the
+        file's size. Compressed files, and those that may hold nothing else, have no such sum and are read whole.
         """
-        is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-        small = self._scan(wholetext=True).where(is_small).select(F.explode(F.split("value", "[\r\n]+")))
-        large = self._scan().where(~is_small).select("value")
-        return small.union(large).toDF("line").where(F.col("line") != "")
+        size = F.col("_metadata.file_size")
+        is_opaque = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME) | (size <= _MARK_BYTES)
+        split = self._scan(lineSep="\n").where(~is_opaque).select(self._file_path(), "value", size)
+        with many_small_files(self.spark):
+            records = saved(split.withColumn("row", F.monotonically_increasing_id()))
+        # The last line may lack its line feed, so the sum can be one too high.
+        was_marked = F.max("file_size") - F.sum(F.octet_length("value") + 1) >= _MARK_BYTES - 1
+        mark = F.when(was_marked, _BYTE_ORDER_MARK).alias("mark")
+        marks = records.groupBy("file_path").agg(F.min("row").alias("first_row"), mark).drop("file_path").dropna()
+        marked = Lookup.save(marks).attach(records, "row", "left")
+        restored = marked.select("file_path", F.concat_ws("", "mark", "value"))
+        texts = self._scan(wholetext=True).where(is_opaque).select(self._file_path(), "value").union(restored)
+        return texts.select("file_path", F.explode(F.split("value", "[\r\n]+")).alias("line")).where("line <> ''")
 
     def stream_lines(self, files_per_batch: int) -> DataFrame:
         """A stream of ``file_path, line`` that takes each file once, as it lands."""
@@ -57,9 +71,9 @@ class TextFolder:
         stream = reader.option("maxFileAge", "36500d").text(self.path, recursiveFileLookup=True)
         return stream.select(self._file_path(), F.col("value").alias("line"))
 
-    def _scan(self, wholetext: bool = False) -> DataFrame:
+    def _scan(self, **options: str | bool) -> DataFrame:
         with many_small_files(self.spark):
-            return self.spark.read.text(self.path, wholetext=wholetext, recursiveFileLookup=True)
+            return self.spark.read.text(self.path, recursiveFileLookup=True, **options)
 
     def _file_path(self) -> Column:
         absolute = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
@@ -76,11 +90,15 @@ def unpack_files(files: DataFrame, path: str) -> TextFolder:
     Names come from data, so they are percent-escaped: none can leave the folder, hide from Spark or pass
     for a compressed file. ``!`` stands for an empty name, ``+/`` continues a long one, and ``.txt`` keeps
     a file apart from a folder of the same name. Files appear whole, so a task can be run again safely.
+
+    Spark cannot name the files that it writes, so PyArrow writes them, with its own credentials. A path that it
+    cannot reach raises ``ValueError`` before any task starts.
     """
     spark = files.sparkSession
     folder = StoragePath(spark, path)
     folder.file_system.mkdirs(folder.location)
     uri = folder.uri().replace("s3a://", "s3://", 1)
+    _require_reachable(uri)
 
     # Both functions are nested so that Spark ships them whole, and executors need not import the library.
     def escape(name: str) -> str:
@@ -105,3 +123,12 @@ def unpack_files(files: DataFrame, path: str) -> TextFolder:
     )
     contents.mapInArrow(write_files, "file_path STRING").write.format("noop").mode("append").save()
     return TextFolder(spark, path, escaped_names=True)
+
+
+def _require_reachable(uri: str) -> None:
+    try:
+        file_system, root = FileSystem.from_uri(uri)
+        if file_system.get_file_info(root).type != FileType.Directory:
+            raise FileNotFoundError(root)
+    except (OSError, pa.ArrowException) as error:
+        raise ValueError(f"files cannot be unpacked to {uri}, which Spark reaches but PyArrow does not") from error

@@ -7,6 +7,7 @@ import bisect
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 
@@ -18,6 +19,16 @@ from tests.compare import assert_same_rows, rows_of, run_sql
 Rows = list[tuple]
 
 
+def edge_range_layout(rows: Rows, data_dir: str) -> None:
+    assert_same_rows([row[:2] for row in rows], SmallGraph.of_crawl(data_dir).edges)
+    shards = defaultdict(Counter)
+    for src, _, shard in rows:
+        shards[shard][src] += 1
+    assert set(shards) <= set(range(100))
+    assert all(max(shards[lower]) < min(shards[higher]) for lower, higher in pairwise(sorted(shards)))
+    assert all(shard.total() <= math.ceil(len(rows) / 100) + max(shard.values()) for shard in shards.values())
+
+
 def resume_pagerank(rows: Rows, data_dir: str) -> None:
     truth = SmallGraph.of_crawl(data_dir).ranks(10)
     assert_same_rows(rows, [(vertex, 0, 1 / len(truth), rank) for vertex, rank in truth.items()])
@@ -39,6 +50,10 @@ def dangling_peel(rows: Rows, data_dir: str) -> None:
     assert_same_rows(rows, SmallGraph.of_crawl(data_dir).peeled())
 
 
+def core_numbers(rows: Rows, data_dir: str) -> None:
+    assert_same_rows(rows, SmallGraph.of_crawl(data_dir).core_numbers())
+
+
 def chain_discovery(rows: Rows, data_dir: str) -> None:
     assert_same_rows(rows, SmallGraph(_rows(data_dir, f"SELECT src, dst FROM ({DELIVERED_EDGES})")).chains())
 

@@ -55,8 +55,10 @@ def test_known_ranks(spark, rank, known):
 
 def test_known_ranks_in_a_batch(spark):
     requests = frame(spark, "chain_runs", [(run, *known[:2]) for run, known in enumerate(KNOWN_RANKS)])
-    for run, _, profile, masses in rows_of(chain_batch.solve_requests(requests)):
-        found = [profile[0], profile[:2][-1], profile[-1], [0.0, *masses][-1]]
+    firsts = rows_of(chain_batch.run_ranks(chain_batch.solve_requests(requests)).where("id <= 10000"))
+    ranks = {(run, vertex): (rank, mass) for run, vertex, rank, mass in firsts}
+    for run, (k, *_) in enumerate(KNOWN_RANKS):
+        found = [ranks[run, 1][0], ranks[run, 2][0], *ranks[run, k]]
         assert found == pytest.approx(KNOWN_RANKS[run][2:], rel=1e-12, abs=0)
 
 
@@ -106,6 +108,23 @@ def test_a_batch_stores_rejects_and_traces(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "dangling_mass")), [(1, 1, 0.5), (1, 2, 0.7125)])
 
 
+def test_a_hundred_thousand_iterations_are_run_and_traced(spark):
+    solved = chain_batch.solve_requests(frame(spark, "chain_runs", [(1, 3, 100_000), (2, 3, 257)]), teleport=0.0)
+    ranks, masses = [1 / 9] * 3, []
+    for _ in range(100_000):
+        masses.append(3 * ranks[-1])
+        ranks = [inbound + masses[-1] / 9 for inbound in (0, *ranks[:-1])]
+    expected = [(run, step + 1, masses[step]) for run, steps in ((1, 100_000), (2, 257)) for step in range(steps)]
+    assert_same_rows(chain_batch.run_traces(solved), expected)
+    assert_same_rows(chain_batch.run_ranks(solved).where("run_id = 1 AND id <= 3").select("rank"), zip(ranks))
+
+
+@pytest.mark.parametrize("rank", [chains.rank_chains, chains.rank_chains_by_adjacency])
+def test_both_programs_return_their_trace(spark, rank):
+    assert_same_rows(rank(spark, 2, 2).trace(), [(1, 0.5), (2, 0.7125)])
+    assert rank(spark, 2, 0).trace().isEmpty()
+
+
 @pytest.mark.parametrize("k", [0, -1, 2**31, 2.0])
 def test_bad_chain_lengths_are_rejected(spark, k):
     with pytest.raises(ValueError, match="k must"):

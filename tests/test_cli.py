@@ -1,10 +1,13 @@
 """The command line."""
 
+import inspect
+
 import pyarrow.parquet as pq
 import pytest
 
 from linkrank.cli import main
-from linkrank.plans import preparation_sql, streams_sql
+from linkrank.plans import maintenance, preparation_sql, streams, streams_sql
+from linkrank.plans.catalog import all_queries
 from tests.brute_force import SmallGraph
 from tests.compare import assert_matches_sql, assert_same_rows, text_files
 from tests.crawls import arrow_table, awkward_feed
@@ -26,6 +29,7 @@ def run(spark):
         "chain-graph out 3 4",
         "pagerank edges out --teleport 2",
         "query unknown data out",
+        "watch-feed bursts feed data out --horizon 1h",
     ],
 )
 def test_wrong_arguments_print_the_usage(command, capsys):
@@ -73,6 +77,18 @@ def test_a_query_by_name_keeps_what_it_stores(spark, run, awkward_crawl, tmp_pat
     assert_same_rows(reasons, [("null_end", 3), ("self_loop", 2)])
 
 
+@pytest.mark.parametrize("name", ["chain_graph", "adjacency_list", "compact_edge_files", "renumber_graph"])
+def test_a_query_replaces_what_it_stored_only_when_told_to(run, awkward_crawl, tmp_path, name):
+    assert [run("query", name, awkward_crawl, tmp_path, *flag) for flag in ([], [], ["--replace"])] == [0, 1, 0]
+
+
+def test_every_query_that_stores_something_either_resumes_or_can_replace():
+    for name, query in all_queries().items():
+        takes = inspect.signature(query).parameters
+        resumes = inspect.getmodule(query) in (maintenance, streams) or name == "resume_pagerank"
+        assert ("replace" in takes) == ("out" in takes and not resumes), name
+
+
 def test_watching_a_feed_until_it_is_caught_up(spark, run, awkward_crawl, tmp_path):
     (tmp_path / "landing").mkdir()
     pq.write_table(arrow_table("edge_changes", awkward_feed()), tmp_path / "landing" / "all")

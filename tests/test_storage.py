@@ -3,15 +3,18 @@
 from itertools import pairwise
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkrank import scratch
+from linkrank.operators.pagerank import pagerank
+from linkrank.plans.ranking import graph_pagerank
 from linkrank.session import partitions_for, sql_settings
 from linkrank.sources import layout
 from linkrank.sources.storage import StoragePath
 from linkrank.sources.versions import Versions
 from tests.compare import assert_same_rows, physical_plan, rows_of
-from tests.crawls import edge_frame, id_frame
+from tests.crawls import arrow_table, edge_frame, id_frame, write_crawl
 
 
 def test_a_bucket_can_be_read_alone(spark, tmp_path):
@@ -32,6 +35,22 @@ def test_shards_are_even_however_the_ids_are_spread(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/rows/shard=1"), [(vertex,) for vertex in ids[10:20]])
 
 
+def test_a_source_with_a_third_of_the_edges_stays_in_one_shard(spark, tmp_path):
+    edges = spark.range(900).selectExpr("if(id % 3 = 0, 50, id % 100) AS src", "id AS dst")
+    stored = layout.range_layout(edges, "src", 10, str(tmp_path))
+    assert_same_rows(stored.drop("shard"), edges)
+    assert stored.select("src", "shard").distinct().count() == 100
+    assert max(rows for *_, rows in rows_of(spark.read.parquet(f"{tmp_path}/bounds"))) < 90 + 306
+
+
+@pytest.mark.parametrize("columns", ["src BIGINT, target BIGINT", "src BIGINT, dst DOUBLE"])
+def test_a_stored_table_with_a_missing_or_mistyped_column_is_rejected(spark, tmp_path, columns):
+    data_dir = write_crawl(tmp_path, {})
+    pq.write_table(arrow_table(columns, [(1, 2)]), tmp_path / "graph_edges.parquet")
+    with pytest.raises(ValueError, match="dst"):
+        graph_pagerank(spark, data_dir)
+
+
 def test_compacting_output_needs_no_shuffle(spark, tmp_path):
     compact = layout.compact_output(spark.range(0, 100, numPartitions=10), 3)
     assert layout.write_table(compact, f"{tmp_path}/table").count() == 100
@@ -52,6 +71,26 @@ def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     assert_same_rows(table.combined(), [(0,), (1,), (5,)])
 
 
+def test_expiry_removes_only_what_this_application_wrote(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/v000000-abc")
+    table = Versions(spark, str(tmp_path), "id BIGINT")
+    for rows in (2, 3):
+        table.publish(spark.range(rows))
+    assert table.expire(before=99) == [f"{tmp_path}/v000000-abc"]
+    assert table.numbers() == [0, 2] and len(list(tmp_path.iterdir())) == 2
+
+
+def test_a_long_ranking_holds_two_checkpoints_and_a_scope_none(spark):
+    scratch.checkpoint_root(spark)
+    folder = StoragePath(spark, spark.sparkContext.getCheckpointDir())
+    before = set(folder.children())
+    with scratch.scratch_scope():
+        ranks = pagerank(edge_frame(spark, [(1, 2), (2, 1)]), iterations=22)
+        assert len(set(folder.children()) - before) <= 2
+        assert_same_rows(ranks, [(1, 0.5), (2, 0.5)])
+    assert set(folder.children()) <= before
+
+
 def test_scratch_tables_live_in_the_folder_that_the_session_names(spark, tmp_path):
     (tmp_path / "precious").write_text("not made by the library")
     with sql_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):

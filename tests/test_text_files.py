@@ -1,11 +1,14 @@
 """Reading and writing edge lists and ranks as text."""
 
+import gzip
+
 import pytest
 
 from linkrank.jobs.edge_files import compact_files, export_edges
 from linkrank.jobs.rank_files import export_ranks, load_rank_files
 from linkrank.operators.edge_text import extract_edges, rejected_lines
-from linkrank.sources import text_folder
+from linkrank.operators.rank_text import audit_runs
+from linkrank.session import sql_settings
 from linkrank.sources.edge_lists import load_edge_list
 from linkrank.sources.text_folder import TextFolder, unpack_files
 from linkrank.validation import DataError
@@ -80,9 +83,32 @@ def test_unpacked_files_stay_inside_their_folder(spark, tmp_path):
     assert sorted(path.read_bytes().decode() for path in written) == sorted(text or "" for _, text in files)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 8, 1_000])
-def test_compaction_caps_the_files_and_leaves_the_source_alone(spark, tmp_path, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr(text_folder, "WHOLE_FILE_BYTES", whole_file_bytes)
+def test_unpacking_to_a_store_that_only_spark_reaches_fails_early(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.unpacking.link./in", tmp_path.as_uri())
+    with pytest.raises(ValueError, match="PyArrow does not"):
+        unpack_files(frame(spark, "edge_files", [("a", "1,2")]), "viewfs://unpacking/in/files")
+
+
+@pytest.mark.parametrize("split_bytes", [7, 1_000_000])
+def test_a_byte_order_mark_is_kept_however_files_are_split(spark, tmp_path, split_bytes):
+    texts = ["\ufeff1,2\n3,4\n" * 3, "\ufeff1,2\r\n5,6", "\ufeff", "\ufeff\n\n"]
+    texts += ["1,2\n\ufeff7,8\r\r\n", "a\n\n\n", "ab"]
+    folder = folder_of(spark, tmp_path, {str(number): text for number, text in enumerate(texts)})
+    (tmp_path / "packed.gz").write_bytes(gzip.compress("\ufeff9,9".encode()))
+    expected = [(str(number), line) for number, text in enumerate(texts) for line in text.splitlines() if line]
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        lines = folder.verbatim_lines()
+    assert_same_rows(lines, [*expected, ("packed.gz", "\ufeff9,9")])
+
+
+def test_loader_and_audit_agree_on_a_line_with_a_byte_order_mark(spark, tmp_path):
+    files = {"run/Iteration1/part-0": "\ufeff(1,0.5)\n(2,0.5)\n"}
+    loaded = load_rank_files(folder_of(spark, tmp_path / "in", files), str(tmp_path / "out"))
+    assert_same_rows(loaded.select("id"), [(2,)])
+    assert_same_rows(audit_runs(frame(spark, "rank_files", files.items())).select("ranks", "bad_lines"), [(1, 1)])
+
+
+def test_compaction_caps_the_files_and_leaves_the_source_alone(spark, tmp_path):
     files = {"a": "1,2", "b": "3,4\r\n\r\n x \r1,2\n", "c": "É,5\n", "d": ""}
     compact_files(folder_of(spark, tmp_path / "in", files), str(tmp_path / "out"), lines_per_file=3)
     written = text_files(tmp_path / "out")
@@ -97,6 +123,8 @@ def test_compaction_refuses_to_write_into_its_source(spark, tmp_path):
         compact_files(folder, str(tmp_path / "compact"))
     with pytest.raises(FileExistsError):
         compact_files(folder, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        compact_files(folder, str(tmp_path), replace=True)
 
 
 def test_exported_and_quarantined_edges_make_up_the_input(spark, tmp_path):
