@@ -2,22 +2,22 @@
 
 Equal lines are folded first, so a line that occurs everywhere is signed once. MinHash bands then put similar
 lines into buckets. A bucket is not expanded into pairs: its lines are verified against one pivot, and those
-that fail meet the others through a prefix filter, which misses no pair above the threshold. Union-find joins
-the verified links into components, and the first line of each stays.
+that fail meet only lines that differ from the pivot in the same place, which misses no pair above the threshold.
+Union-find joins the verified links into components, and the first line of each stays.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.line_minhash import LineSimilarity, band_keys, shingle_set
-from linkrank.llm.tables import by_document, settle
+from linkrank.llm.line_minhash import LineSimilarity, band_keys, shingles
+from linkrank.llm.tables import by_document, settle, with_once
 from linkrank.llm.union_find import find_roots
 from linkrank.operators.joins import Lookup, hot_keys
 from linkrank.scratch import Stage
 
 _PADDING = " \t\r\f\v"
 # Keeps rounding from rejecting a pair that lies exactly at the threshold.
-_SLACK = 1e-9
+_SLACK = 1e-6
 
 
 def dedup_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -43,8 +43,7 @@ def without_repeated_lines(documents: DataFrame, similarity: LineSimilarity = Li
         "document", F.coalesce("kept", F.array()).alias("kept"), _lines("document.text").alias("lines")
     )
     blank = F.array_compact(F.transform("lines", lambda line, number: F.when(_trimmed(line) == "", number)))
-    # Exploding a single value computes it once, where a projection would be copied into each of its uses.
-    split = split.withColumn("blank", F.explode(F.array(blank)))
+    split = with_once(split, blank=blank)
     remaining = F.transform(F.sort_array(F.concat("kept", "blank")), lambda number: F.get("lines", number))
     n_lines = F.zeroifnull(F.array_size("lines") - F.array_size("blank"))
     return split.select(
@@ -59,12 +58,11 @@ def kept_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``doc_id, line_no`` of the first line of each component, from 0, for documents with unique ids."""
     signed = settle(band_keys(_distinct_lines(documents), similarity)).table
     members = _bucket_members(signed)
-    candidates = _with_text(signed.join(members.table, "key", "semi").drop("bands"), documents)
-    texts = Lookup(candidates.table.select("key", "line"), candidates.rows)
+    candidates = _with_text(signed.join(members.table, "key", "semi"), documents)
 
-    compared = _compare_with_pivots(members.table, texts, similarity)
-    pairs = settle(open_pairs(compared, similarity.threshold)).table
-    links = compared.where("alike").select("key", "pivot").union(_verified(pairs, texts, similarity))
+    compared = _compare_with_pivots(members.table, candidates, similarity)
+    pairs = settle(_open_pairs(compared.table, similarity.threshold)).table
+    links = compared.table.where("alike").select("key", "pivot").union(_verified(pairs, compared, similarity.threshold))
 
     placed = candidates.table.join(find_roots(links).table.toDF("key", "root"), "key", "left")
     firsts = placed.groupBy(F.coalesce("root", "key")).agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
@@ -72,22 +70,6 @@ def kept_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return unmatched.select("doc_id", "line_no").union(firsts.select("first.*"))
 
 
-def open_pairs(compared: DataFrame, threshold: float) -> DataFrame:
-    """``src, dst``: the pairs around a pivot that may be alike and are not yet known to be connected.
-
-    One of the two is unlike the pivot. They must share a shingle in their prefixes, early enough in both for
-    the shingles after it to make up the overlap that is needed (Xiao and others, 2008).
-    """
-    unsettled = compared.join(compared.where("NOT alike").select("pivot").distinct(), "pivot", "semi")
-    tokens = unsettled.select("pivot", "key", "anchor", "alike", "size", F.posexplode("prefix").alias("at", "token"))
-    left, right = tokens.where("NOT alike").alias("a"), tokens.alias("b")
-    needed = (F.col("a.size") + F.col("b.size")) * (threshold / (1 + threshold)) - _SLACK
-    reachable = F.expr("least(a.size - a.at, b.size - b.at)") >= needed
-    unknown = F.expr("a.anchor <> b.anchor AND b.key <> pivot AND (b.alike OR a.key < b.key)")
-    met = left.join(right, ["pivot", "token"]).where(reachable & unknown)
-    return met.selectExpr("least(a.key, b.key) AS src", "greatest(a.key, b.key) AS dst").distinct()
-
-
 def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
@@ -97,20 +79,21 @@ def _trimmed(line: Column | str) -> Column:
 
 
 def _distinct_lines(documents: DataFrame) -> DataFrame:
-    """``key, doc_id, line_no, line`` for the first occurrence of each line that is not blank."""
+    """``key, copies, doc_id, line_no, line`` for the first occurrence of each line that is not blank."""
     lines = documents.select("doc_id", F.posexplode(_lines("text")).alias("line_no", "line"))
     lines = lines.withColumn("line", _trimmed("line")).where("line <> ''")
     first = F.min(F.struct("doc_id", "line_no", "line")).alias("first")
-    return lines.groupBy(F.xxhash64("line").alias("key")).agg(first).select("key", "first.*")
+    folded = lines.groupBy(F.xxhash64("line").alias("key")).agg(F.count("*").alias("copies"), first)
+    return folded.select("key", "copies", "first.*")
 
 
 def _bucket_members(signed: DataFrame) -> Stage:
     """``key, pivot, weight`` for each line and the pivot of each bucket that it shares with another line.
 
-    The pivot is the member with the highest ``weight``, the total size of its buckets. That favours the line
-    from which a family of variants derives, and gives most of the family's buckets the same pivot.
+    The pivot is the member with the highest ``weight``, the total size of its buckets, and then with most copies.
+    That favours the line from which a family of variants derives, and gives most of its buckets the same pivot.
     """
-    banded = signed.select("key", F.explode("bands").alias("band"))
+    banded = signed.select("key", "copies", F.explode("bands").alias("band"))
     # A bucket that a sample shows to be large is shared for certain, so its lines need not meet in one task.
     is_large = F.col("band").isin(list(hot_keys(banded, "band")))
     company = F.count("*").over(Window.partitionBy("band", F.when(is_large, F.col("key"))))
@@ -118,8 +101,8 @@ def _bucket_members(signed: DataFrame) -> Stage:
 
     sized = Lookup.save(shared.table.groupBy("band").count()).attach(shared.table, "band")
     weighed = sized.withColumn("weight", F.sum("count").over(Window.partitionBy("key")))
-    pivots = weighed.groupBy("band").agg(F.max(F.struct("weight", F.col("key").alias("pivot"))).alias("best"))
-    members = Lookup.save(pivots.select("band", "best.*")).attach(shared.table, "band")
+    pivots = weighed.groupBy("band").agg(F.max(F.struct("weight", "copies", "key")).alias("best"))
+    members = Lookup.save(pivots.selectExpr("band", "best.weight", "best.key AS pivot")).attach(shared.table, "band")
     return settle(members.select("key", "pivot", "weight").distinct())
 
 
@@ -134,40 +117,68 @@ def _with_text(places: DataFrame, documents: DataFrame) -> Stage:
     return settle(split.select("doc_id", F.inline(F.transform("lines", picked)[0])))
 
 
-def _compare_with_pivots(members: DataFrame, texts: Lookup, similarity: LineSimilarity) -> DataFrame:
-    """Verify each member against its pivot: ``key, pivot, alike, size, prefix, anchor``.
+def _compare_with_pivots(members: DataFrame, candidates: Stage, similarity: LineSimilarity) -> Stage:
+    """Verify each member against its pivot: ``member, key, pivot, size, differences, alike, anchor``.
 
-    ``prefix`` holds the first shingles in an order that puts those the pivot lacks first; any line alike to
-    this one shares one of them. ``anchor`` is the weightiest pivot that the line is alike to, or else itself.
+    ``differences`` holds the shingles that only the line has, sorted, and then those that only the pivot has, in
+    the pivot's order. ``anchor`` is the weightiest pivot that the line is alike to, or else the line itself.
     """
-    both = texts.attach(texts.attach(members, "key"), "pivot", prefix="pivot_", like=members)
-    shingled = _with_shingles(both, "line", "pivot_line", similarity.shingle)
-    parts = F.struct(F.array_except("own", "other").alias("extra"), F.array_intersect("own", "other").alias("common"))
-    size = F.array_size("own")
-    prefix_size = size - F.ceil(size * similarity.threshold - _SLACK).cast("int") + 1
-    compared = shingled.select("*", F.inline(F.array(parts))).select(
+    texts = candidates.table.select("key", "line")
+    pivots = texts.join(members.selectExpr("pivot AS key").distinct(), "key")
+    pivots = Lookup.save(pivots.select("key", F.array_distinct(shingles("line", similarity.shingle)).alias("theirs")))
+    own = Lookup(texts, candidates.rows).attach(members.where("key <> pivot"), "key", like=members)
+    both = with_once(pivots.attach(own, "pivot", like=members), own=shingles("line", similarity.shingle))
+    parts = with_once(both, extra=F.array_except("own", "theirs"), missing=F.array_except("theirs", "own"))
+
+    theirs, extra, missing = (F.array_size(name) for name in ("theirs", "extra", "missing"))
+    size = theirs + extra - missing
+    compared = parts.select(
+        F.xxhash64("key", "pivot").alias("member"),
         "key",
         "pivot",
         "weight",
-        _is_alike(F.array_size("common"), similarity.threshold).alias("alike"),
         size.alias("size"),
-        F.slice(F.concat(F.sort_array("extra"), F.sort_array("common")), 1, prefix_size).alias("prefix"),
+        F.concat(F.sort_array("extra"), "missing").alias("differences"),
+        (extra + missing <= _most_differences(size + theirs, similarity.threshold)).alias("alike"),
     )
     weightiest = F.max(F.when(F.col("alike"), F.struct("weight", "pivot"))).over(Window.partitionBy("key"))
-    return settle(compared.withColumn("anchor", F.coalesce(weightiest["pivot"], "key")).drop("weight")).table
+    return settle(compared.withColumn("anchor", F.coalesce(weightiest["pivot"], "key")).drop("weight"))
 
 
-def _verified(pairs: DataFrame, texts: Lookup, similarity: LineSimilarity) -> DataFrame:
-    """The pairs whose exact Jaccard similarity reaches the threshold."""
-    shingled = _with_shingles(texts.attach_to_ends(pairs), "src_line", "dst_line", similarity.shingle)
-    overlap = F.array_size(F.array_intersect("own", "other"))
-    return shingled.where(_is_alike(overlap, similarity.threshold)).select("src", "dst")
+def _open_pairs(compared: DataFrame, threshold: float) -> DataFrame:
+    """``src, dst``: the members around a pivot that may be alike and are not yet known to be connected.
 
-
-def _with_shingles(rows: DataFrame, own: str, other: str, size: int) -> DataFrame:
-    sets = F.struct(shingle_set(own, size).alias("own"), shingle_set(other, size).alias("other"))
-    return rows.select("*", F.inline(F.array(sets)))
-
-
-def _is_alike(overlap: Column, threshold: float) -> Column:
-    return overlap >= (F.array_size("own") + F.array_size("other")) * (threshold / (1 + threshold)) - _SLACK
+    Two lines differ from each other exactly where their ``differences`` do. So a line that is unlike the pivot
+    can be alike to another only if they share a difference, and only if the first shared one comes early enough
+    in both lists (the prefix and position filters of Xiao and others, 2008). The pivot's own quirks are among
+    nearly everyone's differences. Two members show which those are, and they are moved to the end.
+    """
+    quirks = F.array_intersect(F.min_by("differences", "member"), F.max_by("differences", "member")).alias("quirks")
+    groups = compared.groupBy("pivot").agg(quirks, F.expr("count(*) > 1 AND NOT bool_and(alike) AS open"))
+    unsettled = Lookup.save(groups.where("open").drop("open")).attach(compared, "pivot")
+    ordered = F.concat(F.array_except("differences", "quirks"), F.array_intersect("differences", "quirks"))
+    prefix = F.slice(ordered, 1, _most_differences(F.col("size") * (1 + 1 / threshold), threshold).cast("int") + 1)
+    described = unsettled.selectExpr("*", "array_size(differences) AS length").withColumn("prefix", prefix)
+    in_turn = F.arrays_zip(F.col("prefix").alias("token"), F.array_prepend("prefix", F.col("member")).alias("previous"))
+    tokens = described.select("pivot", "member", "anchor", "alike", "size", "length", F.posexplode(in_turn))
+    tokens = tokens.select("*", "col.*").drop("col")
+
+    allowed = _most_differences(F.expr("a.size + b.size"), threshold)
+    fewest = F.expr("greatest(abs(a.size - b.size), a.pos + b.pos + abs(a.length - a.pos - b.length + b.pos))")
+    is_new = F.expr("a.previous <> b.previous AND a.anchor <> b.anchor AND (b.alike OR a.member < b.member)")
+    met = tokens.where("NOT alike").alias("a").join(tokens.alias("b"), ["pivot", "token"])
+    return met.where(is_new & (fewest <= allowed)).selectExpr("a.member AS src", "b.member AS dst").distinct()
+
+
+def _verified(pairs: DataFrame, compared: Stage, threshold: float) -> DataFrame:
+    """The keys of those pairs of members whose exact Jaccard similarity reaches the threshold."""
+    members = Lookup(compared.table.select("member", "key", "size", "differences"), compared.rows)
+    shared = F.array_size(F.array_intersect("src_differences", "dst_differences"))
+    apart = F.array_size("src_differences") + F.array_size("dst_differences") - 2 * shared
+    alike = members.attach_to_ends(pairs).where(apart <= _most_differences(F.expr("src_size + dst_size"), threshold))
+    return alike.select("src_key", "dst_key")
+
+
+def _most_differences(sizes: Column, threshold: float) -> Column:
+    """In how many shingles two lines whose ``sizes`` add up to this may differ, and still be alike."""
+    return sizes * ((1 - threshold) / (1 + threshold)) + _SLACK

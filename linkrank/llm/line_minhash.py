@@ -34,14 +34,14 @@ class LineSimilarity:
             require_at_least(name, getattr(self, name), 1)
 
 
-def shingle_set(line: str, size: int) -> Column:
-    """The 64-bit hashes of a line's distinct shingles. A line shorter than ``size`` is its only shingle."""
+def shingles(line: str, size: int) -> Column:
+    """The 64-bit hashes of a line's shingles, in order. A line shorter than ``size`` is its only shingle."""
 
     def hashes(wide: Column) -> Column:
         return F.transform(_shingle_starts(wide, size), lambda start: _shingle_hash(wide, start, size))
 
     # As a lambda's argument the encoded line is computed once, and not again for each shingle.
-    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
+    return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
 
 
 def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -58,8 +58,8 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     wide = lines.select(*keys, F.encode("line", "UTF-32").alias("wide"))
     starts = wide.withColumn("start", F.explode(_shingle_starts(F.col("wide"), similarity.shingle)))
     hashed = F.shiftrightunsigned(_shingle_hash(F.col("wide"), F.col("start"), similarity.shingle), 64 - _HASH_BITS)
-    shingles = starts.select(*keys, hashed.alias("hash")).withColumn("bin", F.col("hash") % bins)
-    minima = shingles.groupBy(*keys, "bin").agg(F.min("hash").alias("hash"))
+    binned = starts.select(*keys, hashed.alias("hash")).withColumn("bin", F.col("hash") % bins)
+    minima = binned.groupBy(*keys, "bin").agg(F.min("hash").alias("hash"))
 
     def first_filled(value: int) -> Column:
         # The number of bins is prime, so every stride visits them all, starting with the value's own.

@@ -41,3 +41,8 @@ def settle(table: DataFrame, **totals: Column) -> Stage:
     """Write a scratch table and free the shuffle files behind it at once, since they may hold all texts."""
     with sql_settings(table.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}):
         return stage(table, **totals)
+
+
+def with_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns. A generator computes them once, where a projection may be copied into each use."""
+    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
