@@ -1,16 +1,21 @@
 """Character shingles of lines, their MinHash signatures and bands, in built-in expressions only."""
 
 from dataclasses import dataclass
-from itertools import count
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.tables import with_once
 from linkrank.validation import require_at_least
 
 # Lines are cut as UTF-32. With a fixed width a shingle is found at once; in UTF-8 it takes a scan of the line.
 _WIDTH = 4
-_HASH_BITS = 48
+_HASH_BITS = 44
+_CELL_BITS = 6
+_TURNS = 1 << 13
+_SHORTLISTED_PER_CELL = 3
+_PROBE_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -19,7 +24,7 @@ class LineSimilarity:
 
     Lines are alike if their sets of ``shingle``-character stretches have a Jaccard similarity of ``threshold``
     or more. They are compared if all ``rows`` signature values agree in one of ``bands`` bands. The defaults
-    find 99.5% of the pairs that lie exactly at the threshold, and all but 1 in 40,000 at 0.9.
+    find 99% of the pairs that lie exactly at the threshold, and over 99.99% from 0.9 on.
     """
 
     threshold: float = 0.8
@@ -32,6 +37,8 @@ class LineSimilarity:
             raise ValueError(f"threshold must lie above 0 and up to 1, not {self.threshold!r}")
         for name in ("shingle", "bands", "rows"):
             require_at_least(name, getattr(self, name), 1)
+        if self.rows > 1 << _CELL_BITS:
+            raise ValueError(f"rows must be at most {1 << _CELL_BITS}, not {self.rows}")
 
 
 def shingles(line: str, size: int) -> Column:
@@ -47,32 +54,51 @@ def shingles(line: str, size: int) -> Column:
 def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Replace the column ``line`` by ``bands``, a hash of each band. The other columns must identify the row.
 
-    This is one-permutation MinHash with densification (Shrivastava, 2017): a shingle is hashed once, into one
-    of several bins, and each signature value is the minimum of the first filled bin in its own order of the
-    bins. Nothing is shuffled if ``lines`` is already partitioned by one of its identifying columns.
+    This is one-permutation MinHash with densification (Shrivastava, 2017). Every shingle is hashed once, into one
+    of ``bands`` bins of ``rows`` cells each, and the signature holds each cell's minimum. An empty cell borrows
+    from the others in its bin, and if all are empty, from the first filled bin in an order of its own. A band
+    takes its cells from different bins. Nothing is shuffled if ``lines`` is partitioned by an identifying column.
     """
     keys = [column for column in lines.columns if column != "line"]
-    values = similarity.bands * similarity.rows
-    bins = next(number for number in count(values + 1) if all(number % factor for factor in range(2, number)))
-
-    wide = lines.select(*keys, F.encode("line", "UTF-32").alias("wide"))
-    starts = wide.withColumn("start", F.explode(_shingle_starts(F.col("wide"), similarity.shingle)))
-    hashed = F.shiftrightunsigned(_shingle_hash(F.col("wide"), F.col("start"), similarity.shingle), 64 - _HASH_BITS)
-    binned = starts.select(*keys, hashed.alias("hash")).withColumn("bin", F.col("hash") % bins)
-    minima = binned.groupBy(*keys, "bin").agg(F.min("hash").alias("hash"))
-
-    def first_filled(value: int) -> Column:
-        # The number of bins is prime, so every stride visits them all, starting with the value's own.
-        turn = (F.col("bin") + (bins - value)) * (value + 1) % bins
-        return F.min(F.shiftleft(turn, _HASH_BITS).bitwiseOR(F.col("hash")))
-
-    bands = [
-        F.xxhash64(F.lit(band), *map(first_filled, range(band, values, similarity.bands)))
-        for band in range(similarity.bands)
-    ]
+    bins, cells = similarity.bands, similarity.rows
+    low = _low_hashes(lines, similarity.shingle, _SHORTLISTED_PER_CELL * bins * cells)
+    in_cell = F.shiftleft(F.expr(f"hash div {bins} % {cells}"), _HASH_BITS).bitwiseOR(F.col("hash"))
+    binned = low.select(*keys, (F.col("hash") % bins).alias("bin"), in_cell.alias("entry"))
+    own_first = (F.min(F.col("entry").bitwiseXOR(cell << _HASH_BITS)).alias(f"cell_{cell}") for cell in range(cells))
+    minima = binned.groupBy(*keys, "bin").agg(*own_first)
+
+    def minimum(band: int, cell: int) -> Column:
+        # An odd stride gives every bin a different turn, and the cell's own bin the first.
+        stride, own = Random(band * cells + cell).randrange(1, _TURNS, 2), (band + cell * (cell + 1) // 2) % bins
+        turn = ((F.col("bin") - own) * stride).bitwiseAND(_TURNS - 1)
+        return F.min(F.shiftleft(turn, _CELL_BITS + _HASH_BITS).bitwiseOR(F.col(f"cell_{cell}")))
+
+    bands = [F.xxhash64(F.lit(band), *(minimum(band, cell) for cell in range(cells))) for band in range(bins)]
     return minima.groupBy(*keys).agg(F.array(*bands).alias("bands"))
 
 
+def _low_hashes(lines: DataFrame, size: int, wanted: int) -> DataFrame:
+    """A row for each shingle whose ``hash`` may be a minimum: about ``wanted``, from anywhere in the line."""
+    share = F.when(_is_repetitive("line"), 1.0).otherwise(F.least(wanted / F.length("line"), F.lit(1.0)))
+    highest = (share * float(1 << _HASH_BITS)).cast("bigint")
+    wide = with_once(lines, wide=F.encode("line", "UTF-32"), highest=highest)
+    starts = wide.withColumn("start", F.explode(_shingle_starts(F.col("wide"), size)))
+    hashed = F.shiftrightunsigned(_shingle_hash(F.col("wide"), F.col("start"), size), 64 - _HASH_BITS)
+    return starts.withColumn("hash", hashed).where("hash <= highest")
+
+
+def _is_repetitive(line: str) -> Column:
+    """Whether a line may have far fewer distinct shingles than characters: most probes also occur earlier in it."""
+    raw = F.col(line).cast("binary")
+
+    def recurs(eighths: int) -> Column:
+        start = (F.length(raw) * (eighths / 8)).cast("int")
+        before, probe = F.substring(raw, 1, start + _PROBE_BYTES - 1), F.substring(raw, start + 1, _PROBE_BYTES)
+        return F.contains(before.cast("string"), probe.cast("string")).cast("int")
+
+    return recurs(3) + recurs(5) + recurs(7) >= 2
+
+
 def _shingle_starts(wide: Column, size: int) -> Column:
     return F.sequence(F.lit(1), F.greatest(F.length(wide) - size * _WIDTH + 1, F.lit(1)), F.lit(_WIDTH))
 
