@@ -14,34 +14,46 @@ _STOCK_PHRASE = re.compile(
     r"|read more|related|comment|reply|posted by|wrote:|says:"
 )
 _STOCK_PHRASE_LENGTH = 300
+# Headings under which sites put what follows an article.
+_APPENDIX_HEADING = re.compile(
+    r"[\d\W]*(?:(?:reader )?comments?|responses|replies|discussion|leave a \w+|related(?: \w+)?)[\d\W]*", re.IGNORECASE
+)
+_HEADLINE_WEIGHT = 1e12
+_SHORTEST_PROSE = 20
+_HEADINGS = ("h2", "h3", "h4", "h5", "h6")
 _SENTENCE_ENDS = ".!?…。\"'”»)"
 
 
 def describe(blocks: list[Block]) -> list[list[str]]:
     """The names of the features of each block."""
-    core = _core(blocks)
+    core, story, article = _core(blocks), _story(blocks), _leading_article(blocks)
     is_marked = any(_is_marked_content(block.element) for block in blocks)
-    headline = next((block.element.parent for block in reversed(blocks) if block.element.tag == "h1"), None)
-    features = []
+    features, appendix_end = [], 0
     for number, block in enumerate(blocks):
         element, text = block.element, block.text
         zone = FURNITURE if FURNITURE in element.marks else element.landmark or ("beside" if is_marked else "unmarked")
-        place = "none" if core is None else "before" if number < core.first else "in" if number < core.end else "after"
+        by_core, by_story = _side(number, core), _side(number, story)
         length, links = min(len(text).bit_length(), 10), round(block.linked * 3)
         own = [
             f"tag={element.tag}",
             f"tag={element.tag},{element.landmark},{CONTENT in element.marks}",
             f"zone={zone}",
-            f"place={place},{zone}",
+            f"core={by_core},{zone}",
+            f"story={by_story},{zone}",
+            f"story={by_story},core={by_core}",
+            f"article={_side(number, article)}",
             f"length={length},{zone}",
             f"links={links}",
             f"links={links},{zone}",
             f"sentence={text[-1] in _SENTENCE_ENDS},{zone}",
-            f"headline={headline is not None and headline.first <= number < headline.end},{zone}",
-            *element.marks,
+            *sorted(element.marks),
         ]
-        if place == "in":
+        if by_core == "in":
             own.append(f"below_core={min(element.depth - core.depth, 3)},{element.parent and element.parent.tag}")
+        if element.tag in _HEADINGS and _APPENDIX_HEADING.fullmatch(text):
+            appendix_end = max(appendix_end, element.parent.end)
+        if number < appendix_end:
+            own.append("appendix")
         if len(text) <= _STOCK_PHRASE_LENGTH and _STOCK_PHRASE.search(text.lower()):
             own.append(f"stock_phrase,{zone}")
         features.append(own)
@@ -70,13 +82,48 @@ def _is_marked_content(element: Element) -> bool:
     return CONTENT in element.marks and FURNITURE not in element.marks
 
 
+def _side(number: int, element: Element | None) -> str:
+    if element is None:
+        return "none"
+    return "before" if number < element.first else "in" if number < element.end else "after"
+
+
+def _prose(block: Block) -> float:
+    """How much of a block's text is neither linked nor in furniture."""
+    return 0 if FURNITURE in block.element.marks else len(block.text) * (1 - block.linked)
+
+
 def _core(blocks: list[Block]) -> Element | None:
-    """The element whose children hold most unlinked text outside furniture. Grandchildren count for less."""
+    """The element whose own blocks hold most prose. Those one level further down count for less."""
     weights: Counter = Counter()
     for block in blocks:
-        parent = block.element.parent or block.element
-        if FURNITURE not in block.element.marks:
-            weight = len(block.text) * (1 - block.linked)
-            weights[parent] += weight
-            weights[parent.parent or parent] += weight / 4
-    return max(weights, key=weights.get, default=None)
+        element = block.element
+        holder = element if element.end - element.first > 1 and element.tag != "p" else element.parent
+        weights[holder] += _prose(block)
+        weights[holder.parent or holder] += _prose(block) / 4
+    return max(+weights, key=weights.get, default=None)
+
+
+def _leading_article(blocks: list[Block]) -> Element | None:
+    """The ``<article>`` with most prose, where a headline counts for more than any amount of it."""
+    weights: Counter = Counter()
+    for block in blocks:
+        if block.element.article:
+            weights[block.element.article] += _HEADLINE_WEIGHT if block.element.tag == "h1" else _prose(block)
+    return max(+weights, key=weights.get, default=None)
+
+
+def _story(blocks: list[Block]) -> Element | None:
+    """The smallest element that holds both the headline and the first prose after it."""
+    headlines = [number for number, block in enumerate(blocks) if block.element.tag == "h1" and block.linked < 1]
+    if not headlines:
+        return None
+    number = max(headlines, key=lambda number: (_prose(blocks[number]) > 0, number))
+    element = blocks[number].element
+    if FURNITURE in element.marks and CONTENT not in element.marks:
+        return None
+    later_prose = (later for later in range(number + 1, len(blocks)) if _prose(blocks[later]) > _SHORTEST_PROSE)
+    reach = next(later_prose, number)
+    while element.end <= reach or element.tag == "h1":
+        element = element.parent
+    return element

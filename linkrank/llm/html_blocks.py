@@ -4,9 +4,12 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 CONTENT, FURNITURE = "content", "furniture"
 
+_LEAST_WRAPPED_TEXT = 200
+
 # HTML's element categories, as far as they decide where text belongs.
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
@@ -57,6 +60,7 @@ class Element:
     """A block-level element, which holds the page's blocks from ``first`` up to ``end``.
 
     ``marks`` holds the tags and roles of it and all its ancestors, and ``landmark`` the nearest of those roles.
+    ``article`` is the outermost ``<article>`` among them.
     """
 
     tag: str
@@ -66,6 +70,7 @@ class Element:
     landmark: str | None
     first: int
     end: float = float("inf")
+    article: "Element | None" = None
 
 
 @dataclass
@@ -80,30 +85,45 @@ class Block:
 
 def leaf_blocks(html: str | None) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space collapsed. Null has none."""
-    page = _Page()
-    first, *rest = _MARKUP.split(html or "")
-    page.add_text(first)
-    for closing, tag, attributes, text in zip(rest[1::5], rest[2::5], rest[3::5], rest[4::5]):
-        if closing:
-            page.close(tag.lower())
-        elif tag:
-            page.open(tag.lower(), attributes)
-        if text:
-            page.add_text(text)
-    page.end_block()
-    return page.blocks
+    parts = _MARKUP.split(html or "")
+    page = _Page(parts, wrappers=set())
+    wrappers = page.wrappers()
+    return (_Page(parts, wrappers) if wrappers else page).blocks
 
 
 class _Page:
-    """The open elements, each as ``tag, block element, is linked, is unseen``, and the text since the last block."""
+    """Reads the parts of a page. Its stack holds ``tag, block element, is linked, is unseen`` for each open tag."""
 
-    def __init__(self) -> None:
+    def __init__(self, parts: list[str], wrappers: set[int]):
         self.blocks: list[Block] = []
+        self._wrappers = wrappers
+        self._furniture: list[Element] = []
         self._stack = [("", Element("body", None, 0, frozenset(), None, 0), False, False)]
         self._open_at: defaultdict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._linked = self._lowest = 0
 
+        self.add_text(parts[0])
+        for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+            if closing:
+                self.close(tag.lower())
+            elif tag:
+                self.open(tag.lower(), attributes)
+            if text:
+                self.add_text(text)
+        self.end_block()
+
+    def wrappers(self) -> set[int]:
+        """Which elements only pass for furniture, as a page-wide form does: they hold a headline and most prose."""
+        prose = [0, *accumulate(len(block.text) * (1 - block.linked) for block in self.blocks)]
+        leads = [0, *accumulate(not block.element.marks.isdisjoint(("h1", "main")) for block in self.blocks)]
+        spans = [(element.first, min(element.end, len(self.blocks))) for element in self._furniture]
+        return {
+            number
+            for number, (first, end) in enumerate(spans)
+            if leads[end] > leads[first] and prose[end] - prose[first] > max(prose[-1] / 2, _LEAST_WRAPPED_TEXT)
+        }
+
     def add_text(self, text: str) -> None:
         _, _, is_linked, is_unseen = self._stack[-1]
         if not is_unseen:
@@ -124,9 +144,7 @@ class _Page:
         role, is_hidden = _read_attributes(attributes) if attributes and tag not in ("html", "body") else (None, False)
         _, element, is_linked, is_unseen = self._stack[-1]
         if is_block:
-            role = FURNITURE if role == FURNITURE and tag != "main" else _TAG_ROLES.get(tag, role)
-            marks = element.marks | {tag, role or tag}
-            element = Element(tag, element, element.depth + 1, marks, role or element.landmark, len(self.blocks))
+            element = self._child(element, tag, role)
         else:
             is_linked = is_linked or tag in _CONTROL_TAGS or role == FURNITURE
         self._open_at[tag].append(len(self._stack))
@@ -156,6 +174,17 @@ class _Page:
             self._lowest = element.depth
         self._pieces, self._linked = [], 0
 
+    def _child(self, parent: Element, tag: str, named_role: str | None) -> Element:
+        role = FURNITURE if named_role == FURNITURE and tag != "main" else _TAG_ROLES.get(tag, named_role)
+        element = Element(tag, parent, parent.depth + 1, parent.marks, parent.landmark, len(self.blocks))
+        element.article = parent.article or (element if tag == "article" else None)
+        if role == FURNITURE:
+            self._furniture.append(element)
+            if len(self._furniture) - 1 in self._wrappers:
+                return element
+        element.marks, element.landmark = parent.marks | {tag, role or tag}, role or parent.landmark
+        return element
+
 
 def _decoded(text: str) -> str:
     try:

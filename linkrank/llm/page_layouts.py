@@ -6,6 +6,7 @@ class names, or not at all.
 
 import random
 from collections.abc import Iterator
+from itertools import batched
 from string import ascii_lowercase
 
 from linkrank.llm.html_blocks import leaf_blocks
@@ -37,33 +38,46 @@ class _Composer:
     def __init__(self, chance: random.Random):
         self.article_texts: set[str] = set()
         self._chance = chance
+        self._inside_article = False
         self._style = chance.choice(["semantic", "named", "named", "bare", "bare"])
         self._lexicon = ["".join(chance.choices(ascii_lowercase, k=chance.randint(2, 9))) for _ in range(60)]
 
     def page(self) -> str:
         top = self._some({self._notice: 0.4, self._header: 0.7, self._menu: 0.8, self._advert: 0.3})
-        after = self._some({self._advert: 0.3, self._menu: 0.3, self._comments: 0.5, self._form: 0.3})
-        centre = self._article() + after
+        after = {self._advert: 0.3, self._menu: 0.3, self._teasers: 0.2, self._comments: 0.5, self._form: 0.3}
+        centre = self._article() + self._some(after)
         columns = [self._part("main", centre) if self._maybe(0.4) else centre, self._some({self._sidebar: 0.6})]
         self._chance.shuffle(columns)
-        if self._style == "bare" and self._maybe(0.25):
-            middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
-        else:
-            middle = self._wrapped("".join(columns))
         bottom = self._some({self._footer: 0.9, self._notice: 0.2})
-        return f"<html><body>{self._wrapped(top + middle + bottom)}</body></html>"
+        if self._style == "bare" and self._maybe(0.25):
+            return f"<html><body><table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
+        return f"<html><body>{self._wrapped(top + self._wrapped(''.join(columns)) + bottom)}</body></html>"
 
     def _article(self) -> str:
         tag = self._chance.choice(["p"] * 6 + ["div"])
         body = [self._passage(tag) for _ in range(self._chance.choice([1, 1, 2, 3, 5, 8, 14]))]
+        if self._maybe(0.08):
+            lines = self._kept(" | ".join(self._prose(80) for _ in body))
+            self.article_texts.add(lines.replace(" | ", " "))
+            body = [lines.replace(" | ", "<br><br>")]
+        elif self._maybe(0.3):
+            chapters = ("".join(passages) for passages in batched(body, self._chance.randint(1, 3)))
+            wrapper = self._chance.choice(["section", "div"])
+            body = [f"<{wrapper}>{self._wrapped(chapter)}</{wrapper}>" for chapter in chapters]
+        self._inside_article = True
         if self._style != "bare":
-            for insert, share in ((self._advert, 0.3), (self._sidebar, 0.15), (self._form, 0.1)):
+            for insert, share in ((self._advert, 0.5), (self._sidebar, 0.15), (self._form, 0.1)):
                 body.insert(self._chance.randint(0, len(body)), self._some({insert: share}))
             body.append(self._some({self._footer: 0.1, self._comments: 0.15}))
         body.insert(self._chance.randint(0, len(body)), self._some({self._menu: 0.2}))
-        headline = f"<h1>{self._kept(self._words(2, 12))}</h1>" if self._maybe(0.9) else ""
-        if self._style != "bare" and self._maybe(0.15):
-            return self._part("article", self._part("header", headline) + "".join(body))
+        if self._maybe(0.1):
+            remarks = "".join(f"<p>{self._prose(70)}</p>" for _ in range(self._chance.randint(1, 4)))
+            body.append(f"<section><h2>Comments</h2>{remarks}</section>")
+        level = self._chance.choice([1] * 7 + [2])
+        headline = f"<h{level}>{self._kept(self._words(2, 12))}</h{level}>" if self._maybe(0.9) else ""
+        if self._style != "bare" and self._maybe(0.3):
+            headline = self._part("header", headline + self._chance.choice([f"<p>{self._words(2, 5)}</p>", ""]))
+        self._inside_article = False
         if self._maybe(0.15):
             return headline + self._part("article", "".join(body))
         return self._part("article", headline + self._wrapped("".join(body)))
@@ -90,8 +104,9 @@ class _Composer:
 
     def _header(self) -> str:
         tag = self._chance.choice(["div", "h1", "h2", "p"])
+        name = self._link() if self._maybe(0.7) else self._words(1, 3)
         motto = f"<p>{self._prose(12)}</p>" if self._maybe(0.5) else ""
-        return self._part("header", f"<{tag}>{self._link()}</{tag}>{motto}{self._some({self._menu: 0.4})}")
+        return self._part("header", f"<{tag}>{name}</{tag}>{motto}{self._some({self._menu: 0.4})}")
 
     def _menu(self) -> str:
         links = [self._link() for _ in range(self._chance.randint(2, 7))]
@@ -102,12 +117,17 @@ class _Composer:
         teasers = "".join(f"<p>{self._prose(30)} {self._link()}</p>" for _ in range(self._chance.randint(0, 2)))
         return self._part("sidebar", f"<h3>{self._words(1, 3)}</h3>{self._some({self._menu: 0.7})}{teasers}")
 
+    def _teasers(self) -> str:
+        stories = (f"<h3>{self._link()}</h3><p>{self._prose(30)}</p>" for _ in range(self._chance.randint(1, 3)))
+        return f"<section>{''.join(self._part('comment', story) for story in stories)}</section>"
+
     def _comments(self) -> str:
-        entries = []
-        for _ in range(self._chance.randint(1, 5)):
+        entries, is_flat = [], self._maybe(0.3)
+        for _ in range(self._chance.randint(1, 6)):
             author = self._chance.choice([self._link(), self._words(1, 2), f"{self._words(1, 2)} says:", ""])
             reply = '<a href="#">Reply</a>' if self._maybe(0.4) else ""
-            entries.append(self._part("comment", f"<div>{author}</div><p>{self._prose(70)}</p>{reply}"))
+            remark = f"<p>{self._prose(70)}</p>"
+            entries.append(remark if is_flat else self._part("comment", f"<div>{author}</div>{remark}{reply}"))
         title = self._chance.choice(["<h2>Comments</h2>", "<h3>Comments</h3>", f"<h3>{self._words(1, 2)}</h3>", ""])
         return self._part("comments", title + "".join(entries))
 
@@ -127,7 +147,9 @@ class _Composer:
 
     def _part(self, kind: str, inner: str) -> str:
         tag, names = _PARTS[kind]
-        style = self._style if self._maybe(0.85) else self._chance.choice(["semantic", "named"])
+        # Inside an article, nothing could tell an unmarked part from the article's own text.
+        styles = ["semantic", "named"] if self._inside_article else ["semantic", "named", "bare", "bare"]
+        style = self._style if self._maybe(0.75) else self._chance.choice(styles)
         if style == "semantic" and tag and (kind != "comment" or self._style != "bare"):
             return f"<{tag}>{inner}</{tag}>"
         return f"<div>{inner}</div>" if style == "bare" else f'<div class="{self._chance.choice(names)}">{inner}</div>'
