@@ -58,8 +58,8 @@ def choose_vocabulary(sample: DataFrame) -> Vocabulary:
     with scratch_scope():
         columns = "is_toxic BOOLEAN, before INT, previous BIGINT, word BIGINT"
         trigrams = sample.mapInArrow(portable(partial(_trigrams, letters)), columns).distinct()
-        by_pair = trigrams.groupBy("previous", "word")
-        pairs = settle(by_pair.agg(F.expr("count_if(is_toxic) toxic"), F.expr("count_if(NOT is_toxic) ordinary")), **sums)
+        by_class = F.expr("count_if(is_toxic) toxic"), F.expr("count_if(NOT is_toxic) ordinary")
+        pairs = settle(trigrams.groupBy("previous", "word").agg(*by_class), **sums)
 
         by_word = pairs.table.groupBy("word")
         continuations = by_word.agg(F.expr("count_if(toxic > 0) toxic"), F.expr("count_if(ordinary > 0) ordinary"))

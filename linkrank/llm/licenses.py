@@ -62,7 +62,7 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     catalogue = default_catalogue(documents.sparkSession) if catalogue is None else catalogue
     entries = catalogue.select("license", _respelled(_without_breaks(_stripped(F.col("text")))).alias("form"))
     digests = entries.where("form <> ''").groupBy(_digest(F.col("form")).alias("digest"))
-    known = stage(digests.agg(F.min("license").alias("license"), F.max(F.length("form")).alias("size")), most=F.max("size"))
+    known = stage(digests.agg(F.expr("min(license) license"), F.expr("max(length(form)) size")), most=F.max("size"))
 
     stripped = documents.select("doc_id", F.explode(F.array(_stripped(F.col("text")))).alias("text"))
     by_scope = F.array(F.array("text"), F.split("text", "\n\n+"), F.split("text", "\n"))

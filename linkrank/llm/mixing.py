@@ -59,7 +59,7 @@ def plan_mix(
     sources = settle(_with_targets(sized, weigh, budget, max_epochs), largest=F.max("units"))
 
     units = Lookup(sources.table, sources.rows).attach(sized, "name")
-    epochs = F.when(F.col("size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(max_epochs))).otherwise(0.0)
+    epochs = F.when(F.col("size") > 0, F.least(F.expr("target / source_size"), F.lit(max_epochs))).otherwise(0.0)
     lot = draw(seed, "mix", "doc_id", "size")
     units = units.withColumns({"whole": F.floor(epochs), "chance": epochs - F.floor(epochs), "lot": lot})
     decided = _draw_balanced(units, sources.totals["largest"] or 0, block_size)

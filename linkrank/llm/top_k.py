@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.chance import draw
@@ -52,7 +52,7 @@ def top_inner_products(
     shard = F.pmod(draw(0, "shard", "vec_id"), shards)
 
     def search(visitors: DataFrame, block_count: int) -> DataFrame:
-        hosts = stored.table.select("*", shard.alias("shard"), F.expr(f"explode(sequence(0L, {block_count - 1})) block"))
+        hosts = stored.table.withColumn("shard", shard).withColumn("block", _each_below(block_count))
         visitors = visitors.withColumn("block", F.pmod(draw(0, "block", "vec_id"), block_count))
         meetings = hosts.groupBy("shard", "block").cogroup(visitors.groupBy("shard", "block"))
         columns = "query_id BIGINT, place BIGINT, vec_id BIGINT, score BIGINT"
@@ -61,15 +61,19 @@ def top_inner_products(
     unbounded = dict(zip(("last_score", "last_id"), map(F.lit, NO_RESULT)))
     at_home = settle(search(asked.table.withColumns({"shard": shard, **unbounded}), math.ceil(blocks / shards))).table
 
-    kth = at_home.where(F.col("place") == k).selectExpr("query_id AS vec_id", "score AS last_score", "vec_id AS last_id")
+    kth = at_home.where(f"place = {k}").selectExpr("query_id AS vec_id", "score AS last_score", "vec_id AS last_id")
     bounded = asked.table.join(kth, "vec_id", "left")
     bounded = bounded.withColumns({name: F.coalesce(name, default) for name, default in unbounded.items()})
-    away = bounded.withColumn("shard", F.expr(f"explode(sequence(0L, {shards - 1}))")).where(F.col("shard") != shard)
+    away = bounded.withColumn("shard", _each_below(shards)).where(F.col("shard") != shard)
 
     best = top_per_group(at_home.union(search(away, blocks)), "query_id", [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
+def _each_below(count: int) -> Column:
+    return F.expr(f"explode(sequence(0L, {count - 1}))")
+
+
 def _one_per_id(vectors: DataFrame) -> Stage:
     complete = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")).dropna()
     return settle(complete.groupBy("vec_id").agg(F.min("vector").alias("vector")))
@@ -88,8 +92,8 @@ def _search_shard(k: int, hosts: pa.Table, visitors: pa.Table) -> pa.Table:
             part = slice(start, start + _QUERIES_AT_ONCE)
             tree.search(query_ids[part], queries[part].astype(number), scores[part], ids[part])
     rows, places = np.nonzero((scores != last_scores[:, None]) | (ids != last_ids[:, None]))
-    found = {"query_id": query_ids[rows], "place": places + 1, "vec_id": ids[rows, places], "score": scores[rows, places]}
-    return pa.table(found)
+    found = [query_ids[rows], places + 1, ids[rows, places], scores[rows, places]]
+    return pa.table(found, names=["query_id", "place", "vec_id", "score"])
 
 
 def _matrix(width: int, vectors: pa.ListArray) -> np.ndarray:
