@@ -16,8 +16,13 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or no dominant known language, and fill in a missing ``lang``."""
+    """Drop texts that are null, have no letter or no dominant known language, and fill in a missing ``lang``.
+
+    If there is no labelled text to learn from, only the texts without a letter can be told apart, and only they go.
+    """
     model = language.train_language_model(docs.where(~is_held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS["documents"])
     labelled = language.identify_languages(docs, model, keep=COLUMNS["documents"])
     accepted = labelled.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS["documents"])
