@@ -20,6 +20,7 @@ _APPENDIX_HEADING = re.compile(
 )
 _HEADLINE_WEIGHT = 1e12
 _SHORTEST_PROSE = 20
+_LONG_STORY = 150
 _HEADINGS = ("h2", "h3", "h4", "h5", "h6")
 _SENTENCE_ENDS = ".!?…。\"'”»)"
 
@@ -28,20 +29,25 @@ def describe(blocks: list[Block]) -> list[list[str]]:
     """The names of the features of each block."""
     core, story, article = _core(blocks), _story(blocks), _leading_article(blocks)
     is_marked = any(_is_marked_content(block.element) for block in blocks)
+    # A site's name and motto also look like a headline and its story, but a short one.
+    is_long = story is not None and sum(map(_prose, blocks[story.first : min(story.end, len(blocks))])) > _LONG_STORY
     features, appendix_end = [], 0
     for number, block in enumerate(blocks):
         element, text = block.element, block.text
-        zone = FURNITURE if FURNITURE in element.marks else element.landmark or ("beside" if is_marked else "unmarked")
+        if element.tag in _HEADINGS and _APPENDIX_HEADING.fullmatch(text):
+            appendix_end = max(appendix_end, element.parent.end)
+        is_aside = FURNITURE in element.marks or number < appendix_end
+        zone = FURNITURE if is_aside else element.landmark or ("beside" if is_marked else "unmarked")
         by_core, by_story = _side(number, core), _side(number, story)
         length, links = min(len(text).bit_length(), 10), round(block.linked * 3)
         own = [
             f"tag={element.tag}",
-            f"tag={element.tag},{element.landmark},{CONTENT in element.marks}",
+            f"tag={element.tag},{zone},{CONTENT in element.marks}",
             f"zone={zone}",
             f"core={by_core},{zone}",
             f"story={by_story},{zone}",
-            f"story={by_story},core={by_core}",
-            f"article={_side(number, article)}",
+            f"story={by_story},core={by_core},{is_long},{is_aside}",
+            f"article={_side(number, article)},{zone}",
             f"length={length},{zone}",
             f"links={links}",
             f"links={links},{zone}",
@@ -50,10 +56,6 @@ def describe(blocks: list[Block]) -> list[list[str]]:
         ]
         if by_core == "in":
             own.append(f"below_core={min(element.depth - core.depth, 3)},{element.parent and element.parent.tag}")
-        if element.tag in _HEADINGS and _APPENDIX_HEADING.fullmatch(text):
-            appendix_end = max(appendix_end, element.parent.end)
-        if number < appendix_end:
-            own.append("appendix")
         if len(text) <= _STOCK_PHRASE_LENGTH and _STOCK_PHRASE.search(text.lower()):
             own.append(f"stock_phrase,{zone}")
         features.append(own)
@@ -61,10 +63,12 @@ def describe(blocks: list[Block]) -> list[list[str]]:
 
 
 def joints(blocks: list[Block]) -> list[int]:
-    """How each block follows the one before it: how far away in the tree, and whether under the same landmark."""
+    """How each block follows the one before it: how far away in the tree, and whether in the same region."""
+    story = _story(blocks)
+    regions = [(block.element.landmark, _side(number, story)) for number, block in enumerate(blocks)]
     return [
-        2 * (min(max(block.gap, 1), LONGEST_GAP) - 1) + (block.element.landmark == before.element.landmark)
-        for before, block in zip(blocks[:1] + blocks, blocks)
+        2 * (min(max(block.gap, 1), LONGEST_GAP) - 1) + (region == before)
+        for block, region, before in zip(blocks, regions, regions[:1] + regions)
     ]
 
 

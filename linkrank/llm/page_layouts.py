@@ -49,7 +49,7 @@ class _Composer:
         columns = [self._part("main", centre) if self._maybe(0.4) else centre, self._some({self._sidebar: 0.6})]
         self._chance.shuffle(columns)
         bottom = self._some({self._footer: 0.9, self._notice: 0.2})
-        if self._style == "bare" and self._maybe(0.25):
+        if self._style == "bare" and self._maybe(0.35):
             return f"<html><body><table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
         return f"<html><body>{self._wrapped(top + self._wrapped(''.join(columns)) + bottom)}</body></html>"
 
