@@ -75,20 +75,22 @@ class LanguageModel:
 
 
 def train_language_model(labelled: DataFrame, documents_per_language: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Count the n-grams and scripts in rows with ``text`` and ``lang``. Rows with a null in either are skipped.
+    """Count the n-grams and scripts in rows of ``doc_id, text, lang``, skipping those without text or language.
 
     Each language is learned from a sample of about ``documents_per_language`` whole texts, or from all if it
     has fewer. The model's size depends only on the number of languages, which may be ``MAX_LANGUAGES``.
     """
     require_at_least("documents_per_language", documents_per_language, 1)
-    labelled = labelled.select("lang", "text").where("lang IS NOT NULL")
+    labelled = labelled.select("doc_id", "lang", "text").where("lang IS NOT NULL")
     sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise DataError(f"lang has more than {MAX_LANGUAGES} values")
     languages = sorted(sizes)
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
     rate = F.get(F.lit([documents_per_language / sizes[name] for name in languages]).cast("array<double>"), number)
-    sample = labelled.where(draw_fraction(0, "language", "text") <= rate).select(number.alias("number"), "text")
+    # The id is part of the draw, or all copies of a text would enter the sample together.
+    is_drawn = draw_fraction(0, "language", "doc_id", "text") <= rate
+    sample = labelled.where(is_drawn).select(number.alias("number"), "text")
 
     count = portable(partial(_count_features, letter_table(), script_table()))
     partial_counts = sample.mapInArrow(count, "feature BIGINT, number BIGINT, count BIGINT")

@@ -42,7 +42,7 @@ def test_a_mixed_text_is_cut_where_its_language_changes(spark, model):
 
 
 def test_the_penalty_keeps_an_ambiguous_word_from_starting_a_span(spark, model):
-    text = documents(spark, [(1, f"{said('aa', 10)} ex {said('aa', 10)}")])
+    text = documents(spark, [(1, "bad cab faced badge ex cafe beach dab")])
     assert [len(identify_languages(text, model, penalty).first().spans) for penalty in (0.1, 12)] == [3, 1]
 
 

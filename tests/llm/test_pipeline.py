@@ -11,14 +11,14 @@ import corpus_pipeline
 from linkrank.llm import batches, queries
 from linkrank.llm.tables import COLUMNS
 from tests.compare import rows_of
-from tests.llm.corpora import filler, odd_rows, reworded, write_corpus
+from tests.llm.corpora import documents, filler, odd_rows, reworded, write_corpus
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
     chance = random.Random(1)
     footer, clean = filler(chance, 60), {doc_id: filler(chance, 80) for doc_id in range(100, 130)}
     texts = {doc_id: f"{text}\n{reworded(chance, footer, 1)}" for doc_id, text in clean.items()}
-    texts |= {200: texts[100], 201: clean[101].upper()}
+    texts |= {200: texts[100], 201: clean[101].upper(), 202: "αβγ"}
     rows = [(doc_id, text, "en", f"source {doc_id % 3}", len(text)) for doc_id, text in texts.items()]
     inputs = []
 
@@ -34,7 +34,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     encoded = rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows + odd_rows())))
 
     given, identified, cleaned, distinct, mixed = (Counter(row[0] for row in rows) for rows in inputs)
-    assert given - identified == Counter([0, 1, 2, 3, 5])
+    assert given - identified == Counter([0, 1, 2, 3, 202])
     assert identified - cleaned == Counter([4, None, 200])
     assert {row[0]: row[1] for row in inputs[2] if 100 <= row[0] < 200} == clean | {100: texts[100]}
     assert all(row[2] == "en" and row[4] == len(row[1]) for row in inputs[2])
@@ -44,6 +44,11 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, monkeypat
     assert Counter((row[0], row[3]) for row in encoded) == digests
 
 
+def test_without_any_language_label_only_texts_without_a_letter_go(spark):
+    kept = corpus_pipeline.identify_language(spark, documents(spark, odd_rows()), "")
+    assert [row[0] for row in rows_of(kept)] == [doc_id for doc_id, _ in odd_rows()[4:]]
+
+
 @pytest.mark.parametrize(
     "query",
     [
