@@ -18,6 +18,9 @@ from linkrank.scratch import Stage
 _PADDING = " \t\r\f\v"
 # Keeps rounding from rejecting a pair that lies exactly at the threshold.
 _SLACK = 1e-6
+_BITMAP_WORDS = 8
+# Around a pivot with fewer members, bitmaps would cost more than the comparisons that they save.
+_BITMAPS_FROM = 16
 
 
 def dedup_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -150,26 +153,46 @@ def _open_pairs(compared: DataFrame, threshold: float) -> DataFrame:
 
     Two lines differ from each other exactly where their ``differences`` do. So a line that is unlike the pivot
     can be alike to another only if they share a difference, and only if the first shared one comes early enough
-    in both lists (the prefix and position filters of Xiao and others, 2008). The pivot's own quirks are among
-    nearly everyone's differences. Two members show which those are, and they are moved to the end.
+    in both lists (the prefix and position filters of Xiao and others, 2008). A bit that only one of their
+    bitmaps has proves one more difference between them.
     """
-    quirks = F.array_intersect(F.min_by("differences", "member"), F.max_by("differences", "member")).alias("quirks")
-    groups = compared.groupBy("pivot").agg(quirks, F.expr("count(*) > 1 AND NOT bool_and(alike) AS open"))
-    unsettled = Lookup.save(groups.where("open").drop("open")).attach(compared, "pivot")
-    ordered = F.concat(F.array_except("differences", "quirks"), F.array_intersect("differences", "quirks"))
-    prefix = F.slice(ordered, 1, _most_differences(F.col("size") * (1 + 1 / threshold), threshold).cast("int") + 1)
-    described = unsettled.selectExpr("*", "array_size(differences) AS length").withColumn("prefix", prefix)
-    in_turn = F.arrays_zip(F.col("prefix").alias("token"), F.array_prepend("prefix", F.col("member")).alias("previous"))
-    tokens = described.select("pivot", "member", "anchor", "alike", "size", "length", F.posexplode(in_turn))
-    tokens = tokens.select("*", "col.*").drop("col")
+    tokens = _prefix_tokens(compared, threshold)
 
+    def proven(one: str, other: str) -> str:
+        unshared = " + ".join(f"bit_count({one}.bits_{word} & ~{other}.bits_{word})" for word in range(_BITMAP_WORDS))
+        return f"{other}.length - {one}.length + 2 * ({unshared})"
+
+    by_position = "a.pos + b.pos + abs(a.length - a.pos - b.length + b.pos)"
+    fewest = F.expr(f"greatest(abs(a.size - b.size), {by_position}, {proven('a', 'b')}, {proven('b', 'a')})")
     allowed = _most_differences(F.expr("a.size + b.size"), threshold)
-    fewest = F.expr("greatest(abs(a.size - b.size), a.pos + b.pos + abs(a.length - a.pos - b.length + b.pos))")
     is_new = F.expr("a.previous <> b.previous AND a.anchor <> b.anchor AND (b.alike OR a.member < b.member)")
     met = tokens.where("NOT alike").alias("a").join(tokens.alias("b"), ["pivot", "token"])
     return met.where(is_new & (fewest <= allowed)).selectExpr("a.member AS src", "b.member AS dst").distinct()
 
 
+def _prefix_tokens(compared: DataFrame, threshold: float) -> DataFrame:
+    """A row for each ``token`` early in a member's differences, around the pivots that some member is unlike.
+
+    The pivot's own quirks are among nearly everyone's differences. Two members show which those are, and they
+    are moved to the end.
+    """
+    quirks = F.array_intersect(F.min_by("differences", "member"), F.max_by("differences", "member")).alias("quirks")
+    groups = compared.groupBy("pivot").agg(quirks, F.count("*").alias("members"), F.bool_and("alike").alias("settled"))
+    unsettled = Lookup.save(groups.where("members > 1 AND NOT settled")).attach(compared, "pivot")
+
+    def bits(word: int) -> Column:
+        mark = f"if(pmod(shiftright(token, 6), {_BITMAP_WORDS}) = {word}, shiftleft(1L, int(token & 63)), 0)"
+        return F.expr(f"if(members < {_BITMAPS_FROM}, 0, aggregate(differences, 0L, (bits, token) -> bits | {mark}))")
+
+    ordered = F.concat(F.array_except("differences", "quirks"), F.array_intersect("differences", "quirks"))
+    prefix = F.slice(ordered, 1, _most_differences(F.col("size") * (1 + 1 / threshold), threshold).cast("int") + 1)
+    bitmap = {f"bits_{word}": bits(word) for word in range(_BITMAP_WORDS)}
+    described = with_once(unsettled, prefix=prefix, length=F.array_size("differences"), **bitmap)
+    in_turn = F.arrays_zip(F.col("prefix").alias("token"), F.array_prepend("prefix", F.col("member")).alias("previous"))
+    tokens = described.select("pivot", "member", "anchor", "alike", "size", "length", *bitmap, F.posexplode(in_turn))
+    return tokens.select("*", "col.*").drop("col")
+
+
 def _verified(pairs: DataFrame, compared: Stage, threshold: float) -> DataFrame:
     """The keys of those pairs of members whose exact Jaccard similarity reaches the threshold."""
     members = Lookup(compared.table.select("member", "key", "size", "differences"), compared.rows)
