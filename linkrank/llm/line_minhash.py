@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from linkrank.llm.tables import with_once
 from linkrank.validation import require_at_least
 
-# Lines are cut as UTF-32. With a fixed width a shingle is found at once; in UTF-8 it takes a scan of the line.
-_WIDTH = 4
+# With code units of a fixed width a shingle is found at once; in UTF-8 it takes a scan of the line. Signatures use
+# the narrower form, in which the rare characters beyond U+FFFF count as two.
+_EXACT, _NARROW = ("UTF-32", 4), ("UTF-16BE", 2)
 _HASH_BITS = 44
 _CELL_BITS = 6
 _TURNS = 1 << 13
@@ -43,12 +44,13 @@ class LineSimilarity:
 
 def shingles(line: str, size: int) -> Column:
     """The 64-bit hashes of a line's shingles, in order. A line shorter than ``size`` is its only shingle."""
+    encoding, width = _EXACT
 
     def hashes(wide: Column) -> Column:
-        return F.transform(_shingle_starts(wide, size), lambda start: _shingle_hash(wide, start, size))
+        return F.transform(_starts(wide, size, width), lambda start: F.xxhash64(F.substring(wide, start, size * width)))
 
     # As a lambda's argument the encoded line is computed once, and not again for each shingle.
-    return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
+    return F.transform(F.array(F.encode(line, encoding)), hashes)[0]
 
 
 def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -81,9 +83,10 @@ def _low_hashes(lines: DataFrame, size: int, wanted: int) -> DataFrame:
     """A row for each shingle whose ``hash`` may be a minimum: about ``wanted``, from anywhere in the line."""
     share = F.when(_is_repetitive("line"), 1.0).otherwise(F.least(wanted / F.length("line"), F.lit(1.0)))
     highest = (share * float(1 << _HASH_BITS)).cast("bigint")
-    wide = with_once(lines, wide=F.encode("line", "UTF-32"), highest=highest)
-    starts = wide.withColumn("start", F.explode(_shingle_starts(F.col("wide"), size)))
-    hashed = F.shiftrightunsigned(_shingle_hash(F.col("wide"), F.col("start"), size), 64 - _HASH_BITS)
+    encoding, width = _NARROW
+    wide = with_once(lines, wide=F.encode("line", encoding), highest=highest)
+    starts = wide.withColumn("start", F.explode(_starts(F.col("wide"), size, width)))
+    hashed = F.shiftrightunsigned(F.xxhash64(F.substring("wide", F.col("start"), size * width)), 64 - _HASH_BITS)
     return starts.withColumn("hash", hashed).where("hash <= highest")
 
 
@@ -99,9 +102,5 @@ def _is_repetitive(line: str) -> Column:
     return recurs(3) + recurs(5) + recurs(7) >= 2
 
 
-def _shingle_starts(wide: Column, size: int) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.length(wide) - size * _WIDTH + 1, F.lit(1)), F.lit(_WIDTH))
-
-
-def _shingle_hash(wide: Column, start: Column, size: int) -> Column:
-    return F.xxhash64(F.substring(wide, start, size * _WIDTH))
+def _starts(wide: Column, size: int, width: int) -> Column:
+    return F.sequence(F.lit(1), F.greatest(F.length(wide) - size * width + 1, F.lit(1)), F.lit(width))
