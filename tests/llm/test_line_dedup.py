@@ -4,7 +4,6 @@ import random
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from linkrank.llm import line_dedup, queries
 from linkrank.llm.line_minhash import LineSimilarity, band_keys
@@ -72,11 +71,17 @@ def test_the_bands_find_nearly_all_pairs_at_the_threshold(spark):
     shortened = [line[: 7 + (len(line) - 7) * 4 // 5] for line in lines]
     assert {jaccard(shingles(one), shingles(other)) for one, other in zip(lines, shortened)} == {0.8}
     signed = band_keys(frame(spark, "key BIGINT, line STRING", enumerate(lines + shortened)), LineSimilarity())
-    bands = dict(rows_of(signed.select("key", F.col("bands"))))
+    bands = dict(rows_of(signed))
     assert sum(not set(bands[key]).isdisjoint(bands[key + 600]) for key in range(600)) >= 0.985 * 600
     assert all(set(bands[key]).isdisjoint(bands[key + 1]) for key in range(599))
 
 
+def test_a_long_line_with_few_distinct_shingles_is_signed(spark):
+    lines = ["ab " * 9_000, "ab " * 20, "a" * 30_000 + "b" * 20_000 + "c" * 20_000 + "d" * 10_000]
+    bands = dict(rows_of(band_keys(frame(spark, "key BIGINT, line STRING", enumerate(lines)), LineSimilarity())))
+    assert bands[0] == bands[1] and len(bands[2]) == 10
+
+
 @pytest.mark.parametrize("options", [{"threshold": 0}, {"shingle": 0}, {"bands": 1.5}])
 def test_bad_parameters_are_rejected(options):
     with pytest.raises(ValueError, match=next(iter(options))):
