@@ -77,9 +77,9 @@ def test_any_graph_ranks_as_defined(spark, edges, teleport):
 def test_an_iteration_shuffles_once_and_its_plan_does_not_grow(spark, monkeypatch):
     plans = []
 
-    def recording(table, **totals):
+    def recording(table, *replacing, **totals):
         plans.append(physical_plan(table))
-        return checkpointed(table, **totals)
+        return checkpointed(table, *replacing, **totals)
 
     monkeypatch.setattr(pagerank_module, "checkpointed", recording)
     pagerank(spark.range(120_000).selectExpr("id % 1000 AS src", "id % 1237 AS dst"), iterations=4)
