@@ -6,6 +6,7 @@ calibrate that margin into a probability.
 
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,10 @@ TRAINING_DOCUMENTS = 10_000
 _CALIBRATION_FOLDS = 5
 # Added to every text's length, so that one word does not give a very short text an extreme margin.
 _LENGTH_PRIOR = 50
-_NEWTON_STEPS = 50
+# The share of toxic labels that are assumed to have no cause in the text.
+_LABEL_NOISE = 0.1
+_THRESHOLDS = 100
+_STEEPNESS = (2, 4, 8, 16, 32, 64)
 _NEVER = -30.0
 
 
@@ -47,7 +51,7 @@ def train_toxicity_model(
     """Learn from ``doc_id, text`` and ``doc_id, toxic``, using at most ``documents_per_class`` ids of each class.
 
     Null labels, ids and texts are skipped, repeated rows count once, and a document is toxic if any of its labels
-    is 1. Without a toxic example every score is practically 0.
+    is 1. Without examples of both classes that the models tell apart, every score is practically 0.
     """
     require_at_least("documents_per_class", documents_per_class, 1)
     with scratch_scope():
@@ -107,23 +111,27 @@ def _margins(model: ToxicityModel, letters: np.ndarray, texts: pa.Array) -> list
 
 
 def _calibrate(margins: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> tuple[float, float]:
-    """Platt scaling, with the classes weighted back to their shares among all labels."""
-    order = np.lexsort((is_toxic, margins))
-    margins, is_toxic = margins[order], is_toxic[order]
-    toxic, ordinary = is_toxic.sum(), (~is_toxic).sum()
-    if not toxic:
+    """The slope and intercept of the likeliest logistic curve, with the classes weighted back to their shares.
+
+    The likelihood allows for wrong labels. Otherwise a few toxic labels on harmless texts would flatten the curve
+    and push its middle far into the toxic ones.
+    """
+    toxic, ordinary = np.sort(margins[is_toxic]), np.sort(margins[~is_toxic])
+    if not (len(toxic) and len(ordinary) and np.quantile(toxic, 0.75) > np.median(ordinary)):
         return 0.0, _NEVER
-    targets = np.where(is_toxic, (toxic + 1) / (toxic + 2), 1 / (ordinary + 2))
-    weights = np.where(is_toxic, toxic_share / toxic, (1 - toxic_share) / max(ordinary, 1))
-    inputs = np.stack([margins, np.ones(len(margins))], axis=1)
-
-    def loss(line: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, inputs @ line) - targets * (inputs @ line))
-
-    line = np.zeros(2)
-    for _ in range(_NEWTON_STEPS):
-        scores = np.exp(-np.logaddexp(0, -inputs @ line))
-        curvature = inputs.T * (weights * scores * (1 - scores)) @ inputs
-        step = np.linalg.pinv(curvature) @ inputs.T @ (weights * (targets - scores))
-        line = min((line + step / 2**halvings for halvings in range(10)), key=loss)
-    return float(line[0]), float(line[1])
+    low, high = np.median(ordinary), np.quantile(toxic, 0.75)
+    noise = _LABEL_NOISE * min(toxic_share, 1 - toxic_share)
+
+    def likelihood(curve: tuple[float, float]) -> float:
+        slope, middle = curve
+
+        def fit(distances: np.ndarray) -> float:
+            return np.log(noise + (1 - 2 * noise) * np.exp(-np.logaddexp(0, -slope * distances))).mean()
+
+        return toxic_share * fit(toxic - middle) + (1 - toxic_share) * fit(middle - ordinary)
+
+    # A text that the ordinary model explains at least as well, such as an empty one, is never called toxic.
+    middles = np.linspace(max(low, 0), max(high, high - low), _THRESHOLDS)[1:]
+    curves = product(np.divide(_STEEPNESS, high - low), middles)
+    slope, middle = max(curves, key=likelihood)
+    return float(slope), float(-slope * middle)
