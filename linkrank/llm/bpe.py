@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding by a published table of ranks."""
 
 import base64
-from array import array
 from functools import partial
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from linkrank.llm.batches import map_column, offsets_of
-from linkrank.llm.rank_queue import RankQueue, merge_bytes
+from linkrank.llm.rank_queue import Merger
 from linkrank.validation import DataError
 
 # The pattern that cuts a text into pieces for the 50k rank files. Merges never cross pieces.
@@ -20,7 +20,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CACHED_PIECES = 500_000
 _CACHED_LENGTH = 32
-_ID_BYTES = array("i").itemsize
+_MERGED_TOGETHER = 2_048
+_ID_BYTES = np.dtype(np.int32).itemsize
 
 
 def load_ranks(path: str | Path) -> dict[bytes, int]:
@@ -61,30 +62,36 @@ def round_trip(documents: DataFrame, ranks: dict[bytes, int], pattern: str = SPL
     return map_column(documents, ["doc_id"], "text", both, "ids ARRAY<INT>, decoded BINARY")
 
 
-class _Encoder(dict):
-    """Encodes texts. As a dictionary it remembers the packed ids of a bounded number of short pieces."""
+class _Encoder:
+    """Encodes texts, and remembers the packed ids of a bounded number of short pieces."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
-        super().__init__()
         self._ranks = ranks
         self._pattern = regex.compile(pattern)
-        self._queue = RankQueue(max(ranks.values()) + 1)
-
-    def __missing__(self, piece: str) -> bytes:
-        raw = piece.encode()
-        ids = [self._ranks[raw]] if raw in self._ranks else merge_bytes(raw, self._ranks, self._queue)
-        packed = array("i", ids).tobytes()
-        if len(raw) <= _CACHED_LENGTH:
-            if len(self) >= _CACHED_PIECES:
-                self.clear()
-            self[piece] = packed
-        return packed
+        self._merger = Merger(ranks)
+        self._known = {"": b""}
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        pieces = (self._pattern.findall(text, concurrent=False) for text in texts.fill_null("").to_pylist())
-        packed = [b"".join(map(self.__getitem__, found)) for found in pieces]
+        split = [self._pattern.findall(text, concurrent=False) for text in texts.fill_null("").to_pylist()]
+        if len(self._known) >= _CACHED_PIECES:
+            self._known = {"": b""}
+        new = set(chain.from_iterable(split)).difference(self._known)
+        for pieces in batched(new, _MERGED_TOGETHER):
+            self._learn(pieces)
+        packed = [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
+        for piece in new:
+            if len(piece) > _CACHED_LENGTH:
+                del self._known[piece]
         offsets = offsets_of([len(ids) // _ID_BYTES for ids in packed])
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.intc))
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+
+    def _learn(self, pieces: tuple[str, ...]) -> None:
+        spelled = [piece.encode() for piece in pieces]
+        ids, offsets = self._merger.merge(spelled)
+        packed = ids.tobytes()
+        for piece, raw, (start, end) in zip(pieces, spelled, pairwise((offsets * _ID_BYTES).tolist())):
+            # A piece that is a token stands for itself, even if no sequence of merges leads to it.
+            self._known[piece] = np.int32(self._ranks[raw]).tobytes() if raw in self._ranks else packed[start:end]
 
 
 def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:

@@ -1,9 +1,14 @@
-"""Byte-pair merging through a bucket queue, in nearly linear time however long the piece is."""
+"""Byte-pair merging through a bucket queue, in nearly linear time however long a piece is."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
+from itertools import pairwise
 
-_NO_RANK = -1
+import numpy as np
+
+from linkrank.llm.batches import offsets_of
+
+_NONE = -1
 
 
 class RankQueue:
@@ -14,72 +19,94 @@ class RankQueue:
     """
 
     def __init__(self, rank_count: int):
-        self._buckets: dict[int, list[int]] = {}
+        self._buckets: list[list[int]] = [[] for _ in range(rank_count)]
         self._low = [0] * (rank_count // 64 + 1)
         self._middle = [0] * (rank_count // 4096 + 1)
         self._top = 0
+        self._lowest = 0
 
     def push(self, rank: int, position: int) -> None:
-        if rank in self._buckets:
-            heappush(self._buckets[rank], position)
-            return
-        self._buckets[rank] = [position]
-        self._low[rank >> 6] |= 1 << (rank & 63)
-        self._middle[rank >> 12] |= 1 << (rank >> 6 & 63)
-        self._top |= 1 << (rank >> 12)
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take the leftmost position of the lowest rank until none is left, including those pushed meanwhile."""
-        buckets, low, middle = self._buckets, self._low, self._middle
-        while top := self._top:
-            group = (top & -top).bit_length() - 1
-            words = middle[group]
-            word = (group << 6) + (words & -words).bit_length() - 1
-            bits = low[word]
-            rank = (word << 6) + (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            position = heappop(bucket)
+        bucket = self._buckets[rank]
+        if not bucket:
+            self._low[rank >> 6] |= 1 << (rank & 63)
+            self._middle[rank >> 12] |= 1 << (rank >> 6 & 63)
+            self._top |= 1 << (rank >> 12)
+            if rank < self._lowest:
+                self._lowest = rank
+        heappush(bucket, position)
+
+    def fill(self, ranks: np.ndarray) -> None:
+        """Put every position that has a rank into the empty queue. A sorted list is a heap already."""
+        order = np.argsort(ranks, kind="stable")
+        found, firsts = np.unique(ranks[order], return_index=True)
+        positions = order.tolist()
+        for rank, (first, end) in zip(found.tolist(), pairwise([*firsts.tolist(), len(ranks)])):
+            if rank != _NONE:
+                self.push(rank, positions[first])
+                self._buckets[rank] += positions[first + 1 : end]
+
+    def drain(self, pending: list[int | None]) -> Iterator[tuple[int, int]]:
+        """Take the leftmost position of the lowest rank until none is left, including those pushed meanwhile.
+
+        An entry is stale, and skipped, if its rank is no longer the one that is ``pending`` at its position.
+        """
+        low, middle = self._low, self._middle
+        while self._top:
+            group = (self._top & -self._top).bit_length() - 1
+            word = (group << 6) + (middle[group] & -middle[group]).bit_length() - 1
+            self._lowest = rank = (word << 6) + (low[word] & -low[word]).bit_length() - 1
+            bucket = self._buckets[rank]
+            while bucket and self._lowest == rank:
+                position = heappop(bucket)
+                if pending[position] == rank:
+                    yield rank, position
             if not bucket:
-                del buckets[rank]
-                low[word] = bits = bits & (bits - 1)
-                if not bits:
-                    middle[group] = words = words & (words - 1)
-                    if not words:
-                        self._top = top & (top - 1)
-            yield rank, position
+                low[word] ^= 1 << (rank & 63)
+                if not low[word]:
+                    middle[group] ^= 1 << (word & 63)
+                    if not middle[group]:
+                        self._top ^= 1 << group
 
 
-def merge_bytes(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
-    """Merge neighbouring parts of a piece, lowest rank first and then leftmost, and return the parts' ranks.
+class Merger:
+    """Merges neighbouring parts of pieces, lowest rank first and then leftmost."""
 
-    The parts form a linked list, each named by the position of its first byte. A queued merge is stale, and
-    skipped, if that part has since been merged away or has got another neighbour. The queue is left empty.
-    """
-    size, rank_of, push = len(piece), ranks.get, queue.push
-    following, preceding = list(range(1, size + 2)), list(range(-1, size))
-    pending = [rank_of(piece[start : start + 2], _NO_RANK) for start in range(size - 1)] + [_NO_RANK]
-    for start, rank in enumerate(pending):
-        if rank != _NO_RANK:
-            push(rank, start)
-
-    for rank, start in queue.drain():
-        if pending[start] != rank:
-            continue
-        absorbed = following[start]
-        following[start] = end = following[absorbed]
-        preceding[end] = start
-        pending[absorbed] = _NO_RANK
-        pending[start] = rank = rank_of(piece[start : following[end]], _NO_RANK) if end < size else _NO_RANK
-        if rank != _NO_RANK:
-            push(rank, start)
-        if start:
-            before = preceding[start]
-            pending[before] = rank = rank_of(piece[before:end], _NO_RANK)
-            if rank != _NO_RANK:
-                push(rank, before)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+    def __init__(self, ranks: dict[bytes, int]):
+        self._ranks = ranks
+        self._queue = RankQueue(max(ranks.values()) + 1)
+        self._singles = np.array([ranks.get(bytes([byte]), _NONE) for byte in range(256)], np.int32)
+        self._pairs = np.array([ranks.get(pair.to_bytes(2), _NONE) for pair in range(256 * 256)], np.int32)
+
+    def merge(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ranks of all final parts, and where each piece's start among them. No piece may be empty.
+
+        The pieces are laid end to end and share the queue, so one search of the bitmap serves all that wait for
+        a rank. Their parts form linked lists, each part named by the position of its first byte.
+        """
+        data, bounds = b"".join(pieces), offsets_of(list(map(len, pieces)))
+        codes = np.frombuffer(data, np.uint8).astype(np.int32)
+        pairs, before = self._pairs[256 * codes + np.roll(codes, -1)], np.arange(-1, len(data))
+        before[bounds] = pairs[bounds[1:] - 1] = _NONE
+        self._queue.fill(pairs)
+
+        ids, pending = self._singles[codes].tolist(), pairs.tolist()
+        following, preceding = list(range(1, len(data) + 1)), before.tolist()
+        rank_of, push = self._ranks.get, self._queue.push
+        for merged, start in self._queue.drain(pending):
+            absorbed = following[start]
+            following[start] = end = following[absorbed]
+            ids[start], ids[absorbed] = merged, _NONE
+            pending[absorbed] = pending[start] = None
+            if preceding[end] != _NONE:
+                preceding[end] = start
+                pending[start] = rank = rank_of(data[start : following[end]])
+                if rank is not None:
+                    push(rank, start)
+            if (previous := preceding[start]) != _NONE:
+                pending[previous] = rank = rank_of(data[previous:end])
+                if rank is not None:
+                    push(rank, previous)
+
+        parts = np.array(ids, np.int32)
+        remaining = np.flatnonzero(parts != _NONE)
+        return parts[remaining], np.searchsorted(remaining, bounds)
