@@ -7,7 +7,6 @@ from itertools import compress, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkrank.functions.chance import draw
 from linkrank.llm.batches import map_column, offsets_of
