@@ -16,7 +16,7 @@ from linkrank.operators.chains import MAX_CHAIN_LENGTH
 from linkrank.operators.joins import Lookup, expand
 from linkrank.scratch import Stage, stage
 
-# A row unfolds into at most this many states, so four rounds of unfolding reach any 32-bit iteration.
+# A row unfolds into at most this many states, so four levels of unfolding reach any 32-bit iteration.
 _BLOCK = 256
 _STRIDES = (_BLOCK**3, _BLOCK**2, _BLOCK, 1)
 _STATES = "ARRAY<STRUCT<profile: ARRAY<DOUBLE>, mass: DOUBLE>>"
