@@ -40,8 +40,7 @@ def dedup_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarit
 def without_repeated_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Like ``dedup_lines``, with the whole input row as the struct ``document`` in place of ``doc_id``."""
     rows = by_document(documents)
-    kept = kept_lines(rows.select("doc_id", "document.text"), similarity)
-    numbers = kept.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept"))
+    numbers = _kept_lines(rows.select("doc_id", "document.text"), similarity)
     split = rows.join(numbers, "doc_id", "left").select(
         "document", F.coalesce("kept", F.array()).alias("kept"), _lines("document.text").alias("lines")
     )
@@ -57,8 +56,8 @@ def without_repeated_lines(documents: DataFrame, similarity: LineSimilarity = Li
     )
 
 
-def kept_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``doc_id, line_no`` of the first line of each component, from 0, for documents with unique ids."""
+def _kept_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """``doc_id, kept``: the numbers, from 0, of the lines that come first in their component."""
     signed = settle(band_keys(_distinct_lines(documents), similarity)).table
     members = _bucket_members(signed)
     candidates = _with_text(signed.join(members.table, "key", "semi"), documents)
@@ -69,8 +68,9 @@ def kept_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     placed = candidates.table.join(find_roots(links).table.toDF("key", "root"), "key", "left")
     firsts = placed.groupBy(F.coalesce("root", "key")).agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-    unmatched = signed.join(candidates.table, "key", "anti")
-    return unmatched.select("doc_id", "line_no").union(firsts.select("first.*"))
+    dropped = candidates.table.join(firsts.select("first.*"), ["doc_id", "line_no"], "anti")
+    lists = signed.select("doc_id", "line_no").unionByName(dropped.selectExpr("doc_id", "line_no AS gone"), True)
+    return lists.groupBy("doc_id").agg(F.array_except(F.collect_list("line_no"), F.collect_list("gone")).alias("kept"))
 
 
 def _lines(text: str) -> Column:
@@ -84,10 +84,10 @@ def _trimmed(line: Column | str) -> Column:
 def _distinct_lines(documents: DataFrame) -> DataFrame:
     """``key, copies, doc_id, line_no, line`` for the first occurrence of each line that is not blank."""
     lines = documents.select("doc_id", F.posexplode(_lines("text")).alias("line_no", "line"))
-    lines = lines.withColumn("line", _trimmed("line")).where("line <> ''")
+    lines = lines.withColumn("line", _trimmed("line"))
     first = F.min(F.struct("doc_id", "line_no", "line")).alias("first")
     folded = lines.groupBy(F.xxhash64("line").alias("key")).agg(F.count("*").alias("copies"), first)
-    return folded.select("key", "copies", "first.*")
+    return folded.select("key", "copies", "first.*").where("line <> ''")
 
 
 def _bucket_members(signed: DataFrame) -> Stage:
@@ -165,8 +165,11 @@ def _open_pairs(compared: DataFrame, threshold: float) -> DataFrame:
     by_position = "a.pos + b.pos + abs(a.length - a.pos - b.length + b.pos)"
     fewest = F.expr(f"greatest(abs(a.size - b.size), {by_position}, {proven('a', 'b')}, {proven('b', 'a')})")
     allowed = _most_differences(F.expr("a.size + b.size"), threshold)
-    is_new = F.expr("a.previous <> b.previous AND a.anchor <> b.anchor AND (b.alike OR a.member < b.member)")
-    met = tokens.where("NOT alike").alias("a").join(tokens.alias("b"), ["pivot", "token"])
+    is_new = F.expr("a.previous <> b.previous AND a.anchor <> b.anchor")
+    # Of two lines unlike the pivot, the second is that with fewer differences, and needs only half its prefix.
+    in_order = F.expr("b.alike OR b.length < a.length OR (b.length = a.length AND b.member < a.member)")
+    seconds = tokens.where(F.col("alike") | (2 * F.col("pos") < _prefix_length(threshold)))
+    met = tokens.where("NOT alike").alias("a").join(seconds.alias("b"), ["pivot", "token"]).where(in_order)
     return met.where(is_new & (fewest <= allowed)).selectExpr("a.member AS src", "b.member AS dst").distinct()
 
 
@@ -185,7 +188,7 @@ def _prefix_tokens(compared: DataFrame, threshold: float) -> DataFrame:
         return F.expr(f"if(members < {_BITMAPS_FROM}, 0, aggregate(differences, 0L, (bits, token) -> bits | {mark}))")
 
     ordered = F.concat(F.array_except("differences", "quirks"), F.array_intersect("differences", "quirks"))
-    prefix = F.slice(ordered, 1, _most_differences(F.col("size") * (1 + 1 / threshold), threshold).cast("int") + 1)
+    prefix = F.slice(ordered, 1, _prefix_length(threshold))
     bitmap = {f"bits_{word}": bits(word) for word in range(_BITMAP_WORDS)}
     described = with_once(unsettled, prefix=prefix, length=F.array_size("differences"), **bitmap)
     in_turn = F.arrays_zip(F.col("prefix").alias("token"), F.array_prepend("prefix", F.col("member")).alias("previous"))
@@ -205,3 +208,8 @@ def _verified(pairs: DataFrame, compared: Stage, threshold: float) -> DataFrame:
 def _most_differences(sizes: Column, threshold: float) -> Column:
     """In how many shingles two lines whose ``sizes`` add up to this may differ, and still be alike."""
     return sizes * ((1 - threshold) / (1 + threshold)) + _SLACK
+
+
+def _prefix_length(threshold: float) -> Column:
+    """One more than the differences between a line of ``size`` shingles and the largest that can be alike to it."""
+    return _most_differences(F.col("size") * (1 + 1 / threshold), threshold).cast("int") + 1

@@ -87,6 +87,8 @@ def _low_hashes(lines: DataFrame, size: int, wanted: int) -> DataFrame:
     wide = with_once(lines, wide=F.encode("line", encoding), highest=highest)
     starts = wide.withColumn("start", F.explode(_starts(F.col("wide"), size, width)))
     hashed = F.shiftrightunsigned(F.xxhash64(F.substring("wide", F.col("start"), size * width)), 64 - _HASH_BITS)
+    # With a term that Spark must not repeat, the hash is computed once, and not for the filter and again after it.
+    hashed = hashed.bitwiseOR(F.spark_partition_id().bitwiseAND(0))
     # The first shingle always passes, so that no line is left without a signature.
     return starts.withColumn("hash", hashed).where("hash <= highest OR start = 1")
 
