@@ -1,11 +1,16 @@
-"""Removing lines that repeat across a corpus, exactly or nearly. No Python runs on the executors.
+"""Removing lines that repeat across a corpus, exactly or nearly.
 
 Equal lines are folded first, so a line that occurs everywhere is signed once. MinHash bands then put similar
 lines into buckets. A bucket is not expanded into pairs: its lines are verified against one pivot, and those
 that fail meet only lines that differ from the pivot in the same place, which misses no pair above the threshold.
 Union-find joins the verified links into components, and the first line of each stays.
+
+By default no Python runs on the executors. With ``sign=line_minhash_arrays.array_band_keys`` the signatures, and
+only they, are taken with NumPy, which is cheaper.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +27,13 @@ _BITMAP_WORDS = 8
 # Around a pivot with fewer members, bitmaps would cost more than the comparisons that they save.
 _BITMAPS_FROM = 16
 
+# Replaces the column ``line`` by ``bands``.
+Sign = Callable[[DataFrame, LineSimilarity], DataFrame]
+
 
-def dedup_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def dedup_lines(
+    documents: DataFrame, similarity: LineSimilarity = LineSimilarity(), sign: Sign = band_keys
+) -> DataFrame:
     """``doc_id, text, n_lines, n_removed``: each document without the lines that are like an earlier line.
 
     Lines end at line feeds and are compared without the white space around them, by 64-bit hashes of line and
@@ -33,14 +43,16 @@ def dedup_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarit
     ``doc_id`` identifies a document: rows without one are left out, and of rows that share one only the first
     by text is returned.
     """
-    cleaned = without_repeated_lines(documents.select("doc_id", "text"), similarity)
+    cleaned = without_repeated_lines(documents.select("doc_id", "text"), similarity, sign)
     return cleaned.select("document.doc_id", "text", "n_lines", "n_removed")
 
 
-def without_repeated_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def without_repeated_lines(
+    documents: DataFrame, similarity: LineSimilarity = LineSimilarity(), sign: Sign = band_keys
+) -> DataFrame:
     """Like ``dedup_lines``, with the whole input row as the struct ``document`` in place of ``doc_id``."""
     rows = by_document(documents)
-    numbers = _kept_lines(rows.select("doc_id", "document.text"), similarity)
+    numbers = _kept_lines(rows.select("doc_id", "document.text"), similarity, sign)
     split = rows.join(numbers, "doc_id", "left").select(
         "document", F.coalesce("kept", F.array()).alias("kept"), _lines("document.text").alias("lines")
     )
@@ -56,9 +68,9 @@ def without_repeated_lines(documents: DataFrame, similarity: LineSimilarity = Li
     )
 
 
-def _kept_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _kept_lines(documents: DataFrame, similarity: LineSimilarity, sign: Sign) -> DataFrame:
     """``doc_id, kept``: the numbers, from 0, of the lines that come first in their component."""
-    signed = settle(band_keys(_distinct_lines(documents), similarity)).table
+    signed = settle(sign(_distinct_lines(documents), similarity)).table
     members = _bucket_members(signed)
     candidates = _with_text(signed.join(members.table, "key", "semi"), documents)
 

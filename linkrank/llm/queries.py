@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm import bpe, extraction, language, licenses, line_dedup, mixing, simhash, top_k, toxicity
+from linkrank.llm.line_minhash_arrays import array_band_keys
 from linkrank.llm.tables import is_held_out, read_corpus_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -68,7 +69,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus, exactly or nearly."""
-    return line_dedup.dedup_lines(read_corpus_table(spark, data_dir, "documents"))
+    return line_dedup.dedup_lines(read_corpus_table(spark, data_dir, "documents"), sign=array_band_keys)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

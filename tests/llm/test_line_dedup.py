@@ -7,10 +7,14 @@ import pytest
 
 from linkrank.llm import line_dedup, queries
 from linkrank.llm.line_minhash import LineSimilarity, band_keys
+from linkrank.llm.line_minhash_arrays import array_band_keys
+from linkrank.llm.tables import read_corpus_table
 from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.crawls import frame
 from tests.llm.corpora import documents, filler, odd_rows, reworded, smallest_reachable, write_corpus
 
+either_signature = pytest.mark.parametrize("sign", [array_band_keys, band_keys])
+
 
 def shingles(line):
     return frozenset(line[start : start + 8] for start in range(max(1, len(line) - 7)))
@@ -35,7 +39,7 @@ def plain_dedup(rows):
         yield doc_id, text and "\n".join(kept), sum(place in lines for place in places), len(places) - len(kept)
 
 
-def test_the_first_line_of_each_family_stays_and_nothing_runs_python(spark, tmp_path, monkeypatch):
+def rows_with_families():
     chance = random.Random(1)
     families = [filler(chance, words, "abcdéñ漢😀") for words in (3, 20, 40, 40, 80)]
     drifting = [filler(chance, 60)]
@@ -45,11 +49,22 @@ def test_the_first_line_of_each_family_stays_and_nothing_runs_python(spark, tmp_
     lines += [*drifting, *(filler(chance, 10) for _ in range(40))]
     lines += [*["Share this page"] * 100, " Share this page\r", "", ""]
     chance.shuffle(lines)
-    rows = [*odd_rows(), *((100 + number, "\n".join(lines[number::60])) for number in range(60))]
+    padded = (200, "\tShare this page\nShare this page \n \r\né\né\t")
+    return [*odd_rows(), *((100 + number, "\n".join(lines[number::60])) for number in range(60)), padded]
+
+
+def test_the_first_line_of_each_family_stays(spark, tmp_path):
+    rows = rows_with_families()
+    assert_same_rows(queries.deduplicated_lines(spark, write_corpus(tmp_path, documents=rows)), plain_dedup(rows))
+
+
+def test_built_in_signatures_give_the_same_result_and_nothing_runs_python(spark, tmp_path, monkeypatch):
+    rows = rows_with_families()
     settle = Mock(wraps=line_dedup.settle)
     monkeypatch.setattr(line_dedup, "settle", settle)
 
-    cleaned = queries.deduplicated_lines(spark, write_corpus(tmp_path, documents=rows))
+    stored = read_corpus_table(spark, write_corpus(tmp_path, documents=rows), "documents")
+    cleaned = line_dedup.dedup_lines(stored, sign=band_keys)
     assert_same_rows(cleaned, plain_dedup(rows))
     plans = "".join(physical_plan(step) for step in [cleaned, *(call.args[0] for call in settle.call_args_list)])
     assert not any(word in plans for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
@@ -65,23 +80,33 @@ def test_a_large_family_is_exact_without_being_expanded_into_pairs(spark, as_if_
     assert verified.call_args.args[0].count() < 400 * 399 / 2 / 20
 
 
-def test_the_bands_find_nearly_all_pairs_at_the_threshold(spark):
+@either_signature
+def test_the_bands_find_nearly_all_pairs_at_the_threshold(spark, sign):
     chance = random.Random(3)
     lines = [filler(chance, 200)[: 7 + 5 * chance.randint(1, 100)] for _ in range(600)]
     shortened = [line[: 7 + (len(line) - 7) * 4 // 5] for line in lines]
     assert {jaccard(shingles(one), shingles(other)) for one, other in zip(lines, shortened)} == {0.8}
-    signed = band_keys(frame(spark, "key BIGINT, line STRING", enumerate(lines + shortened)), LineSimilarity())
+    signed = sign(frame(spark, "key BIGINT, line STRING", enumerate(lines + shortened)), LineSimilarity())
     bands = dict(rows_of(signed))
     assert sum(not set(bands[key]).isdisjoint(bands[key + 600]) for key in range(600)) >= 0.985 * 600
     assert all(set(bands[key]).isdisjoint(bands[key + 1]) for key in range(599))
 
 
-def test_a_long_line_with_few_distinct_shingles_is_signed(spark):
+@either_signature
+def test_a_long_line_with_few_distinct_shingles_is_signed(spark, sign):
     lines = ["ab " * 9_000, "ab " * 20, "a" * 30_000 + "b" * 20_000 + "c" * 20_000 + "d" * 10_000]
-    bands = dict(rows_of(band_keys(frame(spark, "key BIGINT, line STRING", enumerate(lines)), LineSimilarity())))
+    bands = dict(rows_of(sign(frame(spark, "key BIGINT, line STRING", enumerate(lines)), LineSimilarity())))
     assert bands[0] == bands[1] and len(bands[2]) == 10
 
 
+def test_a_signature_does_not_depend_on_the_lines_around_it(spark):
+    chance = random.Random(4)
+    lines = list(enumerate(["", None, *(filler(chance, words, "abcé漢😀") for words in [1, 2, 9, 20_000] * 5)]))
+    tables = [frame(spark, "key BIGINT, line STRING", order).coalesce(1) for order in (lines, lines[::-1])]
+    forwards, backwards = (dict(rows_of(array_band_keys(table, LineSimilarity()))) for table in tables)
+    assert forwards == backwards and forwards[0] == forwards[1]
+
+
 @pytest.mark.parametrize("options", [{"threshold": 0}, {"shingle": 0}, {"bands": 1.5}])
 def test_bad_parameters_are_rejected(options):
     with pytest.raises(ValueError, match=next(iter(options))):
