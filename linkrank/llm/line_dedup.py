@@ -89,14 +89,16 @@ def _lines(text: str) -> Column:
     return F.split(text, "\n")
 
 
-def _trimmed(line: Column | str) -> Column:
-    return F.btrim(line, F.lit(_PADDING))
+def _trimmed(line: Column) -> Column:
+    """Trimming indexes every character of a line, so it is spared those whose outer bytes lie above the space."""
+    may_be_padded = (line < "!") | (F.substring(line.cast("binary"), -1, 1) < F.lit(b"!"))
+    return F.when(may_be_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)
 
 
 def _distinct_lines(documents: DataFrame) -> DataFrame:
     """``key, copies, doc_id, line_no, line`` for the first occurrence of each line that is not blank."""
     lines = documents.select("doc_id", F.posexplode(_lines("text")).alias("line_no", "line"))
-    lines = lines.withColumn("line", _trimmed("line"))
+    lines = lines.withColumn("line", _trimmed(F.col("line")))
     first = F.min(F.struct("doc_id", "line_no", "line")).alias("first")
     folded = lines.groupBy(F.xxhash64("line").alias("key")).agg(F.count("*").alias("copies"), first)
     return folded.select("key", "copies", "first.*").where("line <> ''")
