@@ -15,8 +15,6 @@ _EXACT, _NARROW = ("UTF-32", 4), ("UTF-16BE", 2)
 _HASH_BITS = 44
 _CELL_BITS = 6
 _TURNS = 1 << 13
-_SHORTLISTED_PER_CELL = 3
-_PROBE_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -63,9 +61,9 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     keys = [column for column in lines.columns if column != "line"]
     bins, cells = similarity.bands, similarity.rows
-    low = _low_hashes(lines, similarity.shingle, _SHORTLISTED_PER_CELL * bins * cells)
+    hashes = _shingle_hashes(lines, similarity.shingle)
     in_cell = F.shiftleft(F.expr(f"hash div {bins} % {cells}"), _HASH_BITS).bitwiseOR(F.col("hash"))
-    binned = low.select(*keys, (F.col("hash") % bins).alias("bin"), in_cell.alias("entry"))
+    binned = hashes.select(*keys, (F.col("hash") % bins).alias("bin"), in_cell.alias("entry"))
     own_first = (F.min(F.col("entry").bitwiseXOR(cell << _HASH_BITS)).alias(f"cell_{cell}") for cell in range(cells))
     minima = binned.groupBy(*keys, "bin").agg(*own_first)
 
@@ -79,30 +77,13 @@ def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return minima.groupBy(*keys).agg(F.array(*bands).alias("bands"))
 
 
-def _low_hashes(lines: DataFrame, size: int, wanted: int) -> DataFrame:
-    """A row for each shingle whose ``hash`` may be a minimum: about ``wanted``, from anywhere in the line."""
-    share = F.when(_is_repetitive("line"), 1.0).otherwise(F.least(wanted / F.length("line"), F.lit(1.0)))
-    highest = (share * float(1 << _HASH_BITS)).cast("bigint")
+def _shingle_hashes(lines: DataFrame, size: int) -> DataFrame:
+    """A row for every shingle of every line, with its ``hash``."""
     encoding, width = _NARROW
-    wide = with_once(lines, wide=F.encode("line", encoding), highest=highest)
+    wide = with_once(lines, wide=F.encode("line", encoding))
     starts = wide.withColumn("start", F.explode(_starts(F.col("wide"), size, width)))
     hashed = F.shiftrightunsigned(F.xxhash64(F.substring("wide", F.col("start"), size * width)), 64 - _HASH_BITS)
-    # With a term that Spark must not repeat, the hash is computed once, and not for the filter and again after it.
-    hashed = hashed.bitwiseOR(F.spark_partition_id().bitwiseAND(0))
-    # The first shingle always passes, so that no line is left without a signature.
-    return starts.withColumn("hash", hashed).where("hash <= highest OR start = 1")
-
-
-def _is_repetitive(line: str) -> Column:
-    """Whether a line may have far fewer distinct shingles than characters: most probes also occur earlier in it."""
-    raw = F.col(line).cast("binary")
-
-    def recurs(eighths: int) -> Column:
-        start = (F.length(raw) * (eighths / 8)).cast("int")
-        before, probe = F.substring(raw, 1, start + _PROBE_BYTES - 1), F.substring(raw, start + 1, _PROBE_BYTES)
-        return F.contains(before.cast("string"), probe.cast("string")).cast("int")
-
-    return recurs(3) + recurs(5) + recurs(7) >= 2
+    return starts.withColumn("hash", hashed)
 
 
 def _starts(wide: Column, size: int, width: int) -> Column:

@@ -99,6 +99,41 @@ def test_a_long_line_with_few_distinct_shingles_is_signed(spark, sign):
     assert bands[0] == bands[1] and len(bands[2]) == 10
 
 
+def word_runs(words, length):
+    return "".join(f"{word} " * length for word in words).strip()
+
+
+def padded_columns(words, length):
+    return "".join(word.ljust(6 * length, ".") for word in words)
+
+
+def eight_words(chance):
+    """Made-up words for repetitive test lines."""
+    return ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(8)]
+
+
+@either_signature
+@pytest.mark.parametrize("layout", [word_runs, padded_columns])
+def test_lines_with_the_same_shingles_have_the_same_signature_whatever_their_length(spark, sign, layout):
+    words = eight_words(random.Random(5))
+    lines = [layout(words, length) for length in (3, 10, 100, 1_000)]
+    assert len(set(map(shingles, lines))) == 1
+    signed = sign(frame(spark, "key BIGINT, line STRING", enumerate(lines)), LineSimilarity())
+    assert len({tuple(bands) for _, bands in rows_of(signed)}) == 1
+
+
+@pytest.mark.parametrize("layout", [word_runs, padded_columns])
+def test_near_copies_of_repetitive_lines_are_removed(spark, layout):
+    chance = random.Random(6)
+    families = [eight_words(chance) for _ in range(100)]
+    pairs = [(layout(words, 20), f"{layout(words, 50)} end") for words in families]
+    assert all(0.9 <= jaccard(*map(shingles, pair)) < 1 for pair in pairs)
+    rows = list(enumerate(map("\n".join, pairs)))
+    cleaned = line_dedup.dedup_lines(documents(spark, rows))
+    assert cleaned.where("n_removed = 1").count() == len(pairs)
+    assert_same_rows(cleaned, plain_dedup(rows))
+
+
 def test_a_signature_does_not_depend_on_the_lines_around_it(spark):
     chance = random.Random(4)
     lines = list(enumerate(["", None, *(filler(chance, words, "abcé漢😀") for words in [1, 2, 9, 20_000] * 5)]))
