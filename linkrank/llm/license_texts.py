@@ -1,6 +1,7 @@
 """The built-in catalogue: public licence texts and the usual one-sentence notices, by SPDX identifier."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -97,9 +98,12 @@ _NAMES = {
     "CC-BY-NC-ND-4.0": ["Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International"],
 }
 
+# What follows this line in a long licence only tells how to apply it, and is often left out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 
 def known_licenses() -> Iterator[tuple[str, str]]:
-    """``license, text``: each text with and without a title or a reservation of rights, and each notice."""
+    """``license, text``: each notice, long licence, and short text with and without a title or reserved rights."""
     yield RESERVED, "All rights reserved."
     for identifier in _TEXTS | _NAMES:
         names = [identifier, *_NAMES.get(identifier, [])]
@@ -111,3 +115,13 @@ def known_licenses() -> Iterator[tuple[str, str]]:
             titles = ["", *names, f"The {identifier} License", f"The {identifier} License ({identifier})"]
             for title, reservation in product(titles, ("", "All rights reserved.")):
                 yield identifier, f"{title}\n{reservation}\n{_TEXTS[identifier]}"
+    yield from _long_licenses()
+
+
+def _long_licenses() -> Iterator[tuple[str, str]]:
+    """The texts in ``license_files``, which are named by identifier, with and without their appendix."""
+    for file in sorted((files("linkrank.llm") / "license_files").iterdir(), key=lambda file: file.name):
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        for form in dict.fromkeys((text, terms + end, terms)):
+            yield file.name.removesuffix(".txt"), form

@@ -1,6 +1,7 @@
 """Licence scans. The copyright holders are made up."""
 
 import textwrap
+from importlib.resources import files
 
 from linkrank.llm import queries
 from linkrank.llm.license_texts import RESERVED, known_licenses
@@ -32,6 +33,25 @@ def test_layout_and_spelling_do_not_hide_a_licence_but_a_changed_term_does(spark
     assert "Python" not in physical_plan(found)
 
 
+def license_file(name):
+    return files("linkrank.llm").joinpath("license_files", f"{name}.txt").read_text(encoding="utf-8")
+
+
+def test_a_long_licence_is_found_by_its_entire_text(spark):
+    names = ["Apache-2.0", "MPL-2.0", "CC0-1.0", "GPL-1.0-only", "GPL-2.0-only", "GPL-3.0-only"]
+    names += ["LGPL-2.0-only", "LGPL-2.1-only", "LGPL-3.0-only"]
+    apache = license_file("Apache-2.0")
+    cases = {license_file(name): (name, "text") for name in names} | {
+        apache.partition("APPENDIX")[0]: ("Apache-2.0", "text"),
+        apache.partition("END OF TERMS")[0]: ("Apache-2.0", "text"),
+        # The holder and the altered term are made up for the test.
+        apache.replace("[yyyy] [name of copyright owner]", "2031 Example Ltd."): ("Apache-2.0", "text"),
+        apache.replace("irrevocable", "revocable"): (None, None),
+    }
+    found = scan_licenses(documents(spark, enumerate(cases))).select("doc_id", "license", "scope")
+    assert_same_rows(found, [(number, *expected) for number, expected in enumerate(cases.values())])
+
+
 def test_odd_rows_give_one_row_per_id(spark):
     found = scan_licenses(documents(spark, odd_rows()))
     assert_same_rows(found, [(doc_id, None, None, []) for doc_id in [*range(len(ODD_TEXTS)), None]])
