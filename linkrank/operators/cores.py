@@ -1,58 +1,110 @@
 """Core numbers, by lowering upper bounds until they agree (Montresor, De Pellegrini and Miorandi, 2013)."""
 
-from itertools import count
+import math
+from collections import Counter
+from itertools import accumulate, count
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from linkrank.operators import core_blocks
 from linkrank.operators.components import component_roots
 from linkrank.operators.edges import both_directions, connections
-from linkrank.operators.joins import Lookup
-from linkrank.operators.link_index import LinkIndex, index_links
-from linkrank.scratch import saved, stage
-from linkrank.session import partitions_for
+from linkrank.operators.joins import Lookup, hot_keys
+from linkrank.scratch import checkpointed, saved, stage
+from linkrank.session import fixed_partitions, partitions_for
 from linkrank.validation import require_at_least
 
+BLOCK_LINKS = 1_000_000
+
 
 def core_numbers(edges: DataFrame, patience: int = 16) -> DataFrame:
     """``id, neighbours, core_number`` for each vertex that a link joins to another, in either direction.
 
-    A bound starts at the number of neighbours. Each pass lowers it to the largest ``c`` for which ``c``
-    neighbours have a bound of at least ``c``. Along a chain or ladder that news travels one step per pass, so
-    after every ``patience`` passes such stretches are lowered as a whole. This affects only the cost. A long
-    band in which every page has neighbours to spare still takes a pass per step.
+    A bound starts at the number of neighbours, and is lowered to the largest ``c`` for which ``c`` neighbours have
+    a bound of at least ``c``. The links are cut into blocks once. A pass lowers the bounds in each block until they
+    agree, and tells other blocks only those that fell. Hubs are in no block: all blocks count their neighbours.
+
+    Along a chain or ladder that crosses blocks, news travels one step per pass, so when ``patience`` passes have not
+    halved the news, such stretches are lowered as a whole. This affects only the cost. A long band in which every
+    page has neighbours to spare still takes a pass for each step from one block to another.
     """
     require_at_least("patience", patience, 1)
-    pairs = stage(connections(edges))
+    cloudpickle.register_pickle_by_value(core_blocks)
+    spark, pairs = edges.sparkSession, stage(connections(edges))
     links = both_directions(pairs.table)
-    written = stage(links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("neighbours")))
-    bounds = written.table.withColumn("bound", F.col("neighbours"))
-    with index_links(links, partitions_for(edges.sparkSession, 2 * pairs.rows)) as index:
+    partitions = max(partitions_for(spark, 2 * pairs.rows), math.ceil(2 * pairs.rows / BLOCK_LINKS))
+    hubs = dict.fromkeys(hot_keys(links, "src") if partitions > 1 else (), core_blocks.UNKNOWN)
+    from_hub, to_hub = (F.col(end).isin(list(hubs)) for end in ("src", "dst"))
+    between_hubs = links.where(from_hub & to_hub).collect()
+
+    with fixed_partitions(spark, partitions):
+        ranges = links.where(~from_hub).repartitionByRange(partitions, "src")
+        packed = ranges.mapInArrow(core_blocks.lay_out, core_blocks.LAYOUT).repartition(partitions, "block")
+        blocks, found = checkpointed(packed, names=F.collect_list("block"))
+        names = np.sort(np.array(found["names"], np.int64))
+        news = inbox = spark.createDataFrame([], core_blocks.NEWS).limit(0)
+        review, told_before = patience, 0
         for step in count(1):
-            checked = stage(_check_bounds(bounds, index), falling=F.count_if(F.expr("lowered < bound")))
-            written.discard()
-            written = checked
-            if not checked.totals["falling"]:
-                return checked.table.selectExpr("id", "neighbours", "bound AS core_number")
-            lowered = checked.table if step % patience else _topple(checked.table, pairs.table)
-            bounds = lowered.selectExpr("id", "neighbours", "lowered AS bound")
-
-
-def _check_bounds(bounds: DataFrame, index: LinkIndex) -> DataFrame:
-    """Add the ``lowered`` bound, and as ``support`` the number of neighbours whose bound is no smaller."""
-    heard = index.send(bounds.selectExpr("id", "bound AS heard")).groupBy(F.col("dst").alias("id"), "heard").count()
-    # A vertex hears few distinct bounds, so even a hub's window is small.
-    heard = heard.withColumn("as_high", F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("heard"))))
-    return heard.join(bounds, "id").groupBy("id", "neighbours", "bound").agg(
-        F.expr("max(least(heard, as_high, bound)) AS lowered"), F.expr("sum(if(heard >= bound, count, 0)) AS support")
-    )
-
-
-def _topple(checked: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Lower what is bound to fall. Neighbours with equal bounds and no support to spare stand and fall together."""
-    fragile = checked.where("support <= bound")
-    ends = Lookup(fragile.select("id", "bound")).attach_to_ends(pairs)
-    roots = component_roots(saved(ends.where("src_bound = dst_bound").select("src", "dst")))
-    grouped = saved(checked.join(roots.table, "id", "left").withColumn("root", F.coalesce("root", "id")))
-    falling = Lookup.save(grouped.where("lowered < bound").selectExpr("root", "bound - 1 AS ceiling").distinct())
-    return falling.attach(grouped, "root", "left").withColumn("lowered", F.least("lowered", "ceiling"))
+            checked = _check_bounds(blocks, inbox, names, hubs)
+            news, totals = checkpointed(checked, news, told=F.expr("count_if(block IS NOT NULL AND id IS NOT NULL)"))
+            inbox, told = news.where("block IS NOT NULL"), totals["told"]
+            heard = _heard_by_hubs(news, between_hubs, hubs)
+            earlier, hubs = hubs, {hub: _supported(tally) for hub, tally in heard.items()}
+            if not told and hubs == earlier:
+                return _bounds(blocks, inbox, heard).selectExpr("id", "neighbours", "bound AS core_number")
+            told_before = told_before or told
+            if step == review:
+                if 2 * told > told_before:
+                    toppled = stage(_topple(saved(_bounds(blocks, inbox, heard)), pairs.table))
+                    hubs |= {row.id: row.bound for row in toppled.table.where("block IS NULL").collect()}
+                    inbox = inbox.unionByName(toppled.table.where("block IS NOT NULL"), allowMissingColumns=True)
+                    # Toppling moves all links, so it is put off for longer if it did less than the passes.
+                    patience *= 1 if toppled.rows > told * patience else 4
+                review, told_before = step + patience, told
+
+
+def _check_bounds(blocks: DataFrame, inbox: DataFrame, names: np.ndarray, hubs: dict[int, int]) -> DataFrame:
+    """One pass, as ``core_blocks.NEWS``. The blocks stay where they are."""
+    met = blocks.groupBy("block").cogroup(inbox.groupBy("block"))
+    return met.applyInArrow(lambda layout, news: core_blocks.lower_bounds(layout, news, names, hubs), core_blocks.NEWS)
+
+
+def _heard_by_hubs(news: DataFrame, between_hubs: list[Row], hubs: dict[int, int]) -> dict[int, Counter[int]]:
+    """How many neighbours of each hub have each bound, up to its own. Hubs are few, and so are distinct bounds."""
+    heard = {hub: Counter() for hub in hubs}
+    tallies = news.where("block IS NULL").groupBy("id", "bound").sum("count").collect() if hubs else []
+    for hub, bound, neighbours in [*tallies, *((hub, hubs[other], 1) for hub, other in between_hubs)]:
+        heard[hub][min(bound, hubs[hub])] += neighbours
+    return heard
+
+
+def _supported(tally: Counter[int]) -> int:
+    bounds = sorted(tally, reverse=True)
+    return max(map(min, bounds, accumulate(tally[bound] for bound in bounds)))
+
+
+def _bounds(blocks: DataFrame, inbox: DataFrame, heard: dict[int, Counter[int]]) -> DataFrame:
+    """``core_blocks.BOUNDS`` for all vertices. The ``block`` of a hub is null."""
+    met = blocks.groupBy("block").cogroup(inbox.groupBy("block"))
+    bounds = met.applyInArrow(core_blocks.own_bounds, core_blocks.BOUNDS)
+    hubs = [{"id": hub, "neighbours": tally.total(), "bound": _supported(tally)} for hub, tally in heard.items()]
+    schema = pa.schema(dict.fromkeys(bounds.columns, pa.int64()))
+    return bounds.union(blocks.sparkSession.createDataFrame(pa.Table.from_pylist(hubs, schema)))
+
+
+def _topple(bounds: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``block, id, bound`` of what must fall. Neighbours with equal bounds and no support to spare fall together."""
+    ends = stage(Lookup(bounds.select("id", "bound")).attach_to_ends(pairs))
+    backed = ends.table.selectExpr("stack(2, src, dst_bound >= src_bound, dst, src_bound >= dst_bound) AS (id, backed)")
+    support = backed.where("backed").groupBy("id").agg(F.count("*").alias("support"))
+    fragile = saved(bounds.join(support, "id", "left").fillna({"support": 0}).where("support <= bound"))
+    level = ends.table.where("src_bound = dst_bound").select("src", "dst")
+    roots = component_roots(saved(Lookup(fragile.select("id")).attach_to_ends(level)))
+    ends.discard()
+    grouped = saved(fragile.join(roots.table, "id", "left").withColumn("root", F.coalesce("root", "id")))
+    falling = Lookup.save(grouped.where("support < bound").select("root").distinct())
+    return falling.attach(grouped, "root").selectExpr("block", "id", "bound - 1 AS bound")
