@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.chance import draw
 from linkrank.operators import small_components
-from linkrank.operators.edges import connections, distinct_links, simple_graph, valid_edges, vertex_table
+from linkrank.operators.edges import connections, distinct_links, reverse, simple_graph, valid_edges, vertex_table
 from linkrank.operators.joins import Lookup
 from linkrank.operators.link_index import LinkIndex, index_links
 from linkrank.operators.ordering import with_group_size
@@ -21,6 +21,8 @@ from linkrank.session import partitions_for
 PIECE_LINKS = 200_000
 
 _BUNDLE_LINKS = 10_000
+_SEARCH_CLICKS = 24
+_SEARCH_GROWTH = 0.01
 _FIRST_PLACE = -(2**63)
 
 
@@ -69,17 +71,22 @@ def strong_components(
     the largest component: ``core``, ``in`` if it reaches the core, ``out`` if the core reaches it, or
     ``other`` (Broder and others, "Graph Structure in the Web", 2000).
 
-    Pages that link to each other are merged first, so a path that is linked both ways costs nothing later. Large
-    components are then found by spreading labels, and the many small pieces around them are finished inside
+    The pages on short cycles through the busiest one are merged first, which takes most links of a crawl out of
+    all later steps. So are pages that link to each other, so a path that is linked both ways costs nothing later.
+    Large components are then found by spreading labels, and the many small pieces around them are finished inside
     tasks, as in the Multistep method (Slota, Rajamanickam and Madduri, 2014).
     """
-    simple = saved(simple_graph(edges).drop("copies"))
+    measured = stage(vertex_table(edges, listed), edges=F.zeroifnull(F.sum("out_degree")))
+    busiest = measured.table.orderBy(F.expr("double(in_degree) * out_degree").desc(), "id").first()
+    centre = busiest.id if busiest else 0
+    nearby, remaining = _merge_around(centre, edges, partitions_for(edges.sparkSession, measured.totals["edges"]))
+    simple = saved(simple_graph(remaining).drop("copies"))
     merged = component_roots(simple.where("reciprocal AND src < dst"))
-    vertices = vertex_table(edges, listed).join(merged.table, "id", "left")
+    pivot = (merged.table.where(F.col("id") == centre).select("root").first() or [centre])[0]
+    roots = merged.table.union(nearby.where(F.col("id") != centre).select("id", F.lit(pivot)))
+    vertices = measured.table.select("id", "out_degree").join(roots, "id", "left")
     vertices = saved(vertices.withColumn("root", F.coalesce("root", "id")))
     links = stage(distinct_links(_contract(simple, merged)))
-    busiest = vertices.orderBy(F.expr("double(in_degree) * out_degree").desc(), "id").first()
-    pivot = busiest.root if busiest else 0
     around_pivot = _label(links, partial(_pivot_first, pivot))
     members = _name_components(vertices, Lookup.save(_split(links, around_pivot, piece_links)))
 
@@ -96,6 +103,29 @@ def strong_components(
     return placed.select("id", "component", "component_size", "trap", region.alias("region"))
 
 
+def _merge_around(centre: int, edges: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame]:
+    """Ids that are sure to share the ``centre``'s component, and the edges left once it stands for them all."""
+    links = valid_edges(edges).select("src", "dst")
+    with index_links(links, partitions) as forward, index_links(reverse(links), partitions) as backward:
+        start = edges.sparkSession.range(0, 1, numPartitions=1).select(F.lit(centre).cast("bigint").alias("id"))
+        nearby = stage(_search(start, forward).join(_search(start, backward), "id"))
+        remaining = saved(forward.not_from(nearby.table).unionByName(reverse(backward.not_from(nearby.table))))
+    roots = Lookup(nearby.table.withColumn("root", F.lit(centre).cast("bigint")), nearby.rows)
+    return nearby.table, _contract(remaining, roots)
+
+
+def _search(start: DataFrame, index: LinkIndex) -> DataFrame:
+    """Ids that ``start`` reaches, following each link once. A search that has thinned out leaves the rest to labels."""
+    reached, frontier, size = start, start, 1
+    for _ in range(_SEARCH_CLICKS):
+        seen = reached.selectExpr("id", "true AS old").union(index.send(frontier).selectExpr("dst", "false"))
+        found = stage(seen.groupBy("id").agg(F.bool_or("old").alias("old")).where("NOT old").select("id"))
+        reached, frontier, size = reached.union(found.table), found.table, size + found.rows
+        if found.rows <= _SEARCH_GROWTH * size:
+            break
+    return reached
+
+
 def _name_components(vertices: DataFrame, grouped: Lookup) -> DataFrame:
     """``id, root, out_degree, component, component_size`` for every vertex, given ``_split`` of the roots."""
     placed = saved(grouped.attach(vertices, "root", "left").withColumn("member", F.coalesce("member", "root")))

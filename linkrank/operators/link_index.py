@@ -34,6 +34,14 @@ class LinkIndex:
             return sent
         return sent.union(self._spread.join(F.broadcast(values.where(self._is_hub)), "src"))
 
+    def not_from(self, ids: DataFrame) -> DataFrame:
+        """The links whose source is not among the ``id`` rows."""
+        ids = ids.selectExpr("id AS src")
+        others = self._plain.join(ids.hint("shuffle_hash"), "src", "anti")
+        if self._spread is None:
+            return others
+        return others.union(self._spread.join(F.broadcast(ids.where(self._is_hub)), "src", "anti"))
+
     def release(self) -> None:
         """Drop the cached links."""
         self._plain.unpersist()
