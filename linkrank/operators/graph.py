@@ -2,17 +2,22 @@
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.edges import valid_edges, vertex_table
+from linkrank.operators.labels import page_sites
 from linkrank.operators.link_index import LinkIndex, index_links
+from linkrank.operators.site_index import SiteIndex, index_by_site
 from linkrank.scratch import checkpointed
 from linkrank.session import partitions_for
 
+# With fewer edges, laying them out by site takes longer than the shuffles that it spares.
+SITE_LAYOUT_EDGES = 2_000_000
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -23,10 +28,11 @@ class Graph:
     size: int
     edge_count: int
     max_out_degree: int
+    sites: DataFrame | None = field(default=None, kw_only=True)
 
     @classmethod
     def build(cls, edges: DataFrame, listed: DataFrame | None = None, weights: Sequence[str] = ()) -> Self:
-        """Measure a graph in one pass. ``listed`` adds vertices that may have no edge.
+        """Measure a graph in one pass. ``listed`` adds vertices that may have no edge, and may give their ``site_id``.
 
         Rows with a null end are dropped. ``edges`` is read again later, so save it if it is costly.
         """
@@ -37,7 +43,8 @@ class Graph:
             edge_count=F.zeroifnull(F.sum("out_degree")),
             max_out_degree=F.zeroifnull(F.max("out_degree")),
         )
-        return cls(edges, vertices, **totals)
+        sites = page_sites(listed) if listed is not None and "site_id" in listed.columns else None
+        return cls(edges, vertices, **totals, sites=sites)
 
     @property
     def partitions(self) -> int:
@@ -51,3 +58,9 @@ class Graph:
     def link_index(self) -> AbstractContextManager[LinkIndex]:
         """Lay out the edges for passing values from sources to targets."""
         return index_links(self.edges, self.partitions, self.max_out_degree)
+
+    def sum_index(self) -> AbstractContextManager[LinkIndex | SiteIndex]:
+        """Lay out the edges for summing values over in-edges: by site, if the graph is large and has sites."""
+        if self.sites is None or self.edge_count < SITE_LAYOUT_EDGES:
+            return self.link_index()
+        return index_by_site(self.edges, self.vertices, self.sites, self.partitions)

@@ -7,11 +7,13 @@ Each iteration sets, from the previous ranks,
 where ``inbound`` sums ``rank / out_degree`` over a vertex's in-edges and the dangling mass ``D`` totals
 the rank of vertices without out-edges. An iteration is one Spark job with one shuffle: the edges stay
 where they are, inflow is summed before it moves, and ``D`` is measured while the ranks are checkpointed.
+A large graph is laid out by site, so that the inflow from within a page's own site does not move at all.
 """
 
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import methodcaller
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.scores import ITERATIONS, TELEPORT, damped
 from linkrank.operators.graph import Graph
 from linkrank.operators.link_index import LinkIndex
+from linkrank.operators.site_index import HOME, SiteIndex
 from linkrank.scratch import checkpointed, stage
 from linkrank.validation import require_at_least, require_probability
 
@@ -123,13 +126,17 @@ def rank_graph(
     if size == 0 or finished >= iterations:
         return Ranking(state.select(*result_columns), size, steps)
 
-    update = _Update(surfers, state.columns, size)
-    with graph.link_index() as links:
-        state, totals = checkpointed(state.repartition(graph.partitions, "id"), **update.dangling)
+    with graph.sum_index() as links:
+        if isinstance(links, SiteIndex):
+            state, place = _starting_state(links.vertices, surfers, [*keep, HOME], size), links.at_home
+        else:
+            place = methodcaller("repartition", graph.partitions, "id")
+        update = _Update(surfers, state.columns, size)
+        state, totals = checkpointed(place(state), **update.dangling)
         for iteration in range(finished + 1, iterations + 1):
             written = stage(state) if steps and len(steps) % _ITERATIONS_PER_TABLE == 0 else None
             masses = [totals[surfer.rank] * copies for surfer in surfers]
-            previous = written.table.repartition(graph.partitions, "id") if written else state
+            previous = place(written.table) if written else state
             advanced = update.apply(previous, links, masses)
             state, totals = checkpointed(advanced, state, _change=update.change, **update.dangling)
             if written:
@@ -161,7 +168,8 @@ class _Update:
         self.change = F.expr(f"sum(abs({leader} - _previous))")
         self._per_unit = [F.col("id"), *(F.try_divide(s.rank, s.out_weight).alias(s.rank) for s in surfers)]
         self._target = F.col("dst").alias("id")
-        self._inbound = [F.expr(f"sum({s.rank} * {s.weight or 1}) AS _inbound_{s.rank}") for s in surfers]
+        self._flows = {f"_inbound_{s.rank}": F.expr(f"{s.rank} * {s.weight or 1}") for s in surfers}
+        self._inbound = [F.sum(flow).alias(name) for name, flow in self._flows.items()]
         updated = {}
         for number, surfer in enumerate(surfers):
             # Spark compiles a number into its generated code, but passes an array as data. With an index
@@ -173,9 +181,12 @@ class _Update:
         self._columns = [updated.get(column, F.col(column)) for column in state_columns]
         self._columns.append(F.col(leader).alias("_previous"))
 
-    def apply(self, state: DataFrame, links: LinkIndex, masses: Sequence[float]) -> DataFrame:
-        inbound = links.send(state.select(self._per_unit)).groupBy(self._target).agg(*self._inbound)
-        joined = state.join(inbound.hint("shuffle_hash"), "id", "left")
+    def apply(self, state: DataFrame, links: LinkIndex | SiteIndex, masses: Sequence[float]) -> DataFrame:
+        if isinstance(links, SiteIndex):
+            joined = links.with_inflow(state, state.select(HOME, *self._per_unit), self._flows)
+        else:
+            inbound = links.send(state.select(self._per_unit)).groupBy(self._target).agg(*self._inbound)
+            joined = state.join(inbound.hint("shuffle_hash"), "id", "left")
         literals = ", ".join(f"{float(mass)!r}D" for mass in masses)
         return joined.selectExpr("*", f"array({literals}) AS _masses").select(self._columns)
 
