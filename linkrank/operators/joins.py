@@ -1,7 +1,6 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 import math
-import re
 from collections import defaultdict
 from typing import Any, Self
 from weakref import WeakKeyDictionary
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from linkrank.scratch import stage
-from linkrank.session import shuffle_partitions
+from linkrank.session import shuffle_partitions, size_setting
 
 HOT_KEY_ROWS = 50_000
 HOT_KEY_SAMPLE = 0.001
@@ -27,9 +26,7 @@ _sampled: WeakKeyDictionary[DataFrame, dict[str, dict[Any, int]]] = WeakKeyDicti
 
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative when broadcasting is switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def fits_broadcast(table: DataFrame, rows: int | None = None) -> bool:

@@ -1,6 +1,7 @@
 """Spark session set-up, and partition counts that follow the size of the data."""
 
 import math
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -68,6 +69,12 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return sql_settings(spark, settings)
 
 
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as ``10MB``, in bytes."""
+    number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The parallelism that the session asks for."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -1,5 +1,6 @@
 """Folders of text files, read by line or by file, and tables of files unpacked into such folders."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote, unquote, urlsplit
@@ -11,9 +12,12 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.joins import Lookup
 from linkrank.scratch import saved
-from linkrank.session import many_small_files
+from linkrank.session import many_small_files, size_setting
+from linkrank.sources.listing import arrow_uri, list_files, read_files
 from linkrank.sources.storage import StoragePath
 
+SMALL_FILE_BYTES = 2**24
+
 _BYTE_ORDER_MARK = "\ufeff"
 _MARK_BYTES = len(_BYTE_ORDER_MARK.encode())
 _COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
@@ -47,12 +51,33 @@ class TextFolder:
     def verbatim_lines(self) -> DataFrame:
         """``file_path, line`` for every non-empty line exactly as it is stored. Large files are split.
 
+        The folder is listed, and its small plain files are read, inside tasks. Only large and compressed files are
+        left to Spark's own listing and reader, unless PyArrow cannot reach the folder.
+        """
+        folder = StoragePath(self.spark, self.path)
+        if uri := arrow_uri(folder):
+            files = list_files(self.spark, uri).where("size > 0")
+            limit = min(SMALL_FILE_BYTES, size_setting(self.spark, "spark.sql.files.maxPartitionBytes"))
+            is_small = (F.col("size") <= limit) & ~F.col("name").rlike(_COMPRESSED_NAME)
+            contents = read_files(files.where(is_small), uri)
+            texts = contents.select(self._restored(F.col("name")), F.col("content").cast("string").alias("value"))
+            if others := files.where(~is_small).select("name").collect():
+                root = folder.absolute()
+                paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{root}/{name}") for (name,) in others]
+                texts = texts.union(self._verbatim_texts(paths))
+        else:
+            texts = self._verbatim_texts([self.path])
+        return texts.select("file_path", F.explode(F.split("value", "[\r\n]+")).alias("line")).where("line <> ''")
+
+    def _verbatim_texts(self, paths: list[str]) -> DataFrame:
+        """``file_path, value``: the text under ``paths``, cut at some of its line ends.
+
         Spark's line reader swallows a byte-order mark. It is put back where a file's lines do not add up to the
         file's size. Compressed files, and those that may hold nothing else, have no such sum and are read whole.
         """
         size = F.col("_metadata.file_size")
         is_opaque = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME) | (size <= _MARK_BYTES)
-        split = self._scan(lineSep="\n").where(~is_opaque).select(self._file_path(), "value", size)
+        split = self._scan(paths, lineSep="\n").where(~is_opaque).select(self._file_path(), "value", size)
         with many_small_files(self.spark):
             records = saved(split.withColumn("row", F.monotonically_increasing_id()))
         # The last line may lack its line feed, so the sum can be one too high.
@@ -61,8 +86,7 @@ class TextFolder:
         marks = records.groupBy("file_path").agg(F.min("row").alias("first_row"), mark).drop("file_path").dropna()
         marked = Lookup.save(marks).attach(records, "row", "left")
         restored = marked.select("file_path", F.concat_ws("", "mark", "value"))
-        texts = self._scan(wholetext=True).where(is_opaque).select(self._file_path(), "value").union(restored)
-        return texts.select("file_path", F.explode(F.split("value", "[\r\n]+")).alias("line")).where("line <> ''")
+        return self._scan(paths, wholetext=True).where(is_opaque).select(self._file_path(), "value").union(restored)
 
     def stream_lines(self, files_per_batch: int) -> DataFrame:
         """A stream of ``file_path, line`` that takes each file once, as it lands."""
@@ -71,14 +95,16 @@ class TextFolder:
         stream = reader.option("maxFileAge", "36500d").text(self.path, recursiveFileLookup=True)
         return stream.select(self._file_path(), F.col("value").alias("line"))
 
-    def _scan(self, **options: str | bool) -> DataFrame:
+    def _scan(self, paths: list[str] | None = None, **options: str | bool) -> DataFrame:
         with many_small_files(self.spark):
-            return self.spark.read.text(self.path, recursiveFileLookup=True, **options)
+            return self.spark.read.text(paths or self.path, recursiveFileLookup=True, **options)
 
     def _file_path(self) -> Column:
         absolute = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
         decoded = F.url_decode(F.replace(absolute, F.lit("+"), F.lit("%2B")))
-        relative = F.substr(decoded, F.lit(self._prefix_length + 1))
+        return self._restored(F.substr(decoded, F.lit(self._prefix_length + 1)))
+
+    def _restored(self, relative: Column) -> Column:
         if self._escaped_names:
             relative = F.url_decode(F.regexp_replace(relative, r"\+/|!|\.txt$", ""))
         return relative.alias("file_path")
