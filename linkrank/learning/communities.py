@@ -1,13 +1,13 @@
 """Densely linked communities, by a parallel form of the Louvain method (Blondel and others, 2008)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.chance import draw
 from linkrank.operators.edges import both_directions, connections
 from linkrank.operators.joins import Lookup
-from linkrank.operators.link_index import index_links
-from linkrank.scratch import Stage, saved, stage
+from linkrank.operators.link_index import LinkIndex, index_links
+from linkrank.scratch import Stage, checkpointed, saved, stage
 from linkrank.session import partitions_for
 
 
@@ -21,13 +21,16 @@ def link_communities(
     than ``min_gain``. All sums are over integers, so a ``seed`` always gives the same result.
     """
     links = _stage_links(both_directions(connections(edges)).withColumn("weight", F.lit(1).cast("bigint")))
-    members = links.table.select("src").distinct().selectExpr("src AS id", "src AS community")
-    quality = _modularity(links)
+    degrees = _stage_degrees(links)
+    members = degrees.table.selectExpr("id", "id AS community")
+    quality = _modularity(links, degrees)
     for level in range(levels if links.rows else 0):
-        moves = Lookup(_move_vertices(links, sweeps, seed, level))
-        joined = moves.attach_to_ends(links.table).groupBy("src_community", "dst_community").sum("weight")
-        coarser = _stage_links(joined.toDF("src", "dst", "weight"))
-        gain = _modularity(coarser) - quality
+        with index_links(links.table, partitions_for(edges.sparkSession, links.rows)) as index:
+            placed = _move_vertices(index, degrees, links.totals["weight"], sweeps, seed, level)
+            moves = Lookup.save(placed)
+            coarser = _stage_links(_between_communities(index.send(placed), moves, links.table))
+        degrees = _stage_degrees(coarser)
+        gain = _modularity(coarser, degrees) - quality
         if gain > 0:
             moved = moves.attach(members, "community", prefix="new_").selectExpr("id", "new_community AS community")
             links, quality, members = coarser, quality + gain, saved(moved) if level else moves.table
@@ -41,37 +44,69 @@ def link_communities(
 
 def _stage_links(links: DataFrame) -> Stage:
     """Save ``src, dst, weight`` rows that hold each connection in both directions."""
-    return stage(links, weight=F.sum("weight"), inside=F.expr("sum(if(src = dst, weight, 0))"))
+    ordered = links.sortWithinPartitions("src", "dst")
+    return stage(ordered, weight=F.sum("weight"), inside=F.expr("sum(if(src = dst, weight, 0))"))
 
 
-def _modularity(links: Stage) -> float:
+def _stage_degrees(links: Stage) -> Stage:
+    return stage(links.table.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree")))
+
+
+def _modularity(links: Stage, degrees: Stage) -> float:
     """The modularity when each vertex of ``links`` is one community."""
     if not links.rows:
         return 0.0
     total = links.totals["weight"]
-    shares = links.table.groupBy("src").agg((F.sum("weight") / total).alias("share"))
-    return links.totals["inside"] / total - shares.agg(F.expr("sum(share * share)")).first()[0]
+    share = F.col("degree") / total
+    return links.totals["inside"] / total - degrees.table.agg(F.sum(share * share)).first()[0]
+
+
+def _between_communities(sent: DataFrame, moves: Lookup, links: DataFrame) -> DataFrame:
+    """Sum up ``links`` by community, given as ``sent`` with that of their source. Only one direction is shuffled."""
+    one_way = sent.where("src <= dst").selectExpr("dst", "community", "if(src = dst, weight, 2 * weight) AS both_ways")
+    ends = moves.attach(one_way, "dst", prefix="dst_", like=links).selectExpr(
+        "least(community, dst_community) AS low", "greatest(community, dst_community) AS high", "both_ways"
+    )
+    pairs = ends.groupBy("low", "high").agg(F.sum("both_ways").alias("both_ways"))
+    return pairs.withColumn("src", F.explode(F.array_distinct(F.array("low", "high")))).selectExpr(
+        "src", "if(src = low, high, low) AS dst", "if(low = high, both_ways, both_ways div 2) AS weight"
+    )
 
 
-def _move_vertices(links: Stage, sweeps: int, seed: int, level: int) -> DataFrame:
+def _move_vertices(index: LinkIndex, degrees: Stage, total: int, sweeps: int, seed: int, level: int) -> DataFrame:
     """``id, community`` after some sweeps. Half of the vertices move at a time, so neighbours rarely swap."""
-    degrees = stage(links.table.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree")))
-    # A link of weight 0 from each vertex to itself makes staying one of its options.
-    outward = Lookup(degrees.table, degrees.rows).attach(links.table.where("src <> dst"), "dst")
-    options = outward.unionByName(degrees.table.selectExpr("id AS src", "id AS dst", "0L AS weight", "degree"))
-    gain = F.expr(f"weight - double(degree) * (volume - if(staying, degree, 0)) / {links.totals['weight']}")
-
-    state = degrees.table.withColumn("community", F.col("id"))
-    with index_links(options, partitions_for(state.sparkSession, links.rows)) as index:
-        for sweep in range(sweeps):
+
+    def choice(community: str, volume: str, weight: str) -> Column:
+        staying = f"{community} = community"
+        gain = F.expr(f"{weight} - double(degree) * ({volume} - if({staying}, degree, 0)) / {total} AS gain")
+        tie = draw(seed, "tie", community).alias("tie")
+        return F.struct(gain, F.expr(staying).alias("staying"), tie, F.col(community).alias("community"))
+
+    def best(offers: DataFrame, vertices: DataFrame, name: str) -> DataFrame:
+        ties = offers.groupBy("id", "offer", "offer_volume").agg(F.sum("weight").alias("weight"))
+        chosen = F.max(choice("offer", "offer_volume", "weight")).alias(name)
+        return ties.join(vertices, "id").groupBy("id").agg(chosen).hint("shuffle_hash")
+
+    is_hub = F.col("id").isin(index.hubs)
+    state = degrees.table.selectExpr("id", "degree", "id AS community", "degree AS volume")
+    for sweep in range(sweeps):
+        announced = state
+        if sweep:
             volumes = Lookup(state.groupBy("community").agg(F.sum("degree").alias("volume")), degrees.rows)
-            announced = volumes.attach(state, "community").select("id", "community", "volume")
-            may_move = F.pmod(draw(seed, f"half {level} {sweep // 2}", "dst"), 2) == sweep % 2
-            heard = index.send(announced).where(may_move | (F.col("src") == F.col("dst")))
-            ties = heard.groupBy("dst", "degree", "community", "volume").agg(
-                F.sum("weight").alias("weight"), F.expr("bool_or(src = dst) AS staying")
-            )
-            choice = F.struct(gain, "staying", draw(seed, "tie", "community"), "community")
-            best = ties.groupBy(F.col("dst").alias("id"), "degree").agg(F.max(choice).alias("best"))
-            state = saved(best.select("id", "degree", "best.community"))
+            announced = volumes.attach(state, "community")
+        state, _ = checkpointed(announced.repartition("id"), state)
+        may_move = F.pmod(draw(seed, f"half {level} {sweep // 2}", "dst"), 2) == sweep % 2
+        heard = index.send(state.drop("degree")).where(may_move & (F.col("src") != F.col("dst")))
+        offers = heard.selectExpr("dst AS id", "community AS offer", "volume AS offer_volume", "weight")
+
+        # A vertex's offers are shuffled once, straight to it, and in order, because then they compress better.
+        direct = offers.where(~is_hub).sortWithinPartitions("offer", "id").repartition("id")
+        weighed = state.join(best(direct, state.hint("shuffle_hash"), "best"), "id", "left")
+        options = [choice("community", "volume", "0L"), "best"]
+        if index.has_hubs:
+            # The offers to a hub are too many for one task, so they are summed by community first.
+            of_hubs = best(offers.where(is_hub), F.broadcast(state.where(is_hub)), "best_of_hub")
+            weighed, options = weighed.join(of_hubs, "id", "left"), [*options, "best_of_hub"]
+        moved = weighed.select("id", "degree", F.greatest(*options)["community"].alias("community"))
+        state, _ = checkpointed(moved, state)
     return state.select("id", "community")

@@ -18,6 +18,7 @@ class LinkIndex:
     """
 
     def __init__(self, links: DataFrame, partitions: int, hubs: list[int]):
+        self.hubs = hubs
         self.has_hubs = bool(hubs)
         self._is_hub = F.col("src").isin(hubs)
         self._plain = (links.where(~self._is_hub) if hubs else links).repartition(partitions, "src").persist()

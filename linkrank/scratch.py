@@ -31,6 +31,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Nothing reads the shuffles behind a checkpoint again, but by default their files stay until a garbage collection.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
+# Ids and counts use few of their 64 bits. Parquet's second version stores just those, as packed differences.
+_PACKED_NUMBERS = {"parquet.writer.version": "v2", "compression": "zstd"}
+_NUMBER_TYPES = {"boolean", "int", "bigint", "double"}
+
 _run_folders: dict[tuple[str, str], str] = {}
 _checkpoint_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope_cleanups: ContextVar[list[Callable[[], None]]] = ContextVar("scope_cleanups")
@@ -87,6 +91,8 @@ def stage(table: DataFrame, **totals: Column) -> Stage:
         # Dictionaries cost a third of the time to write ids and ranks, and do not make them smaller.
         "parquet.enable.dictionary": any(kind == "string" for _, kind in table.dtypes),
     }
+    if all(kind in _NUMBER_TYPES for _, kind in table.dtypes):
+        options |= _PACKED_NUMBERS
     observed.write.options(**options).parquet(folder)
     measured = observation.get
     staged = Stage(spark.read.schema(table.schema).parquet(folder), measured.pop("rows"), measured, folder)
