@@ -7,20 +7,22 @@ expectation-maximisation from links that are hidden while popularity is counted.
 
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.chance import draw_fraction
-from linkrank.operators.edges import distinct_links, reverse, vertex_table
+from linkrank.operators.edges import reverse, simple_graph, vertex_table
 from linkrank.operators.joins import Lookup, expand
 from linkrank.operators.labels import page_sites
 from linkrank.operators.ordering import top_per_group, with_row_number
-from linkrank.scratch import saved, stage
+from linkrank.scratch import Stage, saved, stage
 from linkrank.sources.layout import write_table
 
 HIDDEN_SHARE = 0.1
 _FIT_STEPS = 20
 _FIT_TOLERANCE = 1e-3
+# A source with up to this many targets is handled in one row. That affects only the cost.
+_TARGETS_IN_A_ROW = 100
 
 
 class LinkModel(NamedTuple):
@@ -54,17 +56,18 @@ def predict_links(
     The model is saved and loaded again before it scores. If a ``later`` change feed is given, its ``hits`` are
     returned too, beside the ``baseline_hits`` of suggesting the most linked pages; it never shapes the result.
     """
-    links = saved(distinct_links(edges))
+    links = saved(simple_graph(edges).drop("copies").sortWithinPartitions("src", "dst"))
     located = Lookup(page_sites(pages)).attach_to_ends(links, "left")
-    links = saved(located.selectExpr("src", "dst", "int((src_site = dst_site) IS TRUE) AS inside"))
+    links = saved(located.selectExpr("src", "dst", "int((src_site = dst_site) IS TRUE) AS inside", "reciprocal"))
     fit_model(links, pages).save(edges.sparkSession, model_path, replace)
     model = LinkModel.load(edges.sparkSession, model_path)
 
     chances = _chances(links, pages)
-    predicted = saved(_best_targets(links, chances, model, count))
+    sources = _sources(links, chances)
+    predicted = saved(_best_targets(sources, chances, model, count))
     if later is None:
         return predicted, {}
-    baseline = _best_targets(links, chances, LinkModel(1, 0, 0), count)
+    baseline = _best_targets(sources, chances, LinkModel(1, 0, 0), count)
     return predicted, {"hits": count_hits(predicted, later), "baseline_hits": count_hits(baseline, later)}
 
 
@@ -74,12 +77,12 @@ def count_hits(predicted: DataFrame, feed: DataFrame) -> int:
 
 
 def fit_model(links: DataFrame, pages: DataFrame, seed: int = 0) -> LinkModel:
-    """Find the mixture under which the hidden ones of the ``src, dst, inside`` links are most likely."""
+    """Find the mixture under which the hidden ones of the ``src, dst, inside, reciprocal`` links are most likely."""
     is_hidden = draw_fraction(seed, "hidden", "src", "dst") <= HIDDEN_SHARE
     visible, hidden = links.where(~is_hidden), links.where(is_hidden)
-    linked_back = reverse(visible).selectExpr("src", "dst", "1 AS linked_back")
+    linked_back = F.col("reciprocal") & (draw_fraction(seed, "hidden", "dst", "src") > HIDDEN_SHARE)
     described = Lookup(_chances(visible, pages).select("id", *LinkModel._fields)).attach_to_ends(hidden)
-    explained = described.join(linked_back, ["src", "dst"], "left").selectExpr(
+    explained = described.withColumn("linked_back", linked_back.cast("int")).selectExpr(
         "dst_popular AS popular", "inside * dst_local AS local", "coalesce(linked_back * src_returned, 0) AS returned"
     )
     examples = stage(explained.where("popular + local + returned > 0"))
@@ -114,39 +117,81 @@ def _chances(links: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def _best_targets(links: DataFrame, chances: DataFrame, model: LinkModel, count: int) -> DataFrame:
+class _Sources(NamedTuple):
+    """The links with their source's chances: one row for each ``ordinary`` source, and the ``long`` ones by link."""
+
+    ordinary: DataFrame
+    long: Stage
+
+
+def _sources(links: DataFrame, chances: DataFrame) -> _Sources:
+    known = chances.selectExpr("id AS src", "site", "popular", "local", "out_degree")
+    long = Lookup.save(known.where(F.col("out_degree") > _TARGETS_IN_A_ROW))
+    short = long.attach(links, "src", "left").where("out_degree IS NULL").select(links.columns)
+    lists = short.repartition("src").groupBy("src").agg(
+        F.expr("collect_list(dst) AS targets"),
+        F.expr("collect_list(inside) AS insides"),
+        F.expr("collect_list(reciprocal) AS reciprocals"),
+    )
+    return _Sources(saved(lists.join(known, "src")), stage(long.attach(links, "src")))
+
+
+def _best_targets(sources: _Sources, chances: DataFrame, model: LinkModel, count: int) -> DataFrame:
     """The exact top ``count`` of each source, without scoring all pairs.
 
     Apart from the pages that link to the source, a target's score depends only on the target and on whether
     it is in the source's site. The best are therefore at the head of the overall list or of the site's list.
+    Each of the three habits offers its best ``count`` new targets, and no other can place.
     """
     anywhere = F.col("popular") * model.popular
-    offers = _list_heads(chances, F.lit(0), anywhere, F.col("out_degree") + 1 + count)
+    offers = _list_heads(sources, chances, F.lit(0), anywhere, count)
     if model.local:
         in_site = anywhere + F.col("local") * model.local
-        with_site = chances.where("site IS NOT NULL")
-        offers = offers.union(_list_heads(with_site, F.col("site"), in_site, F.col("out_inside") + 1 + count))
+        offers = offers.union(_list_heads(sources, chances.where("site IS NOT NULL"), F.col("site"), in_site, count))
     if model.returned:
-        ends = Lookup(chances.select("id", "out_degree", *LinkModel._fields))
-        back = ends.attach_to_ends(reverse(links)).where("src_out_degree > 0")
-        score = (
-            F.col("dst_popular") * model.popular
-            + F.col("inside") * F.col("dst_local") * model.local
-            + F.col("src_returned") * model.returned
-        )
-        offers = offers.union(back.select("src", "dst", score))
+        offers = offers.union(_links_back(sources, chances, model, count))
+    scored = offers.repartition("src").groupBy("src", "dst").agg(F.max("score").alias("score"))
+    position = F.row_number().over(Window.partitionBy("src").orderBy(F.desc("score"), "dst"))
+    return scored.select("src", position.alias("position"), "dst", "score").where(F.col("position") <= count)
+
 
-    taken = float("inf")
-    pairs = offers.where("src <> dst").union(links.select("src", "dst", F.lit(taken))).groupBy("src", "dst")
-    scored = pairs.agg(F.max("score").alias("score")).where(F.col("score") < taken)
-    return top_per_group(scored, "src", [F.desc("score"), "dst"], count).select("src", "position", "dst", "score")
+def _links_back(sources: _Sources, chances: DataFrame, model: LinkModel, count: int) -> DataFrame:
+    """``src, dst, score``: for each source, the ``count`` best pages whose link to it is not yet returned."""
+    unpacked = sources.ordinary.selectExpr(
+        "src", "popular", "local", "inline(arrays_zip(targets, insides, reciprocals)) AS (dst, inside, reciprocal)"
+    )
+    one_way = unpacked.union(sources.long.table.select(unpacked.columns)).where("NOT reciprocal")
+    appeal = F.col("popular") * model.popular + F.col("inside") * F.col("local") * model.local
+    back = reverse(one_way.select("src", "dst", appeal.alias("appeal")))
+    asked = Lookup(chances.where("out_degree > 0").select("id", "returned")).attach(back, "src")
+    scored = asked.select("src", "dst", (F.col("appeal") + F.col("returned") * model.returned).alias("score"))
+    return _leaders(scored, count)
+
+
+def _list_heads(sources: _Sources, chances: DataFrame, group: Column, score: Column, count: int) -> DataFrame:
+    """``src, dst, score``: for each source, the ``count`` best-scoring new targets in its own group."""
+    members = chances.select(group.alias("list"), "id", score.alias("score"))
+    leading = top_per_group(members, "list", [F.desc("score"), "id"], _TARGETS_IN_A_ROW + 1 + count)
+    heads = leading.groupBy("list").agg(F.sort_array(F.collect_list(F.struct("position", "id", "score"))).alias("head"))
+    heads = Lookup.save(heads.selectExpr("list", "head.id AS ids", "head.score AS scores"))
+    new = f"array_except(slice(ids, 1, size(targets) + 1 + {count}), array_append(targets, src))"
+    offered = heads.attach(sources.ordinary.select("src", "targets", group.alias("list")), "list")
+    offers = offered.withColumn("dst", F.explode(F.slice(F.expr(new), 1, count))).selectExpr(
+        "src", "dst", "element_at(scores, int(array_position(ids, dst))) AS score"
+    )
+    return offers.union(_deep_offers(sources.long.table, members, group, count)) if sources.long.rows else offers
 
 
-def _list_heads(chances: DataFrame, group: Column, score: Column, depth: Column) -> DataFrame:
-    """``src, dst, score``: for each source, the ``depth`` best-scoring pages of its own group."""
-    members = chances.select("id", "out_degree", group.alias("list"), score.alias("score"), depth.alias("depth"))
+def _deep_offers(links: DataFrame, members: DataFrame, group: Column, count: int) -> DataFrame:
+    """The same for sources with many ``links``, which read their list as far as those could cover it."""
     ordered = with_row_number(members, ["list", F.desc("score"), "id"], "place")
     extents = Lookup.save(ordered.groupBy("list").agg(F.min("place").alias("head"), F.count("*").alias("length")))
-    sources = extents.attach(ordered.where("out_degree > 0"), "list")
-    wanted = expand(sources, F.least("depth", "length"), "step").selectExpr("id AS src", "head + step AS place")
-    return Lookup(ordered.selectExpr("place", "id AS dst", "score")).attach(wanted, "place").drop("place")
+    depths = links.select("src", group.alias("list")).groupBy("src", "list").agg(F.count("*").alias("taken"))
+    steps = expand(extents.attach(depths, "list"), F.least(F.col("taken") + 1 + count, "length"), "step")
+    wanted = steps.selectExpr("src", "head + step AS place")
+    offers = Lookup(ordered.selectExpr("place", "id AS dst", "score")).attach(wanted, "place").drop("place")
+    return _leaders(offers.where("src <> dst").join(links, ["src", "dst"], "anti"), count)
+
+
+def _leaders(offers: DataFrame, count: int) -> DataFrame:
+    return top_per_group(offers, "src", [F.desc("score"), "dst"], count).select("src", "dst", "score")
