@@ -20,6 +20,7 @@ from linkrank.operators.joins import Lookup, hot_keys, salted_join, sliced_join
 from linkrank.operators.ordering import top_per_group
 from linkrank.operators.target_sets import describe_target_sets
 from linkrank.scratch import saved, stage
+from linkrank.session import shuffle_partitions
 
 MIN_SHARED = 2
 HUB_TARGETS = 1_000
@@ -31,17 +32,17 @@ def cocited_pages(edges: DataFrame, count: int = 5, hub_targets: int = HUB_TARGE
     A partner shares at least two sources. ``similarity`` is the Jaccard similarity of the two pages'
     sources. ``hub_targets`` is the size from which a source is a hub; it affects only the cost.
     """
-    links = saved(distinct_links(edges))
-    cited = links.groupBy("dst").agg(F.count("*").alias("sources")).where(F.col("sources") >= MIN_SHARED)
-    cited = Lookup.save(cited)
-    links = saved(cited.attach(links, "dst").select("src", "dst"))
-    models = describe_target_sets(links, min_size=2).where("src = model").select("src", "size", "twins")
-    is_hub = F.col("size") >= hub_targets
-    weighted = stage(Lookup(models).attach(links, "src"), has_hubs=F.bool_or(is_hub))
-
-    pairs = _count_shared(weighted.table.where(~is_hub))
-    if weighted.totals["has_hubs"]:
-        partners = _with_hubs(saved(pairs), weighted.table.where(is_hub), count)
+    links = saved(distinct_links(edges).sortWithinPartitions("src", "dst"))
+    hubs = links.groupBy("src").count().where(F.col("count") >= hub_targets).selectExpr("src", "true AS is_hub")
+    marked = Lookup.save(hubs).attach(links, "src", "left").fillna({"is_hub": False})
+    pages = marked.groupBy("dst").agg(F.count("*").alias("sources"), F.bool_or("is_hub").alias("has_hub"))
+    pages = stage(pages.where(F.col("sources") >= MIN_SHARED), has_hubs=F.bool_or("has_hub"))
+    cited = Lookup(pages.table.drop("has_hub"), pages.rows)
+    citing = Lookup(pages.table.drop("sources"), pages.rows).attach(marked, "dst", like=links)
+
+    pairs = _count_shared(citing.where("NOT is_hub"), list(hot_keys(links, "dst")))
+    if pages.totals["has_hubs"]:
+        partners = _with_hubs(saved(pairs), _distinct_hubs(saved(citing.where("is_hub").select("src", "dst"))), count)
     else:
         partners = _both_ways(pairs)
 
@@ -55,12 +56,37 @@ def cocited_pages(edges: DataFrame, count: int = 5, hub_targets: int = HUB_TARGE
     )
 
 
-def _count_shared(links: DataFrame) -> DataFrame:
-    """``src, dst, shared`` with ``src < dst``: how many of the given sources link to both pages."""
-    first = links.selectExpr("src AS source", "dst AS src", "size")
-    second = links.selectExpr("src AS source", "dst", "size", "twins")
-    together = sliced_join(first, second, "source", size="size", spread="src").where("src < dst")
-    return together.groupBy("src", "dst").agg(F.sum("twins").alias("shared"))
+def _distinct_hubs(links: DataFrame) -> DataFrame:
+    """``src, dst, size, twins``: the links of one hub for each set of targets."""
+    models = describe_target_sets(links, min_size=2).where("src = model").select("src", "size", "twins")
+    return saved(Lookup(models).attach(links, "src"))
+
+
+def _count_shared(links: DataFrame, popular: list[int]) -> DataFrame:
+    """``src, dst, have_hubs, shared``: how many of the given small sources link to both pages, once for each pair.
+
+    A source sends each target the list of its later targets, so pairs are counted where they arise, without a shuffle.
+    Only those of ``popular`` pages, which would overload a task, are summed up by all tasks. A pair below
+    ``MIN_SHARED`` is returned only if both pages have hubs, since nothing else can add to its count.
+    """
+    partitions = shuffle_partitions(links.sparkSession)
+    # Pages with hubs come last, so the first page of a pair tells whether both have some.
+    in_order = F.sort_array(F.collect_list(F.struct("has_hub", "dst"))).alias("targets")
+    lists = links.repartition(partitions, "src").groupBy("src").agg(in_order)
+    lists = lists.selectExpr("targets.dst AS ids", "targets.has_hub").where("size(ids) > 1")
+    models = lists.repartition(partitions, "ids").groupBy("ids", "has_hub").agg(F.count("*").alias("twins"))
+    places = models.select("ids", "twins", F.posexplode("has_hub"))
+    tails = places.where("pos + 1 < size(ids)").selectExpr(
+        "ids[pos] AS src", "col AS have_hubs", "twins", "slice(ids, pos + 2, size(ids)) AS later"
+    )
+    is_popular = F.col("src").isin(popular)
+
+    def counted(sent: DataFrame) -> DataFrame:
+        pairs = sent.withColumn("dst", F.explode("later"))
+        return pairs.groupBy("src", "dst", "have_hubs").agg(F.sum("twins").alias("shared"))
+
+    pairs = counted(tails.where(~is_popular).repartition(partitions, "src")).union(counted(tails.where(is_popular)))
+    return pairs.where(F.col("have_hubs") | (F.col("shared") >= MIN_SHARED))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -75,21 +101,24 @@ def _with_hubs(pairs: DataFrame, hub_links: DataFrame, count: int) -> DataFrame:
     of_first_pages = Lookup(kinds.where("page = kind").select("page")).attach(hub_links, "dst")
     members = saved(of_first_pages.selectExpr("dst AS kind", "src AS hub", "twins AS weight", "size"))
 
-    located = Lookup(kinds).attach_to_ends(pairs, "left").selectExpr(
+    located = Lookup(kinds).attach_to_ends(pairs.where("have_hubs"), "left").selectExpr(
         "src", "dst", "shared", "if(src_hubs <= dst_hubs, array(src_kind, dst_kind), array(dst_kind, src_kind)) AS two"
     )
     located = saved(located.withColumn("both", F.array_join("two", ",", "")))
     asked = saved(located.selectExpr("two[0] AS kind", "two[1] AS other").dropna().distinct())
     through = _shared_weight(asked, members, members).select(F.concat_ws(",", "kind", "other").alias("both"), "through")
     completed = Lookup.save(through).attach(located, "both", "left")
-    counted = saved(_both_ways(completed.withColumn("shared", F.col("shared") + F.zeroifnull("through"))))
+    completed = completed.withColumn("shared", F.col("shared") + F.zeroifnull("through"))
+    all_pairs = _both_ways(completed).union(_both_ways(pairs.where("NOT have_hubs")))
+    # These counts are final, so a partner that is not among a page's first here cannot place.
+    counted = saved(top_per_group(all_pairs, "src", [F.desc("shared"), "dst"], count))
 
-    last_placed = top_per_group(counted, "src", [F.desc("shared")], count).where(F.col("position") == count)
+    last_placed = counted.where(F.col("position") == count)
     bounded = kinds.join(last_placed.selectExpr("src AS page", "shared"), "page", "left")
     bounds = saved(bounded.groupBy("kind").agg(F.min(F.coalesce("shared", F.lit(MIN_SHARED))).alias("bound")))
     # A page may find itself among the leaders of its kind, so one more is kept.
     via_hubs = _pages_of(_best_kinds(members, bounds, count + 1), kinds, count + 1)
-    return counted.union(via_hubs).groupBy("src", "dst").agg(F.max("shared").alias("shared"))
+    return counted.drop("position").union(via_hubs).groupBy("src", "dst").agg(F.max("shared").alias("shared"))
 
 
 def _shared_weight(asked: DataFrame, probes: DataFrame, members: DataFrame) -> DataFrame:
