@@ -1,38 +1,72 @@
-"""Hubs and authorities (Kleinberg, "Authoritative Sources in a Hyperlinked Environment", 1999)."""
+"""Hubs and authorities (Kleinberg, "Authoritative Sources in a Hyperlinked Environment", 1999).
 
-from pyspark.sql import DataFrame
+The links are laid out once, by source, so hub scores never move. Each half of an iteration ships one number for
+every target that a partition links to, however many of its links lead there.
+"""
+
+from contextlib import ExitStack, closing
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.scores import ITERATIONS
-from linkrank.operators.edges import distinct_links, reverse
-from linkrank.operators.link_index import LinkIndex, index_links
+from linkrank.operators.edges import distinct_links
+from linkrank.operators.joins import hot_keys
+from linkrank.operators.routes import AWAY, HOME, Routes
 from linkrank.scratch import checkpointed, stage
-from linkrank.session import partitions_for
+from linkrank.session import fixed_partitions, partitions_for, sql_settings
 from linkrank.validation import require_at_least
 
 
 def hubs_and_authorities(edges: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """``id, hub, authority`` for each end of a link. Each score column sums to 1."""
     require_at_least("iterations", iterations, 1)
-    links = stage(distinct_links(edges))
-    partitions = partitions_for(edges.sparkSession, links.rows)
+    spark = edges.sparkSession
+    distinct = stage(distinct_links(edges).sortWithinPartitions("src", "dst"))
+    partitions = partitions_for(spark, distinct.rows)
+    # A source with very many links would overload its partition, so these lie with their targets.
+    spread = list(hot_keys(distinct.table, "src")) if partitions > 1 else []
+
+    def home(page: str) -> Column:
+        return F.pmod(F.xxhash64(page), partitions).cast("int")
+
+    housed = distinct.table.withColumn(HOME, F.when(F.col("src").isin(spread), home("dst")).otherwise(home("src")))
     with (
-        index_links(links.table, partitions) as forward,
-        index_links(reverse(links.table), partitions) as backward,
+        fixed_partitions(spark, partitions),
+        sql_settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": False}),
+        ExitStack() as cleanup,
     ):
-        # Every hub score starts at 1, so the first authorities are the in-degrees. The updates are linear,
+        links = housed.withColumnRenamed("dst", "id").repartitionById(partitions, HOME).persist()
+        cleanup.callback(links.unpersist)
+        # Every hub score starts at 1, so the first votes are link counts. The updates are linear,
         # so scaling once per iteration gives the same scores as scaling after each half.
-        in_degrees = links.table.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("score"))
-        authorities = _scaled(in_degrees)
-        for _ in range(iterations - 1):
-            hubs = _gather(backward, authorities)
-            authorities = _scaled(_gather(forward, _scaled(hubs) if forward.has_hubs else hubs))
-        hubs = _scaled(_gather(backward, authorities))
-    return hubs.toDF("id", "hub").join(authorities.toDF("id", "authority"), "id", "full").fillna(0.0)
+        votes = links.groupBy(HOME, "id").agg(F.count("*").alias("score"))
+        outward = cleanup.enter_context(closing(Routes(votes.withColumn(AWAY, home("id")), partitions)))
+        back = cleanup.enter_context(closing(Routes(outward.ways_back(), partitions)))
+        for _ in range(iterations):
+            authorities = _scaled(_sums(outward.deliver(votes.withColumn(AWAY, home("id")), "score"), "id"))
+            known = back.deliver(_beside(outward.ways_back(), authorities, "id"), "score")
+            hubs = _with_totals(_sums(_beside(links, known, "id"), "src"), spread)
+            votes = _sums(_beside(links, hubs, "src"), "id")
+        hubs = _scaled(hubs.groupBy("src").agg(F.max("score").alias("score")))
+    return hubs.toDF("id", "hub").join(authorities.selectExpr("id", "score AS authority"), "id", "full").fillna(0.0)
+
+
+def _beside(rows: DataFrame, scores: DataFrame, page: str) -> DataFrame:
+    return rows.join(scores.hint("shuffle_hash"), [HOME, page])
+
+
+def _sums(scores: DataFrame, page: str) -> DataFrame:
+    return scores.groupBy(HOME, page).agg(F.sum("score").alias("score"))
 
 
-def _gather(links: LinkIndex, scores: DataFrame) -> DataFrame:
-    return links.send(scores).groupBy(F.col("dst").alias("id")).agg(F.sum("score").alias("score"))
+def _with_totals(hubs: DataFrame, spread: list[int]) -> DataFrame:
+    """Replace each partition's part of the score of a ``spread`` source by the total of all its parts."""
+    if not spread:
+        return hubs
+    hubs, _ = checkpointed(hubs)
+    totals = stage(hubs.where(F.col("src").isin(spread)).groupBy("src").agg(F.sum("score").alias("total"))).table
+    return hubs.join(F.broadcast(totals), "src", "left").selectExpr(HOME, "src", "coalesce(total, score) AS score")
 
 
 def _scaled(scores: DataFrame) -> DataFrame:
