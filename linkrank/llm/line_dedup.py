@@ -19,6 +19,7 @@ from linkrank.llm.tables import by_document, settle, with_once
 from linkrank.llm.union_find import find_roots
 from linkrank.operators.joins import Lookup, hot_keys
 from linkrank.scratch import Stage
+from linkrank.session import sql_settings
 
 _PADDING = " \t\r\f\v"
 # Keeps rounding from rejecting a pair that lies exactly at the threshold.
@@ -26,6 +27,8 @@ _SLACK = 1e-6
 _BITMAP_WORDS = 8
 # Around a pivot with fewer members, bitmaps would cost more than the comparisons that they save.
 _BITMAPS_FROM = 16
+# Signing makes far more groups than Spark's small first hash map holds, so most shingles would search that in vain.
+_ONE_HASH_MAP = {"spark.sql.codegen.aggregate.map.twolevel.enabled": False}
 
 # Replaces the column ``line`` by ``bands``.
 Sign = Callable[[DataFrame, LineSimilarity], DataFrame]
@@ -70,7 +73,8 @@ def without_repeated_lines(
 
 def _kept_lines(documents: DataFrame, similarity: LineSimilarity, sign: Sign) -> DataFrame:
     """``doc_id, kept``: the numbers, from 0, of the lines that come first in their component."""
-    signed = settle(sign(_distinct_lines(documents), similarity)).table
+    with sql_settings(documents.sparkSession, _ONE_HASH_MAP):
+        signed = settle(sign(_distinct_lines(documents), similarity)).table
     members = _bucket_members(signed)
     candidates = _with_text(signed.join(members.table, "key", "semi"), documents)
 

@@ -70,6 +70,14 @@ def test_built_in_signatures_give_the_same_result_and_nothing_runs_python(spark,
     assert not any(word in plans for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
 
 
+def test_the_query_runs_no_python_on_the_executors(spark, tmp_path, monkeypatch):
+    settle = Mock(wraps=line_dedup.settle)
+    monkeypatch.setattr(line_dedup, "settle", settle)
+    cleaned = queries.deduplicated_lines(spark, write_corpus(tmp_path, documents=[(1, "a line"), (2, "a line")]))
+    plans = "".join(physical_plan(step) for step in [cleaned, *(call.args[0] for call in settle.call_args_list)])
+    assert not any(word in plans for word in ("Python", "Arrow", "Pandas"))
+
+
 def test_a_large_family_is_exact_without_being_expanded_into_pairs(spark, as_if_large, monkeypatch):
     chance = random.Random(2)
     original = filler(chance, 60)
