@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.joins import Lookup, hot_keys, scatter
+from linkrank.operators.packed_rows import packed_totals
 from linkrank.validation import require_at_least, require_id_columns
 
 # The reserved vertex that collects the rank of dead ends in a graph's sentinel form.
@@ -48,10 +49,13 @@ def count_copies(edges: DataFrame) -> DataFrame:
     return valid_edges(edges).groupBy("src", "dst").agg(F.count("*").alias("copies"))
 
 
-def vertex_table(edges: DataFrame, listed: DataFrame | None = None, weights: Sequence[str] = ()) -> DataFrame:
+def vertex_table(
+    edges: DataFrame, listed: DataFrame | None = None, weights: Sequence[str] = (), packed_into: int | None = None
+) -> DataFrame:
     """``id, listed, in_degree, out_degree`` for every end of an edge and every ``id`` in ``listed``.
 
     For each edge column in ``weights`` there is also its total, as ``in_<weight>`` and ``out_<weight>``.
+    For ``packed_into``, see ``totals_by_id``.
     """
     mentions = valid_edges(edges).selectExpr("posexplode(array(src, dst)) AS (role, id)", *weights)
     if listed is not None:
@@ -59,17 +63,26 @@ def vertex_table(edges: DataFrame, listed: DataFrame | None = None, weights: Seq
         entries = listed.where("id IS NOT NULL").selectExpr("2 AS role", "bigint(id) AS id")
         mentions = mentions.unionByName(entries, allowMissingColumns=True)
     as_source, as_target, as_entry = (F.col("role") == role for role in range(3))
-    totals = [
-        F.sum(F.when(side, F.col(weight)).otherwise(0)).alias(f"{direction}_{weight}")
+    amounts = [
+        F.when(side, F.col(weight)).otherwise(0).alias(f"{direction}_{weight}")
         for weight in weights
         for direction, side in (("in", as_target), ("out", as_source))
     ]
-    return mentions.groupBy("id").agg(
-        F.bool_or(as_entry).alias("listed"),
-        F.count_if(as_target).alias("in_degree"),
-        F.count_if(as_source).alias("out_degree"),
-        *totals,
-    )
+    roles = {"listed": as_entry, "in_degree": as_target, "out_degree": as_source}
+    counted = mentions.select("id", *(role.cast("int").alias(name) for name, role in roles.items()), *amounts)
+    return totals_by_id(counted, packed_into).withColumn("listed", F.col("listed") > 0)
+
+
+def totals_by_id(rows: DataFrame, packed_into: int | None = None) -> DataFrame:
+    """The sum of every other column for each ``id``.
+
+    A task meets few ids twice in a large table, so nearly every row is shuffled. With ``packed_into``, a number of
+    partitions, the rows travel as ``packed_totals``, which are exact for whole numbers below ``2**53``.
+    """
+    summed = rows.groupBy("id").agg(*(F.sum(name).alias(name) for name in rows.columns if name != "id"))
+    if packed_into is None:
+        return summed
+    return packed_totals(rows, packed_into).select(*(F.col(name).cast(kind) for name, kind in summed.dtypes))
 
 
 def simple_graph(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from linkrank.operators.labels import page_sites
 from linkrank.operators.link_index import LinkIndex, index_links
 from linkrank.operators.site_index import SiteIndex, index_by_site
 from linkrank.scratch import checkpointed
-from linkrank.session import partitions_for
+from linkrank.session import narrow_rows, partitions_for
 
 # With fewer edges, laying them out by site takes longer than the shuffles that it spares.
 SITE_LAYOUT_EDGES = 2_000_000
@@ -37,13 +37,15 @@ class Graph:
         Rows with a null end are dropped. ``edges`` is read again later, so save it if it is costly.
         """
         edges = valid_edges(edges).select("src", "dst", *weights)
-        vertices, totals = checkpointed(
-            vertex_table(edges, listed, weights),
-            size=F.count("*"),
-            edge_count=F.zeroifnull(F.sum("out_degree")),
-            max_out_degree=F.zeroifnull(F.max("out_degree")),
-        )
         sites = page_sites(listed) if listed is not None and "site_id" in listed.columns else None
+        is_large = sites is not None and (rows := edges.count()) >= SITE_LAYOUT_EDGES
+        with narrow_rows(edges.sparkSession):
+            vertices, totals = checkpointed(
+                vertex_table(edges, listed, weights, partitions_for(edges.sparkSession, rows) if is_large else None),
+                size=F.count("*"),
+                edge_count=F.zeroifnull(F.sum("out_degree")),
+                max_out_degree=F.zeroifnull(F.max("out_degree")),
+            )
         return cls(edges, vertices, **totals, sites=sites)
 
     @property
@@ -51,6 +53,11 @@ class Graph:
         """How many partitions suit an iteration over this graph."""
         return partitions_for(self.edges.sparkSession, self.size + self.edge_count)
 
+    @property
+    def is_packed(self) -> bool:
+        """Whether the graph has sites, and is large enough to be laid out by them in packed arrays."""
+        return self.sites is not None and self.edge_count >= SITE_LAYOUT_EDGES
+
     def with_vertices(self, vertices: DataFrame) -> Self:
         """The same graph with more columns in its vertex table. The rows must stay the same."""
         return replace(self, vertices=vertices)
@@ -61,6 +68,6 @@ class Graph:
 
     def sum_index(self) -> AbstractContextManager[LinkIndex | SiteIndex]:
         """Lay out the edges for summing values over in-edges: by site, if the graph is large and has sites."""
-        if self.sites is None or self.edge_count < SITE_LAYOUT_EDGES:
+        if not self.is_packed:
             return self.link_index()
         return index_by_site(self.edges, self.vertices, self.sites, self.partitions)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.scores import ITERATIONS, TELEPORT, damped
 from linkrank.operators.graph import Graph
 from linkrank.operators.link_index import LinkIndex
-from linkrank.operators.site_index import HOME, SiteIndex
+from linkrank.operators.site_index import HOME, SLOT, SiteIndex
 from linkrank.scratch import checkpointed, stage
 from linkrank.validation import require_at_least, require_probability
 
@@ -138,7 +138,7 @@ def rank_graph(
 
     with graph.sum_index() as links:
         if isinstance(links, SiteIndex):
-            state, place = _starting_state(links.vertices, surfers, [*keep, HOME], size), links.at_home
+            state, place = _starting_state(links.vertices, surfers, [*keep, HOME, SLOT], size), links.at_home
         else:
             place = methodcaller("repartition", graph.partitions, "id")
         update = _Update(surfers, state.columns, size)
@@ -181,8 +181,9 @@ class _Update:
         senders = [surfer for surfer in surfers if not surfer.echoes(surfers[0])]
         self._per_unit = [F.col("id"), *(F.try_divide(s.rank, s.out_weight).alias(s.rank) for s in senders)]
         self._target = F.col("dst").alias("id")
-        self._flows = {f"_inbound_{s.rank}": F.expr(f"{s.rank} * {s.weight or 1}") for s in senders}
-        self._inbound = [F.sum(flow).alias(name) for name, flow in self._flows.items()]
+        self._flows = {f"_inbound_{s.rank}": F.col(s.rank) for s in senders}
+        self._weights = {f"_inbound_{s.rank}": s.weight for s in senders if s.weight}
+        self._inbound = [F.expr(f"sum({s.rank} * {s.weight or 1}) AS _inbound_{s.rank}") for s in senders]
         updated = {}
         for number, surfer in enumerate(surfers):
             # Spark compiles a number into its generated code, but passes an array as data. With an index
@@ -201,7 +202,7 @@ class _Update:
 
     def apply(self, state: DataFrame, links: LinkIndex | SiteIndex, masses: Sequence[float], step: int) -> DataFrame:
         if isinstance(links, SiteIndex):
-            joined = links.with_inflow(state, state.select(HOME, *self._per_unit), self._flows)
+            joined = links.with_inflow(state, state.select(HOME, *self._per_unit), self._flows, self._weights)
         else:
             inbound = links.send(state.select(self._per_unit)).groupBy(self._target).agg(*self._inbound)
             joined = state.join(inbound.hint("shuffle_hash"), "id", "left")

@@ -2,88 +2,143 @@
 
 Most links of a crawl stay within their site (Kamvar and others, "Exploiting the Block Structure of the Web for
 Computing PageRank", 2003). The layout decides only where a sum is taken, never what is summed.
+
+A task sends one sum to each target, so the fewer tasks share the links, the less is shuffled. Each task therefore
+works through many blocks of sites, one at a time, and holds only its sums.
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.operators.joins import Lookup
-from linkrank.operators.routes import AWAY, HOME, Routes
-from linkrank.scratch import stage
-from linkrank.session import fixed_partitions, sql_settings
+from linkrank.operators import link_arrays
+from linkrank.operators.link_arrays import SLOT_BITS
+from linkrank.operators.packed_rows import PACKED
+from linkrank.operators.routes import HOME
+from linkrank.scratch import checkpointed, discard_checkpoint, stage
+from linkrank.session import fixed_partitions, narrow_rows, sql_settings
+
+SLOT = "_slot"
+
+# Vertices and links together: in a block, and at most in the blocks of one task.
+BLOCK_ROWS = 1_000_000
+TASK_ROWS = 50_000_000
+
+# A row may hold a whole block. Such rows are gathered one at a time, and go to Python a few at a time. Only
+# generated code lets a vertex look into its block's row without copying it.
+_BLOCK_SETTINGS = {
+    "spark.sql.codegen.wholeStage": True,
+    "spark.sql.codegen.maxFields": 1_000,
+    "spark.sql.execution.useObjectHashAggregateExec": False,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 2**23,
+}
 
 
 class SiteIndex:
-    """Cached links, each in the *home* partition of its source, which holds the other pages of that site too."""
+    """Packed links, each in the *home* block of its source, which holds the other pages of that site too."""
 
-    def __init__(self, links: DataFrame, vertices: DataFrame, size: int, partitions: int):
+    def __init__(self, links: DataFrame, vertices: DataFrame, blocks: int, partitions: int):
         self._partitions = partitions
+        self._weights = [column for column in links.columns if column not in ("src", "dst")]
         self.vertices = vertices
-        homes = Lookup(vertices.select("id", HOME), size)
-        residents = self.at_home(vertices.selectExpr("id AS dst", HOME, "true AS stays")).hint("shuffle_hash")
-        self._all = self.at_home(homes.attach(links, "src")).join(residents, [HOME, "dst"], "left").persist()
-        leaving = self._all.where("stays IS NULL").drop("stays")
-        addressed = homes.attach(leaving, "dst", prefix="dst").withColumnRenamed(f"dst{HOME}", AWAY)
-        self._leaving = self.at_home(addressed).persist()
-        self._routes = Routes(self._leaving.selectExpr(HOME, AWAY, "dst AS id").distinct(), partitions)
+        weights = (F.zeroifnull(F.col(weight).cast("double")).alias(weight) for weight in self._weights)
+        packed = _links_by_block(links.select("src", "dst", *weights), vertices, blocks)
+        with fixed_partitions(links.sparkSession, blocks), sql_settings(links.sparkSession, _BLOCK_SETTINGS):
+            self._links, _ = checkpointed(self._delivered(packed))
 
     def at_home(self, rows: DataFrame) -> DataFrame:
-        """Move each row to the partition that its ``HOME`` column names."""
-        return rows.repartitionById(self._partitions, HOME)
+        """Move each row to the block that its ``HOME`` column names, and vertices into the order of their slots."""
+        order = [HOME, SLOT] if SLOT in rows.columns else [HOME]
+        return rows.repartitionById(self._partitions, HOME).sortWithinPartitions(order)
 
-    def with_inflow(self, state: DataFrame, values: DataFrame, flows: Mapping[str, Column]) -> DataFrame:
+    def with_inflow(
+        self, state: DataFrame, values: DataFrame, flows: Mapping[str, Column], weights: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Add to ``state`` the sum of each of the ``flows`` over a vertex's in-links, 0 without any.
 
-        A flow is computed from a link's columns and its source's ``values``, which must have one row for every vertex.
-        Both tables should be ``at_home``.
+        A flow is computed from the source's ``values``, which must have one row for every vertex, and multiplied by
+        the link column that ``weights`` names for it. Both tables should be ``at_home``, and ``state`` needs ``SLOT``.
         """
-        values = values.withColumnRenamed("id", "src").hint("shuffle_hash")
-        sums = [F.sum(flow).alias(name) for name, flow in flows.items()]
-        near = self._all.where("stays").join(values, [HOME, "src"]).groupBy(HOME, "dst").agg(*sums)
-        sent = self._leaving.join(values, [HOME, "src"]).groupBy(HOME, AWAY, "dst").agg(*sums)
-        arrived = self._routes.deliver(sent.withColumnRenamed("dst", "id"), *flows)
-        far = arrived.groupBy(HOME, "id").agg(*(F.sum(name).alias(f"far{name}") for name in flows))
-        for inflow in (far, near.withColumnRenamed("dst", "id")):
-            state = state.join(inflow.hint("shuffle_hash"), [HOME, "id"], "left")
-        return state.withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"far{name}") for name in flows})
+        weighed_by = [self._weights.index(weights[name]) if name in (weights or ()) else None for name in flows]
+
+        # An aggregate over a block's single row, since only after an aggregate does Spark still know the layout.
+        @F.arrow_udf("ARRAY<ARRAY<DOUBLE>>")
+        def receive(ids: pa.Array, values: pa.Array, near: pa.Array, far: pa.Array) -> list:
+            return link_arrays.receive(ids[0], values[0], near[0], far[0], weighed_by)
+
+        lists = F.array(*(F.collect_list(F.zeroifnull(flow.cast("double"))) for flow in flows.values()))
+        by_block = values.withColumnRenamed("id", "src").groupBy(HOME)
+        blocks = by_block.agg(F.collect_list("src").alias("ids"), lists.alias("values"))
+
+        leaving = self._links.where("NOT stays").join(blocks.hint("merge"), HOME)
+        arrived = self._delivered(leaving.mapInArrow(partial(link_arrays.send, weighed_by=weighed_by), PACKED))
+        far = arrived.groupBy(HOME).agg(F.collect_list("packed").alias("far"))
+        near = self._links.where("stays").groupBy(HOME).agg(F.collect_list("packed").alias("near"))
+
+        met = blocks.join(near.hint("merge"), HOME, "left").join(far.hint("merge"), HOME, "left")
+        inflow = met.groupBy(HOME).agg(receive("ids", "values", "near", "far").alias("_inflow"))
+        own = {name: F.col("_inflow")[number][F.col(SLOT)] for number, name in enumerate(flows)}
+        return state.join(inflow.hint("merge"), HOME, "left").withColumns(own).drop("_inflow")
 
     def release(self) -> None:
-        """Drop the cached links."""
-        self._routes.close()
-        self._leaving.unpersist()
-        self._all.unpersist()
+        """Free the packed links."""
+        discard_checkpoint(self._links)
+
+    def _delivered(self, rows: DataFrame) -> DataFrame:
+        return self.at_home(rows.withColumnRenamed("block", HOME))
+
+
+def _links_by_block(links: DataFrame, vertices: DataFrame, blocks: int) -> DataFrame:
+    """Join both ends of the links with their addresses and group them by block. They travel packed all the way."""
+    address = F.expr(f"shiftleft(bigint({HOME}), {SLOT_BITS}) + {SLOT} AS address")
+    # There are at most eight such vertices per block.
+    hubs = dict(vertices.where(f"in_degree + out_degree > {BLOCK_ROWS // 4}").select("id", address).collect())
+    by_id = partial(link_arrays.deal_by_id, buckets=blocks, hubs=hubs)
+    addresses = vertices.select("id", address).mapInArrow(by_id, PACKED).withColumn("is_link", F.lit(False))
+    packed = links.mapInArrow(by_id, PACKED)
+    for address_end in (partial(link_arrays.address_sources, buckets=blocks), link_arrays.address_targets):
+        met = addresses.union(packed.withColumn("is_link", F.lit(True))).repartitionById(blocks, "block")
+        packed = met.sortWithinPartitions("is_link").mapInArrow(partial(address_end, hubs=hubs), PACKED)
+    by_block = packed.repartitionById(blocks, "block")
+    return by_block.mapInArrow(link_arrays.settle_links, "block INT, stays BOOLEAN, packed BINARY")
 
 
 @contextmanager
 def index_by_site(links: DataFrame, vertices: DataFrame, sites: DataFrame, partitions: int) -> Iterator[SiteIndex]:
     """Hold ``links`` in a ``SiteIndex`` for the length of a block, which runs under ``fixed_partitions``.
 
-    ``vertices`` has ``id, out_degree`` for every end of a link. In ``id, site`` rows a page may repeat or be missing.
+    ``vertices`` has both degrees of every end of a link. In ``id, site`` rows a page may repeat or be missing.
+    Of the ``partitions``, only as many are used as there are cores, unless tasks would then exceed ``TASK_ROWS``.
     """
     spark = links.sparkSession
-    with (
-        fixed_partitions(spark, partitions),
-        sql_settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": False}),
-    ):
+    with narrow_rows(spark):
         located = vertices.join(sites.groupBy("id").agg(F.min("site").alias("_site")), "id", "left")
         located = stage(located, load=F.expr("sum(out_degree + 1)"))
-        housed = _with_homes(located.table, located.totals["load"], partitions)
-        index = SiteIndex(links, housed, located.rows, partitions)
-        try:
+        load, cores = located.totals["load"], min(partitions, spark.sparkContext.defaultParallelism)
+        tasks = cores * math.ceil(load / cores / TASK_ROWS)
+        blocks = tasks * math.ceil(load / tasks / BLOCK_ROWS)
+        slot = F.row_number().over(Window.partitionBy(HOME).orderBy("id")) - 1
+        housed = stage(_with_homes(located.table, load, blocks).repartitionById(blocks, HOME).withColumn(SLOT, slot))
+        located.discard()
+        index = SiteIndex(links, housed.table, blocks, tasks)
+    try:
+        with fixed_partitions(spark, tasks), sql_settings(spark, _BLOCK_SETTINGS):
             yield index
-        finally:
-            index.release()
-            located.discard()
+    finally:
+        index.release()
+        housed.discard()
 
 
-def _with_homes(vertices: DataFrame, load: int, partitions: int) -> DataFrame:
-    """Deal out the sites. One that would fill half a partition is cut up, and pages without a site go anywhere."""
-    pieces = F.ceil(F.expr("sum(out_degree + 1)") / (load / partitions / 2)).alias("_pieces")
-    # There are fewer than two such sites per partition.
+def _with_homes(vertices: DataFrame, load: int, blocks: int) -> DataFrame:
+    """Deal out the sites. One that would fill half a block is cut up, and pages without a site go anywhere."""
+    pieces = F.ceil(F.expr("sum(out_degree + 1)") / (load / blocks / 2)).alias("_pieces")
+    # There are fewer than two such sites per block.
     large = F.broadcast(vertices.groupBy("_site").agg(pieces).where("_pieces > 1"))
     piece = F.when(F.col("_site").isNull(), F.col("id")).otherwise(F.pmod(F.xxhash64("id"), "_pieces"))
-    home = F.pmod(F.xxhash64("_site", piece), partitions).cast("int")
+    home = F.pmod(F.xxhash64("_site", piece), blocks).cast("int")
     return vertices.join(large, "_site", "left").withColumn(HOME, home).drop("_site", "_pieces")

@@ -13,6 +13,7 @@ from linkrank.operators.edges import count_copies
 from linkrank.operators.graph import Graph
 from linkrank.operators.pagerank import Surfer, rank_graph
 from linkrank.scratch import saved
+from linkrank.session import narrow_rows
 
 
 def weekly_ranks(
@@ -28,7 +29,9 @@ def weekly_ranks(
     ranked in the same passes. In a week in which it does not exist, a vertex gets no share of anything.
     """
     names = {week: f"week_{number}" for number, week in enumerate(weeks)}
-    graph = Graph.build(saved(_weekly_copies(edges, feed, names)), listed, weights=list(names.values()))
+    with narrow_rows(edges.sparkSession):
+        copies = saved(_weekly_copies(edges, feed, names))
+    graph = Graph.build(copies, listed, weights=list(names.values()))
     exists = {name: F.expr(f"listed OR in_{name} + out_{name} > 0") for name in names.values()}
     sizes = graph.vertices.agg(*(F.count_if(test).alias(name) for name, test in exists.items())).first()
     shares = {f"share_{name}": test.cast("int") / max(sizes[name], 1) for name, test in exists.items()}

@@ -69,6 +69,15 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return sql_settings(spark, settings)
 
 
+def narrow_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Size the tasks of a block for rows of a few ids, so that their sorts and aggregations stay in memory.
+
+    Spark sizes tasks by compressed bytes, and such rows take over ten times as much once they are read.
+    """
+    limits = {"spark.sql.files.maxPartitionBytes": 2**23, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2**24}
+    return sql_settings(spark, {key: min(limit, size_setting(spark, key)) for key, limit in limits.items()})
+
+
 def size_setting(spark: SparkSession, key: str) -> int:
     """A setting such as ``10MB``, in bytes."""
     number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
