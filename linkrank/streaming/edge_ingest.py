@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linkrank.operators.edge_text import match_pairs, matched_edges, oversized_matches
+from linkrank.sources.storage import StoragePath
+from linkrank.sources.text_folder import TextFolder
 from linkrank.streaming.base import StreamJob
 
 _SCHEMA = "file_path STRING, src BIGINT, dst BIGINT, oversized STRING, status STRING"
@@ -21,6 +23,14 @@ class EdgeIngest(StreamJob):
         writer = match_pairs(stream, "line").withColumn("status", status).writeStream
         return {"matches": writer.format("parquet").partitionBy("status").option("path", f"{self.out}/matches")}
 
+    def take(self, folder: TextFolder, files_per_batch: int) -> DataFrame:
+        """Ingest the plain files that are new in a folder, however many it holds, and return the result."""
+        ledger, checkpoints = f"{self.out}/arrivals", f"{self.out}/checkpoints"
+        if StoragePath(self.spark, checkpoints).exists() and not StoragePath(self.spark, ledger).exists():
+            # The job began on Spark's own file stream, and only that knows which files it has taken.
+            return self.run(folder.stream_lines(files_per_batch))
+        return self.run(folder.stream_arrivals(ledger, files_per_batch))
+
     def edges(self) -> DataFrame:
         """``file_path, src, dst`` for every edge ingested so far."""
         return matched_edges(self._matches("loaded"))
