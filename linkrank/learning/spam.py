@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.scores import comparable
 from linkrank.learning.splits import split_pages, training_labels
-from linkrank.operators.edges import simple_graph
+from linkrank.operators.edges import simple_graph, totals_by_id
 from linkrank.operators.graph import Graph
 from linkrank.operators.joins import Lookup
 from linkrank.operators.labels import page_sites, spam_verdicts
 from linkrank.operators.pagerank import rank_graph
 from linkrank.scratch import saved
-from linkrank.session import partitions_for
+from linkrank.session import narrow_rows, partitions_for
 from linkrank.sources.storage import refuse_existing
 
 log = logging.getLogger(__name__)
@@ -64,8 +64,9 @@ def classify_spam(
         log.warning("spam classifier: the training pages lack one of the two classes, so no model is fitted")
         return split.withColumn("spam_score", F.lit(0.5))
 
-    described = split.join(spam_features(graph, pages, known), "id")
-    described = saved(described.withColumn("target", F.col("label").cast("double")))
+    with narrow_rows(pages.sparkSession):
+        described = split.join(spam_features(graph, pages, known), "id")
+        described = saved(described.withColumn("target", F.col("label").cast("double")))
     learner = LogisticRegression(labelCol="target", regParam=0.01, maxIter=30)
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), learner])
     # A fixed layout keeps the order of the optimiser's sums independent of the pages that are not trained on.
@@ -88,7 +89,8 @@ def spam_features(graph: Graph, pages: DataFrame, known: DataFrame) -> DataFrame
         "reciprocal",
         "src_site = dst_site AS same_site",
     )
-    counts = ends.groupBy("id").agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in _LINK_COUNTS.items()))
+    ones = ends.selectExpr("id", *(f"int(({test}) IS TRUE) AS {name}" for name, test in _LINK_COUNTS.items()))
+    counts = totals_by_id(ones, graph.partitions if graph.is_packed else None)
     counted = saved(facts.join(counts, "id", "left"))
 
     sites = counted.where("site IS NOT NULL").groupBy("site")
