@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.edges import distinct_links, valid_edges
-from linkrank.operators.graph import Graph
+from linkrank.operators.balls import ball_index
+from linkrank.operators.edges import valid_edges
 from linkrank.operators.joins import Lookup
 from linkrank.operators.labels import page_sites
 from linkrank.operators.rank_step import usable_scores
-from linkrank.scratch import checkpointed, saved
+from linkrank.scratch import checkpointed
 from linkrank.validation import require_at_least
 
 TIER_PER_MILLES = (100, 250, 500, 750, 900, 990, 999)
@@ -50,22 +50,14 @@ def supporters(edges: DataFrame, clicks: int = 3, precision: int = 9) -> DataFra
     and merges those of the pages that link to it (Boldi, Rosa and Vigna, "HyperANF", 2011).
     """
     require_at_least("clicks", clicks, 1)
-    graph = Graph.build(saved(distinct_links(edges)))
     counts = ["within_1"]
-    with graph.link_index() as links:
-        members = graph.edges.selectExpr("dst AS id", "src").union(graph.vertices.select("id", "id"))
-        balls = members.groupBy("id").agg(
-            (F.count("*") - 1).alias("within_1"), F.hll_sketch_agg("src", precision).alias("ball")
-        )
-        state, _ = checkpointed(balls)
+    with ball_index(edges, precision) as balls:
+        state, totals = checkpointed(balls.first, size=F.count("*"))
         for distance in range(2, clicks + 1):
-            sent = links.send(state.select("id", "ball")).groupBy(F.col("dst").alias("id"))
-            received = sent.agg(F.hll_union_agg("ball").alias("received"))
-            merged = state.join(received.hint("shuffle_hash"), "id", "left").select(
-                "id", *counts, F.coalesce(F.hll_union("ball", "received"), "ball").alias("ball")
-            )
-            others = F.least(F.hll_sketch_estimate("ball"), F.lit(graph.size)) - 1
+            ball = F.coalesce(F.hll_union("ball", "received"), "ball")
+            merged = balls.with_received(state).withColumn("ball", ball).drop("received")
+            others = F.least(F.hll_sketch_estimate("ball"), F.lit(totals["size"])) - 1
             grown = merged.withColumn(f"within_{distance}", F.greatest(counts[-1], others))
             counts.append(f"within_{distance}")
-            state, _ = checkpointed(grown if distance < clicks else grown.drop("ball"))
+            state, _ = checkpointed(grown if distance < clicks else grown.drop("ball"), state)
     return state.select("id", *counts)
