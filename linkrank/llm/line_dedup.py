@@ -10,6 +10,7 @@ only they, are taken with NumPy, which is cheaper.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,10 +33,11 @@ _ONE_HASH_MAP = {"spark.sql.codegen.aggregate.map.twolevel.enabled": False}
 
 # Replaces the column ``line`` by ``bands``.
 Sign = Callable[[DataFrame, LineSimilarity], DataFrame]
+_SIGN_BY_KEY = partial(band_keys, carried=("copies", "doc_id", "line_no"))
 
 
 def dedup_lines(
-    documents: DataFrame, similarity: LineSimilarity = LineSimilarity(), sign: Sign = band_keys
+    documents: DataFrame, similarity: LineSimilarity = LineSimilarity(), sign: Sign = _SIGN_BY_KEY
 ) -> DataFrame:
     """``doc_id, text, n_lines, n_removed``: each document without the lines that are like an earlier line.
 
@@ -51,7 +53,7 @@ def dedup_lines(
 
 
 def without_repeated_lines(
-    documents: DataFrame, similarity: LineSimilarity = LineSimilarity(), sign: Sign = band_keys
+    documents: DataFrame, similarity: LineSimilarity = LineSimilarity(), sign: Sign = _SIGN_BY_KEY
 ) -> DataFrame:
     """Like ``dedup_lines``, with the whole input row as the struct ``document`` in place of ``doc_id``."""
     rows = by_document(documents)
@@ -116,8 +118,11 @@ def _bucket_members(signed: DataFrame) -> Stage:
     """
     banded = signed.select("key", "copies", F.explode("bands").alias("band"))
     # A bucket that a sample shows to be large is shared for certain, so its lines need not meet in one task.
-    is_large = F.col("band").isin(list(hot_keys(banded, "band")))
-    company = F.count("*").over(Window.partitionBy("band", F.when(is_large, F.col("key"))))
+    large = list(hot_keys(banded, "band"))
+    is_large = F.col("band").isin(large)
+    # One number, since Spark sorts by a single one much faster than by two.
+    place = F.when(is_large, F.xxhash64("band", "key")).otherwise(F.col("band")) if large else F.col("band")
+    company = F.count("*").over(Window.partitionBy(place))
     shared = settle(banded.withColumn("company", company).where(is_large | (F.col("company") > 1)).drop("company"))
 
     sized = Lookup.save(shared.table.groupBy("band").count()).attach(shared.table, "band")
@@ -142,11 +147,13 @@ def _compare_with_pivots(members: DataFrame, candidates: Stage, similarity: Line
     """Verify each member against its pivot: ``member, key, pivot, size, differences, alike, anchor``.
 
     ``differences`` holds the shingles that only the line has, sorted, and then those that only the pivot has, in
-    the pivot's order. ``anchor`` is the weightiest pivot that the line is alike to, or else the line itself.
+    the pivot's order. It is null for a pivot's only member, which has no other to be compared with. ``anchor`` is
+    the weightiest pivot that the line is alike to, or else the line itself.
     """
     texts = candidates.table.select("key", "line")
-    pivots = texts.join(members.selectExpr("pivot AS key").distinct(), "key")
-    pivots = Lookup.save(pivots.select("key", F.array_distinct(shingles("line", similarity.shingle)).alias("theirs")))
+    sized = members.groupBy("pivot").agg(F.expr("count_if(key <> pivot) > 1")).toDF("key", "has_several")
+    distinct = F.array_distinct(shingles("line", similarity.shingle)).alias("theirs")
+    pivots = Lookup.save(texts.join(sized, "key").select("key", "has_several", distinct))
     own = Lookup(texts, candidates.rows).attach(members.where("key <> pivot"), "key", like=members)
     both = with_once(pivots.attach(own, "pivot", like=members), own=shingles("line", similarity.shingle))
     parts = with_once(both, extra=F.array_except("own", "theirs"), missing=F.array_except("theirs", "own"))
@@ -159,7 +166,7 @@ def _compare_with_pivots(members: DataFrame, candidates: Stage, similarity: Line
         "pivot",
         "weight",
         size.alias("size"),
-        F.concat(F.sort_array("extra"), "missing").alias("differences"),
+        F.when(F.col("has_several"), F.concat(F.sort_array("extra"), "missing")).alias("differences"),
         (extra + missing <= _most_differences(size + theirs, similarity.threshold)).alias("alike"),
     )
     weightiest = F.max(F.when(F.col("alike"), F.struct("weight", "pivot"))).over(Window.partitionBy("key"))

@@ -1,6 +1,9 @@
 """Character shingles of lines, their MinHash signatures and bands, in built-in expressions only."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched, product
 from random import Random
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +18,9 @@ _EXACT, _NARROW = ("UTF-32", 4), ("UTF-16BE", 2)
 _HASH_BITS = 44
 _CELL_BITS = 6
 _TURNS = 1 << 13
+_WORD_CELLS = 4
+# With more choices between bins in one step, its generated method is too long for the JVM to compile.
+_CHOICES_AT_ONCE = 200
 
 
 @dataclass(frozen=True)
@@ -51,40 +57,73 @@ def shingles(line: str, size: int) -> Column:
     return F.transform(F.array(F.encode(line, encoding)), hashes)[0]
 
 
-def band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def band_keys(lines: DataFrame, similarity: LineSimilarity, carried: Sequence[str] = ()) -> DataFrame:
     """Replace the column ``line`` by ``bands``, a hash of each band. The other columns must identify the row.
 
     This is one-permutation MinHash with densification (Shrivastava, 2017). Every shingle is hashed once, into one
     of ``bands`` bins of ``rows`` cells each, and the signature holds each cell's minimum. An empty cell borrows
     from the others in its bin, and if all are empty, from the first filled bin in an order of its own. A band
     takes its cells from different bins. Nothing is shuffled if ``lines`` is partitioned by an identifying column.
+
+    Minima are compared by digests of 16 bits or more (Li and Koenig, "b-Bit Minwise Hashing", 2010), so one aggregate
+    gathers four cells. Equal minima have equal digests: a bucket may gain a line by chance, but never loses one.
+
+    ``carried`` may name integer columns that are not needed to identify the row. Each then passes in a bin of its
+    own, and is not hashed and compared again for every shingle.
     """
-    keys = [column for column in lines.columns if column != "line"]
+    keys = [column for column in lines.columns if column not in ("line", *carried)]
+    own_bins = {name: 1 - number * _NARROW[1] for number, name in enumerate(carried, 1)}
     bins, cells = similarity.bands, similarity.rows
-    hashes = _shingle_hashes(lines, similarity.shingle)
+    hashes = _shingle_hashes(lines, similarity.shingle, min(own_bins.values(), default=1))
     in_cell = F.shiftleft(F.expr(f"hash div {bins} % {cells}"), _HASH_BITS).bitwiseOR(F.col("hash"))
-    binned = hashes.select(*keys, (F.col("hash") % bins).alias("bin"), in_cell.alias("entry"))
+    start = F.col("start")
+    entry = F.when(start > 0, in_cell)
+    for name, own_bin in own_bins.items():
+        entry = entry.when(start == own_bin, F.col(name))
+    in_bin = F.when(start > 0, F.col("hash") % bins).otherwise(start)
+    binned = hashes.select(*keys, in_bin.alias("bin"), entry.alias("entry"))
     own_first = (F.min(F.col("entry").bitwiseXOR(cell << _HASH_BITS)).alias(f"cell_{cell}") for cell in range(cells))
     minima = binned.groupBy(*keys, "bin").agg(*own_first)
 
-    def minimum(band: int, cell: int) -> Column:
-        # An odd stride gives every bin a different turn, and the cell's own bin the first.
-        stride, own = Random(band * cells + cell).randrange(1, _TURNS, 2), (band + cell * (cell + 1) // 2) % bins
-        turn = ((F.col("bin") - own) * stride).bitwiseAND(_TURNS - 1)
-        return F.min(F.shiftleft(turn, _CELL_BITS + _HASH_BITS).bitwiseOR(F.col(f"cell_{cell}")))
+    per_word = min(cells, _WORD_CELLS)
+    words, width = list(batched(range(cells), per_word)), 64 // per_word
 
-    bands = [F.xxhash64(F.lit(band), *(minimum(band, cell) for cell in range(cells))) for band in range(bins)]
-    return minima.groupBy(*keys).agg(F.array(*bands).alias("bands"))
+    def packed(values: Iterable[Column]) -> Column:
+        field = F.shiftrightunsigned(F.lit(-1).cast("bigint"), 64 - width)
+        parts = (value.bitwiseAND(F.shiftleft(field, place * width)) for place, value in enumerate(values))
+        return reduce(lambda one, other: one.bitwiseOR(other), parts)
 
-
-def _shingle_hashes(lines: DataFrame, size: int) -> DataFrame:
-    """A row for every shingle of every line, with its ``hash``."""
+    def borrowed(band: int, cell: int) -> Column:
+        # An odd stride gives every bin a different turn, and the cell's own bin the first.
+        stride, own = Random(band * cells + cell).randrange(1, _TURNS, 2), (band + cell * (cell + 1) // 2) % bins
+        in_turn = sorted(range(bins), key=lambda other: (other - own) * stride % _TURNS)
+        return F.expr(f"coalesce({', '.join(f'bin_{other}_{cell // per_word}' for other in in_turn)})")
+
+    digests = {f"word_{n}": packed(F.xxhash64(f"cell_{cell}") for cell in word) for n, word in enumerate(words)}
+    places = product(range(bins), range(len(words)))
+    by_bin = (F.expr(f"max(if(bin = {number}, word_{n}, NULL)) AS bin_{number}_{n}") for number, n in places)
+    restored = (
+        F.expr(f"max(if(bin = {own_bin}, cell_0, NULL))").cast(lines.schema[name].dataType).alias(name)
+        for name, own_bin in own_bins.items()
+    )
+    signed = minima.withColumns(digests).groupBy(*keys).agg(*restored, *by_bin)
+    bands = {
+        f"band_{band}": F.xxhash64(F.lit(band), *(packed(borrowed(band, cell) for cell in word) for word in words))
+        for band in range(bins)
+    }
+    for some in batched(bands.items(), max(1, _CHOICES_AT_ONCE // (bins * cells))):
+        signed = with_once(signed, **dict(some))
+    return signed.select(*keys, *carried, F.array(*bands).alias("bands"))
+
+
+def _shingle_hashes(lines: DataFrame, size: int, first: int) -> DataFrame:
+    """A row for every shingle of every line, with its ``start`` and ``hash``. A ``first`` below 1 adds spare rows."""
     encoding, width = _NARROW
     wide = with_once(lines, wide=F.encode("line", encoding))
-    starts = wide.withColumn("start", F.explode(_starts(F.col("wide"), size, width)))
+    starts = wide.withColumn("start", F.explode(_starts(F.col("wide"), size, width, first)))
     hashed = F.shiftrightunsigned(F.xxhash64(F.substring("wide", F.col("start"), size * width)), 64 - _HASH_BITS)
     return starts.withColumn("hash", hashed)
 
 
-def _starts(wide: Column, size: int, width: int) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.length(wide) - size * width + 1, F.lit(1)), F.lit(width))
+def _starts(wide: Column, size: int, width: int, first: int = 1) -> Column:
+    return F.sequence(F.lit(first), F.greatest(F.length(wide) - size * width + 1, F.lit(1)), F.lit(width))
